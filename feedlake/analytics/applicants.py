@@ -12,8 +12,8 @@ from feedlake.operators.components import connected_components, shared_link_edge
 from feedlake.operators.frames import stack
 from feedlake.operators.gold import is_active
 from feedlake.operators.joins import look_up
-from feedlake.plans.current import current_listing, described_products
 from feedlake.sinks.scratch import stage
+from feedlake.sources.current import current_listing, described_products
 
 
 def with_applicant(products: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.text import non_empty
 from feedlake.layout import PRODUCT_KEY
-from feedlake.plans.current import described_products
+from feedlake.sources.current import described_products
 
 # Real labels are digits or upper-cased, so none equals these two.
 UNKNOWN, ALL = "unknown", "all"

@@ -8,7 +8,7 @@ from feedlake.functions.text import non_empty, pieces
 from feedlake.layout import PRODUCT_KEY, PRODUCTS
 from feedlake.operators.gold import is_active
 from feedlake.operators.joins import look_up
-from feedlake.plans.current import current_rows
+from feedlake.sources.current import current_rows
 
 # An amount and its unit at the start of a strength, as in "EQ 1,000MG BASE" or "2.5%".
 STRENGTH_PATTERN = r"\A(?:EQ )?([0-9]++(?:,++[0-9]++)*+(?:\.[0-9]++)?)([A-Z]+|%)"

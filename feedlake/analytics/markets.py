@@ -14,7 +14,7 @@ from feedlake.layout import BRAND, CURRENT_RELEASE, GENERIC, PRODUCT_KEY, Listin
 from feedlake.operators.frames import stack
 from feedlake.operators.gold import is_active
 from feedlake.operators.joins import look_up
-from feedlake.plans.current import current_listing, described_products
+from feedlake.sources.current import current_listing, described_products
 
 MARKET = ["ingredient", "df_route"]
 FIRST_YEAR_DAYS = 365

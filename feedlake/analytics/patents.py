@@ -11,8 +11,8 @@ from feedlake.layout import CURRENT_RELEASE, PATENT_KEY, PATENTS, PEDIATRIC_SUFF
 from feedlake.operators.components import connected_components, shared_link_edges, with_component
 from feedlake.operators.frames import ranked_top, stack
 from feedlake.operators.joins import look_up
-from feedlake.plans.current import current_rows
 from feedlake.sinks.scratch import stage
+from feedlake.sources.current import current_rows
 
 # A patent is listed in time if it is submitted within this many days of approval.
 TIMELY_DAYS = 30

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.layout import CURRENT_RELEASE, PRODUCT_KEY, Listing
 from feedlake.operators.frames import stack
 from feedlake.operators.gold import is_active
-from feedlake.plans.current import current_listing
+from feedlake.sources.current import current_listing
 
 PROJECTED_MONTHS = 240
 

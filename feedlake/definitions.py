@@ -1,19 +1,48 @@
-"""Plain DuckDB statements of what the named queries return, to read and to test the Spark plans against.
+"""The library's named queries, and plain DuckDB statements of what they return.
 
-The statement of a query is the ``.sql`` file of its name, in the folder of its module. It reads the input tables by
-their names, and the cleaned rows that ``operators/cleaned_rows.sql`` defines.
+A named query is a public function of ``(spark, data_dir)`` that returns a DataFrame. Its statement, if SQL can give
+one, is the ``.sql`` file of its name in the folder of its module. Statements read the input tables by their names
+and the cleaned rows that ``operators/cleaned_rows.sql`` defines. They are there to be read and to test against.
 """
 
+import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
+import feedlake
+
+Query = Callable[[SparkSession, str], DataFrame]
+
 _CLEANED_ROWS = Path(__file__).parent / "operators" / "cleaned_rows.sql"
+_QUERY_PACKAGES = ("plans", "streaming", "quality", "history", "analytics", "search", "models")
+
+
+def named_queries() -> dict[str, Query]:
+    """All named queries by name."""
+    queries = {}
+    for module in pkgutil.walk_packages(feedlake.__path__, "feedlake."):
+        if module.name.split(".")[1] in _QUERY_PACKAGES:
+            functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+            queries |= {name: f for name, f in functions if f.__module__ == module.name and _is_query(f)}
+    return queries
+
+
+def _is_query(function: Callable) -> bool:
+    parameters = inspect.signature(function).parameters.values()
+    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
+
+
+def with_cleaned_rows(statement: str) -> str:
+    """A statement that can stand alone: ``statement`` after the definitions of the cleaned rows."""
+    return f"{_CLEANED_ROWS.read_text()}\nSELECT * FROM (\n{statement}\n)"
 
 
-def sql_definition(query: Callable) -> str | None:
+def sql_definition(query: Query) -> str | None:
     """The statement that gives the rows of ``query``, or None if SQL cannot state them."""
     statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not statement.exists():
-        return None
-    return f"{_CLEANED_ROWS.read_text()}\nSELECT * FROM (\n{statement.read_text()})"
+    return with_cleaned_rows(statement.read_text()) if statement.exists() else None

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from feedlake.analytics.protection import lasts_until, protection_ends
 from feedlake.layout import CURRENT_RELEASE, DISCONTINUED, MARKETING_STATUSES, PRODUCT_KEY, Listing
 from feedlake.operators.joins import look_up
-from feedlake.plans.current import current_listing
 from feedlake.sinks.scratch import stage
+from feedlake.sources.current import current_listing
 
 # Hashing keeps the model this size however many makers and forms there are.
 HASHED_FEATURES = 1 << 14

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from feedlake.analytics.markets import MARKET, brand_markets
 from feedlake.analytics.protection import lasts_until
 from feedlake.layout import CURRENT_RELEASE, Listing
-from feedlake.plans.current import current_listing
 from feedlake.sinks.scratch import stage
+from feedlake.sources.current import current_listing
 
 HORIZON_YEARS = 20
 

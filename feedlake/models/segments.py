@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from feedlake.analytics.applicants import with_applicant
 from feedlake.layout import GENERIC, PRODUCT_KEY
 from feedlake.operators.gold import is_active
-from feedlake.plans.current import current_listing
 from feedlake.sinks.scratch import stage
+from feedlake.sources.current import current_listing
 
 SEGMENTS = 5
 PROFILE = ["log_size", "generic_share", "discontinued_share", "patented_share"]

@@ -1,39 +1,20 @@
 """Silver and gold of the current release, from lines that are already split into fields."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.layout import EXCLUSIVITY, KINDS, PATENTS, PRODUCTS, Kind, Listing
+from feedlake.layout import EXCLUSIVITY, KINDS, PATENTS, PRODUCTS, Listing
 from feedlake.operators.cleaning import clean, clean_listing
 from feedlake.operators.frames import stack
 from feedlake.operators.gold import gold_view, nested_view
 from feedlake.operators.validation import rejected_rows, require_text_numbers, row_accounts, valid_rows
 from feedlake.sinks.warehouse import Warehouse
+from feedlake.sources.current import current_listing, current_rows
 from feedlake.sources.tables import raw_listing, read_table, table_path
 
 
-def current_rows(spark: SparkSession, data_dir: str, kind: Kind, keep: Sequence[str] = ()) -> DataFrame:
-    """The cleaned rows of one kind in the current release, with the raw columns named in ``keep``."""
-    return clean(kind, read_table(spark, data_dir, kind.raw_table), keep)
-
-
-def described_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned current products with ``line_id``, dosage form and route, application type and full holder name."""
-    return current_rows(spark, data_dir, PRODUCTS, ["line_id", *PRODUCTS.descriptive_fields])
-
-
-def current_listing(spark: SparkSession, data_dir: str, described: bool = False) -> Listing:
-    """The cleaned current release with ``line_id``; if ``described``, products keep their descriptive fields."""
-    return Listing(
-        described_products(spark, data_dir) if described else current_rows(spark, data_dir, PRODUCTS, ["line_id"]),
-        current_rows(spark, data_dir, PATENTS, ["line_id"]),
-        current_rows(spark, data_dir, EXCLUSIVITY, ["line_id"]),
-    )
-
-
 def load_valid_rows(raw: Listing, warehouse: Warehouse) -> DataFrame:
     """The lenient load: valid rows replace silver, and the others go to quarantine. Returns a list of the latter."""
     writes = []

@@ -13,10 +13,10 @@ from feedlake.operators.frames import stack
 from feedlake.operators.gold import GOLD_SCHEMA, gold_view, is_active
 from feedlake.operators.joins import broadcast_if_few
 from feedlake.operators.releases import latest_release, of_release, release_dates
-from feedlake.plans.current import current_listing
 from feedlake.sinks.scratch import staged
 from feedlake.sinks.table import Table, new_load_id
 from feedlake.sinks.warehouse import Warehouse
+from feedlake.sources.current import current_listing
 from feedlake.sources.tables import past_listing
 
 _SLICES = "gold/by_release"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlake.layout import PRODUCT_KEY, Listing
 from feedlake.operators.gold import REQUIRED_COLUMNS, fan_out, gold_products, gold_rows_per_product_row
-from feedlake.plans.current import current_listing
+from feedlake.sources.current import current_listing
 
 
 def model_violations(listing: Listing) -> DataFrame:

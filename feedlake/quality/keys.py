@@ -8,7 +8,7 @@ from feedlake.layout import PRODUCT_KEY, PRODUCTS, Listing
 from feedlake.operators.frames import stack
 from feedlake.operators.gold import is_active
 from feedlake.operators.joins import look_up
-from feedlake.plans.current import current_listing, current_rows
+from feedlake.sources.current import current_listing, current_rows
 
 
 def _labelled(listing: Listing) -> list[DataFrame]:

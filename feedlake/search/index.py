@@ -9,9 +9,9 @@ from feedlake.layout import PRODUCTS
 from feedlake.operators.frames import ranked_top
 from feedlake.operators.gold import gold_products
 from feedlake.operators.joins import look_up
-from feedlake.plans.current import current_rows
 from feedlake.sinks.scratch import stage
 from feedlake.sinks.warehouse import Warehouse
+from feedlake.sources.current import current_rows
 
 TERM_PATTERN = r"[\p{L}\p{Nd}]+"
 

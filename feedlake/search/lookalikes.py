@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from feedlake.layout import BRAND, PRODUCT_KEY
 from feedlake.operators.gold import is_active
-from feedlake.plans.current import described_products
 from feedlake.sinks.scratch import stage
+from feedlake.sources.current import described_products
 
 MIN_NAME_LENGTH = 5
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from feedlake.layout import PRODUCTS
 from feedlake.operators.joins import look_up
-from feedlake.plans.current import current_rows
 from feedlake.search.index import documents, term_weights
 from feedlake.sinks.scratch import stage
+from feedlake.sources.current import current_rows
 
 NEIGHBOURS = 5
 MAX_SET_TERMS = 10

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from feedlake.layout import PRODUCTS
 from feedlake.operators.gold import gold_products
-from feedlake.plans.current import current_rows
 from feedlake.search.index import rarity, terms_of
 from feedlake.sinks.scratch import stage
+from feedlake.sources.current import current_rows
 
 DIMENSIONS = 128
 GRAM_LENGTHS = (2, 3, 4)

@@ -13,10 +13,10 @@ from feedlake.operators.cleaning import clean
 from feedlake.operators.frames import last_per_key, stack
 from feedlake.operators.gold import is_active
 from feedlake.operators.validation import is_dropped, is_invalid, rejected_rows, valid_rows
-from feedlake.plans.current import current_rows
 from feedlake.sinks.scratch import stage, staged
 from feedlake.sinks.table import Table
 from feedlake.sinks.warehouse import Warehouse
+from feedlake.sources.current import current_rows
 from feedlake.sources.tables import stream_table
 from feedlake.streaming.resends import append_unseen
 from feedlake.streaming.runner import start_aggregate_loads, start_loads
