@@ -127,7 +127,8 @@ def patents_at_generic_approval(products: DataFrame, patents: DataFrame) -> Data
 def _force_steps(market_patents: DataFrame) -> DataFrame:
     """A ``step`` of 1 on each ``day`` that a patent comes into force in a market, and of -1 on the day after its end.
 
-    A patent's spans are clipped to start after its earlier ones, so it never counts twice on one day.
+    A patent's spans are clipped to start after its earlier ones, so it never counts twice on one day. A span's
+    ``expiry`` counts from its submission all the same.
     """
     earlier = Window.partitionBy(*MARKET, "patent_number").orderBy("submission_date")
     covered_until = F.max("expiry").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
@@ -138,10 +139,8 @@ def _force_steps(market_patents: DataFrame) -> DataFrame:
         .withColumn("start", F.greatest("submission_date", F.date_add(covered_until, 1)))
         .where(F.col("start") <= F.col("expiry"))
     )
-    steps = F.array(
-        F.struct(F.col("start").alias("day"), F.lit(1).alias("step")),
-        F.struct(F.date_add("expiry", 1).alias("day"), F.lit(-1).alias("step")),
-    )
+    days = {0: F.col("submission_date"), 1: F.col("start"), -1: F.date_add("expiry", 1)}
+    steps = F.array(*(F.struct(day.alias("day"), F.lit(step).alias("step")) for step, day in days.items()))
     return spans.select(*MARKET, F.inline(steps), "expiry")
 
 

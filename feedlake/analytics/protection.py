@@ -92,9 +92,14 @@ def cover_by_month(listing: Listing, start: date = CURRENT_RELEASE, months: int
     )
 
 
+def exclusivity_family() -> Column:
+    """The kind of a cleaned exclusivity row: the upper-cased letters that start its code."""
+    return F.regexp_extract(F.upper("exclusivity_code"), r"\A[A-Z]*", 0)
+
+
 def exclusivity_families(patents: DataFrame, exclusivity: DataFrame) -> DataFrame:
     """For each kind of exclusivity and end year, its products and those on which it outlasts every patent."""
-    family = F.regexp_extract(F.upper("exclusivity_code"), r"\A[A-Z]*", 0).alias("family")
+    family = exclusivity_family().alias("family")
     held = (
         exclusivity.groupBy(*PRODUCT_KEY, family, F.year("exclusivity_end_date").alias("end_year"))
         .agg(F.max("exclusivity_end_date").alias("last_end"))

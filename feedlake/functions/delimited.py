@@ -12,9 +12,9 @@ from feedlake.functions.text import non_empty, strip
 DELIMITER = "~"
 BYTE_ORDER_MARK = "\ufeff"
 
-# Possessive quantifiers keep the regex engine's stack flat on lines of any length.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"({_QUOTED}|[^{DELIMITER}]*+){DELIMITER}"
+# A delimiter and its field: what stands between the quotes of a wrapped one, or else all of it. Possessive
+# quantifiers keep the regex engine's stack flat on lines of any length.
+_FIELD = rf'{DELIMITER}(?:"((?:[^"]++|"")*+)"(?={DELIMITER}|\z)|([^{DELIMITER}]*+))'
 
 
 def decode(content: Column) -> Column:
@@ -23,10 +23,9 @@ def decode(content: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
 
 
-def without_byte_order_mark(content: Column) -> Column:
-    """UTF-8 bytes less one leading byte-order mark."""
-    mark = BYTE_ORDER_MARK.encode()
-    return F.when(F.startswith(content, F.lit(mark)), F.substr(content, F.lit(len(mark) + 1))).otherwise(content)
+def without_byte_order_mark(text: Column) -> Column:
+    """The text less one leading byte-order mark."""
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def split_lines(text: Column) -> Column:
@@ -42,13 +41,16 @@ def opening_lines(text: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The untrimmed fields of a line. A field wrapped in quotes loses them and may hold '~' and doubled quotes."""
-    fields_as_sent = F.regexp_extract_all(F.concat(line, F.lit(DELIMITER)), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(fields_as_sent, _unquote)).otherwise(F.split(line, DELIMITER))
+    return F.when(line.contains('"'), _split_quoted(line)).otherwise(F.split(line, DELIMITER))
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.rlike(rf"\A{_QUOTED}\z"), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def _split_quoted(line: Column) -> Column:
+    """A line holds neither LF nor CR, so LF can mark where a field starts and CR where its quoted part ends.
+
+    Unquoting field by field would need a lambda, which takes the whole parse out of generated code.
+    """
+    marked = F.regexp_replace(F.concat(F.lit(DELIMITER), line), _FIELD, "\n$1\r$2")
+    return F.split(F.regexp_replace(marked, r'\A\n|"(")|\r([^\n]*+)', "$1$2"), "\n")
 
 
 def header_names(header: Column) -> Column:

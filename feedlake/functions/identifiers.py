@@ -1,6 +1,7 @@
 """Product numbers and record ids."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,18 +25,11 @@ def product_number(product_no: Column) -> Column:
 
 def uuid5(name: Column, namespace: uuid.UUID = RECORD_NAMESPACE) -> Column:
     """The version-5 UUID (RFC 9562) of ``name`` as lower-case, hyphenated text; null for null."""
-    digest = F.sha1(F.concat(F.lit(namespace.bytes), name.cast("binary")))
+    digest = F.sha1(F.concat(F.lit(namespace.bytes), name.cast("binary"))).cast("binary")
+    digits = partial(F.substring, digest)
     # The variant sets the top two bits of this hex digit to 10.
-    variant = F.translate(F.substring(digest, 17, 1), "0123456789abcdef", "89ab89ab89ab89ab")
+    variant = F.substring(F.lit(b"89ab" * 4), F.instr(F.lit("0123456789abcdef"), digits(17, 1).cast("string")), 1)
+    dash, version = F.lit(b"-"), F.lit(b"-5")
     return F.concat(
-        F.substring(digest, 1, 8),
-        F.lit("-"),
-        F.substring(digest, 9, 4),
-        F.lit("-5"),
-        F.substring(digest, 14, 3),
-        F.lit("-"),
-        variant,
-        F.substring(digest, 18, 3),
-        F.lit("-"),
-        F.substring(digest, 21, 12),
-    )
+        digits(1, 8), dash, digits(9, 4), version, digits(14, 3), dash, variant, digits(18, 3), dash, digits(21, 12)
+    ).cast("string")

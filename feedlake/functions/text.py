@@ -24,6 +24,11 @@ def strip(text: Column, characters: str = WHITE_SPACE) -> Column:
     return F.when(has_visible_ends, text).otherwise(F.btrim(text, F.lit(characters)))
 
 
+def byte_range(text: Column, start: int, length: Column | int) -> Column:
+    """Like ``substring`` for ASCII text, but counting bytes, which spares a walk over the characters."""
+    return F.substring(text.cast("binary"), start, length).cast("string")
+
+
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only white space; null for null."""
     return strip(text) == ""
@@ -45,8 +50,8 @@ def zero_pad(text: Column, width: int) -> Column:
 
 
 def flag(text: Column, word: str) -> Column:
-    """True if the trimmed text is the upper-case ``word`` in any case; false for anything else, null included."""
-    return F.equal_null(F.upper(strip(text)), F.lit(word))
+    """True if the trimmed text is ``word`` in any case; false for anything else, null included."""
+    return F.equal_null(F.upper(strip(text)), F.lit(word.upper()))
 
 
 def pieces(text: Column, separator: str) -> Column:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlake.functions.text import non_empty, squeeze
 from feedlake.layout import PRODUCT_KEY, PRODUCTS
 from feedlake.operators.cleaning import clean
 from feedlake.operators.frames import last_per_key, stack
@@ -103,6 +104,24 @@ def status_transitions(lines: DataFrame) -> DataFrame:
     )
 
 
+def holder_changes(lines: DataFrame) -> DataFrame:
+    """For each release but the first, how many products went from each named holder to each other one."""
+    rows = clean(PRODUCTS, lines, keep=["release_date", "line_id"]).select(
+        *PRODUCT_KEY, "release_date", "line_id", non_empty(squeeze(F.upper("applicant_short"))).alias("holder")
+    )
+    return (
+        in_release_pairs(rows, release_calendar(lines))
+        .groupBy("release_date", *PRODUCT_KEY)
+        .agg(
+            _on_last_line(F.col("holder"), is_later=False).alias("from_applicant"),
+            _on_last_line(F.col("holder"), is_later=True).alias("to_applicant"),
+        )
+        .where(F.col("from_applicant") != F.col("to_applicant"))
+        .groupBy("release_date", "from_applicant", "to_applicant")
+        .agg(F.count("*").alias("product_count"), F.count_distinct("application_number").alias("application_count"))
+    )
+
+
 def product_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the current release adds, removes or changes among the products of the release before."""
     past = read_table(spark, data_dir, PRODUCTS.past_table)
@@ -119,3 +138,8 @@ def product_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def marketing_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launches, discontinuations, revivals and switches of status in each past release."""
     return status_transitions(read_table(spark, data_dir, PRODUCTS.past_table))
+
+
+def applicant_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who took over whose products in each past release, which shows sales, mergers and renamings."""
+    return holder_changes(read_table(spark, data_dir, PRODUCTS.past_table))

@@ -7,18 +7,19 @@ given by the same route. Each estimate is drawn towards the broader one, as far
 The listing drops patents some time after they expire, so old markets look less protected than they were.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.analytics.markets import MARKET, brand_markets
 from feedlake.analytics.protection import lasts_until
-from feedlake.layout import CURRENT_RELEASE, Listing
+from feedlake.layout import CURRENT_RELEASE
 from feedlake.sinks.scratch import stage
 from feedlake.sources.current import current_listing
 
 HORIZON_YEARS = 20
+DAYS_PER_YEAR = 365.25
 
 # Brands of this age and over share one hazard. Those without an approval date are taken to be that old.
 OLDEST_AGE = 25
@@ -43,14 +44,17 @@ def _market_year(age: Column, first_day: Column) -> dict[str, Column]:
 
 
 def life_table(markets: DataFrame, as_of: date) -> DataFrame:
-    """For each kind of market-year before ``as_of``, the time spent without a generic and the first entries."""
+    """For each kind of market-year before ``as_of``, the time spent without a generic and the first entries.
+
+    Markets are left out if the brand or all generics are undated, or if a generic came before the brand.
+    """
     has_entry = F.col("first_generic_approval") < as_of
     waited = _years_since_approval(F.least("first_generic_approval", F.lit(as_of)))
     year = F.col("year")
     is_entry = has_entry & (year == F.floor("waited"))
     return (
         markets.withColumn("waited", waited)
-        .where(F.col("waited") >= 0)
+        .where((F.col("waited") >= 0) & (~F.col("has_generic") | F.isnotnull("first_generic_approval")))
         .withColumn("year", F.explode(F.sequence(F.lit(0), F.floor("waited").cast("int"))))
         .withColumns(_market_year(year, F.add_months("brand_approval", year * 12)))
         .groupBy(SIMILARITY_LEVELS[-1])
@@ -72,13 +76,12 @@ def _with_hazard(market_years: DataFrame, table: DataFrame) -> DataFrame:
     return estimated
 
 
-def entry_forecasts(listing: Listing, as_of: date = CURRENT_RELEASE) -> DataFrame:
-    """A forecast for each market whose brand is on sale and that had no generic before ``as_of``.
+def entry_forecasts(markets: DataFrame, as_of: date = CURRENT_RELEASE) -> DataFrame:
+    """A forecast for each of the ``brand_markets`` whose brand is on sale and that had no generic before ``as_of``.
 
     The chances are those of a first generic within 1, 5 and ``HORIZON_YEARS`` years. ``expected_entry`` is the median
-    day of that entry, given that it comes within the horizon. An earlier ``as_of`` backtests the model.
+    day of that entry, given that it comes within the horizon.
     """
-    markets = stage(brand_markets(listing))
     is_waiting = ~F.col("has_generic") | (F.col("first_generic_approval") >= as_of)
     year = F.col("year")
     years_ahead = (
@@ -107,11 +110,40 @@ def entry_forecasts(listing: Listing, as_of: date = CURRENT_RELEASE) -> DataFram
             F.max(F.when(year < 1, by_end)).alias("chance_in_1_year"),
             F.max(F.when(year < 5, by_end)).alias("chance_in_5_years"),
             F.max(by_end).alias("chance_in_horizon"),
-            F.date_add(F.lit(as_of), (median_years * 365.25).cast("int")).alias("expected_entry"),
+            F.date_add(F.lit(as_of), (median_years * DAYS_PER_YEAR).cast("int")).alias("expected_entry"),
+        )
+    )
+
+
+def backtest(markets: DataFrame, today: date = CURRENT_RELEASE) -> DataFrame:
+    """Forecast as of five years before ``today``, and compare each band of chances with the entries that followed.
+
+    Approvals after that day do not inform the forecast, but protection and status are those listed ``today``.
+    """
+    forecasts = entry_forecasts(markets, today - timedelta(days=round(5 * DAYS_PER_YEAR)))
+    chance = F.col("chance_in_5_years")
+    entered = F.coalesce(F.col("first_generic_approval") < today, F.lit(False)).cast("int")
+    return (
+        forecasts.join(markets.select(*MARKET, "first_generic_approval"), MARKET)
+        .groupBy((F.floor(chance * 10) * 10).cast("int").alias("chance_from_percent"))
+        .agg(
+            F.count("*").alias("market_count"),
+            F.sum(chance).alias("expected_entries"),
+            F.sum(entered).alias("actual_entries"),
+            F.avg((chance - entered) ** 2).alias("mean_squared_error"),
         )
     )
 
 
+def _current_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage(brand_markets(current_listing(spark, data_dir, described=True)))
+
+
 def generic_entry_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each current brand without a generic, how likely and when its first one is to be approved."""
-    return entry_forecasts(current_listing(spark, data_dir, described=True))
+    return entry_forecasts(_current_markets(spark, data_dir))
+
+
+def generic_entry_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far to trust the forecast of first generics: what it would have said five years ago, and what happened."""
+    return backtest(_current_markets(spark, data_dir))

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from feedlake.analytics.applicants import with_applicant
 from feedlake.layout import GENERIC, PRODUCT_KEY
 from feedlake.operators.gold import is_active
+from feedlake.operators.joins import look_up
 from feedlake.sinks.scratch import stage
 from feedlake.sources.current import current_listing
 
 SEGMENTS = 5
 PROFILE = ["log_size", "generic_share", "discontinued_share", "patented_share"]
 
-# A start that leaves a segment empty is tried again with another seed, this many times at most.
+# A start that ends in a poor local optimum is tried again with another seed, this many times at most.
 MAX_STARTS = 10
 
 
@@ -23,11 +24,13 @@ def applicant_profiles(products: DataFrame, patents: DataFrame) -> DataFrame:
     is_generic = F.upper("appl_type").eqNullSafe(GENERIC)
     patented = patents.select(*PRODUCT_KEY, F.lit(True).alias("is_patented")).distinct()
     size = F.count("*")
-    return (
+    holdings = (
         with_applicant(products)
         .groupBy("applicant", *PRODUCT_KEY)
         .agg(F.bool_or(is_generic).alias("is_generic"), F.bool_or(~is_active()).alias("is_discontinued"))
-        .join(patented, PRODUCT_KEY, "left")
+    )
+    return (
+        look_up(holdings, patented, PRODUCT_KEY, "left")
         .groupBy("applicant")
         .agg(
             F.log10(size).alias("log_size"),
@@ -48,17 +51,31 @@ def with_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         return points.select(*profiles.columns, F.lit(0).alias("segment"))
 
     model = _fit(distinct_points, segments)
-    by_size = sorted(range(model.summary.k), key=[tuple(centre) for centre in model.clusterCenters()].__getitem__)
+    centres = [tuple(centre) for centre in model.clusterCenters()]
+    by_size = sorted(range(len(centres)), key=lambda number: centres[number])
     segment = F.array_position(F.lit(by_size), F.col("prediction")) - 1
     return model.transform(points).select(*profiles.columns, segment.cast("int").alias("segment"))
 
 
 def _fit(distinct_points: DataFrame, segments: int) -> KMeansModel:
+    """The first model that fills all segments and is clearly tighter than bands of size, or else the best one."""
+    good_cost = 0.9 * _cost_of_size_bands(distinct_points, segments)
+    models = []
     for seed in range(MAX_STARTS):
-        model = KMeans(k=segments, weightCol="count", seed=seed, tol=0.005, maxIter=50).fit(distinct_points)
-        if all(model.summary.clusterSizes):
+        model = KMeans(k=segments, weightCol="count", seed=seed, tol=0.001, maxIter=100).fit(distinct_points)
+        if all(model.summary.clusterSizes) and model.summary.trainingCost <= good_cost:
             return model
-    raise RuntimeError(f"none of {MAX_STARTS} starts filled {segments} segments")
+        models.append(model)
+    return min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
+
+
+def _cost_of_size_bands(distinct_points: DataFrame, bands: int) -> float:
+    """The summed squared distance of applicants to their band's mean, if they are cut into bands by size alone."""
+    weight = F.col("count")
+    limits = F.percentile("log_size", [band / bands for band in range(1, bands)], weight)
+    band = sum((F.col("log_size") > limit).cast("int") for limit in distinct_points.agg(limits).first()[0])
+    cost = sum(F.sum(weight * F.col(name) ** 2) - F.sum(weight * F.col(name)) ** 2 / F.sum(weight) for name in PROFILE)
+    return sum(row.cost for row in distinct_points.groupBy(band).agg(cost.alias("cost")).collect())
 
 
 def applicant_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.delimited import without_byte_order_mark
@@ -17,9 +17,14 @@ from feedlake.sources.lines import numbered_lines
 LINE_PADDING = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
 
 
+def bronze_text() -> Column:
+    """A numbered line as bronze holds it; '' if it is left out."""
+    return strip(F.col("line"), LINE_PADDING)
+
+
 def trimmed_lines(blocks: DataFrame) -> DataFrame:
     """The numbered lines of ``blocks`` with their trimmed text as ``data``. Blank lines are counted, then left out."""
-    return numbered_lines(blocks).withColumn("data", strip(F.col("line"), LINE_PADDING)).where(F.col("data") != "")
+    return numbered_lines(blocks).withColumn("data", bronze_text()).where(F.col("data") != "")
 
 
 def bronze_rows(blocks: DataFrame, origin: Sequence[str], ingested_at: datetime | None = None) -> DataFrame:
@@ -42,11 +47,10 @@ def replayed_rows(bronze: DataFrame, kind: Kind, file_key: Sequence[str]) -> Dat
     lines = bronze.where(F.col("role") == kind.role).withColumns(
         {"line_number": F.col("raw_content.line_number"), "line": F.col("raw_content.data")}
     )
-    first_line = F.min_by("line", "line_number").cast("binary")
     headers = lines.groupBy(*file_key).agg(
         F.max("ingestion_ts").alias("last_ingestion"),
         F.min("line_number").alias("header_line_number"),
-        without_byte_order_mark(first_line).cast("string").alias("header"),
+        without_byte_order_mark(F.min_by("line", "line_number")).alias("header"),
     )
     data_lines = look_up(lines, with_positions(headers, kind.silver_fields), file_key).where(
         (F.col("ingestion_ts") == F.col("last_ingestion")) & (F.col("line_number") > F.col("header_line_number"))

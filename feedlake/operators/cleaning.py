@@ -59,7 +59,7 @@ def _product_columns() -> dict[str, Column]:
         "product_number": product,
         "te_code": strip(F.col("te_code")),
         "approval_date": listing_date(F.col("approval_date")),
-        "is_rld": flag(F.col("rld"), "YES"),
+        "is_rld": flag(F.col("rld"), "Yes"),
         "marketing_status": status,
         "source_id": source_id,
         "record_id": uuid5(source_id),

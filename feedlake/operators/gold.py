@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlake.layout import DISCONTINUED, PRODUCT_KEY, Listing
 from feedlake.operators.frames import last_per_key, stack
-from feedlake.operators.joins import ROWS_PER_LANE, fan_out_join
+from feedlake.operators.joins import fan_out_join
 
 GOLD_SCHEMA = """
     ingredient string, trade_name string, applicant_short string, strength string, application_number string,
@@ -45,12 +45,13 @@ def gold_view(
     listing: Listing,
     scope: Sequence[str] = (),
     include_discontinued: bool = False,
-    rows_per_lane: int = ROWS_PER_LANE,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Flatten a cleaned listing: N patents and M exclusivities give a product row max(N, 1) * max(M, 1) gold rows.
 
     Rows pair up only within equal ``scope`` columns, such as a delivery or a release. Every further column of the
     three inputs is carried along, except ``line_id``, which serves to spread the rows of a hot product.
+    With ``drop_copies``, a line that was sent again under its ``line_id`` counts once.
     """
     products = gold_products(listing.products, include_discontinued)
     protections = [listing.patents, listing.exclusivity]
@@ -59,7 +60,7 @@ def gold_view(
     columns += [name for side in protections for name in side.columns if name not in (*key, "line_id")]
     if shared := [name for name, count in Counter(columns).items() if count > 1]:
         raise ValueError(f"more than one input has the columns {shared}")
-    return fan_out_join(products, protections, key, "line_id", rows_per_lane).select(columns)
+    return fan_out_join(products, protections, key, "line_id", drop_copies).select(columns)
 
 
 def nested_view(listing: Listing) -> DataFrame:

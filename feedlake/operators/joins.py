@@ -7,7 +7,7 @@ from operator import mul
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.frames import stack
+from feedlake.operators.frames import stack, without_copies
 
 # A key that yields more joined rows than this is split into lanes of about this size.
 ROWS_PER_LANE = 100_000
@@ -24,7 +24,7 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 
     Otherwise they are left to a shuffle join whose hot partitions can be split, as in ``look_up``.
     """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.hint("rebalance")
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.hint("rebalance").hint("merge")
 
 
 def look_up(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -41,6 +41,7 @@ def fan_out_join(
     rights: Sequence[DataFrame],
     key: Sequence[str],
     row_id: str,
+    drop_copies: bool = False,
     rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
     """Left-join each of ``rights`` on ``key``, sharing the rows of a hot key among many tasks.
@@ -50,21 +51,22 @@ def fan_out_join(
     out to lanes and those of the other sides are copied to every lane; all joins then share one partitioning.
 
     Rows are dealt by a hash, so a task that is run again deals them the same way. A side that has the column
-    ``row_id`` is hashed by it, which spreads exact copies too. That column is not in the result.
+    ``row_id`` is hashed by it, which spreads equal rows too. That column is not in the result. With ``drop_copies``,
+    rows of one ``row_id`` count once; doing that here spares the first pass a shuffle.
     """
     sides = [left, *rights]
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_keys = _hot_keys(sides, key, rows_per_lane, max_lanes=8 * partitions).toArrow()
-    if not hot_keys.num_rows:
-        unsplit = (side.drop(row_id) for side in sides)
-        return reduce(lambda joined, right: joined.join(right, list(key), "left"), unsplit)
-
     plan = F.broadcast(left.sparkSession.createDataFrame(hot_keys))
-    laned = [_in_lanes(side, number, plan, key, row_id) for number, side in enumerate(sides)]
-    # A fixed number of partitions, or lanes would be merged again for being small before they multiply.
-    joined = laned[0].repartition(partitions, *key, "_lane")
-    for number, right in enumerate(laned[1:], start=1):
-        matches = right.drop("_dealt_side").withColumn("_matched", F.lit(True))
+    if drop_copies:
+        sides = [without_copies(side, [row_id]) for side in sides]
+    joined, *laned_rights = (_in_lanes(side, number, plan, key, row_id) for number, side in enumerate(sides))
+    if hot_keys.num_rows:
+        # A fixed number of partitions, or lanes would be merged again for being small before they multiply.
+        joined = joined.repartition(partitions, *key, "_lane")
+    for number, right in enumerate(laned_rights, start=1):
+        # Never broadcast: listings compress so well that their size on disk says little about their size in memory.
+        matches = right.drop("_dealt_side").withColumn("_matched", F.lit(True)).hint("merge")
         # A lane that was dealt none of a key's matches must not report the key as unmatched.
         is_empty_lane = F.col("_dealt_side").eqNullSafe(number) & F.isnull("_matched")
         joined = joined.join(matches, [*key, "_lane"], "left").where(~is_empty_lane).drop("_matched")

@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 from feedlake.functions.identifiers import application_number, product_number
 from feedlake.functions.text import strip
 from feedlake.layout import KINDS, PRODUCT_KEY, PRODUCTS
-from feedlake.operators.bronze import trimmed_lines
+from feedlake.operators.bronze import bronze_text
 from feedlake.operators.frames import stack
 from feedlake.operators.gold import ROW_COUNTS, gold_rows_per_product_row, is_active
 from feedlake.operators.validation import is_dropped, is_invalid
 from feedlake.sources.archives import BROKEN_ARCHIVE, listing_pieces
-from feedlake.sources.delimited import raw_rows
-from feedlake.sources.lines import to_blocks
+from feedlake.sources.delimited import is_data_line, pick_fields, with_positions
+from feedlake.sources.lines import numbered_lines, to_blocks
 
 BROKEN, NO_PRODUCTS, INVALID, LOADED = "broken", "no_products", "invalid", "loaded"
 
 _READ_COUNTS = ("bronze_rows", "invalid_rows")
 _LOADED_COUNTS = (*ROW_COUNTS, "gold_rows")
+_CHECKED_FIELDS = sorted({field for kind in KINDS for field in kind.key_fields + kind.required_fields})
 
 
 def archive_outcomes(members: DataFrame) -> DataFrame:
@@ -25,7 +26,6 @@ def archive_outcomes(members: DataFrame) -> DataFrame:
 
     An archive with an invalid row still gives bronze its lines. Only a loaded one gives rows to silver and gold.
     """
-    pieces = listing_pieces(members)
     contents = members.select(
         "archive_id",
         "feed_id",
@@ -33,9 +33,8 @@ def archive_outcomes(members: DataFrame) -> DataFrame:
         (F.col("state") == BROKEN_ARCHIVE).alias("is_broken"),
         F.isnotnull("role").alias("has_products"),
     )
-    lines = trimmed_lines(to_blocks(pieces, keep_byte_order_mark=True))
     totals = (
-        stack([contents, lines.select("archive_id", F.lit(1).alias("bronze_rows")), _product_counts(pieces)])
+        stack([contents, _product_counts(to_blocks(listing_pieces(members)))])
         .groupBy("archive_id")
         .agg(
             *(F.max(name).alias(name) for name in contents.columns[1:]),
@@ -61,12 +60,15 @@ def _outcome() -> Column:
     )
 
 
-def _product_counts(pieces: DataFrame) -> DataFrame:
-    """Row counts for each product of each archive. Gold rows are worked out from them, not built."""
+def _product_counts(blocks: DataFrame) -> DataFrame:
+    """Row counts for each product of each archive, in one pass. Gold rows are worked out from them, not built."""
+    lines = numbered_lines(with_positions(blocks, _CHECKED_FIELDS)).withColumns(
+        {"in_bronze": bronze_text() != "", "role": F.when(is_data_line(), F.col("role"))}
+    )
     has_role = {kind: F.col("role") == kind.role for kind in KINDS}
     is_kept = {kind: has_role[kind] & ~is_dropped(kind) for kind in KINDS}
     return (
-        raw_rows(to_blocks(pieces))
+        pick_fields(lines, _CHECKED_FIELDS)
         .withColumns(
             {
                 "application_number": application_number(F.col("appl_no")),
@@ -76,10 +78,11 @@ def _product_counts(pieces: DataFrame) -> DataFrame:
         )
         .groupBy("archive_id", *PRODUCT_KEY)
         .agg(
+            F.count_if("in_bronze").alias("bronze_rows"),
+            sum(F.count_if(has_role[kind] & is_invalid(kind)) for kind in KINDS).alias("invalid_rows"),
             *(F.count_if(is_kept[kind]).alias(count) for kind, count in zip(KINDS, ROW_COUNTS)),
             F.count_if(is_kept[PRODUCTS] & is_active()).alias("active_rows"),
-            sum(F.count_if(has_role[kind] & is_invalid(kind)) for kind in KINDS).alias("invalid_rows"),
         )
         .withColumn("gold_rows", F.col("active_rows") * gold_rows_per_product_row())
-        .select("archive_id", "invalid_rows", *_LOADED_COUNTS)
+        .select("archive_id", *_READ_COUNTS, *_LOADED_COUNTS)
     )

@@ -5,6 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.layout import Listing
+from feedlake.operators.cleaning import clean_listing
+
 
 def release_dates(lines: DataFrame) -> list[date]:
     """The distinct releases of ``lines``, in order."""
@@ -20,6 +23,11 @@ def of_release(lines: DataFrame, release: date | None) -> DataFrame:
     return lines.where(F.col("release_date") == F.lit(release))
 
 
+def release_listing(past: Listing, release: date | None) -> Listing:
+    """The cleaned lines of one past release, however late they landed, and as often as they were sent."""
+    return clean_listing(Listing(*(of_release(lines, release) for lines in past)))
+
+
 def release_calendar(lines: DataFrame) -> DataFrame:
     """Each ``release_date`` of ``lines`` with its ``previous_release`` and ``next_release``, marked for broadcast."""
     in_order = Window.orderBy("release_date")

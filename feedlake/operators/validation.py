@@ -48,12 +48,6 @@ def rejected_rows(kind: Kind, raw: DataFrame) -> DataFrame:
     )
 
 
-def failing_on_invalid(kind: Kind, raw: DataFrame) -> DataFrame:
-    """The same rows, but whatever reads them fails at the first invalid one. It costs no pass of its own."""
-    message = F.concat(F.lit(f"a row of {kind.name} lacks "), F.array_join(missing_fields(kind), ", "))
-    return raw.where(F.isnull(F.assert_true(~is_invalid(kind), message)))
-
-
 def row_accounts(raw: Listing) -> DataFrame:
     """One row for each kind that counts its dropped, invalid and valid rows, and says if no kind has an invalid one."""
     accounts = stack(

@@ -22,7 +22,7 @@ def load_bronze(files: DataFrame, warehouse: Warehouse, run_id: str | None = Non
     Repeating a ``run_id`` appends nothing again.
     """
     run_id = run_id or new_load_id()
-    lines = bronze_rows(listing_blocks(files, keep_byte_order_mark=True), ["delivery_id", "file_id"])
+    lines = bronze_rows(listing_blocks(files), ["delivery_id", "file_id"])
     unreadable = files.where(F.isnull("file_bytes")).select("delivery_id", "file_id", "file_path")
     log = warehouse.table("control", "unreadable_files")
     warehouse.write_together([lambda: warehouse.bronze().append(lines, run_id), lambda: log.append(unreadable, run_id)])

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.layout import KINDS, PRODUCT_KEY, Listing
-from feedlake.operators.cleaning import clean_listing
-from feedlake.operators.frames import stack
+from feedlake.operators.frames import stack, without_copies
 from feedlake.operators.gold import GOLD_SCHEMA, gold_view, is_active
 from feedlake.operators.joins import broadcast_if_few
-from feedlake.operators.releases import latest_release, of_release, release_dates
+from feedlake.operators.releases import latest_release, release_dates, release_listing
 from feedlake.sinks.scratch import staged
 from feedlake.sinks.table import Table, new_load_id
 from feedlake.sinks.warehouse import Warehouse
@@ -22,18 +21,13 @@ from feedlake.sources.tables import past_listing
 _SLICES = "gold/by_release"
 
 
-def release_listing(past: Listing, release: date | None) -> Listing:
-    """The cleaned lines of one past release, however late they landed. A line that was sent again counts once."""
-    return clean_listing(Listing(*(of_release(lines, release).dropDuplicates(["line_id"]) for lines in past)))
-
-
 def backfill_gold(past: Listing, warehouse: Warehouse, again: Collection[date] = ()) -> None:
     """Build the gold slice of each release that has none yet, and rebuild those named in ``again``."""
 
     def build(release: date) -> None:
         gold_slice = warehouse.table(_SLICES, release.isoformat())
         if release in again or not gold_slice.exists():
-            gold = gold_view(release_listing(past, release))
+            gold = gold_view(release_listing(past, release), drop_copies=True)
             gold_slice.replace(gold.select(F.lit(release).alias("release_date"), "*"))
 
     warehouse.write_together(partial(build, release) for release in sorted({*release_dates(past.products), *again}))
@@ -45,7 +39,7 @@ def gold_by_release(warehouse: Warehouse) -> DataFrame:
     return stack([gold_slice.read() for gold_slice in warehouse.tables(_SLICES)] or [no_rows])
 
 
-def product_fingerprints(listing: Listing) -> DataFrame:
+def product_fingerprints(listing: Listing, drop_copies: bool = False) -> DataFrame:
     """For each product, the sum of the 64-bit hashes of the cleaned rows that its gold rows are made from.
 
     A sum ignores row order, counts repeats, and shrinks a hot product to one row in each task.
@@ -55,7 +49,8 @@ def product_fingerprints(listing: Listing) -> DataFrame:
     for kind, rows in zip(KINDS, sides):
         # A hash skips nulls, so it is also told where they are.
         values = [part for name in rows.drop("line_id").columns for part in (F.isnull(name), F.col(name))]
-        hashed.append(rows.select(*PRODUCT_KEY, F.xxhash64(F.lit(kind.name), *values).alias("hash")))
+        hashes = rows.select("line_id", *PRODUCT_KEY, F.xxhash64(F.lit(kind.name), *values).alias("hash"))
+        hashed.append(without_copies(hashes, ["line_id"]) if drop_copies else hashes)
     return stack(hashed).groupBy(PRODUCT_KEY).agg(F.sum(F.col("hash").cast("decimal(28)")).alias("fingerprint"))
 
 
@@ -63,12 +58,12 @@ def _stored_fingerprints(warehouse: Warehouse) -> Table:
     return warehouse.table("control", "product_fingerprints", key=PRODUCT_KEY)
 
 
-def store_gold(listing: Listing, warehouse: Warehouse) -> None:
+def store_gold(listing: Listing, warehouse: Warehouse, drop_copies: bool = False) -> None:
     """Write the whole gold table of a cleaned listing, with the fingerprints that ``update_gold`` starts from."""
     warehouse.write_together(
         [
-            lambda: warehouse.gold(PRODUCT_KEY).replace(gold_view(listing)),
-            lambda: _stored_fingerprints(warehouse).replace(product_fingerprints(listing)),
+            lambda: warehouse.gold(PRODUCT_KEY).replace(gold_view(listing, drop_copies=drop_copies)),
+            lambda: _stored_fingerprints(warehouse).replace(product_fingerprints(listing, drop_copies)),
         ]
     )
 
@@ -88,10 +83,8 @@ def update_gold(listing: Listing, warehouse: Warehouse, run_id: str | None = Non
 
     with staged(warehouse.spark, differing) as affected:
         keys = broadcast_if_few(affected.select(PRODUCT_KEY))
-        rebuilt = gold_view(Listing(*(_of_products(rows, keys) for rows in listing)))
-        with staged(warehouse.spark, rebuilt) as new_rows:
-            changes.append(_copy_changes(_of_products(gold.read(), keys), new_rows), run_id)
-            gold.merge(new_rows, run_id, delete=affected)
+        gold.merge(gold_view(Listing(*(_of_products(rows, keys) for rows in listing))), run_id, delete=affected)
+        changes.append(_copy_changes(_of_products(gold.read_before(run_id), keys), gold.read_load(run_id)), run_id)
         fingerprints.merge(affected.dropna(subset="fingerprint"), run_id, delete=affected)
     return changes.read_load(run_id)
 
@@ -117,5 +110,5 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the last past release's gold, update it to the current release, and return the row changes."""
     warehouse = Warehouse.temporary(spark)
     past = past_listing(spark, data_dir)
-    store_gold(release_listing(past, latest_release(past.products)), warehouse)
+    store_gold(release_listing(past, latest_release(past.products)), warehouse, drop_copies=True)
     return update_gold(current_listing(spark, data_dir), warehouse)

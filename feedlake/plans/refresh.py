@@ -81,9 +81,17 @@ def resume(warehouse: Warehouse, run_id: str) -> RefreshReport:
     return _load_layers(warehouse, run_id, LAYERS)
 
 
+def judge_archives(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """A dry run: log and return how each archive would fare, without changing any layer."""
+    run_id = new_load_id()
+    warehouse.members().replace(unpack(archives), run_id)
+    _log_outcomes(warehouse.members().read_load(run_id), warehouse, run_id)
+    return run_log(warehouse).read_load(run_id)
+
+
 def _load_layers(warehouse: Warehouse, run_id: str, layers: tuple[str, ...]) -> RefreshReport:
     members = warehouse.members().read_load(run_id)
-    warehouse.write_together(partial(step, members, warehouse, run_id) for step in (append_bronze, log_outcomes))
+    warehouse.write_together(partial(step, members, warehouse, run_id) for step in (append_bronze, _log_outcomes))
     outcomes = run_log(warehouse).read_load(run_id)
     if "silver" in layers:
         chosen = _choose_archives(outcomes, warehouse, run_id)
@@ -95,11 +103,11 @@ def _load_layers(warehouse: Warehouse, run_id: str, layers: tuple[str, ...]) ->
 
 def append_bronze(members: DataFrame, warehouse: Warehouse, run_id: str) -> None:
     """Append the lines of the listing files among unpacked ``members``."""
-    blocks = to_blocks(listing_pieces(members), keep_byte_order_mark=True)
+    blocks = to_blocks(listing_pieces(members))
     warehouse.bronze().append(bronze_rows(blocks, ORIGIN), run_id)
 
 
-def log_outcomes(members: DataFrame, warehouse: Warehouse, run_id: str) -> None:
+def _log_outcomes(members: DataFrame, warehouse: Warehouse, run_id: str) -> None:
     """Judge the archives among unpacked ``members`` and append the result to the run log."""
     run_log(warehouse).append(archive_outcomes(members).withColumn("run_id", F.lit(run_id)), run_id)
 
@@ -127,7 +135,7 @@ def _replace_silver(kind: Kind, members: DataFrame, chosen: DataFrame, warehouse
 def _replace_gold(chosen: DataFrame, warehouse: Warehouse, run_id: str) -> None:
     gold = warehouse.gold(FEED_KEY)
     if not gold.has_load(run_id):
-        listing = Listing(*(warehouse.silver(kind, FEED_KEY).read_load(run_id) for kind in KINDS))
+        listing = Listing(*(warehouse.silver(kind).read_load(run_id) for kind in KINDS))
         listing = listing._replace(products=listing.products.join(chosen, "archive_id", "left_semi"))
         gold.merge(gold_view(listing, scope=ORIGIN), run_id, delete=chosen)
 
@@ -136,8 +144,8 @@ def stored_row_counts(warehouse: Warehouse) -> DataFrame:
     """For each archive in the run log, whether it is live and how many of its rows each table holds."""
     tables = {
         "bronze_rows": warehouse.bronze(),
-        **{count: warehouse.silver(kind, FEED_KEY) for count, kind in zip(ROW_COUNTS, KINDS)},
-        "gold_rows": warehouse.gold(FEED_KEY),
+        **{count: warehouse.silver(kind) for count, kind in zip(ROW_COUNTS, KINDS)},
+        "gold_rows": warehouse.gold(),
         "runs": run_log(warehouse),
         "is_live": live_archives(warehouse),
     }
@@ -155,15 +163,13 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     report = refresh(read_table(spark, data_dir, "landed_archives"), warehouse)
     if failures := report.failure_counts():
         logger.warning("archives failed: %s; see %s", failures, run_log(warehouse).location)
-    return warehouse.gold(FEED_KEY).read()
+    return warehouse.gold().read()
 
 
 def refresh_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the run log alone: how each archive's run ends, and the rows it gives each layer."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.members().replace(unpack(read_table(spark, data_dir, "landed_archives")))
-    log_outcomes(warehouse.members().read(), warehouse, new_load_id())
-    return run_log(warehouse).read().drop("fetched_at", "run_id")
+    outcomes = judge_archives(read_table(spark, data_dir, "landed_archives"), Warehouse.temporary(spark))
+    return outcomes.drop("fetched_at", "run_id")
 
 
 def refresh_run_twice(spark: SparkSession, data_dir: str) -> DataFrame:

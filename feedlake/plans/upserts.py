@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from feedlake.functions.text import non_empty
 from feedlake.layout import EXCLUSIVITY, EXCLUSIVITY_KEY, PATENT_KEY, PATENTS, PRODUCTS, Kind
 from feedlake.operators.cleaning import clean, silver_names
-from feedlake.operators.frames import last_per_key, stack
+from feedlake.operators.frames import last_per_key
 from feedlake.operators.releases import latest_release, of_release, release_dates
 from feedlake.operators.validation import is_invalid, rejected_rows, valid_rows
 from feedlake.sinks.table import new_load_id
 from feedlake.sinks.warehouse import Warehouse
 from feedlake.sources.tables import read_table
 
-# Takes a release's cleaned rows, the stored table unless there is none yet, and the newest release applied so far.
-Fold = Callable[[DataFrame, list[DataFrame], date | None], DataFrame]
+# Takes a release's cleaned rows, the stored rows if there are any yet, and the newest release applied so far.
+Fold = Callable[[DataFrame, DataFrame | None, date | None], DataFrame]
 
 
 def upsert_products(lines: DataFrame, warehouse: Warehouse, again: Collection[date] = ()) -> None:
@@ -30,9 +30,8 @@ def upsert_products(lines: DataFrame, warehouse: Warehouse, again: Collection[da
     An id keeps the row of its latest release and line, so the order in which releases are applied does not matter.
     """
 
-    def fold(rows: DataFrame, stored: list[DataFrame], _newest: date | None) -> DataFrame:
-        versions = stack([rows, *stored])
-        return last_per_key(versions, ["record_id"], ["last_release", "line_id"], first_release=F.min("first_release"))
+    def fold(rows: DataFrame, stored: DataFrame | None, _newest: date | None) -> DataFrame:
+        return _upserted(stored, last_per_key(rows, ["record_id"], ["line_id"]).drop("line_id"), ["record_id"])
 
     _apply_releases(PRODUCTS, lines, warehouse, fold, again)
 
@@ -43,17 +42,32 @@ def merge_patents(lines: DataFrame, warehouse: Warehouse, again: Collection[date
     A key that the newest release lacks stays in the table, with ``is_listed`` false.
     """
 
-    def fold(rows: DataFrame, stored: list[DataFrame], newest: date | None) -> DataFrame:
+    def fold(rows: DataFrame, stored: DataFrame | None, newest: date | None) -> DataFrame:
         use_codes = F.sort_array(F.collect_set(non_empty(F.col("patent_use_code"))))
         listings = last_per_key(rows, PATENT_KEY, ["line_id"], use_codes=use_codes).drop("line_id", "patent_use_code")
-        # A release that is merged again may have gained late lines, so it wins over its stored rows.
-        versions = stack([listings.withColumn("is_fresh", F.lit(True)), *stored])
-        merged = last_per_key(versions, PATENT_KEY, ["last_release", "is_fresh"], first_release=F.min("first_release"))
-        return merged.drop("is_fresh").withColumn("is_listed", F.col("last_release") == F.lit(newest))
+        return _upserted(stored, listings, PATENT_KEY).withColumn("is_listed", F.col("last_release") == F.lit(newest))
 
     _apply_releases(PATENTS, lines, warehouse, fold, again)
 
 
+def _upserted(stored: DataFrame | None, listed: DataFrame, key: list[str]) -> DataFrame:
+    """For each key of either side, its row of the later ``last_release`` with the earlier ``first_release``.
+
+    A release that is applied again may have gained late lines, so it wins over its own stored rows.
+    """
+    if stored is None:
+        return listed
+    is_listed_row = F.col("new.last_release") == F.greatest("new.last_release", "old.last_release")
+    values = {
+        name: F.when(is_listed_row, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}"))
+        for name in listed.columns
+        if name not in key
+    }
+    values["first_release"] = F.least("new.first_release", "old.first_release")
+    both = listed.alias("new").join(stored.alias("old"), key, "full")
+    return both.select(*key, *(value.alias(name) for name, value in values.items()))
+
+
 def _apply_releases(kind: Kind, lines: DataFrame, warehouse: Warehouse, fold: Fold, again: Collection[date]) -> None:
     """Quarantine the invalid rows of the pending releases, then fold in each release as one load named after it."""
     silver = warehouse.silver(kind)
@@ -66,11 +80,11 @@ def _apply_releases(kind: Kind, lines: DataFrame, warehouse: Warehouse, fold: Fo
     rows = rows.withColumns({"first_release": F.col("release_date"), "last_release": F.col("release_date")})
     for release in pending:
         finished.add(release)
-        stored = [silver.read()] if silver.exists() else []
+        stored = silver.read() if silver.exists() else None
         folded = fold(of_release(rows, release).drop("release_date"), stored, max(finished))
         silver.replace(folded, f"release_{release}_{new_load_id()}")
     if not silver.exists():
-        silver.replace(fold(rows.drop("release_date"), [], None))
+        silver.replace(fold(rows.drop("release_date"), None, None))
 
 
 def exclusivity_end_dates(raw: DataFrame) -> DataFrame:

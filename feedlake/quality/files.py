@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.delimited import decode, header_names, opening_lines, split_fields, without_byte_order_mark
+from feedlake.functions.delimited import (
+    BYTE_ORDER_MARK,
+    decode,
+    header_names,
+    opening_lines,
+    split_fields,
+    without_byte_order_mark,
+)
 from feedlake.functions.text import is_blank
 from feedlake.layout import KINDS, header_name
 from feedlake.operators.bronze import LINE_PADDING, trimmed_lines
 from feedlake.operators.series import with_previous
+from feedlake.operators.validation import is_dropped, is_invalid
 from feedlake.sinks.scratch import stage
-from feedlake.sources.delimited import is_data_line
-from feedlake.sources.lines import file_blocks, numbered_lines
+from feedlake.sources.delimited import is_data_line, raw_rows
+from feedlake.sources.lines import file_blocks, listing_blocks, numbered_lines
 from feedlake.sources.roles import assign_roles, file_name
 from feedlake.sources.tables import read_table
 
@@ -19,7 +27,7 @@ REPLACEMENT_CHARACTER = "\ufffd"
 
 def header_drift(files: DataFrame) -> DataFrame:
     """For each listing file with a header, the names that it lacks, has in excess and repeats."""
-    opening = opening_lines(decode(without_byte_order_mark(F.col("file_bytes"))))
+    opening = opening_lines(without_byte_order_mark(decode(F.col("file_bytes"))))
     # Of a file's opening lines, only the header is not blank.
     headers = files.select("file_id", F.explode(opening).alias("header")).where(~is_blank(F.col("header")))
     named = headers.select("file_id", F.sort_array(F.array_remove(header_names(F.col("header")), "")).alias("names"))
@@ -38,7 +46,8 @@ def header_drift(files: DataFrame) -> DataFrame:
 
 def file_health(files: DataFrame) -> DataFrame:
     """For each file, its state and its numbers of blank, ragged and damaged lines."""
-    blocks = file_blocks(files.select("file_id", "file_bytes", F.isnull("file_bytes").alias("is_unreadable")))
+    content = F.nullif("file_bytes", F.lit(BYTE_ORDER_MARK.encode())).alias("file_bytes")
+    blocks = file_blocks(files.select("file_id", content, F.isnull("file_bytes").alias("is_unreadable")))
     line, surplus = F.col("line"), F.col("surplus_fields")
     counts = {
         "total_lines": F.count(line),
@@ -57,6 +66,7 @@ def file_health(files: DataFrame) -> DataFrame:
     )
     return (
         numbered_lines(blocks.withColumn("header_fields", F.size(split_fields(F.col("header")))))
+        .withColumn("line", F.when(F.col("line_number") == 1, without_byte_order_mark(line)).otherwise(line))
         .withColumn("surplus_fields", F.when(is_data_line(), F.size(split_fields(line)) - F.col("header_fields")))
         .groupBy("file_id", "is_unreadable")
         .agg(*(count.alias(name) for name, count in counts.items()))
@@ -64,6 +74,29 @@ def file_health(files: DataFrame) -> DataFrame:
     )
 
 
+def line_fates(files: DataFrame) -> DataFrame:
+    """For each delivery and role with data lines, how many are dropped, invalid, held back and loaded to silver.
+
+    Valid rows are held back if the delivery has an invalid row of the same role.
+    """
+    dropped, invalid = (
+        F.coalesce(*(F.when(F.col("role") == kind.role, check(kind)) for kind in KINDS))
+        for check in (is_dropped, is_invalid)
+    )
+    valid_rows = F.col("data_lines") - F.col("dropped_rows") - F.col("invalid_rows")
+    held_back = F.when(F.col("invalid_rows") > 0, valid_rows).otherwise(0)
+    return (
+        raw_rows(listing_blocks(files))
+        .groupBy("delivery_id", "role")
+        .agg(
+            F.count("*").alias("data_lines"),
+            F.count_if(dropped).alias("dropped_rows"),
+            F.count_if(invalid).alias("invalid_rows"),
+        )
+        .withColumns({"held_back_rows": held_back, "loaded_rows": valid_rows - held_back})
+    )
+
+
 def _with_previous_copy(files: DataFrame) -> DataFrame:
     """Add the ``previous`` file that the same feed delivered under the same name."""
     # Staged first, or the files' bytes would be read once more to sample the ranges.
@@ -110,7 +143,7 @@ def line_changes(files: DataFrame) -> DataFrame:
     compared_files = files.select("file_id", "file_bytes").join(comparisons, "file_id")
     sign = F.when(F.col("file_id") == F.col("later_id"), 1).otherwise(-1)
     return (
-        trimmed_lines(file_blocks(compared_files, keep_byte_order_mark=True))
+        trimmed_lines(file_blocks(compared_files))
         .groupBy("later_id", "data", "previous_file_id")
         .agg(F.sum(sign).alias("copies_change"))
         .where(F.col("copies_change") != 0)
@@ -136,3 +169,8 @@ def file_digest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit of the raw lines that appeared or disappeared from one delivery of a file to the next."""
     return line_changes(read_table(spark, data_dir, "landed_files"))
+
+
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every data line of every delivery, to explain why silver holds fewer rows than were sent."""
+    return line_fates(read_table(spark, data_dir, "landed_files"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.identifiers import uuid5
-from feedlake.layout import PRODUCT_KEY, PRODUCTS, Listing
+from feedlake.layout import PATENTS, PRODUCT_KEY, PRODUCTS, Listing
 from feedlake.operators.frames import stack
 from feedlake.operators.gold import is_active
 from feedlake.operators.joins import look_up
@@ -65,6 +65,27 @@ def protections_outside_gold(listing: Listing) -> DataFrame:
     return explained.select(*rows.columns, reason.alias("reason"))
 
 
+def conflicting_expiries(patents: DataFrame) -> DataFrame:
+    """Each date that rows give a patent other than its usual one: the date that most rows give, the later on a tie."""
+    stated = (
+        patents.groupBy("patent_number", "patent_expiry_date")
+        .agg(F.count("patent_expiry_date").alias("row_count"), F.min("line_id").alias("first_line_id"))
+        .where((F.col("patent_number") != "") & (F.col("row_count") > 0))
+    )
+    usual_date = F.max_by("patent_expiry_date", F.struct("row_count", "patent_expiry_date"))
+    disputed = (
+        stated.groupBy("patent_number")
+        .agg(usual_date.alias("usual_expiry_date"), F.max("row_count").alias("usual_rows"), F.count("*").alias("dates"))
+        .where(F.col("dates") > 1)
+        .drop("dates")
+    )
+    return (
+        look_up(stated, disputed, ["patent_number"])
+        .withColumn("days_off", F.datediff("patent_expiry_date", "usual_expiry_date"))
+        .where(~F.col("days_off").eqNullSafe(0))
+    )
+
+
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the current release that break the primary keys declared for the silver tables."""
     return duplicate_keys(current_listing(spark, data_dir))
@@ -78,3 +99,8 @@ def record_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_protections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patent and exclusivity lines of the current release that never reach gold, and why."""
     return protections_outside_gold(current_listing(spark, data_dir))
+
+
+def patent_expiry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that disagree with the others on when one patent expires, and so misdate a product's loss of protection."""
+    return conflicting_expiries(current_rows(spark, data_dir, PATENTS, keep=["line_id"]))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlake.functions.bitsets import bits_of, count_bits, word_of
 from feedlake.functions.dates import landed_late
 from feedlake.functions.identifiers import application_number
 from feedlake.layout import KINDS, PATENTS, Listing
@@ -20,16 +21,23 @@ def release_volumes(past: Listing) -> DataFrame:
         lines.select(F.lit(kind.past_table).alias("table_name"), "release_date", "line_id", "landed_at")
         for kind, lines in zip(KINDS, past)
     )
+    line_id = F.col("line_id")
+    late_id = F.when(landed_late(F.col("landed_at"), F.col("release_date")), line_id)
     counts = {
-        "line_count": F.count("*"),
-        "resent_rows": F.sum(F.col("copies") - 1),
-        "late_lines": F.count_if(landed_late(F.col("landed_at"), F.col("release_date"))),
+        "line_count": count_bits("lines"),
+        "resent_rows": F.sum("rows") - count_bits("lines"),
+        "late_lines": count_bits("late"),
     }
     figures = {**counts, "last_landed_at": F.max("landed_at")}
     lines_before = F.lag("line_count").over(Window.partitionBy("table_name").orderBy("release_date"))
     return (
-        sent.groupBy(sent.columns)
-        .agg(F.count("*").alias("copies"))
+        sent.groupBy("release_date", "table_name", word_of(line_id))
+        .agg(
+            F.count("*").alias("rows"),
+            bits_of(line_id).alias("lines"),
+            bits_of(late_id).alias("late"),
+            F.max("landed_at").alias("landed_at"),
+        )
         .groupBy("release_date", "table_name")
         .agg(F.struct(*(figure.alias(name) for name, figure in figures.items())).alias("volume"))
         .groupBy("release_date")

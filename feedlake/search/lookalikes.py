@@ -18,22 +18,26 @@ def one_edit_apart(names: DataFrame) -> DataFrame:
 
     A name is filed under each way of putting a gap in place of a character or between two. Names meet only where the
     text before and after a gap is the same, so a group holds one name for each possible character at most, and
-    every pair in it is a result.
+    every pair in it is a result. Only hashes are filed, so a name's length does not count twice in the shuffle.
     """
+    hashed = names.select(F.xxhash64("name").alias("id"), "name")
     at, width = F.col("at"), F.col("width")
-    around_gap = F.xxhash64(at, F.left("name", at), F.substr("name", at + width + 1))
     filed = (
-        names.withColumn("width", F.explode(F.lit([0, 1])))
+        hashed.withColumn("width", F.explode(F.lit([0, 1])))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length("name") - width)))
-        .select(around_gap.alias("around_gap"), "name")
+        .select(F.xxhash64(at, F.left("name", at), F.substr("name", at + width + 1)), "id")
     )
     return (
-        filed.toDF("around_gap", "name_a")
-        .join(filed.toDF("around_gap", "name_b"), "around_gap")
-        # The distance is checked because different gaps can share a hash.
+        filed.toDF("around_gap", "id_a")
+        .join(filed.toDF("around_gap", "id_b").hint("merge"), "around_gap")
+        .where(F.col("id_a") != F.col("id_b"))
+        .select("id_a", "id_b")
+        .distinct()
+        .join(hashed.toDF("id_a", "name_a"), "id_a")
+        .join(hashed.toDF("id_b", "name_b"), "id_b")
+        # The distance is checked because different gaps or names can share a hash.
         .where((F.col("name_a") < F.col("name_b")) & (F.levenshtein(*_PAIR, threshold=1) == 1))
         .select(_PAIR)
-        .distinct()
     )
 
 

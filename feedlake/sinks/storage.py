@@ -9,6 +9,7 @@ class Location:
     """A path on a Hadoop-compatible file system: HDFS, an object store or a shared mount."""
 
     def __init__(self, spark: SparkSession, uri: str):
+        self.uri = uri
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -17,7 +18,14 @@ class Location:
         found = self._files.globStatus(self._path) or []
         return (found[index].getPath().toString() for index in reversed(range(len(found))))
 
+    def files(self) -> Iterator[str]:
+        """The files anywhere under this folder, empty ones included."""
+        found = self._files.listFiles(self._path, True)
+        while found.hasNext():
+            yield found.next().getPath().toString()
+
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

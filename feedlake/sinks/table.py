@@ -7,14 +7,15 @@ So every write, a *load*, goes to a new folder and counts only once a marker fil
     silver/products/load=00000002.delta.<load id>/   rows appended or merged since
 
 A load id that is already there is not written again, which is what lets stopped jobs and streams resume. Nothing is
-ever deleted. A table takes one writer at a time and any number of readers.
+ever deleted. A table takes one writer at a time and any number of readers, who need know only its location.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import dropwhile, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 from feedlake.operators.joins import broadcast_if_few
 from feedlake.sinks.storage import Location
 
-_MARKER = "_SCHEMA"
+_MARKER = "_LOAD.json"
 _LOAD = "load"
 _DELETED = "load_deletes_key"
 _FULL, _DELTA = "full", "delta"
@@ -36,13 +37,22 @@ class _Load(NamedTuple):
     load_id: str
 
 
+class _Marker(NamedTuple):
+    schema: StructType
+    key: list[str]
+
+    def fits(self, other: "_Marker") -> bool:
+        types = [{column.name: column.dataType.simpleString() for column in side.schema} for side in (self, other)]
+        return types[0] == types[1] and self.key == other.key
+
+
 def new_load_id() -> str:
     return uuid.uuid4().hex
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``location``. One with a ``key`` is changed by ``merge``, one without by ``append``."""
+    """A table at ``location``. One that is written with a ``key`` is changed by ``merge``, others by ``append``."""
 
     spark: SparkSession
     location: str
@@ -51,6 +61,10 @@ class Table:
     write_options: Mapping[str, str] = field(default_factory=dict)
     compact_after: int = 50
 
+    @property
+    def name(self) -> str:
+        return self.location.rsplit("/", 1)[-1]
+
     def exists(self) -> bool:
         return any(self._loads())
 
@@ -63,22 +77,23 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later loads do not change the returned DataFrame."""
-        loads = self._current_loads()
+        loads = _back_to_full(self._loads())
         if not loads:
             raise FileNotFoundError(f"no table has been written at {self.location}")
-        schema = self._schema(loads[0])
-        rows = self._scan(loads, schema)
-        if self.key and len(loads) > 1:
-            rows = self._without_replaced(rows, self._scan(loads[:-1], schema))
-        return rows.where(F.isnull(_DELETED)).select(schema.names)
+        return self._rows(loads)
+
+    def read_before(self, load_id: str) -> DataFrame:
+        """The table's rows just before a finished load; none if that load created it."""
+        since = dropwhile(lambda load: load.load_id != load_id, self._loads())
+        loads = _back_to_full(islice(since, 1, None))
+        return self._rows(loads) if loads else self.read_load(load_id).limit(0)
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load wrote, whether or not they have been replaced since."""
         loads = list(self._loads(load_id))
         if not loads:
             raise FileNotFoundError(f"{self.location} has no finished load {load_id}")
-        schema = self._schema(loads[0])
-        return self._scan(loads, schema).where(F.isnull(_DELETED)).select(schema.names)
+        return self._rows(loads)
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -104,16 +119,13 @@ class Table:
         if delete is not None:
             rows = rows.unionByName(delete.select(*self.key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
         self._write(rows, _DELTA, load_id)
-        if len(self._current_loads()) > self.compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one load."""
-        self.replace(self.read())
+        if len(_back_to_full(self._loads())) > self.compact_after:
+            self.replace(self.read())
 
     def superseded_folders(self) -> list[str]:
         """The folders of finished loads that ``read`` no longer needs, for a retention policy to expire."""
-        return [load.folder for load in self._loads()][len(self._current_loads()) :]
+        loads = list(self._loads())
+        return [load.folder for load in loads[len(_back_to_full(loads)) :]]
 
     def _loads(self, load_id: str = "*") -> Iterator[_Load]:
         """The finished loads, or the one with ``load_id``, newest first."""
@@ -121,41 +133,40 @@ class Table:
             folder = marker.removesuffix(f"/{_MARKER}")
             yield _Load(folder, *folder.rsplit(".", 2)[1:])
 
-    def _current_loads(self) -> list[_Load]:
-        """The loads from the newest back to the last full one."""
-        loads = []
-        for load in self._loads():
-            loads.append(load)
-            if load.extent == _FULL:
-                break
-        return loads
+    def _marker(self, load: _Load) -> _Marker:
+        content = json.loads(Location(self.spark, f"{load.folder}/{_MARKER}").read_text())
+        return _Marker(StructType.fromJson(content["schema"]), content["key"])
 
-    def _schema(self, load: _Load) -> StructType:
-        return StructType.fromJson(json.loads(Location(self.spark, f"{load.folder}/{_MARKER}").read_text()))
+    def _rows(self, loads: list[_Load]) -> DataFrame:
+        """The rows of consecutive loads, newest first, less those whose key a later one of them has merged."""
+        schema, key = self._marker(loads[0])
+        rows = self._scan(loads, schema)
+        if key and len(loads) > 1:
+            merged = self._scan(loads[:-1], schema).groupBy(*key).agg(F.max(_LOAD).alias(_LOAD))
+            same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"merged.{name}")) for name in key]
+            is_older = F.col(f"stored.{_LOAD}") < F.col(f"merged.{_LOAD}")
+            last_merges = broadcast_if_few(merged).alias("merged")
+            rows = rows.alias("stored").join(last_merges, [*same_key, is_older], "left_anti")
+        return rows.where(F.isnull(_DELETED)).select(schema.names)
 
     def _scan(self, loads: list[_Load], schema: StructType) -> DataFrame:
         stored = StructType(list(schema)).add(_DELETED, "boolean").add(_LOAD, "string")
         reader = self.spark.read.schema(stored).option("basePath", self.location)
         return reader.parquet(*(load.folder for load in loads))
 
-    def _without_replaced(self, rows: DataFrame, merged: DataFrame) -> DataFrame:
-        last_merges = broadcast_if_few(merged.groupBy(*self.key).agg(F.max(_LOAD).alias(_LOAD)))
-        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"merged.{name}")) for name in self.key]
-        is_older = F.col(f"stored.{_LOAD}") < F.col(f"merged.{_LOAD}")
-        return rows.alias("stored").join(last_merges.alias("merged"), [*same_key, is_older], "left_anti")
-
     def _write(self, rows: DataFrame, extent: str, load_id: str | None) -> None:
         load_id = load_id or new_load_id()
         if not re.fullmatch(r"[A-Za-z0-9_-]+", load_id):
             raise ValueError(f"a load id may hold only letters, digits, '_' and '-': {load_id!r}")
         if self.has_load(load_id):
             return
-        schema = StructType([column for column in rows.schema if column.name != _DELETED])
-        if extent == _DELTA and _column_types(schema) != _column_types(self._schema(next(self._loads()))):
-            raise ValueError(f"{self.location} does not have the columns {schema.simpleString()}")
+        marker = _Marker(StructType([column for column in rows.schema if column.name != _DELETED]), list(self.key))
+        if extent == _DELTA and not marker.fits(self._marker(next(self._loads()))):
+            raise ValueError(f"{self.location} is not a table of {marker.schema.simpleString()} with key {marker.key}")
         folder = f"{self.location}/{_LOAD}={self._next_number():08d}.{extent}.{load_id}"
         rows.write.options(**self.write_options).partitionBy(*self.partition_by).parquet(folder)
-        Location(self.spark, f"{folder}/{_MARKER}").publish_text(schema.json())
+        content = {"schema": marker.schema.jsonValue(), "key": marker.key}
+        Location(self.spark, f"{folder}/{_MARKER}").publish_text(json.dumps(content))
 
     def _next_number(self) -> int:
         """One more than the number of any folder, finished or not, so that a second try starts in an empty one."""
@@ -163,5 +174,11 @@ class Table:
         return int(newest.rsplit("=", 1)[1].split(".")[0]) + 1 if newest else 1
 
 
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
+def _back_to_full(newest_first: Iterable[_Load]) -> list[_Load]:
+    """The loads from the first back to the last full one, which together make up the table."""
+    loads = []
+    for load in newest_first:
+        loads.append(load)
+        if load.extent == _FULL:
+            break
+    return loads

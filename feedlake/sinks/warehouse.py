@@ -12,6 +12,7 @@ from feedlake.sinks.scratch import scratch_folder
 from feedlake.sinks.storage import Location
 from feedlake.sinks.table import Table
 
+NAMESPACES = ("landing", "bronze", "silver", "gold", "quarantine", "control")
 CONCURRENT_WRITES = 4
 
 # Small row groups let many tasks share the pieces of one large archive, without a shuffle.
@@ -20,8 +21,7 @@ _SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20), "parquet.page.size.row.
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A target location, with the namespaces ``landing``, ``bronze``, ``silver``, ``gold``, ``quarantine`` and
-    ``control``. Tables are created by their first write.
+    """A target location, with a folder for each of the ``NAMESPACES``. Tables are created by their first write.
 
     Jobs that key a layer differently (by feed, by delivery, by record id) each need a warehouse of their own.
     """
@@ -35,24 +35,34 @@ class Warehouse:
         return cls(spark, scratch_folder(spark).uri)
 
     def table(self, namespace: str, name: str, **layout) -> Table:
+        """A table, whether or not it exists yet. Only writers need to give its ``layout``."""
         return Table(self.spark, f"{self.location}/{namespace}/{name}", **layout)
 
-    def tables(self, namespace: str, **layout) -> list[Table]:
+    def tables(self, namespace: str) -> list[Table]:
         """The tables that have been written in a namespace, in order of name."""
         folders = sorted(Location(self.spark, f"{self.location}/{namespace}/*").matches())
-        return [table for folder in folders if (table := Table(self.spark, folder, **layout)).exists()]
+        return [table for folder in folders if (table := Table(self.spark, folder)).exists()]
+
+    def create_views(self) -> None:
+        """Show every table, as it is now, to the session's SQL under a name such as ``silver_products``."""
+        for namespace in NAMESPACES:
+            for table in self.tables(namespace):
+                table.read().createOrReplaceTempView(f"{namespace}_{table.name}")
 
     def members(self) -> Table:
         """The unpacked contents of archives."""
         return self.table("landing", "members", partition_by=["role"], write_options=_SMALL_ROW_GROUPS)
 
     def bronze(self) -> Table:
+        """Every line that was ever loaded, unparsed."""
         return self.table("bronze", "lines", partition_by=["role"])
 
     def silver(self, kind: Kind, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
+        """The cleaned, valid rows of one kind."""
         return self.table("silver", kind.name, key=key, partition_by=partition_by)
 
     def gold(self, key: Sequence[str] = ()) -> Table:
+        """The products on sale, each paired with its patents and exclusivities."""
         return self.table("gold", "enriched_products", key=key)
 
     def quarantine(self, kind: Kind, key: Sequence[str] = ()) -> Table:

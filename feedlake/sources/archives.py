@@ -13,7 +13,8 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from typing import IO
 
 import pyarrow as pa
@@ -32,6 +33,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PIECE_BYTES = 64 << 10
 
+# An archive that unpacks to no more than this is held in memory, so that it is decompressed only once.
+IN_MEMORY_BYTES = 16 << 20
+
 # What became of an entry, or of an archive that has none to show.
 UNPACKED, FOLDER, UNSAFE_PATH, SUPERSEDED = "unpacked", "folder", "unsafe_path", "superseded"
 BROKEN_ARCHIVE, EMPTY_ARCHIVE = "broken_archive", "empty_archive"
@@ -134,7 +138,8 @@ def _archive_rows(zip_bytes: bytes | None, piece_bytes: int) -> Iterator[dict]:
         entries = dict(enumerate(archive.infolist(), start=1))
         paths = {number: entry.filename for number, entry in entries.items()}
         files = [number for number, path in paths.items() if is_safe_path(path) and not path.endswith("/")]
-        digests = {number: _digest(archive.open(entries[number])) for number in files}
+        open_member = _opener(archive)
+        digests = {number: _digest(open_member(entries[number])) for number in files}
     except _ZIP_ERRORS as error:
         yield {"state": BROKEN_ARCHIVE, "problem": "nothing was downloaded" if zip_bytes is None else ascii(error)}
         return
@@ -152,7 +157,15 @@ def _archive_rows(zip_bytes: bytes | None, piece_bytes: int) -> Iterator[dict]:
             yield member | {"state": SUPERSEDED}
         else:
             member |= digests[number] | {"state": UNPACKED, "last_of_name": listing_names}
-            yield from (member | piece for piece in _pieces(archive.open(entries[number]), piece_bytes))
+            yield from (member | piece for piece in _pieces(open_member(entries[number]), piece_bytes))
+
+
+def _opener(archive: zipfile.ZipFile) -> Callable[[zipfile.ZipInfo], IO[bytes]]:
+    if sum(entry.file_size for entry in archive.infolist()) > IN_MEMORY_BYTES:
+        return archive.open
+    # One byte more than the entry declares, so that the reader reaches its end and checks it, but goes no further.
+    content = cache(lambda entry: archive.open(entry).read(entry.file_size + 1))
+    return lambda entry: io.BytesIO(content(entry))
 
 
 def _digest(stream: IO[bytes]) -> dict:

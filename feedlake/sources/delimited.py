@@ -21,12 +21,8 @@ def is_data_line() -> Column:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Split each ``line`` into ``fields``.
-
-    They come out of a generator because Spark would copy a plain expression into every later filter on a field, and
-    so split each line several times.
-    """
-    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line"))))).drop("line")
+    """Replace each ``line`` by its ``fields``."""
+    return lines.withColumn("fields", split_fields(F.col("line"))).drop("line")
 
 
 def with_positions(headed: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -45,7 +41,10 @@ def pick_fields(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     if "mkt_type" in values:
         implied = F.when(F.isnull("positions.mkt_type"), status_hint(F.col("source_file")))
         values["mkt_type"] = implied.otherwise(values["mkt_type"])
-    rows = with_fields(lines).withColumns(values)
+    # Through a generator, or Spark would split the line again in every later filter on a field, and would fuse
+    # parsing and cleaning into one method that is too long for the JVM to compile.
+    row = F.inline(F.array(F.struct(*(value.alias(field) for field, value in values.items()))))
+    rows = with_fields(lines).select("*", row)
     return rows.withColumnRenamed("line_number", "line_id").drop("fields", "positions", "header_line_number")
 
 

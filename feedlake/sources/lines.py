@@ -21,27 +21,29 @@ BLOCK_LINES = 1000
 FILE_LANES = 32
 
 
-def to_blocks(pieces: DataFrame, keep_byte_order_mark: bool = False) -> DataFrame:
-    """Decode pieces of files (``content``, ``lines_before``, ``earlier_header``) into one block each."""
-    content = F.col("content")
-    if not keep_byte_order_mark:
-        content = F.when(F.col("lines_before") == 0, without_byte_order_mark(content)).otherwise(content)
-    opening = opening_lines(F.col("text"))
-    header_is_here = F.isnull("earlier_header")
+def to_blocks(pieces: DataFrame) -> DataFrame:
+    """Decode pieces of files (``content``, ``lines_before``, ``earlier_header``) into one block each.
+
+    A byte-order mark stays on a file's first line, which is never a data line, but is no part of its ``header``.
+    """
+    text = F.col("text")
+    opening = opening_lines(F.when(F.col("lines_before") == 0, without_byte_order_mark(text)).otherwise(text))
+    # Never null, or Spark would decode every piece a second time to check that ahead of filters on the lines.
+    header_number = F.coalesce(F.when(F.isnull("earlier_header"), F.col("lines_before") + F.size(opening)), F.lit(0))
     return (
-        pieces.withColumn("text", decode(content))
+        pieces.withColumn("text", decode(F.col("content")))
         .withColumns(
             {
-                "lines": split_lines(F.col("text")),
+                "lines": split_lines(text),
                 "header": F.coalesce("earlier_header", F.element_at(opening, -1)),
-                "header_line_number": F.when(header_is_here, F.col("lines_before") + F.size(opening)).otherwise(0),
+                "header_line_number": header_number,
             }
         )
         .drop("content", "text", "earlier_header")
     )
 
 
-def file_blocks(files: DataFrame, keep_byte_order_mark: bool = False) -> DataFrame:
+def file_blocks(files: DataFrame) -> DataFrame:
     """Cut each row's ``file_bytes`` into blocks, spread over the cluster by ``file_id`` and ``lane``.
 
     A null or empty file has one block without lines.
@@ -56,7 +58,7 @@ def file_blocks(files: DataFrame, keep_byte_order_mark: bool = False) -> DataFra
     starts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(BLOCK_LINES))
     runs = F.transform(starts, lambda start: F.slice("lines", start, BLOCK_LINES))
     return (
-        to_blocks(whole_files, keep_byte_order_mark)
+        to_blocks(whole_files)
         .select("*", F.posexplode(runs).alias("block_no", "run"))
         .withColumns(
             {
@@ -70,7 +72,7 @@ def file_blocks(files: DataFrame, keep_byte_order_mark: bool = False) -> DataFra
     )
 
 
-def listing_blocks(files: DataFrame, kinds: Sequence[Kind] = KINDS, keep_byte_order_mark: bool = False) -> DataFrame:
+def listing_blocks(files: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     """The blocks of the readable landed files that have the role of one of ``kinds``.
 
     Nearly every file with a listing file's name has that role. So the few that are passed over are taken out of the
@@ -91,7 +93,7 @@ def listing_blocks(files: DataFrame, kinds: Sequence[Kind] = KINDS, keep_byte_or
         .where(F.lower("source_file").isin(names) & F.isnull("role"))
         .select("file_id", F.explode(F.sequence(F.lit(0), F.lit(FILE_LANES - 1))).alias("lane"))
     )
-    blocks = file_blocks(candidates, keep_byte_order_mark)
+    blocks = file_blocks(candidates)
     return blocks.join(passed_over, ["file_id", "lane"], "left_anti").drop("lane")
 
 

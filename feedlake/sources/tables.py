@@ -1,6 +1,7 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``: one file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from feedlake.layout import KINDS, Kind, Listing
 
@@ -21,7 +22,7 @@ SCHEMAS = {
     },
 }
 
-# A stream works off a backlog in batches of this much Parquet for each core of the cluster.
+# A stream works off a backlog in batches of this much input for each core of the cluster.
 BATCH_BYTES_PER_CORE = 256 << 20
 
 
@@ -44,9 +45,14 @@ def past_listing(spark: SparkSession, data_dir: str) -> Listing:
     return Listing(*(read_table(spark, data_dir, kind.past_table) for kind in KINDS))
 
 
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of the files that land in a folder, in batches that suit the size of the cluster."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    # Spark would pass over a file that is a week older than the newest, but nothing is too late to be loaded.
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of the files that are added to it, under its declared schema."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a folder or a pattern, so the braces let the table be a single file too.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return file_stream(spark, SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlake.plans.refresh import FEED_KEY, append_bronze, refresh
+from feedlake.plans.refresh import append_bronze, refresh
 from feedlake.sinks.warehouse import Warehouse
 from feedlake.sources.archives import unpack, unpacking_problems
 from feedlake.sources.tables import stream_table
@@ -31,7 +31,7 @@ def stream_archive_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all landed archives through the layers and return gold: the newest good listing of each feed."""
     warehouse = Warehouse.temporary(spark)
     start_refresh(stream_table(spark, data_dir, "landed_archives"), warehouse).awaitTermination()
-    return warehouse.gold(FEED_KEY).read()
+    return warehouse.gold().read()
 
 
 def stream_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlake.functions.dates import landed_late
 from feedlake.layout import PATENT_KEY, PATENTS, PRODUCT_KEY, PRODUCTS
 from feedlake.operators.cleaning import clean
-from feedlake.operators.frames import last_per_key, stack
+from feedlake.operators.frames import last_per_key
 from feedlake.operators.gold import is_active
-from feedlake.operators.validation import is_dropped, is_invalid, rejected_rows, valid_rows
-from feedlake.sinks.scratch import stage, staged
+from feedlake.operators.validation import is_dropped, rejected_rows, valid_rows
+from feedlake.sinks.scratch import stage
 from feedlake.sinks.table import Table
 from feedlake.sinks.warehouse import Warehouse
 from feedlake.sources.current import current_rows
@@ -24,33 +23,28 @@ from feedlake.streaming.runner import start_aggregate_loads, start_loads
 # Patents that this release already lists are not news.
 BASELINE_RELEASE = date(2025, 9, 1)
 
-WINDOW_LENGTH = "6 hours"
-
 
 def silver_patents(warehouse: Warehouse) -> Table:
+    """Every valid patent line that has landed, cleaned and stored by release."""
     return warehouse.silver(PATENTS, partition_by=["release_date"])
 
 
 def new_patent_alerts(warehouse: Warehouse) -> Table:
+    """The alerts that stand so far."""
     return warehouse.table("gold", "new_patent_alerts", key=PATENT_KEY)
 
 
-def arrival_windows(warehouse: Warehouse) -> Table:
-    return warehouse.table("control", "arrival_windows", key=["window_start"])
-
-
 def start_silver_patents(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each valid line to silver once, cleaned, and each invalid one to quarantine once, as it came."""
 
     def load_batch(batch: DataFrame, load_id: str) -> None:
-        with staged(warehouse.spark, batch.distinct()) as distinct:
-            valid = clean(PATENTS, valid_rows(PATENTS, distinct), keep=["line_id", "release_date"])
-            warehouse.write_together(
-                [
-                    partial(append_unseen, silver_patents(warehouse), valid, load_id),
-                    partial(append_unseen, warehouse.quarantine(PATENTS), rejected_rows(PATENTS, distinct), load_id),
-                ]
-            )
+        valid = clean(PATENTS, valid_rows(PATENTS, batch), keep=["line_id", "release_date"])
+        warehouse.write_together(
+            [
+                partial(append_unseen, silver_patents(warehouse), valid, load_id),
+                partial(append_unseen, warehouse.quarantine(PATENTS), rejected_rows(PATENTS, batch), load_id),
+            ]
+        )
 
     return start_loads(lines.where(~is_dropped(PATENTS)), warehouse, "silver_patents", load_batch, every)
 
@@ -84,31 +78,6 @@ def start_new_patent_alerts(
     return start_aggregate_loads(first_seen, warehouse, "new_patent_alerts", load_batch, every)
 
 
-def start_arrival_windows(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep counts for each window of landing time. A batch adds its rows, and its unseen lines, to their windows."""
-    seen = warehouse.table("control", "seen_patent_lines", partition_by=["release_date"])
-    windows = arrival_windows(warehouse)
-    counts = ["row_count", "line_count", "late_lines", "unusable_lines"]
-
-    def load_batch(batch: DataFrame, load_id: str) -> None:
-        with staged(warehouse.spark, batch.groupBy(batch.columns).agg(F.count("*").alias("row_count"))) as sent:
-            parts = [sent.select("window_start", "row_count"), append_unseen(seen, sent.drop("row_count"), load_id)]
-            if windows.exists():
-                parts.append(windows.read().join(sent.select("window_start").distinct(), "window_start"))
-            totals = (F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in counts)
-            windows.merge(stack(parts).groupBy("window_start").agg(*totals), load_id)
-
-    arrivals = lines.select(
-        "line_id",
-        "release_date",
-        F.window("landed_at", WINDOW_LENGTH)["start"].alias("window_start"),
-        F.lit(1).alias("line_count"),
-        landed_late(F.col("landed_at"), F.col("release_date")).cast("int").alias("late_lines"),
-        (is_dropped(PATENTS) | is_invalid(PATENTS)).cast("int").alias("unusable_lines"),
-    )
-    return start_loads(arrivals, warehouse, "arrival_windows", load_batch, every)
-
-
 def stream_silver_patents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all past patent lines into silver and return it: each valid line once, with its release."""
     warehouse = Warehouse.temporary(spark)
@@ -122,10 +91,3 @@ def stream_new_patent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     products = current_rows(spark, data_dir, PRODUCTS, keep=["line_id"])
     start_new_patent_alerts(stream_table(spark, data_dir, PATENTS.past_table), products, warehouse).awaitTermination()
     return new_patent_alerts(warehouse).read()
-
-
-def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all past patent lines and return, for every six hours, how many landed and were late or unusable."""
-    warehouse = Warehouse.temporary(spark)
-    start_arrival_windows(stream_table(spark, data_dir, PATENTS.past_table), warehouse).awaitTermination()
-    return arrival_windows(warehouse).read()

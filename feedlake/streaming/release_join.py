@@ -5,9 +5,7 @@ newest unmatched products. Here both sides are stored by release, each batch joi
 and a product's unmatched row is withdrawn when its first patent arrives.
 """
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,9 +14,9 @@ from feedlake.layout import PATENTS, PRODUCT_KEY, PRODUCTS, Kind
 from feedlake.operators.cleaning import clean
 from feedlake.operators.frames import stack
 from feedlake.operators.gold import is_active
+from feedlake.operators.joins import broadcast_if_few
 from feedlake.operators.releases import release_dates
 from feedlake.operators.validation import valid_rows
-from feedlake.sinks.scratch import staged
 from feedlake.sinks.table import Table
 from feedlake.sinks.warehouse import Warehouse
 from feedlake.sources.tables import stream_table
@@ -29,31 +27,28 @@ from feedlake.streaming.runner import start_loads
 MAX_GAP_MICROSECONDS = 7 * SECONDS_PER_DAY * 1_000_000
 
 _LINE = ["line_id", "release_date", "landed_at"]
+_MATCH_KEY = ["release_date", *PRODUCT_KEY]
+_LABELS = {PRODUCTS: "product", PATENTS: "patent"}
 _PAYLOADS = {PRODUCTS: ["record_id"], PATENTS: ["patent_number", "patent_expiry_date"]}
+_ROW_KEY = ["product_line_id", "patent_line_id"]
 
 
 def joined_lines(warehouse: Warehouse) -> Table:
-    return warehouse.table("gold", "product_patent_lines", key=["product_line_id", "patent_line_id"])
+    """The joined rows that stand so far."""
+    return warehouse.table("gold", "product_patent_lines", key=_ROW_KEY)
 
 
 def start_release_join(
     product_lines: DataFrame, patent_lines: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep a row for each match of an active product line, and one without a patent for a line that has none."""
-    stores = {
-        kind: warehouse.table("silver", f"{kind.name}_to_join", partition_by=["release_date"]) for kind in _PAYLOADS
-    }
-
-    def store_unseen(kind: Kind, lines: DataFrame, load_id: str) -> None:
-        side = lines.where(F.col("kind") == kind.name).select(*_LINE, *PRODUCT_KEY, *_PAYLOADS[kind])
-        append_unseen(stores[kind], side.withColumn("load_id", F.lit(load_id)), load_id)
+    store = warehouse.table("silver", "lines_to_join", partition_by=["kind", "release_date"])
 
     def load_batch(batch: DataFrame, load_id: str) -> None:
-        with staged(warehouse.spark, batch.distinct()) as lines:
-            warehouse.write_together(partial(store_unseen, kind, lines, load_id) for kind in stores)
-            in_these_releases = F.col("release_date").isin(release_dates(lines))
-        products, patents = (store.read().where(in_these_releases) for store in stores.values())
-        _merge_matches(products, patents, warehouse, load_id)
+        new = append_unseen(store, batch, load_id)
+        old = store.read_before(load_id).where(F.col("release_date").isin(release_dates(new)))
+        added, withdrawn = _changes(old, new)
+        joined_lines(warehouse).merge(added, load_id, delete=withdrawn)
 
     sides = {
         PRODUCTS: clean(PRODUCTS, product_lines, _LINE).where(is_active()),
@@ -66,35 +61,49 @@ def start_release_join(
     return start_loads(both, warehouse, "release_join", load_batch, every)
 
 
-def _merge_matches(products: DataFrame, patents: DataFrame, warehouse: Warehouse, load_id: str) -> None:
-    is_new = F.col("load_id") == load_id
-    new_products = products.where(is_new)
-    found = _matches(new_products, patents).union(_matches(products.where(~is_new), patents.where(is_new)))
-    with staged(warehouse.spark, found) as matches:
-        unmatched = new_products.withColumnRenamed("line_id", "product_line_id").join(
-            matches.select("product_line_id").distinct(), "product_line_id", "left_anti"
-        )
-        withdrawn = matches.where(~is_new).select("product_line_id", F.lit(None).alias("patent_line_id")).distinct()
-        joined_lines(warehouse).merge(stack([matches, unmatched]).drop("landed_at", "load_id"), load_id, withdrawn)
-
-
-def _matches(products: DataFrame, patents: DataFrame) -> DataFrame:
-    """An inner join, so that adaptive execution can split a hot product on either side."""
-    gap = F.abs(F.unix_micros("product.landed_at") - F.unix_micros("patent.landed_at"))
-    return (
-        products.alias("product")
-        .join(patents.alias("patent"), ["release_date", *PRODUCT_KEY])
-        .where(gap <= MAX_GAP_MICROSECONDS)
-        .select(
-            "release_date",
-            F.col("product.line_id").alias("product_line_id"),
-            F.col("patent.line_id").alias("patent_line_id"),
-            *PRODUCT_KEY,
-            *_PAYLOADS[PRODUCTS],
-            *_PAYLOADS[PATENTS],
-            "product.load_id",
-        )
+def _side(lines: DataFrame, kind: Kind) -> DataFrame:
+    return lines.where(F.col("kind") == kind.name).select(
+        *_MATCH_KEY,
+        F.col("line_id").alias(f"{_LABELS[kind]}_line_id"),
+        F.unix_micros("landed_at").alias(f"{_LABELS[kind]}_landed"),
+        *_PAYLOADS[kind],
+    )
+
+
+def _changes(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that the ``new`` lines add to the join of the ``old`` ones, and the keys of those they withdraw.
+
+    Matches come from inner joins, because adaptive execution can split a hot product on either side only there.
+    """
+    old_products, new_products = _side(old, PRODUCTS), _side(new, PRODUCTS)
+    new_patents, all_patents = _side(new, PATENTS), _side(old.union(new), PATENTS)
+    pairs = [
+        broadcast_if_few(new_products).join(all_patents, _MATCH_KEY),
+        old_products.join(broadcast_if_few(new_patents), _MATCH_KEY),
+    ]
+    matches = stack(pairs).where(_is_near("patent_landed"))
+    added = stack([matches, _by_match(new_products, all_patents, "left_anti")])
+    withdrawn = _by_match(old_products, new_patents, "left_semi").withColumn("patent_line_id", F.lit(None))
+    return added.select("release_date", *_ROW_KEY, *PRODUCT_KEY, *_PAYLOADS[PRODUCTS], *_PAYLOADS[PATENTS]), withdrawn
+
+
+def _is_near(landed: str) -> Column:
+    return F.abs(F.col("product_landed") - F.col(landed)) <= MAX_GAP_MICROSECONDS
+
+
+def _by_match(products: DataFrame, patents: DataFrame, how: str) -> DataFrame:
+    """The product lines that match a patent line, or that match none.
+
+    If any patent line of a week is near enough, so is that week's first or last. A product's patent lines thus
+    shrink to one row for each week before they are shuffled, however many they are.
+    """
+    week = F.floor(F.col("patent_landed") / MAX_GAP_MICROSECONDS)
+    weeks = patents.groupBy(*_MATCH_KEY, week).agg(
+        F.min("patent_landed").alias("first_landed"), F.max("patent_landed").alias("last_landed")
     )
+    same_product = [F.col(f"product.{name}") == F.col(f"week.{name}") for name in _MATCH_KEY]
+    is_near = _is_near("first_landed") | _is_near("last_landed")
+    return products.alias("product").join(weeks.hint("merge").alias("week"), [*same_product, is_near], how)
 
 
 def stream_release_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,24 @@
 """Storing each line once although the publisher sends lines again, at any distance in time.
 
 Streaming deduplication would keep every line id in state for ever. The stored table already knows them, and a copy
-has the release and id of its original, so a batch need only read the id column of a narrow part of that table.
+has the release and id of its original, so a batch need only read the ids in a narrow part of that table.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.joins import broadcast_if_few
+from feedlake.operators.frames import without_copies
 from feedlake.sinks.table import Table
 
 
 def append_unseen(table: Table, lines: DataFrame, load_id: str) -> DataFrame:
-    """Append those of a batch's distinct ``lines`` whose ``line_id`` is not stored yet, and return them."""
+    """Append one copy of each of a batch's ``lines`` that its partition of the table lacks, and return those."""
+    identity = [*table.partition_by, "line_id"]
+    # Dropping copies, leaving out stored lines and writing by partition all share one shuffle and one sort order.
+    unseen = without_copies(lines, identity)
     if table.exists() and not table.has_load(load_id):
         releases, first, last = lines.agg(F.collect_set("release_date"), F.min("line_id"), F.max("line_id")).first()
         nearby = table.read().where(F.col("release_date").isin(releases) & F.col("line_id").between(first, last))
-        resent = nearby.join(broadcast_if_few(lines.select("line_id")), "line_id", "left_semi")
-        lines = lines.join(resent, "line_id", "left_anti").select(lines.columns)
-    table.append(lines, load_id)
+        unseen = unseen.join(nearby.hint("merge"), identity, "left_anti")
+    table.append(unseen.select(lines.columns), load_id)
     return table.read_load(load_id)

@@ -12,7 +12,11 @@ from tests.support.odd_rows import odd_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # The tests run thousands of short statements, which end before the optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        # Lets a test name a checkpoint folder in the running session.
+        "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, to show that no result depends on it.

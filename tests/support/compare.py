@@ -1,13 +1,15 @@
 """Comparing results as bags of rows."""
 
+import io
 from collections import Counter
 from collections.abc import Callable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from feedlake.definitions import sql_definition, with_cleaned_rows
 from feedlake.sources.tables import SCHEMAS, table_path
@@ -34,12 +36,18 @@ def dicts(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
-def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+def tuples(rows: DataFrame, *columns: Column | str) -> list[tuple]:
     """The values of ``columns``, or of all, in sorted order with nulls first."""
     values = (tuple(row.values()) for row in dicts(rows.select(*columns or "*")))
     return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def _exact(value):
     """A hashable form of a value in which all floats are equal."""
     if isinstance(value, dict):

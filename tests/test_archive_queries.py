@@ -6,6 +6,7 @@ import pytest
 
 from feedlake.plans import refresh
 from feedlake.plans.landing import unpack_archives
+from feedlake.quality.feeds import feed_freshness_report
 from feedlake.streaming.archives import stream_archive_refresh, stream_bronze_append
 from tests.support import line_by_line as model
 from tests.support.compare import assert_same_rows
@@ -80,3 +81,25 @@ def test_resumed_run_equals_an_unbroken_one(spark, data_dir, archives):
         for is_live in [run in live.values()]
     ]
     assert_same_rows(refresh.refresh_after_stop(spark, data_dir), expected)
+
+
+def test_feed_freshness(spark, data_dir, archives):
+    runs, live = model.runs_in_order(archives)
+    seconds = {archive["archive_id"]: int(archive["fetched_at"].timestamp()) for archive in archives}
+    expected = []
+    for feed_id in {archive["feed_id"] for archive in archives}:
+        outcomes = {run.origin["archive_id"]: run.outcome for run in runs if run.origin["feed_id"] == feed_id}
+        newest_first = [*reversed(outcomes), None]
+        live_id = live[feed_id].origin["archive_id"] if feed_id in live else None
+        expected.append(
+            {
+                "feed_id": feed_id,
+                "archive_count": len(outcomes),
+                "failed_archives": sum(outcome != "loaded" for outcome in outcomes.values()),
+                "live_archive_id": live_id,
+                "failures_since_live": newest_first.index(live_id),
+                "last_outcome": outcomes[newest_first[0]],
+                "days_behind": (seconds[newest_first[0]] - seconds[live_id]) / 86_400 if feed_id in live else None,
+            }
+        )
+    assert_same_rows(feed_freshness_report(spark, data_dir), expected)

@@ -7,7 +7,7 @@ import pytest
 
 from feedlake.plans import deliveries
 from feedlake.plans.landing import parse_delimited_files
-from feedlake.quality.files import bronze_line_changes, file_health_report, header_drift_report
+from feedlake.quality.files import bronze_line_changes, delivery_reconciliation, file_health_report, header_drift_report
 from tests.support import line_by_line as model
 from tests.support.compare import assert_same_rows
 from tests.support.inputs import stored_rows
@@ -134,3 +134,24 @@ def test_line_changes(spark, data_dir, files):
         if (change := texts[later][data] - texts[earlier][data])
     ]
     assert_same_rows(bronze_line_changes(spark, data_dir), expected)
+
+
+def test_reconciliation(spark, data_dir, files):
+    expected = []
+    for delivery_id, sent in model.deliveries(files).items():
+        data_lines = Counter(role for role, file in sent.files for _ in model.filled_lines(file["file_bytes"])[1:])
+        for role in data_lines:
+            kept = sent.silver(role)
+            invalid = sum(map(model.is_invalid, kept))
+            expected.append(
+                {
+                    "delivery_id": delivery_id,
+                    "role": role,
+                    "data_lines": data_lines[role],
+                    "dropped_rows": data_lines[role] - len(kept),
+                    "invalid_rows": invalid,
+                    "held_back_rows": len(kept) - invalid if invalid else 0,
+                    "loaded_rows": 0 if invalid else len(kept),
+                }
+            )
+    assert_same_rows(delivery_reconciliation(spark, data_dir), expected)
