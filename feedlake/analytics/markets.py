@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.analytics.protection import lasts_until, protection_ends
-from feedlake.functions.text import non_empty, pieces
+from feedlake.functions.text import non_empty, strip
 from feedlake.layout import BRAND, CURRENT_RELEASE, GENERIC, PRODUCT_KEY, Listing
 from feedlake.operators.frames import stack
 from feedlake.operators.gold import is_active
@@ -146,17 +146,21 @@ def _force_steps(market_patents: DataFrame) -> DataFrame:
 
 def equivalence_groups(products: DataFrame) -> DataFrame:
     """The groups of active products with one market, strength and substitutable code (one that starts with 'A')."""
-    group = [*MARKET, "strength"]
+    named = (F.col("ingredient") != "") & (F.col("df_route") != "") & (F.col("strength") != "")
+    group = [*MARKET, "strength", "te_code"]
     return (
-        products.where(is_active())
-        .withColumns({name: non_empty(F.upper(name)) for name in group})
-        .dropna(subset=group)
-        .withColumn("te_code", F.explode(pieces(F.upper("te_code"), ",")))
+        products.where(is_active() & named)
+        .withColumns({name: F.upper(name) for name in (*group, "applicant_short")})
+        .withColumn("te_code", F.explode(F.split("te_code", ",")))
+        .withColumn("te_code", strip(F.col("te_code")))
         .where(F.col("te_code").startswith("A"))
-        .groupBy(*group, "te_code")
+        # One row for each product of a group and one for each of its applicants, which leaves plain counts.
+        .groupingSets([[*group, *PRODUCT_KEY], [*group, "applicant_short"]], *group, *PRODUCT_KEY, "applicant_short")
+        .agg(F.bool_or("is_rld").alias("is_rld"), F.min("approval_date").alias("approval_date"))
+        .groupBy(group)
         .agg(
-            F.count_distinct(*PRODUCT_KEY).alias("product_count"),
-            F.count_distinct(non_empty(F.upper("applicant_short"))).alias("applicant_count"),
+            F.count("application_number").alias("product_count"),
+            F.count_if(F.col("applicant_short") != "").alias("applicant_count"),
             F.min(F.when(F.col("is_rld"), F.col("application_number"))).alias("reference_application"),
             F.min("approval_date").alias("first_approval"),
         )

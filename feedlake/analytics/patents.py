@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.text import non_empty
 from feedlake.layout import CURRENT_RELEASE, PATENT_KEY, PATENTS, PEDIATRIC_SUFFIX, PRODUCT_KEY, PRODUCTS
 from feedlake.operators.components import connected_components, shared_link_edges, with_component
 from feedlake.operators.frames import ranked_top, stack
@@ -32,16 +31,24 @@ def base_patent() -> Column:
 def largest_thickets(patents: DataFrame, as_of: date = CURRENT_RELEASE, top: int = 100) -> DataFrame:
     """The ``top`` applications by distinct patents in force on ``as_of``, extensions aside."""
     is_in_force = ~F.col("is_delisted") & (F.col("patent_expiry_date") >= as_of)
+    counted = ["patent_number", "patent_use_code"]
     thickets = (
         patents.where(is_in_force & (F.col("patent_number") != "") & ~is_extension())
-        .groupBy("application_number")
+        # One row for each patent of an application and one for each of its use codes, which leaves plain counts.
+        .groupingSets([["application_number", name] for name in counted], "application_number", *counted)
         .agg(
-            F.count_distinct("patent_number").alias("patent_count"),
-            F.count_distinct(F.when(F.col("is_drug_substance"), F.col("patent_number"))).alias("substance_patents"),
-            F.count_distinct(non_empty(F.col("patent_use_code"))).alias("use_code_count"),
+            F.bool_or("is_drug_substance").alias("is_drug_substance"),
             F.min("patent_expiry_date").alias("first_expiry"),
             F.max("patent_expiry_date").alias("last_expiry"),
         )
+        .groupBy("application_number")
+        .agg(
+            F.count("patent_number").alias("patent_count"),
+            F.count_if(F.isnotnull("patent_number") & F.col("is_drug_substance")).alias("substance_patents"),
+            F.count_if(F.col("patent_use_code") != "").alias("use_code_count"),
+            F.min("first_expiry").alias("first_expiry"),
+            F.max("last_expiry").alias("last_expiry"),
+        )
     )
     return ranked_top(thickets, [F.desc("patent_count"), F.asc("application_number")], top)
 

@@ -2,16 +2,16 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from feedlake.definitions import named_queries
 from feedlake.layout import KINDS
-from feedlake.plans.refresh import refresh, run_log
+from feedlake.plans.refresh import RefreshReport, refresh, resume
 from feedlake.session import build_session
 from feedlake.sinks.database import export_layers
-from feedlake.sinks.table import new_load_id
 from feedlake.sinks.warehouse import Warehouse
 from feedlake.sources.folders import read_archive_folder, read_release_folder, stream_archive_folder
 from feedlake.sources.tables import read_table, stream_table, table_path
@@ -23,18 +23,27 @@ ARCHIVES_FAILED = 3
 
 def _refresh(options: argparse.Namespace) -> int | None:
     """Load archives through bronze, silver and gold."""
-    spark, run_id = build_session(), options.run_id or new_load_id()
-    warehouse = Warehouse(spark, options.warehouse)
-    print(f"run {run_id} started; if it stops, repeat the command with --run-id {run_id}")
+    spark = build_session()
     if options.from_table:
         archives = read_table(spark, options.source, "landed_archives")
     else:
         archives = read_archive_folder(spark, options.source)
-    failures = refresh(archives, warehouse, run_id).failure_counts()
-    print(f"run {run_id} finished; failed archives: {failures or 'none'}; log: {run_log(warehouse).location}")
+    failures = _report(refresh(archives, Warehouse(spark, options.warehouse), options.run_id))
     return ARCHIVES_FAILED if failures and options.strict else None
 
 
+def _resume(options: argparse.Namespace) -> None:
+    """Finish the runs that were stopped midway."""
+    for report in resume(Warehouse(build_session(), options.warehouse)):
+        _report(report)
+
+
+def _report(report: RefreshReport) -> dict[str, int]:
+    failures = report.failure_counts()
+    print(f"run {report.run_id} finished; failed archives: {failures or 'none'}; details are in control_run_log")
+    return failures
+
+
 def _watch(options: argparse.Namespace) -> None:
     """Load only the archives that have landed since the last time."""
     spark = build_session()
@@ -66,10 +75,13 @@ def _split(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a named query over the input tables of a data folder."""
-    queries = named_queries()
-    if options.name not in queries:
+    query = named_queries().get(options.name)
+    if query is None:
         raise SystemExit(f"there is no query {options.name!r}; see 'feedlake list'")
-    _deliver(queries[options.name](build_session(), options.data_dir), options.output)
+    extras = {name: value for name in ("target", "keywords") if (value := getattr(options, name))}
+    if unknown := extras.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} takes no --{min(unknown)}")
+    _deliver(query(build_session(), options.data_dir, **extras), options.output)
 
 
 def _list(_options: argparse.Namespace) -> None:
@@ -97,13 +109,17 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     batch = command("refresh", _refresh, "source", "warehouse")
-    batch.add_argument("--run-id", help="the name of the run; a run that was stopped is finished under its name")
+    batch.add_argument("--run-id", help="a name for the run; repeating it does only what is missing")
     batch.add_argument("--strict", action="store_true", help=f"exit with {ARCHIVES_FAILED} if an archive failed")
+    command("resume", _resume, "warehouse")
     stream = command("watch", _watch, "source", "warehouse")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, and look this often, as in '5 minutes'")
     for loader in (batch, stream):
         loader.add_argument("--from-table", action="store_true", help="source is a data folder, not one of ZIP files")
-    for reader in (command("sql", _sql, "warehouse", "statement"), command("query", _query, "name", "data_dir")):
+    query = command("query", _query, "name", "data_dir")
+    query.add_argument("--target", metavar="WAREHOUSE", help="keep the query's tables here, and go on from those there")
+    query.add_argument("--keywords", nargs="+", help="what product_keyword_search looks for")
+    for reader in (query, command("sql", _sql, "warehouse", "statement")):
         reader.add_argument("--output", help="write all rows to this new Parquet folder instead of showing the first")
     export = command("export", _export, "warehouse", "jdbc_url")
     export.add_argument("--bronze-run-id", help="also append the bronze lines of this run")
@@ -115,4 +131,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status. Errors are raised, which also ends a process with a failure."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("feedlake").setLevel(logging.INFO)
     return options.run(options) or 0

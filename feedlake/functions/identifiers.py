@@ -16,10 +16,12 @@ PRODUCT_WIDTH = 3
 
 
 def application_number(appl_no: Column) -> Column:
+    """An application number as all three kinds of line are joined on it: trimmed and zero-padded."""
     return zero_pad(strip(appl_no), APPLICATION_WIDTH)
 
 
 def product_number(product_no: Column) -> Column:
+    """A product's number within its application, trimmed and zero-padded."""
     return zero_pad(strip(product_no), PRODUCT_WIDTH)
 
 

@@ -46,7 +46,7 @@ def squeeze(text: Column) -> Column:
 
 def zero_pad(text: Column, width: int) -> Column:
     """Left-pad with zeros to ``width``. Longer text stays whole, where a plain ``lpad`` would cut it."""
-    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), "0")
+    return F.when(F.length(text) < width, F.lpad(text, width, "0")).otherwise(text)
 
 
 def flag(text: Column, word: str) -> Column:

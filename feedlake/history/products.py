@@ -128,9 +128,9 @@ def product_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_differences(of_release(past, latest_release(past)), read_table(spark, data_dir, PRODUCTS.raw_table))
 
 
-def product_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_version_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store and return every version of every product over the past releases, for point-in-time lookups."""
-    history = Warehouse.temporary(spark).table("silver", "product_versions")
+    history = Warehouse.at(spark, target).table("silver", "product_versions")
     history.replace(product_versions(read_table(spark, data_dir, PRODUCTS.past_table)))
     return history.read()
 

@@ -53,23 +53,21 @@ def discontinuation_scores(listing: Listing, as_of: date = CURRENT_RELEASE) -> D
     """Train on the applications that are not held out, and give every product row with a known status a probability."""
     features = _features(as_of)
     known = listing.products.where(F.col("marketing_status").isin(*MARKETING_STATUSES))
-    examples = stage(
-        look_up(known, protection_ends(listing).where(F.isnotnull("protected_until")), PRODUCT_KEY, "left").select(
-            "line_id",
-            *PRODUCT_KEY,
-            (F.col("marketing_status") == DISCONTINUED).alias("is_discontinued"),
-            F.right("application_number", F.lit(1)).isin("0", "5").alias("is_held_out"),
-            *(value.alias(name) for name, value in features.items()),
-        )
+    examples = look_up(known, protection_ends(listing).dropna(subset="protected_until"), PRODUCT_KEY, "left").select(
+        "line_id",
+        *PRODUCT_KEY,
+        (F.col("marketing_status") == DISCONTINUED).alias("is_discontinued"),
+        F.right("application_number", F.lit(1)).isin("0", "5").alias("is_held_out"),
+        *(value.alias(name) for name, value in features.items()),
     )
     reported = examples.drop(*features).columns
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    hashed = hasher.transform(examples).withColumn("label", F.col("is_discontinued").cast("double"))
-    training = hashed.where(~F.col("is_held_out"))
+    hashed = stage(hasher.transform(examples).drop(*features))
+    training = hashed.where(~F.col("is_held_out")).withColumn("label", F.col("is_discontinued").cast("double"))
     rows, discontinued = training.agg(F.count("*"), F.count_if("is_discontinued")).first()
     if discontinued in (0, rows):
         # Nothing can be learned from one label; this is Laplace's rule of succession.
-        return examples.select(*reported, F.lit((discontinued + 1) / (rows + 2)).alias("probability"))
+        return hashed.select(*reported, F.lit((discontinued + 1) / (rows + 2)).alias("probability"))
 
     model = LogisticRegression(regParam=PENALTY / rows, standardization=False, maxIter=MAX_ITERATIONS).fit(training)
     return hashed.select(*reported, _probability(model).alias("probability"))

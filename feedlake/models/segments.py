@@ -1,8 +1,13 @@
-"""Segments of applicants, by k-means over their size and the make-up of their products."""
+"""Segments of applicants, by k-means over their size and the make-up of their products.
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+One start of k-means can end in a poor local optimum, and Spark's own makes one start for each fit. Here every pass
+over the points is a single aggregation that advances many starts together, and the tightest result is kept.
+"""
+
+import json
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.analytics.applicants import with_applicant
@@ -15,8 +20,11 @@ from feedlake.sources.current import current_listing
 SEGMENTS = 5
 PROFILE = ["log_size", "generic_share", "discontinued_share", "patented_share"]
 
-# A start that ends in a poor local optimum is tried again with another seed, this many times at most.
-MAX_STARTS = 10
+STARTS = 32
+MAX_PASSES = 100
+
+# The search ends when a pass lowers the best start's summed squared distance by less than this share.
+TOLERANCE = 1e-4
 
 
 def applicant_profiles(products: DataFrame, patents: DataFrame) -> DataFrame:
@@ -43,39 +51,56 @@ def applicant_profiles(products: DataFrame, patents: DataFrame) -> DataFrame:
 
 def with_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add each profile's ``segment``, numbered from 0 for the smallest applicants."""
-    points = stage(profiles).withColumn("features", array_to_vector(F.array(*PROFILE)))
+    profiles = stage(profiles)
     # Small applicants share few profiles, so training on distinct ones with weights is much less work.
-    distinct_points = stage(points.groupBy(PROFILE).count()).withColumn("features", array_to_vector(F.array(*PROFILE)))
-    segments = min(segments, distinct_points.count())
-    if segments < 2:
-        return points.select(*profiles.columns, F.lit(0).alias("segment"))
-
-    model = _fit(distinct_points, segments)
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    by_size = sorted(range(len(centres)), key=lambda number: centres[number])
-    segment = F.array_position(F.lit(by_size), F.col("prediction")) - 1
-    return model.transform(points).select(*profiles.columns, segment.cast("int").alias("segment"))
-
-
-def _fit(distinct_points: DataFrame, segments: int) -> KMeansModel:
-    """The first model that fills all segments and is clearly tighter than bands of size, or else the best one."""
-    good_cost = 0.9 * _cost_of_size_bands(distinct_points, segments)
-    models = []
-    for seed in range(MAX_STARTS):
-        model = KMeans(k=segments, weightCol="count", seed=seed, tol=0.001, maxIter=100).fit(distinct_points)
-        if all(model.summary.clusterSizes) and model.summary.trainingCost <= good_cost:
-            return model
-        models.append(model)
-    return min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
-
-
-def _cost_of_size_bands(distinct_points: DataFrame, bands: int) -> float:
-    """The summed squared distance of applicants to their band's mean, if they are cut into bands by size alone."""
-    weight = F.col("count")
-    limits = F.percentile("log_size", [band / bands for band in range(1, bands)], weight)
-    band = sum((F.col("log_size") > limit).cast("int") for limit in distinct_points.agg(limits).first()[0])
-    cost = sum(F.sum(weight * F.col(name) ** 2) - F.sum(weight * F.col(name)) ** 2 / F.sum(weight) for name in PROFILE)
-    return sum(row.cost for row in distinct_points.groupBy(band).agg(cost.alias("cost")).collect())
+    distinct = profiles.groupBy(PROFILE).agg(F.count("*").alias("weight"))
+    points = stage(distinct.repartition(profiles.sparkSession.sparkContext.defaultParallelism, *PROFILE))
+    seeds = np.array(points.select(PROFILE).orderBy(F.xxhash64(*PROFILE)).take(STARTS * segments))
+    if not len(seeds):
+        return profiles.withColumn("segment", F.lit(0))
+
+    dice = np.random.default_rng(0)
+    starts = np.array([dice.choice(seeds, min(segments, len(seeds)), replace=False) for _ in range(STARTS)])
+    centres = sorted(_tightest_centres(points, starts).tolist())
+    segment = _nearest_centre(len(centres))["segment"]
+    return profiles.withColumn("centres", F.lit(centres)).select(*profiles.columns, segment.alias("segment"))
+
+
+def _nearest_centre(segments: int) -> Column:
+    """The squared ``distance`` from a profile to the nearest of its row's ``centres``, and that one's ``segment``."""
+    choices = []
+    for segment in range(segments):
+        gaps = [F.col(name) - F.col("centres")[segment][axis] for axis, name in enumerate(PROFILE)]
+        choices.append(F.struct(sum(gap * gap for gap in gaps).alias("distance"), F.lit(segment).alias("segment")))
+    return F.array_min(F.array(*choices))
+
+
+def _tightest_centres(points: DataFrame, starts: np.ndarray) -> np.ndarray:
+    """Lloyd's algorithm from each of ``starts``, giving up the worst quarter of them after each pass.
+
+    Only the clusters' means and costs leave the executors.
+    """
+    weight, nearest = F.col("weight"), _nearest_centre(starts.shape[1])
+    mean = F.array(*(F.sum(weight * F.col(name)) / F.sum(weight) for name in PROFILE)).alias("mean")
+    best_centres, best_cost = None, np.inf
+    for _ in range(MAX_PASSES):
+        all_centres = F.from_json(F.lit(json.dumps(starts.tolist())), "array<array<array<double>>>")
+        clusters = (
+            points.select("*", F.posexplode(all_centres).alias("start", "centres"))
+            .withColumn("nearest", nearest)
+            .groupBy("start", "nearest.segment")
+            .agg(mean, F.sum(weight * F.col("nearest.distance")).alias("cost"))
+        )
+        # A start cannot be the best while it leaves a segment empty.
+        moved, costs = starts.copy(), np.full(starts.shape[:2], np.inf)
+        for start, segment, centre, cost in clusters.collect():
+            moved[start, segment], costs[start, segment] = centre, cost
+        totals = costs.sum(axis=1)
+        if totals.min() >= best_cost * (1 - TOLERANCE):
+            break
+        best_centres, best_cost = starts[totals.argmin()], totals.min()
+        starts = moved[totals.argsort()[: len(starts) - len(starts) // 4]]
+    return best_centres
 
 
 def applicant_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,7 @@ def gold_products(products: DataFrame, include_discontinued: bool = False) -> Da
 def gold_view(
     listing: Listing,
     scope: Sequence[str] = (),
+    *,
     include_discontinued: bool = False,
     drop_copies: bool = False,
 ) -> DataFrame:
@@ -60,7 +61,7 @@ def gold_view(
     columns += [name for side in protections for name in side.columns if name not in (*key, "line_id")]
     if shared := [name for name, count in Counter(columns).items() if count > 1]:
         raise ValueError(f"more than one input has the columns {shared}")
-    return fan_out_join(products, protections, key, "line_id", drop_copies).select(columns)
+    return fan_out_join(products, protections, key, "line_id", drop_copies=drop_copies).select(columns)
 
 
 def nested_view(listing: Listing) -> DataFrame:

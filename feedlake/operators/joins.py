@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import mul
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators.frames import stack, without_copies
@@ -15,16 +15,16 @@ ROWS_PER_LANE = 100_000
 # Bounds the broadcast table of split keys. A key that is not among them yields under 1/10,000 of all rows.
 MAX_SPLIT_KEYS = 10_000
 
-# The most rows of keys that are broadcast: some tens of megabytes.
-MAX_BROADCAST_KEYS = 500_000
+# The most narrow rows that are broadcast: some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Count narrow ``keys`` and mark them for broadcast if they are few, so the table they filter is not shuffled.
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count narrow ``rows`` and mark them for broadcast if they are few, so the table they join is not shuffled.
 
     Otherwise they are left to a shuffle join whose hot partitions can be split, as in ``look_up``.
     """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.hint("rebalance").hint("merge")
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows.hint("rebalance").hint("merge")
 
 
 def look_up(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -41,6 +41,7 @@ def fan_out_join(
     rights: Sequence[DataFrame],
     key: Sequence[str],
     row_id: str,
+    *,
     drop_copies: bool = False,
     rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
@@ -55,7 +56,7 @@ def fan_out_join(
     rows of one ``row_id`` count once; doing that here spares the first pass a shuffle.
     """
     sides = [left, *rights]
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(left.sparkSession)
     hot_keys = _hot_keys(sides, key, rows_per_lane, max_lanes=8 * partitions).toArrow()
     plan = F.broadcast(left.sparkSession.createDataFrame(hot_keys))
     if drop_copies:
@@ -73,6 +74,11 @@ def fan_out_join(
     return joined.drop("_dealt_side", "_lane")
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    before_merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_merging or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _hot_keys(sides: Sequence[DataFrame], key: Sequence[str], rows_per_lane: int, max_lanes: int) -> DataFrame:
     """The keys to split, each with its number of ``_lanes`` and the ``_dealt_side``."""
     tagged = stack(side.select(*key, F.lit(number).alias("_side")) for number, side in enumerate(sides))

@@ -11,10 +11,11 @@ from feedlake.operators.cleaning import clean_listing
 
 def release_dates(lines: DataFrame) -> list[date]:
     """The distinct releases of ``lines``, in order."""
-    return sorted(lines.agg(F.collect_set("release_date")).first()[0])
+    return sorted(row.release_date for row in lines.select("release_date").distinct().collect())
 
 
 def latest_release(lines: DataFrame) -> date | None:
+    """The last release of ``lines``; None if there are no lines."""
     return lines.agg(F.max("release_date")).first()[0]
 
 

@@ -54,21 +54,21 @@ def clean_exclusivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(spark, data_dir, EXCLUSIVITY)
 
 
-def validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the valid rows of the current release and list the others, each with the fields it lacks."""
-    return load_valid_rows(raw_listing(spark, data_dir), Warehouse.temporary(spark))
+    return load_valid_rows(raw_listing(spark, data_dir), Warehouse.at(spark, target))
 
 
-def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_gate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Account for every row of the current release, and load it only if none is invalid."""
     # Read with the stored types, which the gate checks, rather than the declared ones.
     raw = Listing(*(spark.read.parquet(table_path(data_dir, kind.raw_table)) for kind in KINDS))
-    return load_if_all_valid(raw, Warehouse.temporary(spark))
+    return load_if_all_valid(raw, Warehouse.at(spark, target))
 
 
-def gold_enriched_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_enriched_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store and return the flat table of current products on sale with their patents, exclusivities and search text."""
-    gold = Warehouse.temporary(spark).gold()
+    gold = Warehouse.at(spark, target).gold()
     gold.replace(gold_view(current_listing(spark, data_dir)))
     return gold.read()
 

@@ -35,22 +35,23 @@ def load_silver(kind: Kind, files: DataFrame, warehouse: Warehouse) -> DataFrame
     Returns the other deliveries, also stored, each with its number of invalid rows and where the first one is.
     """
     log = warehouse.table("control", f"failed_{kind.name}_deliveries")
-    with staged(warehouse.spark, raw_rows(listing_blocks(files, [kind]), [kind]).drop("source_hash")) as raw:
-        first = F.min(F.struct("file_id", F.col("line_id").alias("line_number"), missing_fields(kind).alias("lacks")))
-        invalid = raw.where(is_invalid(kind)).groupBy("delivery_id")
+    first = F.min(F.struct("file_id", F.col("line_id").alias("line_number"), missing_fields(kind).alias("lacks")))
+    # Splitting the staged lines twice costs less than staging their fields.
+    with staged(warehouse.spark, listing_blocks(files, [kind]).drop("source_hash")) as blocks:
+        invalid = raw_rows(blocks, [kind]).where(is_invalid(kind)).groupBy("delivery_id")
         log.replace(invalid.agg(F.count("*").alias("invalid_rows"), first.alias("first_invalid")))
         failed = log.read()
-        warehouse.silver(kind).replace(clean(kind, raw.join(failed, "delivery_id", "left_anti"), ["delivery_id"]))
+        passing = raw_rows(blocks.join(failed, "delivery_id", "left_anti"), [kind])
+        warehouse.silver(kind).replace(clean(kind, passing, keep=["delivery_id"]))
     return failed
 
 
 def load_gold(files: DataFrame, warehouse: Warehouse, include_discontinued: bool = False) -> None:
     """Replace gold straight from the files, without validating. A missing file leaves its side's columns null."""
-    rows = raw_rows(listing_blocks(files)).drop("file_id", "source_file", "source_hash")
-    with staged(warehouse.spark, rows, partition_by=["role"]) as raw:
-        by_kind = Listing(*(raw.where(F.col("role") == kind.role) for kind in KINDS))
-        listing = clean_listing(by_kind, keep=["delivery_id", "line_id"])
-        warehouse.gold().replace(gold_view(listing, ["delivery_id"], include_discontinued))
+    with staged(warehouse.spark, listing_blocks(files).drop("source_hash"), partition_by=["role"]) as blocks:
+        raw = Listing(*(raw_rows(blocks, [kind]) for kind in KINDS))
+        listing = clean_listing(raw, keep=["delivery_id", "line_id"])
+        warehouse.gold().replace(gold_view(listing, ["delivery_id"], include_discontinued=include_discontinued))
 
 
 def replay_silver(kind: Kind, warehouse: Warehouse) -> DataFrame:
@@ -63,9 +64,9 @@ def replay_silver(kind: Kind, warehouse: Warehouse) -> DataFrame:
     return rebuilt.read()
 
 
-def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed files into an empty bronze table and return its lines: the record of what was sent."""
-    warehouse = Warehouse.temporary(spark)
+def bronze_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append the lines of the landed files to bronze and return that table: the record of what was sent."""
+    warehouse = Warehouse.at(spark, target)
     load_bronze(read_table(spark, data_dir, "landed_files"), warehouse)
     stored = warehouse.bronze().read()
     return stored.select(
@@ -89,20 +90,21 @@ def silver_exclusivity_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded_silver(spark: SparkSession, data_dir: str, kind: Kind) -> DataFrame:
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     load_silver(kind, read_table(spark, data_dir, "landed_files"), warehouse)
     return warehouse.silver(kind).read()
 
 
-def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load and return the gold rows of every delivery, built from its own files."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     load_gold(read_table(spark, data_dir, "landed_files"), warehouse)
     return warehouse.gold().read()
 
 
-def silver_replay_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load bronze, then rebuild the cleaned products from it, as one would after a rule change with the files gone."""
-    warehouse = Warehouse.temporary(spark)
-    load_bronze(read_table(spark, data_dir, "landed_files"), warehouse)
+def silver_replay_from_bronze(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild the cleaned products from bronze, as after a rule change. Bronze is first loaded if it is missing."""
+    warehouse = Warehouse.at(spark, target)
+    if not warehouse.bronze().exists():
+        load_bronze(read_table(spark, data_dir, "landed_files"), warehouse)
     return replay_silver(PRODUCTS, warehouse)

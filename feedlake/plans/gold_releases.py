@@ -99,16 +99,17 @@ def _copy_changes(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     return totals.where(F.col("copies_change") != 0)
 
 
-def gold_backfill_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_backfill_by_release(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store and return gold as it stood at every past release, for questions about earlier points in time."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     backfill_gold(past_listing(spark, data_dir), warehouse)
     return gold_by_release(warehouse)
 
 
-def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the last past release's gold, update it to the current release, and return the row changes."""
-    warehouse = Warehouse.temporary(spark)
-    past = past_listing(spark, data_dir)
-    store_gold(release_listing(past, latest_release(past.products)), warehouse, drop_copies=True)
+def gold_incremental_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Update stored gold, at first the last past release's, to the current release, and return the row changes."""
+    warehouse = Warehouse.at(spark, target)
+    if not (warehouse.gold().exists() and _stored_fingerprints(warehouse).exists()):
+        past = past_listing(spark, data_dir)
+        store_gold(release_listing(past, latest_release(past.products)), warehouse, drop_copies=True)
     return update_gold(current_listing(spark, data_dir), warehouse)

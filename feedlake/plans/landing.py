@@ -2,27 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlake.sinks.table import Table
 from feedlake.sinks.warehouse import Warehouse
-from feedlake.sources.archives import unpack, unpacked_files, unpacking_problems
+from feedlake.sources.archives import MEMBER_LAYOUT, unpack, unpacked_files, unpacking_problems
 from feedlake.sources.delimited import named_fields
 from feedlake.sources.lines import file_blocks
 from feedlake.sources.roles import assign_roles
 from feedlake.sources.tables import read_table
 
 
+def unpacked_members(warehouse: Warehouse) -> Table:
+    """The contents of the archives that were unpacked last."""
+    return warehouse.table("landing", "members", **MEMBER_LAYOUT)
+
+
 def store_unpacked(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the warehouse's unpacked contents. Returns the broken archives and skipped members, also stored."""
-    warehouse.members().replace(unpack(archives))
-    problems = warehouse.table("control", "unpacking_problems")
-    problems.replace(unpacking_problems(warehouse.members().read()))
+    members, problems = unpacked_members(warehouse), warehouse.table("control", "unpacking_problems")
+    members.replace(unpack(archives))
+    problems.replace(unpacking_problems(members.read()))
     return problems.read()
 
 
-def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpack_archives(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Unpack all landed archives and list the files that the sound ones hold, with their sizes and digests."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     store_unpacked(read_table(spark, data_dir, "landed_archives"), warehouse)
-    return unpacked_files(warehouse.members().read())
+    return unpacked_files(unpacked_members(warehouse).read())
 
 
 def resolve_file_roles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,10 @@ from feedlake.operators.cleaning import clean
 from feedlake.operators.frames import last_per_key, stack
 from feedlake.operators.gold import ROW_COUNTS, gold_view
 from feedlake.operators.outcomes import LOADED, archive_outcomes
+from feedlake.sinks.scratch import staged
 from feedlake.sinks.table import Table, new_load_id
 from feedlake.sinks.warehouse import Warehouse
-from feedlake.sources.archives import listing_pieces, unpack
+from feedlake.sources.archives import MEMBER_LAYOUT, listing_pieces, unpack
 from feedlake.sources.delimited import raw_rows
 from feedlake.sources.lines import to_blocks
 from feedlake.sources.tables import read_table
@@ -72,25 +73,34 @@ def refresh(
     if stop_after not in LAYERS:
         raise ValueError(f"stop_after must be one of {LAYERS}, not {stop_after!r}")
     run_id = run_id or new_load_id()
-    warehouse.members().replace(unpack(archives), run_id)
+    _run_members(warehouse).replace(unpack(archives), run_id)
     return _load_layers(warehouse, run_id, LAYERS[: LAYERS.index(stop_after) + 1])
 
 
-def resume(warehouse: Warehouse, run_id: str) -> RefreshReport:
-    """Finish a stopped run from what it has stored. One that stopped while unpacking needs ``refresh`` again."""
-    return _load_layers(warehouse, run_id, LAYERS)
+def resume(warehouse: Warehouse) -> list[RefreshReport]:
+    """Finish every stopped run from what it has stored, oldest first.
+
+    A run that stopped while unpacking has stored nothing, and needs ``refresh`` again.
+    """
+    finished = set(warehouse.gold().load_ids())
+    stopped = [run_id for run_id in reversed(_run_members(warehouse).load_ids()) if run_id not in finished]
+    return [_load_layers(warehouse, run_id, LAYERS) for run_id in stopped]
 
 
 def judge_archives(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     """A dry run: log and return how each archive would fare, without changing any layer."""
     run_id = new_load_id()
-    warehouse.members().replace(unpack(archives), run_id)
-    _log_outcomes(warehouse.members().read_load(run_id), warehouse, run_id)
+    with staged(warehouse.spark, unpack(archives), **MEMBER_LAYOUT) as members:
+        _log_outcomes(members, warehouse, run_id)
     return run_log(warehouse).read_load(run_id)
 
 
+def _run_members(warehouse: Warehouse) -> Table:
+    return warehouse.table("landing", "run_members", **MEMBER_LAYOUT)
+
+
 def _load_layers(warehouse: Warehouse, run_id: str, layers: tuple[str, ...]) -> RefreshReport:
-    members = warehouse.members().read_load(run_id)
+    members = _run_members(warehouse).read_load(run_id)
     warehouse.write_together(partial(step, members, warehouse, run_id) for step in (append_bronze, _log_outcomes))
     outcomes = run_log(warehouse).read_load(run_id)
     if "silver" in layers:
@@ -157,24 +167,24 @@ def stored_row_counts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the whole job over all landed archives and return gold: the newest good listing of each feed."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     report = refresh(read_table(spark, data_dir, "landed_archives"), warehouse)
     if failures := report.failure_counts():
         logger.warning("archives failed: %s; see %s", failures, run_log(warehouse).location)
     return warehouse.gold().read()
 
 
-def refresh_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_outcomes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write and return the run log alone: how each archive's run ends, and the rows it gives each layer."""
-    outcomes = judge_archives(read_table(spark, data_dir, "landed_archives"), Warehouse.temporary(spark))
+    outcomes = judge_archives(read_table(spark, data_dir, "landed_archives"), Warehouse.at(spark, target))
     return outcomes.drop("fetched_at", "run_id")
 
 
-def refresh_run_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_run_twice(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the whole job twice and count each feed's stored rows: bronze holds both runs, silver and gold one."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     for _ in range(2):
         refresh(read_table(spark, data_dir, "landed_archives"), warehouse)
     return (
@@ -187,11 +197,11 @@ def refresh_run_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_after_stop(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stop a run before gold, finish it from the stored tables alone, and count each archive's stored rows."""
-    warehouse, run_id = Warehouse.temporary(spark), new_load_id()
-    refresh(read_table(spark, data_dir, "landed_archives"), warehouse, run_id, stop_after="silver")
-    resume(warehouse, run_id)
+    warehouse = Warehouse.at(spark, target)
+    refresh(read_table(spark, data_dir, "landed_archives"), warehouse, stop_after="silver")
+    resume(warehouse)
     silver_rows = sum(map(F.col, ROW_COUNTS)).alias("silver_rows")
     return stored_row_counts(warehouse).select(
         "archive_id", "feed_id", "is_live", "bronze_rows", silver_rows, "gold_rows"

@@ -121,25 +121,26 @@ def sync_exclusivity(raw: DataFrame, warehouse: Warehouse, run_id: str | None =
     return actions
 
 
-def silver_products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_products_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert all past releases and return every record id ever seen, with its latest row and span of releases."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     upsert_products(read_table(spark, data_dir, PRODUCTS.past_table), warehouse)
     return warehouse.silver(PRODUCTS).read().select(*silver_names(PRODUCTS), "first_release", "last_release")
 
 
-def silver_patents_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_patents_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge all past releases and return every patent listing ever seen, saying which are still listed."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     merge_patents(read_table(spark, data_dir, PATENTS.past_table), warehouse)
     columns = [name for name in silver_names(PATENTS) if name != "patent_use_code"]
     return warehouse.silver(PATENTS).read().select(*columns, "use_codes", "first_release", "last_release", "is_listed")
 
 
-def silver_exclusivity_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the last past release's exclusivities, sync them to the current release, and return the action log."""
-    warehouse = Warehouse.temporary(spark)
-    past = read_table(spark, data_dir, EXCLUSIVITY.past_table)
-    old = exclusivity_end_dates(of_release(past, latest_release(past)))
-    warehouse.silver(EXCLUSIVITY, EXCLUSIVITY_KEY).replace(old)
+def silver_exclusivity_sync(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Sync the stored exclusivities, at first the last past release's, to the current ones; return the action log."""
+    warehouse = Warehouse.at(spark, target)
+    silver = warehouse.silver(EXCLUSIVITY, EXCLUSIVITY_KEY)
+    if not silver.exists():
+        past = read_table(spark, data_dir, EXCLUSIVITY.past_table)
+        silver.replace(exclusivity_end_dates(of_release(past, latest_release(past))))
     return sync_exclusivity(read_table(spark, data_dir, EXCLUSIVITY.raw_table), warehouse)

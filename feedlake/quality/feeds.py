@@ -35,6 +35,6 @@ def feed_freshness(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def feed_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_freshness_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Which feeds serve an old listing because their newer archives failed, so that someone can be alerted."""
-    return feed_freshness(judge_archives(read_table(spark, data_dir, "landed_archives"), Warehouse.temporary(spark)))
+    return feed_freshness(judge_archives(read_table(spark, data_dir, "landed_archives"), Warehouse.at(spark, target)))

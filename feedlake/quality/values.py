@@ -60,25 +60,25 @@ def unexpected_values(raw: Listing) -> DataFrame:
 
 def column_profile(raw: Listing) -> DataFrame:
     """For each text column, exact counts of nulls and blanks, its longest value and a sketched distinct count."""
-    cells = []
+    profiles = []
     for kind, rows in zip(KINDS, raw):
-        values = rows.withColumn("is_row", F.lit(True)).unpivot("is_row", kind.fields, "column_name", "value")
-        # One cell that is no row keeps the columns of an empty table in the result.
-        names = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(kind.fields))).alias("column_name"))
-        cells.append(stack([values, names]).withColumn("table_name", F.lit(kind.raw_table)))
+        trimmed = rows.withColumns({f"trimmed_{field}": strip(F.col(field)) for field in kind.fields})
+        columns = trimmed.agg(F.array(*map(_profile, kind.fields)).alias("columns"))
+        profiles.append(columns.select(F.lit(kind.raw_table).alias("table_name"), F.inline("columns")))
+    return stack(profiles)
+
+
+def _profile(field: str) -> Column:
+    trimmed = F.col(f"trimmed_{field}")
     # The sketch skips '', so it is given hashes.
-    sketch = F.hll_sketch_agg(F.when(F.isnotnull("value"), F.xxhash64("trimmed")), SKETCH_BITS)
-    return (
-        stack(cells)
-        .withColumn("trimmed", strip(F.col("value")))
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.count("is_row").alias("row_count"),
-            (F.count("is_row") - F.count("value")).alias("null_count"),
-            F.count_if(F.col("trimmed") == "").alias("blank_count"),
-            F.max(F.length("value")).alias("max_length"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
-        )
+    sketch = F.hll_sketch_agg(F.when(trimmed.isNotNull(), F.xxhash64(trimmed)), SKETCH_BITS)
+    return F.struct(
+        F.lit(field).alias("column_name"),
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull(field)).alias("null_count"),
+        F.count_if(trimmed == "").alias("blank_count"),
+        F.max(F.length(field)).alias("max_length"),
+        F.hll_sketch_estimate(sketch).alias("approx_distinct"),
     )
 
 

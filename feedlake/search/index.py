@@ -91,9 +91,9 @@ def best_matches(docs: DataFrame, keywords: Sequence[str], top: int = 100) -> Da
     return ranked_top(scored, [F.round("score", 9).desc(), F.asc("doc_text")], top)
 
 
-def search_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_term_weights(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store and return the weighted terms of the current gold search text, as the index for product search."""
-    index = Warehouse.temporary(spark).table("gold", "search_index")
+    index = Warehouse.at(spark, target).table("gold", "search_index")
     index.replace(term_weights(documents(current_rows(spark, data_dir, PRODUCTS))).drop("norm"))
     return index.read()
 

@@ -6,10 +6,13 @@ entries that hold it: a brand name comes to point at its ingredient, and a word
 nothing. The model is a table with a row for each term, so it grows with the cluster and not in one process.
 """
 
-from pyspark.ml.feature import HashingTF, Normalizer
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.layout import PRODUCTS
@@ -28,57 +31,57 @@ def search_entries(products: DataFrame) -> DataFrame:
     return stage(gold_products(products).withColumns(texts).select(*texts).distinct())
 
 
-def learn_term_vectors(entries: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+def learn_term_vectors(entries: DataFrame) -> DataFrame:
     """The model: each ``term`` of the ``search_entries`` with its ``weight`` and the ``vector`` of its meaning."""
     mentions = _mentions(entries, "doc_text")
-    weight = rarity(F.count("*"), F.lit(entries.count())) ** 2
-    weights = stage(mentions.groupBy("term").agg(weight.alias("weight")))
+    weight = (rarity(F.count("*"), F.lit(entries.count())) ** 2).alias("weight")
+    weights = stage(mentions.groupBy("term").agg(weight))
     ingredient_terms = _mentions(entries.select("ingredient").distinct(), "ingredient").join(weights, "term")
-    drugs = stage(_unit_sums(_with_spelling(ingredient_terms, dimensions), "ingredient", F.col("spelling")))
-    meanings = mentions.join(drugs, "ingredient").groupBy("term").agg(Summarizer.mean(F.col("vector")).alias("vector"))
-    return stage(weights.join(meanings, "term"))
+    drugs = stage(_unit_sums(ingredient_terms.withColumn("vector", F.lit(None).cast("array<float>")), "ingredient"))
+    meaning = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector"))), "float32")
+    return stage(mentions.join(drugs, "ingredient").groupBy("term").agg(weight, meaning.alias("vector")))
 
 
-def embed(texts: DataFrame, term_vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+def embed(texts: DataFrame, term_vectors: DataFrame) -> DataFrame:
     """A unit ``vector`` for each distinct lower-cased ``doc_text`` with terms.
 
     A term that the model has not seen, such as a new misspelling, stands for its spelling and counts as the rarest.
     """
     rarest = term_vectors.agg(F.max("weight")).first()[0] or 1.0
     mentions = _mentions(texts.select("doc_text").distinct(), "doc_text").join(term_vectors, "term", "left")
-    # Only unknown terms need their spelling.
-    mentions = mentions.withColumn("term", F.when(F.isnull("vector"), F.col("term")).otherwise(""))
-    spelled = _with_spelling(mentions.fillna({"weight": rarest}), dimensions)
-    embedded = _unit_sums(spelled, "doc_text", F.coalesce("vector", "spelling"))
-    return embedded.select("doc_text", vector_to_array(F.col("vector"), "float32").alias("vector"))
+    return _unit_sums(mentions.fillna({"weight": rarest}), "doc_text")
 
 
 def _mentions(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumn("term", F.explode(F.array_distinct(terms_of(text))))
 
 
-def _grams(text: Column, length: int) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - length + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.substring(text, start, length))
-
-
-def _with_spelling(rows: DataFrame, dimensions: int) -> DataFrame:
-    marked = F.concat(F.lit("<"), "term", F.lit(">"))
-    grams = rows.withColumn("grams", F.concat(*(_grams(marked, length) for length in GRAM_LENGTHS)))
-    # Half of the buckets count against the other half, so that unrelated terms are at right angles on average.
-    hashed = HashingTF(inputCol="grams", outputCol="buckets", numFeatures=2 * dimensions).transform(grams)
-    plus, minus = (F.slice("buckets", start, dimensions) for start in (1, dimensions + 1))
-    return (
-        hashed.withColumn("buckets", vector_to_array(F.col("buckets")))
-        .withColumn("spelling", array_to_vector(F.zip_with(plus, minus, lambda added, taken: added - taken)))
-        .drop("grams", "buckets")
-    )
-
-
-def _unit_sums(rows: DataFrame, key: str, vector: Column) -> DataFrame:
-    """For each key, the sum of its rows' vectors by ``weight``, scaled to length 1."""
-    sums = rows.groupBy(key).agg(Summarizer.sum(vector, F.col("weight")).alias("total"))
-    return Normalizer(inputCol="total", outputCol="vector").transform(sums).drop("total")
+def _unit_sums(mentions: DataFrame, text: str) -> DataFrame:
+    """For each text, the sum of its terms' vectors, or else spellings, by weight and scaled to length 1."""
+
+    def spelling(term: str) -> np.ndarray:
+        marked = f"<{term}>"
+        grams = (marked[at : at + length] for length in GRAM_LENGTHS for at in range(len(marked) - length + 1))
+        counts = np.bincount([zlib.crc32(gram.encode()) % (2 * DIMENSIONS) for gram in grams], minlength=2 * DIMENSIONS)
+        # Half of the buckets count against the other half, so that unrelated terms are at right angles on average.
+        return counts[:DIMENSIONS] - counts[DIMENSIONS:]
+
+    @F.arrow_udf("array<float>")
+    def unit_sum(texts: pa.Array) -> pa.Array:
+        terms, weights, vectors = texts.flatten().flatten()
+        is_known = vectors.is_valid().to_numpy(zero_copy_only=False)
+        parts = np.empty((len(terms), DIMENSIONS))
+        parts[is_known] = vectors.flatten().to_numpy().reshape(-1, DIMENSIONS)
+        for row in np.flatnonzero(~is_known):
+            parts[row] = spelling(terms[row].as_py())
+        first_rows = texts.offsets.to_numpy()[:-1] - texts.offsets[0].as_py()
+        sums = np.add.reduceat(parts * weights.to_numpy()[:, None], first_rows)
+        units = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(min=1e-30)
+        return pa.array(list(units.astype(np.float32)))
+
+    # A list holds the terms of one text, however many texts there are.
+    terms_of_text = F.sort_array(F.collect_list(F.struct("term", "weight", "vector")))
+    return mentions.groupBy(text).agg(terms_of_text.alias("terms")).select(text, unit_sum("terms").alias("vector"))
 
 
 def search_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,19 +35,29 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Besides cutting the lineage, this lets later steps prune columns and plan their joins from the real size.
     """
-    return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession).uri)
+    return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Like ``stage``, but read back through ``spark`` and removed when the ``with`` block ends."""
+def staged(spark: SparkSession, rows: DataFrame, **layout) -> Iterator[DataFrame]:
+    """Like ``stage``, but read back through ``spark`` and removed when the ``with`` block ends.
+
+    The ``layout`` may give ``partition_by`` and ``write_options``, as for a table.
+    """
     folder = scratch_folder(spark)
     try:
-        yield _write_and_read(spark, rows, folder.uri, partition_by)
+        yield _write_and_read(spark, rows, folder, **layout)
     finally:
         folder.remove()
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+def _write_and_read(
+    spark: SparkSession,
+    rows: DataFrame,
+    folder: TemporaryFolder,
+    partition_by: Sequence[str] = (),
+    write_options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    path = f"{folder.uri}/rows"
+    rows.write.options(**(write_options or {})).partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -13,6 +13,9 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def matches(self) -> Iterator[str]:
         """The paths that match this one as a glob pattern, in falling order of name, each fetched when asked for."""
         found = self._files.globStatus(self._path) or []
@@ -45,7 +48,7 @@ class Location:
 
     def create_temporary_folder(self) -> "TemporaryFolder":
         """Create this folder, which must be new. It lasts until it is removed or the application ends."""
-        if self._files.exists(self._path) or not self._files.mkdirs(self._path):
+        if self.exists() or not self._files.mkdirs(self._path):
             raise OSError(f"could not create {self._path} as a new folder")
         return TemporaryFolder(self._files, self._path)
 

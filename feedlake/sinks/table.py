@@ -11,6 +11,7 @@ ever deleted. A table takes one writer at a time and any number of readers, who
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 from feedlake.operators.joins import broadcast_if_few
 from feedlake.sinks.storage import Location
 
+logger = logging.getLogger(__name__)
+
 _MARKER = "_LOAD.json"
 _LOAD = "load"
 _DELETED = "load_deletes_key"
@@ -41,12 +44,12 @@ class _Marker(NamedTuple):
     schema: StructType
     key: list[str]
 
-    def fits(self, other: "_Marker") -> bool:
-        types = [{column.name: column.dataType.simpleString() for column in side.schema} for side in (self, other)]
-        return types[0] == types[1] and self.key == other.key
+    def column_types(self) -> dict[str, str]:
+        return {column.name: column.dataType.simpleString() for column in self.schema}
 
 
 def new_load_id() -> str:
+    """An id that no load has yet."""
     return uuid.uuid4().hex
 
 
@@ -66,6 +69,7 @@ class Table:
         return self.location.rsplit("/", 1)[-1]
 
     def exists(self) -> bool:
+        """Whether any load has finished."""
         return any(self._loads())
 
     def load_ids(self) -> list[str]:
@@ -73,6 +77,7 @@ class Table:
         return [load.load_id for load in self._loads()]
 
     def has_load(self, load_id: str) -> bool:
+        """Whether this load has finished."""
         return any(self._loads(load_id))
 
     def read(self) -> DataFrame:
@@ -123,15 +128,18 @@ class Table:
             self.replace(self.read())
 
     def superseded_folders(self) -> list[str]:
-        """The folders of finished loads that ``read`` no longer needs, for a retention policy to expire."""
+        """The folders of finished loads that ``read`` no longer needs.
+
+        A retention policy may expire them once no reader is at work on them and no stopped job is left to resume.
+        """
         loads = list(self._loads())
         return [load.folder for load in loads[len(_back_to_full(loads)) :]]
 
     def _loads(self, load_id: str = "*") -> Iterator[_Load]:
         """The finished loads, or the one with ``load_id``, newest first."""
-        for marker in Location(self.spark, f"{self.location}/{_LOAD}=*.{load_id}/{_MARKER}").matches():
-            folder = marker.removesuffix(f"/{_MARKER}")
-            yield _Load(folder, *folder.rsplit(".", 2)[1:])
+        for folder in Location(self.spark, f"{self.location}/{_LOAD}=*.{load_id}").matches():
+            if Location(self.spark, f"{folder}/{_MARKER}").exists():
+                yield _Load(folder, *folder.rsplit(".", 2)[1:])
 
     def _marker(self, load: _Load) -> _Marker:
         content = json.loads(Location(self.spark, f"{load.folder}/{_MARKER}").read_text())
@@ -159,14 +167,18 @@ class Table:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", load_id):
             raise ValueError(f"a load id may hold only letters, digits, '_' and '-': {load_id!r}")
         if self.has_load(load_id):
+            logger.info("%s already has the load %s", self.location, load_id)
             return
         marker = _Marker(StructType([column for column in rows.schema if column.name != _DELETED]), list(self.key))
-        if extent == _DELTA and not marker.fits(self._marker(next(self._loads()))):
-            raise ValueError(f"{self.location} is not a table of {marker.schema.simpleString()} with key {marker.key}")
+        if newest := next(self._loads(), None):
+            stored = self._marker(newest)
+            if marker.key != stored.key or (extent == _DELTA and marker.column_types() != stored.column_types()):
+                raise ValueError(f"{self.location} is not a table of {marker.column_types()} with key {marker.key}")
         folder = f"{self.location}/{_LOAD}={self._next_number():08d}.{extent}.{load_id}"
         rows.write.options(**self.write_options).partitionBy(*self.partition_by).parquet(folder)
         content = {"schema": marker.schema.jsonValue(), "key": marker.key}
         Location(self.spark, f"{folder}/{_MARKER}").publish_text(json.dumps(content))
+        logger.info("published %s", folder)
 
     def _next_number(self) -> int:
         """One more than the number of any folder, finished or not, so that a second try starts in an empty one."""

@@ -15,9 +15,6 @@ from feedlake.sinks.table import Table
 NAMESPACES = ("landing", "bronze", "silver", "gold", "quarantine", "control")
 CONCURRENT_WRITES = 4
 
-# Small row groups let many tasks share the pieces of one large archive, without a shuffle.
-_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20), "parquet.page.size.row.check.max": "100"}
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -30,9 +27,9 @@ class Warehouse:
     location: str
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared scratch space, which lasts as long as the application."""
-        return cls(spark, scratch_folder(spark).uri)
+    def at(cls, spark: SparkSession, target: str | None) -> "Warehouse":
+        """The warehouse at ``target``, or else an empty one in scratch space that lasts as long as the application."""
+        return cls(spark, target or scratch_folder(spark).uri)
 
     def table(self, namespace: str, name: str, **layout) -> Table:
         """A table, whether or not it exists yet. Only writers need to give its ``layout``."""
@@ -49,10 +46,6 @@ class Warehouse:
             for table in self.tables(namespace):
                 table.read().createOrReplaceTempView(f"{namespace}_{table.name}")
 
-    def members(self) -> Table:
-        """The unpacked contents of archives."""
-        return self.table("landing", "members", partition_by=["role"], write_options=_SMALL_ROW_GROUPS)
-
     def bronze(self) -> Table:
         """Every line that was ever loaded, unparsed."""
         return self.table("bronze", "lines", partition_by=["role"])

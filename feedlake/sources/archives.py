@@ -36,6 +36,12 @@ PIECE_BYTES = 64 << 10
 # An archive that unpacks to no more than this is held in memory, so that it is decompressed only once.
 IN_MEMORY_BYTES = 16 << 20
 
+# How to store members. Small row groups let many tasks share the pieces of one large archive, without a shuffle.
+MEMBER_LAYOUT = {
+    "partition_by": ["role"],
+    "write_options": {"parquet.block.size": str(4 << 20), "parquet.page.size.row.check.max": "100"},
+}
+
 # What became of an entry, or of an archive that has none to show.
 UNPACKED, FOLDER, UNSAFE_PATH, SUPERSEDED = "unpacked", "folder", "unsafe_path", "superseded"
 BROKEN_ARCHIVE, EMPTY_ARCHIVE = "broken_archive", "empty_archive"

@@ -4,6 +4,7 @@ A header is worked out into positions once for each block or file; the lines onl
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,25 +28,36 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 def with_positions(headed: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace ``header`` by the ``positions`` at which it lists each of ``fields``."""
-    positions = F.struct(*(position_of(F.col("names"), header_name(field)).alias(field) for field in fields))
+    wanted = F.lit([header_name(field) for field in fields])
+    positions = F.transform(wanted, lambda name: position_of(F.col("names"), name))
     named = headed.withColumn("names", header_names(F.col("header")))
     return named.withColumn("positions", positions).drop("header", "names")
 
 
 def pick_fields(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Turn lines with ``positions`` into rows shaped like the raw_ tables, their line number as ``line_id``.
+    """Turn lines with the ``positions`` of ``fields`` into rows like those of the raw_ tables, numbered by ``line_id``.
 
     A field that the header lacks is null, except that the file's name then stands in for ``mkt_type``.
     """
-    values = {field: field_at(F.col("fields"), F.col(f"positions.{field}")) for field in fields}
-    if "mkt_type" in values:
-        implied = F.when(F.isnull("positions.mkt_type"), status_hint(F.col("source_file")))
-        values["mkt_type"] = implied.otherwise(values["mkt_type"])
     # Through a generator, or Spark would split the line again in every later filter on a field, and would fuse
     # parsing and cleaning into one method that is too long for the JVM to compile.
-    row = F.inline(F.array(F.struct(*(value.alias(field) for field, value in values.items()))))
-    rows = with_fields(lines).select("*", row)
-    return rows.withColumnRenamed("line_number", "line_id").drop("fields", "positions", "header_line_number")
+    return (
+        with_fields(lines)
+        .withColumn("picked", _picked(tuple(fields)))
+        .select("*", F.inline(F.array("picked")))
+        .withColumnRenamed("line_number", "line_id")
+        .drop("fields", "picked", "positions", "header_line_number")
+    )
+
+
+@cache
+def _picked(fields: tuple[str, ...]) -> Column:
+    positions = {field: F.get("positions", number) for number, field in enumerate(fields)}
+    values = {field: field_at(F.col("fields"), position) for field, position in positions.items()}
+    if "mkt_type" in values:
+        implied = F.when(F.isnull(positions["mkt_type"]), status_hint(F.col("source_file")))
+        values["mkt_type"] = implied.otherwise(values["mkt_type"])
+    return F.struct(*(value.alias(field) for field, value in values.items()))
 
 
 def raw_rows(blocks: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:

@@ -15,6 +15,8 @@ from feedlake.functions.text import base_name, translated
 from feedlake.layout import FILE_ROLES, KINDS, Kind
 from feedlake.sources.roles import assign_roles, file_name
 
+# A file of more bytes than this is cut into blocks of so many lines.
+MAX_UNCUT_BYTES = 128 << 10
 BLOCK_LINES = 1000
 
 # The blocks of a file are dealt out to this many lanes. A binary value holds at most 2 GB, or about 64 MB a lane.
@@ -22,25 +24,8 @@ FILE_LANES = 32
 
 
 def to_blocks(pieces: DataFrame) -> DataFrame:
-    """Decode pieces of files (``content``, ``lines_before``, ``earlier_header``) into one block each.
-
-    A byte-order mark stays on a file's first line, which is never a data line, but is no part of its ``header``.
-    """
-    text = F.col("text")
-    opening = opening_lines(F.when(F.col("lines_before") == 0, without_byte_order_mark(text)).otherwise(text))
-    # Never null, or Spark would decode every piece a second time to check that ahead of filters on the lines.
-    header_number = F.coalesce(F.when(F.isnull("earlier_header"), F.col("lines_before") + F.size(opening)), F.lit(0))
-    return (
-        pieces.withColumn("text", decode(F.col("content")))
-        .withColumns(
-            {
-                "lines": split_lines(text),
-                "header": F.coalesce("earlier_header", F.element_at(opening, -1)),
-                "header_line_number": header_number,
-            }
-        )
-        .drop("content", "text", "earlier_header")
-    )
+    """Decode pieces of files (``content``, ``lines_before``, ``earlier_header``) into one block each."""
+    return _with_lines(_decoded(pieces))
 
 
 def file_blocks(files: DataFrame) -> DataFrame:
@@ -55,23 +40,34 @@ def file_blocks(files: DataFrame) -> DataFrame:
             "earlier_header": F.lit(None).cast("string"),
         }
     ).drop("file_bytes")
-    starts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(BLOCK_LINES))
-    runs = F.transform(starts, lambda start: F.slice("lines", start, BLOCK_LINES))
-    return (
-        to_blocks(whole_files)
+    runs_of_lines = F.regexp_extract_all("text", F.lit(rf"(?:[^\n]*+\n|[^\n]++){{1,{BLOCK_LINES}}}+"), 0)
+    runs = F.when(F.octet_length("text") > MAX_UNCUT_BYTES, runs_of_lines).otherwise(F.array("text"))
+    block_no = F.col("block_no").cast("bigint")
+    return _with_lines(
+        _decoded(whole_files)
         .select("*", F.posexplode(runs).alias("block_no", "run"))
-        .withColumns(
-            {
-                "lines": F.col("run"),
-                "lines_before": F.col("block_no").cast("bigint") * BLOCK_LINES,
-                "lane": F.col("block_no") % FILE_LANES,
-            }
-        )
+        .withColumns({"text": F.col("run"), "lines_before": block_no * BLOCK_LINES})
+        .withColumn("lane", F.col("block_no") % FILE_LANES)
         .drop("block_no", "run")
         .repartition("file_id", "lane")
     )
 
 
+def _decoded(pieces: DataFrame) -> DataFrame:
+    """A byte-order mark stays on a file's first line, which is never a data line, but is no part of its header."""
+    text = F.col("text")
+    opening = opening_lines(F.when(F.col("lines_before") == 0, without_byte_order_mark(text)).otherwise(text))
+    header = F.coalesce("earlier_header", F.element_at(opening, -1))
+    # Never null, or Spark would decode every piece a second time to check that ahead of filters on the lines.
+    header_number = F.coalesce(F.when(F.isnull("earlier_header"), F.col("lines_before") + F.size(opening)), F.lit(0))
+    decoded = pieces.withColumn("text", decode(F.col("content"))).drop("content")
+    return decoded.withColumns({"header": header, "header_line_number": header_number}).drop("earlier_header")
+
+
+def _with_lines(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("lines", split_lines(F.col("text"))).drop("text")
+
+
 def listing_blocks(files: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     """The blocks of the readable landed files that have the role of one of ``kinds``.
 

@@ -27,6 +27,7 @@ BATCH_BYTES_PER_CORE = 256 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps an input table."""
     return f"{data_dir}/{name}.parquet"
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.plans.refresh import append_bronze, refresh
+from feedlake.sinks.scratch import staged
 from feedlake.sinks.warehouse import Warehouse
-from feedlake.sources.archives import unpack, unpacking_problems
+from feedlake.sources.archives import MEMBER_LAYOUT, unpack, unpacking_problems
 from feedlake.sources.tables import stream_table
 from feedlake.streaming.runner import start_loads
 
@@ -19,24 +20,23 @@ def start_bronze_append(archives: DataFrame, warehouse: Warehouse, every: str |
     """Append the lines of each archive to bronze, and record broken archives and skipped members."""
 
     def load_batch(batch: DataFrame, load_id: str) -> None:
-        warehouse.members().replace(unpack(batch), load_id)
-        members = warehouse.members().read_load(load_id)
-        append_bronze(members, warehouse, load_id)
-        warehouse.table("control", "unpacking_problems").append(unpacking_problems(members), load_id)
+        with staged(warehouse.spark, unpack(batch), **MEMBER_LAYOUT) as members:
+            append_bronze(members, warehouse, load_id)
+            warehouse.table("control", "unpacking_problems").append(unpacking_problems(members), load_id)
 
     return start_loads(archives, warehouse, "bronze", load_batch, every)
 
 
-def stream_archive_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_archive_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream all landed archives through the layers and return gold: the newest good listing of each feed."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     start_refresh(stream_table(spark, data_dir, "landed_archives"), warehouse).awaitTermination()
     return warehouse.gold().read()
 
 
-def stream_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream all landed archives into bronze and return its lines, each stored exactly once."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     start_bronze_append(stream_table(spark, data_dir, "landed_archives"), warehouse).awaitTermination()
     stored = warehouse.bronze().read()
     return stored.select(

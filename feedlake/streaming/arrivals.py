@@ -1,7 +1,7 @@
 """Watching how patent lines land, in windows of time that stay open for ever.
 
 A streaming aggregate cannot count distinct lines exactly. So each batch stores the ids that it brought each window, as
-bit sets, and the windows it touched are counted again from those. A line that is sent again sets the same bit.
+bit sets, and the windows it spans are counted again from those. A line that is sent again sets the same bit.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +32,10 @@ def start_arrival_windows(lines: DataFrame, warehouse: Warehouse, every: str | N
     arrivals = warehouse.table("control", "patent_line_arrivals")
 
     def load_batch(batch: DataFrame, load_id: str) -> None:
-        arrivals.append(_as_bit_sets(batch).sortWithinPartitions("start_second"), load_id)
-        # There are four windows in a day, however many lines land.
-        touched = arrivals.read_load(load_id).agg(F.collect_set("start_second")).first()[0]
-        arrival_windows(warehouse).merge(_counts(arrivals.read().where(F.col("start_second").isin(touched))), load_id)
+        arrivals.append(_as_bit_sets(batch), load_id)
+        first, last = arrivals.read_load(load_id).agg(F.min("start_second"), F.max("start_second")).first()
+        spanned = arrivals.read().where(F.col("start_second").between(first, last))
+        arrival_windows(warehouse).merge(_counts(spanned), load_id)
 
     landings = lines.select(
         "line_id",
@@ -63,8 +63,8 @@ def _counts(bit_sets: DataFrame) -> DataFrame:
     )
 
 
-def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_arrival_windows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream all past patent lines and return, for every six hours, how many landed and were late or unusable."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     start_arrival_windows(stream_table(spark, data_dir, PATENTS.past_table), warehouse).awaitTermination()
     return arrival_windows(warehouse).read()

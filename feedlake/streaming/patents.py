@@ -78,16 +78,16 @@ def start_new_patent_alerts(
     return start_aggregate_loads(first_seen, warehouse, "new_patent_alerts", load_batch, every)
 
 
-def stream_silver_patents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_patents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream all past patent lines into silver and return it: each valid line once, with its release."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     start_silver_patents(stream_table(spark, data_dir, PATENTS.past_table), warehouse).awaitTermination()
     return silver_patents(warehouse).read()
 
 
-def stream_new_patent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_patent_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream all past patent lines and return the standing alerts on new patents of current products."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     products = current_rows(spark, data_dir, PRODUCTS, keep=["line_id"])
     start_new_patent_alerts(stream_table(spark, data_dir, PATENTS.past_table), products, warehouse).awaitTermination()
     return new_patent_alerts(warehouse).read()

@@ -18,10 +18,12 @@ _STANDING_KEY = [*PRODUCT_KEY, "release_date"]
 
 
 def current_products(warehouse: Warehouse) -> Table:
+    """The latest known state of every product so far."""
     return warehouse.table("silver", "current_products", key=PRODUCT_KEY)
 
 
 def status_alerts(warehouse: Warehouse) -> Table:
+    """The alerts that stand so far."""
     return warehouse.table("gold", "status_alerts", key=PRODUCT_KEY)
 
 
@@ -44,9 +46,10 @@ def start_status_alerts(lines: DataFrame, warehouse: Warehouse, every: str | Non
 
     def load_batch(batch: DataFrame, load_id: str) -> None:
         standings.append(last_per_key(batch, _STANDING_KEY, ["line_id"]), load_id)
-        touched = standings.read_load(load_id).select(PRODUCT_KEY).distinct()
-        histories = standings.read().join(broadcast_if_few(touched), PRODUCT_KEY, "left_semi")
-        status_alerts(warehouse).merge(_alerts(histories), load_id, delete=touched)
+        new = standings.read_load(load_id)
+        touched = new.select(PRODUCT_KEY)
+        earlier = standings.read_before(load_id).join(broadcast_if_few(touched), PRODUCT_KEY, "left_semi")
+        status_alerts(warehouse).merge(_alerts(new.unionByName(earlier)), load_id, delete=touched)
 
     rows = clean(PRODUCTS, lines, keep=["release_date", "line_id"])
     rows = rows.select(*_STANDING_KEY, "line_id", is_active().alias("is_on_sale"), "trade_name", "applicant_short")
@@ -54,9 +57,12 @@ def start_status_alerts(lines: DataFrame, warehouse: Warehouse, every: str | Non
 
 
 def _alerts(standings: DataFrame) -> DataFrame:
-    in_time = Window.partitionBy(PRODUCT_KEY).orderBy("release_date")
+    """A product's window holds at most one row for each of its releases from each batch."""
+    in_time = Window.partitionBy(PRODUCT_KEY).orderBy("release_date", "line_id")
+    is_last_of_release = ~F.lead("release_date").over(in_time).eqNullSafe(F.col("release_date"))
+    last_lines = standings.withColumn("is_last", is_last_of_release).where("is_last")
     has_changed = F.lag("is_on_sale").over(in_time) != F.col("is_on_sale")
-    alerts = last_per_key(standings, _STANDING_KEY, ["line_id"]).select(
+    alerts = last_lines.select(
         *_STANDING_KEY,
         F.lag("release_date").over(in_time).alias("previous_release"),
         F.when(has_changed, F.when(F.col("is_on_sale"), "returned").otherwise("discontinued")).alias("alert"),
@@ -66,15 +72,15 @@ def _alerts(standings: DataFrame) -> DataFrame:
     return alerts.where(F.isnotnull("alert"))
 
 
-def stream_current_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream all past product lines and return the latest known state of every product ever seen."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     start_current_products(stream_table(spark, data_dir, PRODUCTS.past_table), warehouse).awaitTermination()
     return current_products(warehouse).read()
 
 
-def stream_status_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_status_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream all past product lines and return the standing alerts on products that went off or came back on sale."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     start_status_alerts(stream_table(spark, data_dir, PRODUCTS.past_table), warehouse).awaitTermination()
     return status_alerts(warehouse).read()

@@ -106,9 +106,9 @@ def _by_match(products: DataFrame, patents: DataFrame, how: str) -> DataFrame:
     return products.alias("product").join(weeks.hint("merge").alias("week"), [*same_product, is_near], how)
 
 
-def stream_release_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_release_join(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream all past product and patent lines and return each product line with the patents that landed near it."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     products, patents = (stream_table(spark, data_dir, kind.past_table) for kind in (PRODUCTS, PATENTS))
     start_release_join(products, patents, warehouse).awaitTermination()
     return joined_lines(warehouse).read()

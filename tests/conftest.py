@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # The tests run thousands of short statements, which end before the optimising compiler could pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "8",
         # Lets a test name a checkpoint folder in the running session.
         "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",

@@ -69,9 +69,9 @@ def exclusivity(appl_no="1", product_no="1", exclusivity_code="NCE", **fields) -
     return {"appl_no": appl_no, "product_no": product_no, "exclusivity_code": exclusivity_code, **fields}
 
 
-def product_file(*trade_names: str, status: str = "RX") -> str:
+def product_file(*trade_names: str) -> str:
     """A product file with applications 1, 2 and so on under the given names."""
-    lines = (f"ZINOL~{name}~ACME~5MG~{number}~1~AB~Jan 5, 2020~Yes~{status}" for number, name in enumerate(trade_names, 1))
+    lines = (f"ZINOL~{name}~ACME~5MG~{number}~1~AB~Jan 5, 2020~Yes~RX" for number, name in enumerate(trade_names, 1))
     return "\n".join([PRODUCT_HEADER, *lines])
 
 

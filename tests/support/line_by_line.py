@@ -185,9 +185,8 @@ class Run:
         self.files = unpacked(archive["zip_bytes"])
         self.delivery = Delivery(self.files or [])
         silver = [self.delivery.silver(role) for role in ROLES]
-        self.counts = Counter(
-            bronze_rows=len(self.delivery.bronze()), invalid_rows=sum(is_invalid(row) for rows in silver for row in rows)
-        )
+        invalid_rows = sum(is_invalid(row) for rows in silver for row in rows)
+        self.counts = Counter(bronze_rows=len(self.delivery.bronze()), invalid_rows=invalid_rows)
         if self.files is None:
             self.outcome = "broken"
         elif not self.delivery.files:

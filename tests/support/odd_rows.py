@@ -17,13 +17,15 @@ DATES = (
     + ["Approved prior to Jul 1, 1981", "APPROVED PRIOR TO JUL 1, 1981", "Jan 1, 0000", "May 6, 0987"]
 )
 FLAGS = ["Y", "y", "N", "N", "N", "n", "Yes", "TBD"]
+INGREDIENTS = ["ZINOL", "zinol", "ZINOL SODIUM", "KAPRA; ZINOL", "ZINOL;KAPRA;;\xa0MELU ACETATE", "KAPRA;KAPRA", ";"]
+NAMES = ["ZINEX", "ZINAX XR", "zinnex", "ZINEXA\u3000XR XR", "Z\xc9NEX", "INEXA", "ZINE", "ZI\U0001f48aEX", "--"]
 VALUES = {
     "appl_no": ["1", "000001", "2", "3", "15", "20", "123456", "1234567", "7A", *map(str, range(30, 42))],
     "product_no": ["1", "001", "001", "2", "7001"],
     "appl_type": ["N", "N", "n", "A", "a", "B"],
-    "ingredient": ["ZINOL", "zinol", "ZINOL SODIUM", "KAPRA; ZINOL", "ZINOL;KAPRA;;\xa0MELU ACETATE", "KAPRA;KAPRA", ";"],
+    "ingredient": INGREDIENTS,
     "df_route": ["TABLET;ORAL", "tablet;oral", "INJECTABLE;INJECTION"],
-    "trade_name": ["ZINEX", "ZINAX XR", "zinnex", "ZINEXA\u3000XR XR", "Z\xc9NEX", "INEXA", "ZINE", "ZI\U0001f48aEX", "--"],
+    "trade_name": NAMES,
     "applicant": ["ACME", "acme", "ACME  LABS", "ACME\xa0LABS", "BOLT", "\xc9CLAIR", "ZED", "NOVA", "ORB", "PAX"],
     "applicant_full_name": ["ACME INC", "acme\tinc", "BOLT", *[""] * 40, *(f"FIRM {number}" for number in range(900))],
     "strength": ["5MG", "5mg", "EQ 1,000MG BASE", "2.5%;10MG/ML", "1MG; ;2MG;3.MG", ".5MG;1,MG", "5 MG", "1,,0.25GM"],
@@ -39,6 +41,7 @@ VALUES = {
 PADDING = ["", "", "", "", "", "", " ", "\t", "\xa0\u3000", "\u2028", "\x85"]
 RELEASES = [date(2025, 9, 1), date(2025, 10, 1), date(2025, 11, 1), date(2025, 12, 1)]
 DELAYS = [timedelta(hours=hours, microseconds=extra) for hours in (0, 6, 24, 168, 174, 900) for extra in (-1, 0, 0, 1)]
+JUNK_FILES = [b"", b"\n \r\n", b"\xef\xbb\xbf", b"\x80\x81\xff\x00~\xed\xa0\x80\nx~\xf0\x9f", b"\x1c\n\x1d"]
 PATHS = {
     PRODUCTS: ["products.txt", "PRODUCTS.TXT", "otc/products.txt", "rx.txt", "Otc.Txt", "discs/disc.txt", "rx.txt.bak"],
     PATENTS: ["patent.txt", "old/Patent.txt", "patents.txt"],
@@ -86,7 +89,7 @@ def _field(dice: random.Random, value: str | None) -> str:
 
 def _file(dice: random.Random, kind: Kind) -> bytes:
     if dice.random() < 0.12:
-        return dice.choice([b"", b"\n \r\n", b"\xef\xbb\xbf", b"\x80\x81\xff\x00~\xed\xa0\x80\nx~\xf0\x9f", b"\x1c\n\x1d"])
+        return dice.choice(JUNK_FILES)
     fields = [field for field in kind.fields if dice.random() > (0.4 if field == "mkt_type" else 0.01)]
     fields = dice.sample(fields, len(fields)) + dice.choice([[], [], ["product_no"]])
     names = [dice.choice([str, str.upper, str.title, " {}\t".format, '"{}"'.format])(header_name(f)) for f in fields]

@@ -1,5 +1,7 @@
 """The queries over landed archives give what loading one archive after another gives."""
 
+import random
+import zipfile
 from collections import Counter
 
 import pytest
@@ -7,10 +9,11 @@ import pytest
 from feedlake.plans import refresh
 from feedlake.plans.landing import unpack_archives
 from feedlake.quality.feeds import feed_freshness_report
+from feedlake.sources.archives import UNPACKED, unpack
 from feedlake.streaming.archives import stream_archive_refresh, stream_bronze_append
 from tests.support import line_by_line as model
-from tests.support.compare import assert_same_rows
-from tests.support.inputs import stored_rows
+from tests.support.compare import assert_same_rows, tuples
+from tests.support.inputs import archive, frame, product_file, stored_rows, zipped
 
 SILVER_COUNTS = ("product_rows", "patent_rows", "exclusivity_rows")
 
@@ -35,6 +38,18 @@ def test_unpacked_files(spark, data_dir, archives):
     assert_same_rows(unpack_archives(spark, data_dir), expected)
 
 
+def test_no_damage_stops_unpacking_or_changes_a_file(spark):
+    # Sound archives with bytes overwritten at random, made up for the test.
+    dice, content, damaged = random.Random(8), product_file("ZINEX").encode(), []
+    for compression in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2):
+        sound = zipped({"products.txt": content, "more/rx.txt": content}, compression)
+        for at in [*range(len(sound))] * 4:
+            damaged.append(archive(len(damaged), sound[:at] + dice.randbytes(1) + sound[at + 1 :], day=0))
+    members = tuples(unpack(frame(spark, "landed_archives", damaged)), "archive_id", "state", "content")
+    assert {archive_id for archive_id, _, _ in members} == set(range(len(damaged)))
+    assert {unpacked for _, state, unpacked in members if state == UNPACKED} == {content}
+
+
 @pytest.mark.parametrize("query", [refresh.full_refresh, stream_archive_refresh])
 def test_each_feed_serves_its_last_accepted_archive(spark, data_dir, archives, query):
     assert_same_rows(query(spark, data_dir), model.served_gold(archives))

@@ -58,6 +58,16 @@ def test_list_and_unknown_query(capsys):
     assert "full_refresh: Run the whole job" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="no query 'nothing'"):
         main(["query", "nothing", "anywhere"])
+    with pytest.raises(SystemExit, match="takes no --target"):
+        main(["query", "clean_products", "anywhere", "--target", "elsewhere"])
+
+
+def test_a_query_goes_on_from_the_tables_in_its_target(odd_dir, warehouse, tmp_path):
+    command = ["query", "gold_incremental_refresh", odd_dir, "--target", warehouse.location]
+    for output in ("first", "second"):
+        main([*command, "--output", str(tmp_path / output)])
+    assert pq.read_table(tmp_path / "first").num_rows > 0
+    assert pq.read_table(tmp_path / "second").num_rows == 0
 
 
 def test_text_files_keep_their_line_order_across_splits(spark, settings, tmp_path):

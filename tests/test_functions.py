@@ -39,8 +39,8 @@ def test_strip_removes_unicode_white_space_only(evaluate):
 
 
 def test_numbers_are_padded_and_never_cut(evaluate):
-    expected = {" 123\xa0": "000123", "1234567": "1234567", "\t": "000000", "-1": "0000-1", "\xe9": "00000\xe9", None: None}
-    assert evaluate(application_number, expected) == expected
+    expected = {" 123\xa0": "000123", "1234567": "1234567", "\t": "000000", "-1": "0000-1", "\xe9": "00000\xe9"}
+    assert evaluate(application_number, [*expected, None]) == expected | {None: None}
 
 
 def test_only_the_word_sets_a_flag(evaluate):

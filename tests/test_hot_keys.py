@@ -18,7 +18,7 @@ from tests.support.compare import plan_of, tuples
 from tests.support.inputs import archive, frame, landed_files, product_file
 
 # A made-up file with a byte-order mark, blank lines before its header, and all three line endings.
-LARGE_FILE = ("\ufeff" + " \r\n" * 300 + product_file(*(f"N\xc9{number}" for number in range(2500)))).encode()
+LARGE_FILE = ("\ufeff" + " \r\n" * 300 + product_file(*(f"N\xc9{number}" for number in range(3500)))).encode()
 LARGE_FILE = LARGE_FILE.replace(b"RX\n", b"RX\r", 700).replace(b"RX\n", b"RX\r\n\n", 700)
 
 
@@ -49,7 +49,7 @@ def test_one_key_with_nearly_all_rows_reaches_every_task(spark):
 
 
 def test_only_few_keys_are_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     few, many = (plan_of(spark.range(99).join(joins.broadcast_if_few(spark.range(size)), "id")) for size in (10, 11))
     assert "BroadcastHashJoin" in few
     assert "Broadcast" not in many

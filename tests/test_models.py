@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedlake.layout import CURRENT_RELEASE
 from feedlake.models.discontinuation import discontinuation_model, discontinuation_scores
 from feedlake.models.generic_entry import generic_entry_backtest, generic_entry_forecast
-from feedlake.models.segments import PROFILE, applicant_segments
+from feedlake.models.segments import PROFILE, applicant_segments, with_segments
 from feedlake.sources.current import current_listing
 from tests.support.compare import assert_same_rows, dicts, select, tuples
 from tests.support.inputs import patent, product, write_tables
@@ -79,6 +79,13 @@ def test_segments_are_tighter_than_bands_of_size(spark, data_dir):
         assert distances[everyone, segments].sum() <= 1.1 * _distances_to_means(points, bands)[everyone, bands].sum()
 
 
+@pytest.mark.parametrize("sizes", [[1, 1], [2, 0, 2, 1], [4, 3, 2, 1, 0, 0]])
+def test_few_distinct_profiles_get_a_segment_each_in_order_of_size(spark, sizes):
+    profiles = spark.createDataFrame([(float(size), 0.5, 0.5, 0.5) for size in sizes], PROFILE)
+    expected = sorted((size, sorted(set(sizes)).index(size)) for size in sizes)
+    assert tuples(with_segments(profiles), "log_size", "segment") == expected
+
+
 def test_forecast_covers_each_brand_on_sale_that_had_no_generic_before_the_release(spark, data_dir):
     waiting = """
         SELECT ingredient, df_route

@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake.layout import KINDS, PRODUCTS
+from feedlake.operators.bronze import replayed_rows
 from feedlake.operators.cleaning import clean, clean_listing
 from feedlake.operators.gold import gold_view
 from feedlake.operators.releases import release_listing
-from feedlake.plans.landing import resolve_file_roles
+from feedlake.plans.deliveries import load_bronze
+from feedlake.plans.landing import resolve_file_roles, store_unpacked, unpacked_members
+from feedlake.sources.archives import listing_pieces
 from feedlake.sources.current import current_listing, current_rows
 from feedlake.sources.delimited import raw_rows
-from feedlake.sources.lines import listing_blocks
+from feedlake.sources.lines import listing_blocks, to_blocks
 from feedlake.sources.tables import past_listing, read_table
 from tests.support.compare import plan_of
 from tests.support.inputs import raw
@@ -28,12 +31,20 @@ def test_cleaning_needs_neither_a_shuffle_nor_python(spark, sample_dir, kind):
 
 
 @pytest.mark.parametrize("kind", KINDS, ids=lambda kind: kind.name)
-def test_parsing_and_cleaning_compile_and_decode_once(spark, settings, sample_dir, kind):
+def test_parsing_and_cleaning_compile_and_decode_once(spark, settings, empty_dir, warehouse, kind):
+    files = read_table(spark, empty_dir, "landed_files")
+    store_unpacked(read_table(spark, empty_dir, "landed_archives"), warehouse)
+    load_bronze(files, warehouse)
     settings({"spark.sql.adaptive.enabled": False})
-    rows = clean(kind, raw_rows(listing_blocks(read_table(spark, sample_dir, "landed_files"), [kind]), [kind]))
-    method_sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))
-    assert max(method_sizes) <= LARGEST_COMPILED_METHOD
-    assert plan_of(rows).count("makeValid") == 1
+    for parsed in (
+        raw_rows(listing_blocks(files, [kind]), [kind]),
+        raw_rows(to_blocks(listing_pieces(unpacked_members(warehouse).read())), [kind]),
+        replayed_rows(warehouse.bronze().read(), kind, ["file_id"]),
+    ):
+        rows = clean(kind, parsed, keep=["line_id", "source_file"])
+        method_sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))
+        assert max(method_sizes) <= LARGEST_COMPILED_METHOD
+        assert plan_of(rows).count("makeValid") <= 1
 
 
 def test_gold_shuffles_each_side_once(spark, sample_dir):

@@ -44,19 +44,30 @@ def test_a_later_run_replaces_only_feeds_with_a_newer_good_archive(spark, wareho
 
 def test_a_run_survives_a_stop_at_every_table(spark, warehouse):
     landed = frame(spark, "landed_archives", [_listing(1, "OLD", feed_id=1), _listing(2, "NEW", feed_id=1)])
-    for table in ("landing/members", "bronze/lines"):
+    for table in ("landing/run_members", "bronze/lines"):
         with stopped_at(table):
             refresh(landed, warehouse, "night")
     for table in ("control/live_archives", "silver/patents", "gold/enriched_products"):
         with stopped_at(table):
-            resume(warehouse, "night")
+            resume(warehouse)
         assert not warehouse.gold().exists()
-    assert resume(warehouse, "night").outcomes.count() == 2
+    assert [(report.run_id, report.outcomes.count()) for report in resume(warehouse)] == [("night", 2)]
+    assert resume(warehouse) == []
     assert warehouse.bronze().read().count() == 8
     assert [warehouse.silver(kind).read().count() for kind in KINDS] == [1, 1, 0]
     assert tuples(warehouse.gold().read(), "trade_name", "patent_number") == [("NEW", "900")]
 
 
+def test_a_run_resumed_late_does_not_undo_a_newer_one(spark, warehouse):
+    stopped = frame(spark, "landed_archives", [_listing(1, "OLD", feed_id=1), _listing(2, "ONLY", feed_id=2)])
+    with stopped_at("silver/products"):
+        refresh(stopped, warehouse)
+    refresh(frame(spark, "landed_archives", [_listing(3, "NEW", feed_id=1)]), warehouse)
+    resume(warehouse)
+    for table in (warehouse.silver(PRODUCTS), warehouse.gold()):
+        assert tuples(table.read(), "feed_id", "trade_name") == [(1, "NEW"), (2, "ONLY")]
+
+
 def test_unpacking_reports_what_it_skips(spark, warehouse):
     # The escaping path and the error page are made up.
     members = [("../up.txt", "a"), ("a.txt", "b"), ("a.txt", "c"), ("docs/", "")]
@@ -155,6 +166,7 @@ def test_stopped_gold_update_still_publishes_all_changes(spark, odd_dir, warehou
 def test_gold_update_writes_only_affected_products(spark, warehouse):
     products = [product("1"), product("2"), product("3")]
     gold_releases.store_gold(clean_listing(raw(spark, products, [patent("1")])), warehouse)
-    gold_releases.update_gold(clean_listing(raw(spark, products[:2], [patent("2"), patent(" 01")])), warehouse, "update")
+    later = clean_listing(raw(spark, products[:2], [patent("2"), patent(" 01")]))
+    gold_releases.update_gold(later, warehouse, "update")
     assert tuples(warehouse.gold().read_load("update"), "application_number") == [("000002",)]
     assert tuples(warehouse.gold().read(), "application_number") == [("000001",), ("000002",)]

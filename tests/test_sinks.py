@@ -64,6 +64,8 @@ def test_loads_that_do_not_fit_the_table_are_refused(warehouse, rows):
         keyed.merge(rows((1, "a")).drop("text"))
     with pytest.raises(ValueError, match="is not a table of"):
         plain.append(rows((1, "a")))
+    with pytest.raises(ValueError, match="is not a table of"):
+        plain.replace(rows((1, "a")))
     with pytest.raises(ValueError, match="load id"):
         keyed.merge(rows((1, "a")), "../elsewhere")
 

@@ -91,9 +91,9 @@ def test_arrival_windows(feed, warehouse, odd_dir):
     assert_same_rows(arrivals.arrival_windows(warehouse).read(), defined_rows(arrivals.stream_arrival_windows, odd_dir))
 
 
-@pytest.mark.parametrize("max_broadcast_keys", [0, joins.MAX_BROADCAST_KEYS])
-def test_release_join(feed, warehouse, odd_dir, monkeypatch, max_broadcast_keys):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+@pytest.mark.parametrize("max_broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
+def test_release_join(feed, warehouse, odd_dir, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     feed(release_join.start_release_join, ["past_products", "past_patents"], crash_at="gold/product_patent_lines")
     expected = defined_rows(release_join.stream_release_join, odd_dir)
     assert_same_rows(release_join.joined_lines(warehouse).read(), expected)
