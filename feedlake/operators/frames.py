@@ -15,6 +15,21 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle of ``rows`` has before adaptive execution merges any."""
+    settings = rows.sparkSession.conf
+    before_merging = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_merging or settings.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle by ``key`` into all partitions, for rows that are small now but will multiply or cost much work.
+
+    Adaptive execution would merge the partitions of any other shuffle by their size in bytes.
+    """
+    return rows.repartition(shuffle_partitions(rows), *key)
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """The row of each key that comes last by ``order``, nulls included, and further ``aggregates`` of its rows.
 

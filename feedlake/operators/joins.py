@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import mul
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.frames import stack, without_copies
+from feedlake.operators.frames import shuffle_partitions, spread, stack, without_copies
 
 # A key that yields more joined rows than this is split into lanes of about this size.
 ROWS_PER_LANE = 100_000
@@ -56,15 +56,13 @@ def fan_out_join(
     rows of one ``row_id`` count once; doing that here spares the first pass a shuffle.
     """
     sides = [left, *rights]
-    partitions = _shuffle_partitions(left.sparkSession)
-    hot_keys = _hot_keys(sides, key, rows_per_lane, max_lanes=8 * partitions).toArrow()
+    hot_keys = _hot_keys(sides, key, rows_per_lane, max_lanes=8 * shuffle_partitions(left)).toArrow()
     plan = F.broadcast(left.sparkSession.createDataFrame(hot_keys))
     if drop_copies:
         sides = [without_copies(side, [row_id]) for side in sides]
     joined, *laned_rights = (_in_lanes(side, number, plan, key, row_id) for number, side in enumerate(sides))
     if hot_keys.num_rows:
-        # A fixed number of partitions, or lanes would be merged again for being small before they multiply.
-        joined = joined.repartition(partitions, *key, "_lane")
+        joined = spread(joined, [*key, "_lane"])
     for number, right in enumerate(laned_rights, start=1):
         # Never broadcast: listings compress so well that their size on disk says little about their size in memory.
         matches = right.drop("_dealt_side").withColumn("_matched", F.lit(True)).hint("merge")
@@ -74,11 +72,6 @@ def fan_out_join(
     return joined.drop("_dealt_side", "_lane")
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    before_merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(before_merging or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _hot_keys(sides: Sequence[DataFrame], key: Sequence[str], rows_per_lane: int, max_lanes: int) -> DataFrame:
     """The keys to split, each with its number of ``_lanes`` and the ``_dealt_side``."""
     tagged = stack(side.select(*key, F.lit(number).alias("_side")) for number, side in enumerate(sides))

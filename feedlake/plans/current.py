@@ -12,7 +12,7 @@ from feedlake.operators.gold import gold_view, nested_view
 from feedlake.operators.validation import rejected_rows, require_text_numbers, row_accounts, valid_rows
 from feedlake.sinks.warehouse import Warehouse
 from feedlake.sources.current import current_listing, current_rows
-from feedlake.sources.tables import raw_listing, read_table, table_path
+from feedlake.sources.tables import raw_listing, table_path
 
 
 def load_valid_rows(raw: Listing, warehouse: Warehouse) -> DataFrame:

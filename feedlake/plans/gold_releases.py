@@ -12,7 +12,6 @@ from feedlake.operators.frames import stack, without_copies
 from feedlake.operators.gold import GOLD_SCHEMA, gold_view, is_active
 from feedlake.operators.joins import broadcast_if_few
 from feedlake.operators.releases import latest_release, release_dates, release_listing
-from feedlake.sinks.scratch import staged
 from feedlake.sinks.table import Table, new_load_id
 from feedlake.sinks.warehouse import Warehouse
 from feedlake.sources.current import current_listing
@@ -68,25 +67,43 @@ def store_gold(listing: Listing, warehouse: Warehouse, drop_copies: bool = False
     )
 
 
-def update_gold(listing: Listing, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
+def row_changes(warehouse: Warehouse) -> Table:
+    """For each update, every distinct gold row whose number of copies it changed, with that ``copies_change``."""
+    return warehouse.table("gold", "row_changes")
+
+
+def update_gold(listing: Listing, warehouse: Warehouse) -> DataFrame:
     """Bring stored gold to a cleaned listing, rebuilding only the products whose fingerprint differs.
 
-    Returns the published change rows: each distinct gold row with its non-zero ``copies_change``. A stopped update
-    is finished by calling this again with its ``run_id``.
+    Returns this update's ``row_changes``. An earlier update that stopped after it had changed gold is finished first.
     """
-    run_id = run_id or new_load_id()
-    gold, fingerprints = warehouse.gold(PRODUCT_KEY), _stored_fingerprints(warehouse)
-    changes = warehouse.table("gold", "row_changes")
-    stored = fingerprints.read().withColumnRenamed("fingerprint", "stored_fingerprint")
+    _finish_last_update(warehouse)
+    run_id, plans = new_load_id(), _affected_products(warehouse)
+    stored = _stored_fingerprints(warehouse).read().withColumnRenamed("fingerprint", "stored_fingerprint")
     compared = product_fingerprints(listing).join(stored, PRODUCT_KEY, "full")
-    differing = compared.where(~F.equal_null("fingerprint", "stored_fingerprint")).drop("stored_fingerprint")
+    plans.replace(compared.where(~F.equal_null("fingerprint", "stored_fingerprint")).drop("stored_fingerprint"), run_id)
+
+    affected = plans.read_load(run_id)
+    keys = broadcast_if_few(affected.select(PRODUCT_KEY))
+    rebuilt = gold_view(Listing(*(_of_products(rows, keys) for rows in listing)))
+    warehouse.gold(PRODUCT_KEY).merge(rebuilt, run_id, delete=affected)
+    _finish_last_update(warehouse)
+    return row_changes(warehouse).read_load(run_id)
+
+
+def _affected_products(warehouse: Warehouse) -> Table:
+    return warehouse.table("control", "affected_products")
+
 
-    with staged(warehouse.spark, differing) as affected:
-        keys = broadcast_if_few(affected.select(PRODUCT_KEY))
-        gold.merge(gold_view(Listing(*(_of_products(rows, keys) for rows in listing))), run_id, delete=affected)
-        changes.append(_copy_changes(_of_products(gold.read_before(run_id), keys), gold.read_load(run_id)), run_id)
+def _finish_last_update(warehouse: Warehouse) -> None:
+    """Publish the row changes and fingerprints of the last update if it has reached gold, from stored tables alone."""
+    gold, fingerprints, plans = warehouse.gold(), _stored_fingerprints(warehouse), _affected_products(warehouse)
+    run_id = next(iter(plans.load_ids()), None)
+    if run_id and gold.has_load(run_id) and not fingerprints.has_load(run_id):
+        affected = plans.read_load(run_id)
+        old_rows = _of_products(gold.read_before(run_id), broadcast_if_few(affected.select(PRODUCT_KEY)))
+        row_changes(warehouse).append(_copy_changes(old_rows, gold.read_load(run_id)), run_id)
         fingerprints.merge(affected.dropna(subset="fingerprint"), run_id, delete=affected)
-    return changes.read_load(run_id)
 
 
 def _of_products(rows: DataFrame, keys: DataFrame) -> DataFrame:

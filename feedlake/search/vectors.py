@@ -6,8 +6,6 @@ entries that hold it: a brand name comes to point at its ingredient, and a word
 nothing. The model is a table with a row for each term, so it grows with the cluster and not in one process.
 """
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,13 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.layout import PRODUCTS
+from feedlake.operators.frames import spread
 from feedlake.operators.gold import gold_products
 from feedlake.search.index import rarity, terms_of
 from feedlake.sinks.scratch import stage
 from feedlake.sources.current import current_rows
 
 DIMENSIONS = 128
-GRAM_LENGTHS = (2, 3, 4)
+LONGEST_GRAM = 4
+
+# 2^64 divided by the golden ratio, the usual factor of multiplicative hashing.
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def search_entries(products: DataFrame) -> DataFrame:
@@ -59,12 +61,16 @@ def _mentions(rows: DataFrame, text: str) -> DataFrame:
 def _unit_sums(mentions: DataFrame, text: str) -> DataFrame:
     """For each text, the sum of its terms' vectors, or else spellings, by weight and scaled to length 1."""
 
-    def spelling(term: str) -> np.ndarray:
-        marked = f"<{term}>"
-        grams = (marked[at : at + length] for length in GRAM_LENGTHS for at in range(len(marked) - length + 1))
-        counts = np.bincount([zlib.crc32(gram.encode()) % (2 * DIMENSIONS) for gram in grams], minlength=2 * DIMENSIONS)
+    def spellings(terms: list[str]) -> np.ndarray:
+        characters = np.frombuffer("".join(f"<{term}>" for term in terms).encode("utf-32-le"), "<u4")
+        rows = np.repeat(np.arange(len(terms)), [len(term) + 2 for term in terms])
+        counts, hashes = np.zeros((len(terms), 2 * DIMENSIONS)), characters.astype(np.uint64) * _HASH_FACTOR
+        for last in range(1, LONGEST_GRAM):
+            hashes = (hashes[:-1] ^ characters[last:]) * _HASH_FACTOR
+            is_in_one_term = rows[:-last] == rows[last:]
+            np.add.at(counts, (rows[last:], (hashes >> 48).astype(int) % (2 * DIMENSIONS)), is_in_one_term)
         # Half of the buckets count against the other half, so that unrelated terms are at right angles on average.
-        return counts[:DIMENSIONS] - counts[DIMENSIONS:]
+        return counts[:, :DIMENSIONS] - counts[:, DIMENSIONS:]
 
     @F.arrow_udf("array<float>")
     def unit_sum(texts: pa.Array) -> pa.Array:
@@ -72,8 +78,7 @@ def _unit_sums(mentions: DataFrame, text: str) -> DataFrame:
         is_known = vectors.is_valid().to_numpy(zero_copy_only=False)
         parts = np.empty((len(terms), DIMENSIONS))
         parts[is_known] = vectors.flatten().to_numpy().reshape(-1, DIMENSIONS)
-        for row in np.flatnonzero(~is_known):
-            parts[row] = spelling(terms[row].as_py())
+        parts[~is_known] = spellings(terms.filter(~is_known).to_pylist())
         first_rows = texts.offsets.to_numpy()[:-1] - texts.offsets[0].as_py()
         sums = np.add.reduceat(parts * weights.to_numpy()[:, None], first_rows)
         units = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(min=1e-30)
@@ -81,7 +86,8 @@ def _unit_sums(mentions: DataFrame, text: str) -> DataFrame:
 
     # A list holds the terms of one text, however many texts there are.
     terms_of_text = F.sort_array(F.collect_list(F.struct("term", "weight", "vector")))
-    return mentions.groupBy(text).agg(terms_of_text.alias("terms")).select(text, unit_sum("terms").alias("vector"))
+    listed = spread(mentions, [text]).groupBy(text).agg(terms_of_text.alias("terms"))
+    return listed.select(text, unit_sum("terms").alias("vector"))
 
 
 def search_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

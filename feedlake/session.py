@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Write the few partitions of a table side by side instead of sorting all rows by partition first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A job is a series of statements that share their cleaning code, more than the default of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than planning the statement.

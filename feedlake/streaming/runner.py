@@ -30,9 +30,15 @@ def start_loads(
     stream: DataFrame, warehouse: Warehouse, name: str, load_batch: LoadBatch, every: str | None = None
 ) -> StreamingQuery:
     """Pass each batch to ``load_batch``: at an interval such as ``every="5 minutes"``, or else until caught up."""
+
+    def load_named(batch: DataFrame, batch_id: int) -> None:
+        # The id lasts as long as the checkpoint. Without it, a stream started afresh would skip its first batches.
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load_batch(batch, f"{name}-{stream_id}-{batch_id}")
+
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: load_batch(batch, f"{name}-{batch_id}"))
+        .foreachBatch(load_named)
         .option("checkpointLocation", warehouse.checkpoint(name))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()

@@ -18,7 +18,6 @@ START = datetime(2025, 9, 1, tzinfo=UTC)
 
 PRODUCT_HEADER = "Ingredient~Trade_Name~Applicant~Strength~Appl_No~Product_No~TE_Code~Approval_Date~RLD~Type"
 PATENT_HEADER = "Appl_No~Product_No~Patent_No~Patent_Expire_Date_Text"
-EXCLUSIVITY_HEADER = "Appl_No~Product_No~Exclusivity_Code~Exclusivity_Date"
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

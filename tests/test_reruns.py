@@ -157,8 +157,9 @@ def test_stopped_gold_update_still_publishes_all_changes(spark, odd_dir, warehou
     gold_releases.store_gold(release_listing(past_listing(spark, odd_dir), RELEASES[-1]), warehouse, drop_copies=True)
     listing = current_listing(spark, odd_dir)
     with stopped_at("gold/row_changes"):
-        gold_releases.update_gold(listing, warehouse, "update")
-    changes = gold_releases.update_gold(listing, warehouse, "update")
+        gold_releases.update_gold(listing, warehouse)
+    assert gold_releases.update_gold(listing, warehouse).isEmpty()
+    changes = gold_releases.row_changes(warehouse).read()
     assert_same_rows(changes, defined_rows(gold_releases.gold_incremental_refresh, odd_dir))
     assert_same_rows(warehouse.gold().read(), defined_rows(current.gold_enriched_products, odd_dir))
 
@@ -166,7 +167,7 @@ def test_stopped_gold_update_still_publishes_all_changes(spark, odd_dir, warehou
 def test_gold_update_writes_only_affected_products(spark, warehouse):
     products = [product("1"), product("2"), product("3")]
     gold_releases.store_gold(clean_listing(raw(spark, products, [patent("1")])), warehouse)
-    later = clean_listing(raw(spark, products[:2], [patent("2"), patent(" 01")]))
-    gold_releases.update_gold(later, warehouse, "update")
-    assert tuples(warehouse.gold().read_load("update"), "application_number") == [("000002",)]
-    assert tuples(warehouse.gold().read(), "application_number") == [("000001",), ("000002",)]
+    gold_releases.update_gold(clean_listing(raw(spark, products[:2], [patent("2"), patent(" 01")])), warehouse)
+    gold = warehouse.gold()
+    assert tuples(gold.read_load(gold.load_ids()[0]), "application_number") == [("000002",)]
+    assert tuples(gold.read(), "application_number") == [("000001",), ("000002",)]

@@ -9,9 +9,11 @@ import pytest
 from feedlake.layout import PATENTS, PRODUCTS
 from feedlake.operators import joins
 from feedlake.plans.refresh import run_log
+from feedlake.sinks.warehouse import Warehouse
 from feedlake.sources.current import current_rows
 from feedlake.sources.tables import stream_table, table_path
 from feedlake.streaming import archives, arrivals, patents, products, release_join
+from feedlake.streaming.runner import start_loads
 from tests.support import line_by_line as model
 from tests.support.compare import assert_same_rows, defined_rows, select, tuples
 from tests.support.faults import stopped_at
@@ -43,6 +45,14 @@ def feed(spark, odd_dir, warehouse, tmp_path):
     return run
 
 
+def test_a_stream_that_lost_its_checkpoint_does_not_skip_batches(spark, odd_dir, warehouse, tmp_path):
+    table = warehouse.table("bronze", "line_ids")
+    for checkpoints in (warehouse, Warehouse(spark, str(tmp_path / "afresh"))):
+        line_ids = stream_table(spark, odd_dir, "past_patents").select("line_id")
+        start_loads(line_ids, checkpoints, "line_ids", table.append).awaitTermination()
+    assert len(table.load_ids()) == 2
+
+
 def test_archive_refresh(feed, warehouse, odd_dir):
     feed(archives.start_refresh, ["landed_archives"], crash_at="silver/patents")
     landed = stored_rows(odd_dir, "landed_archives")
