@@ -74,24 +74,23 @@ def bronze_load(spark: SparkSession, data_dir: str, target: str | None = None) -
     )
 
 
-def silver_products_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_products_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load and return the silver products of every delivery whose product files hold no invalid row."""
-    return _loaded_silver(spark, data_dir, PRODUCTS)
+    return _loaded_silver(PRODUCTS, data_dir, Warehouse.at(spark, target))
 
 
-def silver_patents_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_patents_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load and return the silver patents of every delivery whose patent file holds no invalid row."""
-    return _loaded_silver(spark, data_dir, PATENTS)
+    return _loaded_silver(PATENTS, data_dir, Warehouse.at(spark, target))
 
 
-def silver_exclusivity_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_exclusivity_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load and return the silver exclusivities of every delivery whose exclusivity file holds no invalid row."""
-    return _loaded_silver(spark, data_dir, EXCLUSIVITY)
+    return _loaded_silver(EXCLUSIVITY, data_dir, Warehouse.at(spark, target))
 
 
-def _loaded_silver(spark: SparkSession, data_dir: str, kind: Kind) -> DataFrame:
-    warehouse = Warehouse.at(spark, target)
-    load_silver(kind, read_table(spark, data_dir, "landed_files"), warehouse)
+def _loaded_silver(kind: Kind, data_dir: str, warehouse: Warehouse) -> DataFrame:
+    load_silver(kind, read_table(warehouse.spark, data_dir, "landed_files"), warehouse)
     return warehouse.silver(kind).read()
 
 
