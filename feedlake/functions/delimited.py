@@ -18,8 +18,12 @@ _FIELD = rf'{DELIMITER}(?:"((?:[^"]++|"")*+)"(?={DELIMITER}|\z)|([^{DELIMITER}]*
 
 
 def decode(content: Column) -> Column:
-    """UTF-8 bytes as text: each invalid sequence becomes U+FFFD, and CRLF and CR become LF."""
-    text = F.make_valid_utf8(content.cast("string"))
+    """UTF-8 bytes as text in which each invalid sequence has become U+FFFD."""
+    return F.make_valid_utf8(content.cast("string"))
+
+
+def with_line_feeds(text: Column) -> Column:
+    """The text with each CRLF and CR turned into LF."""
     return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
 
 
@@ -29,14 +33,14 @@ def without_byte_order_mark(text: Column) -> Column:
 
 
 def split_lines(text: Column) -> Column:
-    """The lines of decoded text. A final line ending starts no further line, and '' has none."""
+    """The lines of a text ``with_line_feeds``. A final line ending starts no further line, and '' has none."""
     lines = F.split(text, "\n")
     return F.slice(lines, 1, F.size(lines) - (F.element_at(lines, -1) == "").cast("int"))
 
 
 def opening_lines(text: Column) -> Column:
-    """The lines of decoded text up to its first that is not blank, or all of them if there is no such line."""
-    return F.split(F.regexp_extract(text, r"(?U)\A\s*+[^\n]*+", 0), "\n")
+    """The lines of a text up to its first that is not blank, or all of them if there is no such line."""
+    return F.split(F.regexp_extract(text, r"(?U)\A\s*+[^\r\n]*+", 0), r"\r\n?|\n")
 
 
 def split_fields(line: Column) -> Column:

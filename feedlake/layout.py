@@ -37,7 +37,7 @@ EXCLUSIVITY_KEY = [*PRODUCT_KEY, "exclusivity_code"]
 # The ending of a patent number that marks a pediatric extension of that patent.
 PEDIATRIC_SUFFIX = "*PED"
 
-# The release that the raw_ input tables hold; reports judge what is in force on this day unless given another.
+# The release that the raw_ input tables hold; reports show what is in force on this day unless given another.
 CURRENT_RELEASE = date(2026, 1, 1)
 
 

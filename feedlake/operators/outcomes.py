@@ -1,4 +1,4 @@
-"""Judging each archive on its own: may it be loaded, and how many rows does it give each layer?"""
+"""Checking each archive on its own: may it be loaded, and how many rows does it give each layer?"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -87,7 +87,7 @@ def resume(warehouse: Warehouse) -> list[RefreshReport]:
     return [_load_layers(warehouse, run_id, LAYERS) for run_id in stopped]
 
 
-def judge_archives(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
+def check_archives(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     """A dry run: log and return how each archive would fare, without changing any layer."""
     run_id = new_load_id()
     with staged(warehouse.spark, unpack(archives), **MEMBER_LAYOUT) as members:
@@ -118,7 +118,7 @@ def append_bronze(members: DataFrame, warehouse: Warehouse, run_id: str) -> None
 
 
 def _log_outcomes(members: DataFrame, warehouse: Warehouse, run_id: str) -> None:
-    """Judge the archives among unpacked ``members`` and append the result to the run log."""
+    """Append the outcome of each archive among unpacked ``members`` to the run log."""
     run_log(warehouse).append(archive_outcomes(members).withColumn("run_id", F.lit(run_id)), run_id)
 
 
@@ -178,7 +178,7 @@ def full_refresh(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def refresh_outcomes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write and return the run log alone: how each archive's run ends, and the rows it gives each layer."""
-    outcomes = judge_archives(read_table(spark, data_dir, "landed_archives"), Warehouse.at(spark, target))
+    outcomes = check_archives(read_table(spark, data_dir, "landed_archives"), Warehouse.at(spark, target))
     return outcomes.drop("fetched_at", "run_id")
 
 

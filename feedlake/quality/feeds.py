@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.dates import SECONDS_PER_DAY
 from feedlake.operators.joins import look_up
 from feedlake.operators.outcomes import LOADED
-from feedlake.plans.refresh import judge_archives
+from feedlake.plans.refresh import check_archives
 from feedlake.sinks.warehouse import Warehouse
 from feedlake.sources.tables import read_table
 
@@ -37,4 +37,4 @@ def feed_freshness(outcomes: DataFrame) -> DataFrame:
 
 def feed_freshness_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Which feeds serve an old listing because their newer archives failed, so that someone can be alerted."""
-    return feed_freshness(judge_archives(read_table(spark, data_dir, "landed_archives"), Warehouse.at(spark, target)))
+    return feed_freshness(check_archives(read_table(spark, data_dir, "landed_archives"), Warehouse.at(spark, target)))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.delimited import decode, opening_lines, split_lines, without_byte_order_mark
+from feedlake.functions.delimited import decode, opening_lines, split_lines, with_line_feeds, without_byte_order_mark
 from feedlake.functions.text import base_name, translated
 from feedlake.layout import FILE_ROLES, KINDS, Kind
 from feedlake.sources.roles import assign_roles, file_name
@@ -60,7 +60,7 @@ def _decoded(pieces: DataFrame) -> DataFrame:
     header = F.coalesce("earlier_header", F.element_at(opening, -1))
     # Never null, or Spark would decode every piece a second time to check that ahead of filters on the lines.
     header_number = F.coalesce(F.when(F.isnull("earlier_header"), F.col("lines_before") + F.size(opening)), F.lit(0))
-    decoded = pieces.withColumn("text", decode(F.col("content"))).drop("content")
+    decoded = pieces.withColumn("text", with_line_feeds(decode(F.col("content")))).drop("content")
     return decoded.withColumns({"header": header, "header_line_number": header_number}).drop("earlier_header")
 
 

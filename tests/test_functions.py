@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.bitsets import bits_of, count_bits, word_of
 from feedlake.functions.dates import listing_date
-from feedlake.functions.delimited import decode, split_fields, split_lines
+from feedlake.functions.delimited import decode, split_fields, split_lines, with_line_feeds
 from feedlake.functions.identifiers import application_number, uuid5
 from feedlake.functions.text import flag, strip
 from tests.support import line_by_line as model
@@ -88,7 +88,7 @@ def test_very_long_quoted_field(evaluate):
 def test_lines_of_damaged_bytes(evaluate):
     contents = _texts([bytes([byte]) for byte in b"a\n\r\x80\xa0\xc2\xe0\xed\xf0\xf4\xff"], 4)
     expected = {content: model.lines_of(content) for content in contents}
-    assert evaluate(lambda content: split_lines(decode(content)), contents) == expected
+    assert evaluate(lambda content: split_lines(with_line_feeds(decode(content))), contents) == expected
 
 
 def test_bit_sets_count_distinct_ids_of_any_size(spark):
