@@ -9,7 +9,7 @@ from feedlake.layout import KINDS, PRODUCT_KEY, PRODUCTS
 from feedlake.operators.bronze import bronze_text
 from feedlake.operators.frames import stack
 from feedlake.operators.gold import ROW_COUNTS, gold_rows_per_product_row, is_active
-from feedlake.operators.validation import is_dropped, is_invalid
+from feedlake.operators.validation import CHECKED_FIELDS, is_dropped, is_invalid
 from feedlake.sources.archives import BROKEN_ARCHIVE, listing_pieces
 from feedlake.sources.delimited import is_data_line, pick_fields, with_positions
 from feedlake.sources.lines import numbered_lines, to_blocks
@@ -18,7 +18,6 @@ BROKEN, NO_PRODUCTS, INVALID, LOADED = "broken", "no_products", "invalid", "load
 
 _READ_COUNTS = ("bronze_rows", "invalid_rows")
 _LOADED_COUNTS = (*ROW_COUNTS, "gold_rows")
-_CHECKED_FIELDS = sorted({field for kind in KINDS for field in kind.key_fields + kind.required_fields})
 
 
 def archive_outcomes(members: DataFrame) -> DataFrame:
@@ -62,13 +61,13 @@ def _outcome() -> Column:
 
 def _product_counts(blocks: DataFrame) -> DataFrame:
     """Row counts for each product of each archive, in one pass. Gold rows are worked out from them, not built."""
-    lines = numbered_lines(with_positions(blocks, _CHECKED_FIELDS)).withColumns(
+    lines = numbered_lines(with_positions(blocks, CHECKED_FIELDS)).withColumns(
         {"in_bronze": bronze_text() != "", "role": F.when(is_data_line(), F.col("role"))}
     )
     has_role = {kind: F.col("role") == kind.role for kind in KINDS}
     is_kept = {kind: has_role[kind] & ~is_dropped(kind) for kind in KINDS}
     return (
-        pick_fields(lines, _CHECKED_FIELDS)
+        pick_fields(lines, CHECKED_FIELDS)
         .withColumns(
             {
                 "application_number": application_number(F.col("appl_no")),

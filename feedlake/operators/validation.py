@@ -12,6 +12,9 @@ from feedlake.operators.frames import stack
 
 NUMBER_FIELDS = ("appl_no", "product_no")
 
+# The fields that decide, for any kind, whether a row is dropped or invalid.
+CHECKED_FIELDS = sorted({field for kind in KINDS for field in kind.key_fields + kind.required_fields})
+
 
 def require_text_numbers(raw: DataFrame) -> None:
     """Refuse rows whose application or product numbers are not typed as text, as they may have lost digits."""

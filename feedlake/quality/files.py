@@ -15,7 +15,7 @@ from feedlake.functions.text import is_blank
 from feedlake.layout import KINDS, header_name
 from feedlake.operators.bronze import LINE_PADDING, trimmed_lines
 from feedlake.operators.series import with_previous
-from feedlake.operators.validation import is_dropped, is_invalid
+from feedlake.operators.validation import CHECKED_FIELDS, is_dropped, is_invalid
 from feedlake.sinks.scratch import stage
 from feedlake.sources.delimited import is_data_line, raw_rows
 from feedlake.sources.lines import file_blocks, listing_blocks, numbered_lines
@@ -86,7 +86,7 @@ def line_fates(files: DataFrame) -> DataFrame:
     valid_rows = F.col("data_lines") - F.col("dropped_rows") - F.col("invalid_rows")
     held_back = F.when(F.col("invalid_rows") > 0, valid_rows).otherwise(0)
     return (
-        raw_rows(listing_blocks(files))
+        raw_rows(listing_blocks(files), fields=CHECKED_FIELDS)
         .groupBy("delivery_id", "role")
         .agg(
             F.count("*").alias("data_lines"),

@@ -60,9 +60,9 @@ def _picked(fields: tuple[str, ...]) -> Column:
     return F.struct(*(value.alias(field) for field, value in values.items()))
 
 
-def raw_rows(blocks: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
-    """One row for each data line of the files of ``kinds``, with every field that cleaning reads for any of them."""
-    fields = list(dict.fromkeys(field for kind in kinds for field in kind.silver_fields))
+def raw_rows(blocks: DataFrame, kinds: Sequence[Kind] = KINDS, fields: Sequence[str] = ()) -> DataFrame:
+    """One row for each data line of the files of ``kinds``, with ``fields``, or else all that cleaning reads."""
+    fields = fields or list(dict.fromkeys(field for kind in kinds for field in kind.silver_fields))
     wanted = blocks.where(F.col("role").isin([kind.role for kind in kinds]))
     return pick_fields(numbered_lines(with_positions(wanted, fields)).where(is_data_line()), fields)
 
