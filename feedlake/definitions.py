@@ -13,8 +13,6 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-import feedlake
-
 Query = Callable[[SparkSession, str], DataFrame]
 
 _CLEANED_ROWS = Path(__file__).parent / "operators" / "cleaned_rows.sql"
@@ -24,8 +22,8 @@ _QUERY_PACKAGES = ("plans", "streaming", "quality", "history", "analytics", "sea
 def named_queries() -> dict[str, Query]:
     """All named queries by name."""
     queries = {}
-    for module in pkgutil.walk_packages(feedlake.__path__, "feedlake."):
-        if module.name.split(".")[1] in _QUERY_PACKAGES:
+    for package in _QUERY_PACKAGES:
+        for module in pkgutil.iter_modules([str(Path(__file__).parent / package)], f"feedlake.{package}."):
             functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
             queries |= {name: f for name, f in functions if f.__module__ == module.name and _is_query(f)}
     return queries

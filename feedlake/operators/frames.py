@@ -15,6 +15,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the columns of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions a shuffle of ``rows`` has before adaptive execution merges any."""
     settings = rows.sparkSession.conf
@@ -47,7 +55,8 @@ def without_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     This is ``dropDuplicates`` without the cost of passing every other column through an aggregate.
     """
     copy_number = F.row_number().over(Window.partitionBy(*identity).orderBy(identity[-1]))
-    return rows.withColumn("copy_number", copy_number).where(F.col("copy_number") == 1).drop("copy_number")
+    name = spare_name(rows, "copy_number")
+    return rows.withColumn(name, copy_number).where(F.col(name) == 1).drop(name)
 
 
 def ranked_top(rows: DataFrame, order: Sequence[Column], top: int) -> DataFrame:
