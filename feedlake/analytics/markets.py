@@ -37,7 +37,8 @@ def brand_markets(listing: Listing) -> DataFrame:
         .groupBy(*MARKET, *PRODUCT_KEY, "is_brand")
         .agg(F.min("approval_date").alias("approval_date"), F.bool_or(is_active()).alias("is_on_sale"))
     )
-    ends = protection_ends(listing).select(*PRODUCT_KEY, "protected_until").where(F.isnotnull("protected_until"))
+    last_days = ["last_patent_expiry", "last_exclusivity_end", "protected_until"]
+    ends = protection_ends(listing).select(*PRODUCT_KEY, *last_days).where(F.isnotnull("protected_until"))
     return (
         look_up(products, ends, PRODUCT_KEY, "left")
         .groupBy(MARKET)
@@ -47,7 +48,7 @@ def brand_markets(listing: Listing) -> DataFrame:
             F.bool_or(~is_brand).alias("has_generic"),
             F.min(F.when(is_brand, F.col("approval_date"))).alias("brand_approval"),
             F.min(F.when(~is_brand, F.col("approval_date"))).alias("first_generic_approval"),
-            F.max(F.when(is_brand, F.col("protected_until"))).alias("protected_until"),
+            *(F.max(F.when(is_brand, F.col(name))).alias(name) for name in last_days),
         )
         .where(F.col("brand_products") > 0)
     )

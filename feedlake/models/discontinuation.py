@@ -24,9 +24,11 @@ HASHED_FEATURES = 1 << 14
 
 # The ridge penalty on the whole training set, so that it matters for a rare maker and fades for a common one.
 PENALTY = 8.0
-MAX_ITERATIONS = 30
 WEIGHT_DECIMALS = 4
 
+# A fit takes about a hundred iterations. One that has not converged after this many is an error.
+MAX_ITERATIONS = 10_000
+
 # Approvals without a date are mostly those from before the publisher's records begin.
 EARLIEST_RECORD = date(1981, 7, 1)
 DAYS_PER_DECADE = 3652.5
@@ -70,6 +72,8 @@ def discontinuation_scores(listing: Listing, as_of: date = CURRENT_RELEASE) -> D
         return hashed.select(*reported, F.lit((discontinued + 1) / (rows + 2)).alias("probability"))
 
     model = LogisticRegression(regParam=PENALTY / rows, standardization=False, maxIter=MAX_ITERATIONS).fit(training)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the discontinuation model did not converge in {MAX_ITERATIONS} iterations")
     return hashed.select(*reported, _probability(model).alias("probability"))
 
 

@@ -1,12 +1,14 @@
 """When a brand without a generic will get its first: a life table over the history of all markets.
 
 For each year of a brand's age, the *hazard* is the share of markets still without a generic that got one in that
-year. It is estimated for ever more similar markets: of the same age, then also protected or not by then, then also
-given by the same route. Each estimate is drawn towards the broader one, as far as its own evidence is thin.
+year. It is estimated for ever more similar markets: of the same age, then also under patent or not, then also under
+exclusivity or not, then also given by the same route. Each estimate is drawn towards the broader one, as far as its
+own evidence is thin.
 
 The listing drops patents some time after they expire, so old markets look less protected than they were.
 """
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,11 +16,10 @@ from pyspark.sql import functions as F
 
 from feedlake.analytics.markets import MARKET, brand_markets
 from feedlake.analytics.protection import lasts_until
-from feedlake.layout import CURRENT_RELEASE
+from feedlake.layout import BRAND, CURRENT_RELEASE, Listing
 from feedlake.sinks.scratch import stage
 from feedlake.sources.current import current_listing
 
-HORIZON_YEARS = 20
 DAYS_PER_YEAR = 365.25
 
 # Brands of this age and over share one hazard. Those without an approval date are taken to be that old.
@@ -27,7 +28,10 @@ OLDEST_AGE = 25
 # The broader estimate counts as this many market-years of evidence.
 PRIOR_MARKET_YEARS = 50
 
-SIMILARITY_LEVELS = (["age"], ["age", "is_protected"], ["age", "is_protected", "route"])
+# What makes market-years alike, in the order in which the estimates are refined.
+LIKENESS = ["age", "is_under_patent", "is_under_exclusivity", "route"]
+
+REPORTED_YEARS = {"chance_in_1_year": 1, "chance_in_5_years": 5, "chance_in_20_years": 20}
 
 
 def _years_since_approval(day: Column) -> Column:
@@ -38,7 +42,8 @@ def _market_year(age: Column, first_day: Column) -> dict[str, Column]:
     """What makes a market's year similar to another's."""
     return {
         "age": F.least(age, F.lit(OLDEST_AGE)).cast("int"),
-        "is_protected": lasts_until("protected_until", F.add_months(first_day, 12)),
+        "is_under_patent": lasts_until("last_patent_expiry", F.add_months(first_day, 12)),
+        "is_under_exclusivity": lasts_until("last_exclusivity_end", F.add_months(first_day, 12)),
         "route": F.substring_index("df_route", ";", -1),
     }
 
@@ -57,7 +62,7 @@ def life_table(markets: DataFrame, as_of: date) -> DataFrame:
         .where((F.col("waited") >= 0) & (~F.col("has_generic") | F.isnotnull("first_generic_approval")))
         .withColumn("year", F.explode(F.sequence(F.lit(0), F.floor("waited").cast("int"))))
         .withColumns(_market_year(year, F.add_months("brand_approval", year * 12)))
-        .groupBy(SIMILARITY_LEVELS[-1])
+        .groupBy(LIKENESS)
         .agg(
             F.sum(F.when(is_entry, 1.0).otherwise(F.least(F.col("waited") - year, F.lit(1.0)))).alias("market_years"),
             F.count_if(is_entry).alias("entries"),
@@ -69,7 +74,7 @@ def _with_hazard(market_years: DataFrame, table: DataFrame) -> DataFrame:
     entries, observed = table.agg(F.sum("entries"), F.sum("market_years")).first()
     estimated = market_years.withColumn("hazard", F.lit(((entries or 0) + 1) / ((observed or 0) + 2)))
     blended = (F.col("entries") + PRIOR_MARKET_YEARS * F.col("hazard")) / (F.col("market_years") + PRIOR_MARKET_YEARS)
-    for level in SIMILARITY_LEVELS:
+    for level in (LIKENESS[:depth] for depth in range(1, len(LIKENESS) + 1)):
         evidence = table.groupBy(level).agg(*(F.sum(name).alias(name) for name in ("entries", "market_years")))
         estimated = estimated.join(evidence, level, "left").withColumn("hazard", F.coalesce(blended, "hazard"))
         estimated = estimated.drop("entries", "market_years")
@@ -79,52 +84,57 @@ def _with_hazard(market_years: DataFrame, table: DataFrame) -> DataFrame:
 def entry_forecasts(markets: DataFrame, as_of: date = CURRENT_RELEASE) -> DataFrame:
     """A forecast for each of the ``brand_markets`` whose brand is on sale and that had no generic before ``as_of``.
 
-    The chances are those of a first generic within 1, 5 and ``HORIZON_YEARS`` years. ``expected_entry`` is the median
-    day of that entry, given that it comes within the horizon.
+    ``expected_entry`` is the median of the whole curve: the day by which a first generic is as likely as not. It is
+    null if that day lies beyond the calendar.
     """
     is_waiting = ~F.col("has_generic") | (F.col("first_generic_approval") >= as_of)
     year = F.col("year")
+    # From this year on a market is old and unprotected, so its hazard stays the same for ever.
+    steady_year = F.greatest(F.lit(OLDEST_AGE), F.year("protected_until") - as_of.year + 1)
     years_ahead = (
         markets.where(F.col("brand_is_on_sale") & is_waiting & ~lasts_until("brand_approval", as_of))
-        .withColumn("year", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_YEARS - 1))))
+        .withColumn("year", F.explode(F.sequence(F.lit(0), steady_year)))
         .withColumns(
             _market_year(F.round(_years_since_approval(F.lit(as_of))) + year, F.add_months(F.lit(as_of), year * 12))
         )
     )
-    log_no_entry = F.log1p(-F.col("hazard"))
-    market = Window.partitionBy(MARKET)
-    by_end, by_start, half = F.col("by_end"), F.col("by_start"), F.col("by_horizon") / 2
-    median_years = F.min(F.when(by_end >= half, year + (half - by_start) / (by_end - by_start)))
+    # The chance of no entry is e to the minus the summed rates, so the median is where they reach log 2.
+    rate, by_end = -F.log1p(-F.col("hazard")), F.col("by_end")
+    short_of_half = math.log(2) - (by_end - rate)
+    holds_median = (by_end >= math.log(2)) | (year == steady_year)
+    median_day = F.min_by(year + short_of_half / rate, F.when(holds_median, year)) * DAYS_PER_YEAR
+    entry = F.date_add(F.lit(as_of), F.when(median_day <= (date.max - as_of).days, median_day.cast("int")))
+    chances = ((-F.expm1(-F.sum(F.when(year < years, rate)))).alias(name) for name, years in REPORTED_YEARS.items())
     return (
         _with_hazard(years_ahead, stage(life_table(markets, as_of)))
-        .withColumns(
-            {
-                "by_start": -F.expm1(F.sum(log_no_entry).over(market.orderBy(year)) - log_no_entry),
-                "by_end": -F.expm1(F.sum(log_no_entry).over(market.orderBy(year))),
-                "by_horizon": -F.expm1(F.sum(log_no_entry).over(market)),
-            }
-        )
-        .withColumn("by_start", F.when(by_start <= half, by_start))
+        .withColumn("by_end", F.sum(rate).over(Window.partitionBy(MARKET).orderBy(year)))
         .groupBy(*MARKET, "brand_approval", "protected_until")
-        .agg(
-            F.max(F.when(year < 1, by_end)).alias("chance_in_1_year"),
-            F.max(F.when(year < 5, by_end)).alias("chance_in_5_years"),
-            F.max(by_end).alias("chance_in_horizon"),
-            F.date_add(F.lit(as_of), (median_years * DAYS_PER_YEAR).cast("int")).alias("expected_entry"),
-        )
+        .agg(*chances, entry.alias("expected_entry"))
     )
 
 
-def backtest(markets: DataFrame, today: date = CURRENT_RELEASE) -> DataFrame:
-    """Forecast as of five years before ``today``, and compare each band of chances with the entries that followed.
+def as_known_before(listing: Listing, day: date) -> Listing:
+    """A cleaned listing without what was learned of brands from ``day`` on. Generics stay, with their dates.
 
-    Approvals after that day do not inform the forecast, but protection and status are those listed ``today``.
+    Later brand products and later patents go. Delistings and statuses have no date, so none of them counts. Nor has an
+    exclusivity, which is taken to have come with its product.
     """
-    forecasts = entry_forecasts(markets, today - timedelta(days=round(5 * DAYS_PER_YEAR)))
+    is_later_brand = (F.upper("appl_type") == BRAND) & lasts_until("approval_date", day)
+    return listing._replace(
+        products=listing.products.where(~is_later_brand).withColumn("marketing_status", F.lit("RX")),
+        patents=listing.patents.where(~lasts_until("submission_date", day)).withColumn("is_delisted", F.lit(False)),
+    )
+
+
+def backtest(listing: Listing, today: date = CURRENT_RELEASE) -> DataFrame:
+    """Forecast from what was known five years before ``today``; compare each band of chances with what followed."""
+    then = today - timedelta(days=round(5 * DAYS_PER_YEAR))
+    markets = stage(brand_markets(as_known_before(listing, then)))
     chance = F.col("chance_in_5_years")
     entered = F.coalesce(F.col("first_generic_approval") < today, F.lit(False)).cast("int")
     return (
-        forecasts.join(markets.select(*MARKET, "first_generic_approval"), MARKET)
+        entry_forecasts(markets, then)
+        .join(markets.select(*MARKET, "first_generic_approval"), MARKET)
         .groupBy((F.floor(chance * 10) * 10).cast("int").alias("chance_from_percent"))
         .agg(
             F.count("*").alias("market_count"),
@@ -135,15 +145,11 @@ def backtest(markets: DataFrame, today: date = CURRENT_RELEASE) -> DataFrame:
     )
 
 
-def _current_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(brand_markets(current_listing(spark, data_dir, described=True)))
-
-
 def generic_entry_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each current brand without a generic, how likely and when its first one is to be approved."""
-    return entry_forecasts(_current_markets(spark, data_dir))
+    return entry_forecasts(stage(brand_markets(current_listing(spark, data_dir, described=True))))
 
 
 def generic_entry_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far to trust the forecast of first generics: what it would have said five years ago, and what happened."""
-    return backtest(_current_markets(spark, data_dir))
+    return backtest(current_listing(spark, data_dir, described=True))

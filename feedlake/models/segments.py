@@ -1,12 +1,13 @@
 """Segments of applicants, by k-means over their size and the make-up of their products.
 
-One start of k-means can end in a poor local optimum, and Spark's own makes one start for each fit. Here every pass
-over the points is a single aggregation that advances many starts together, and the tightest result is kept.
+One start of k-means can end in a poor local optimum, so a few are fitted side by side and the tightest is kept.
 """
 
-import json
+from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +21,10 @@ from feedlake.sources.current import current_listing
 SEGMENTS = 5
 PROFILE = ["log_size", "generic_share", "discontinued_share", "patented_share"]
 
-STARTS = 32
-MAX_PASSES = 100
+STARTS = 4
 
-# The search ends when a pass lowers the best start's summed squared distance by less than this share.
-TOLERANCE = 1e-4
+# A fit takes some dozens of passes. One that has not converged after this many is an error.
+MAX_PASSES = 10_000
 
 
 def applicant_profiles(products: DataFrame, patents: DataFrame) -> DataFrame:
@@ -53,54 +53,34 @@ def with_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add each profile's ``segment``, numbered from 0 for the smallest applicants."""
     profiles = stage(profiles)
     # Small applicants share few profiles, so training on distinct ones with weights is much less work.
-    distinct = profiles.groupBy(PROFILE).agg(F.count("*").alias("weight"))
-    points = stage(distinct.repartition(profiles.sparkSession.sparkContext.defaultParallelism, *PROFILE))
-    seeds = np.array(points.select(PROFILE).orderBy(F.xxhash64(*PROFILE)).take(STARTS * segments))
-    if not len(seeds):
-        return profiles.withColumn("segment", F.lit(0))
-
-    dice = np.random.default_rng(0)
-    starts = np.array([dice.choice(seeds, min(segments, len(seeds)), replace=False) for _ in range(STARTS)])
-    centres = sorted(_tightest_centres(points, starts).tolist())
-    segment = _nearest_centre(len(centres))["segment"]
-    return profiles.withColumn("centres", F.lit(centres)).select(*profiles.columns, segment.alias("segment"))
-
-
-def _nearest_centre(segments: int) -> Column:
-    """The squared ``distance`` from a profile to the nearest of its row's ``centres``, and that one's ``segment``."""
-    choices = []
-    for segment in range(segments):
-        gaps = [F.col(name) - F.col("centres")[segment][axis] for axis, name in enumerate(PROFILE)]
-        choices.append(F.struct(sum(gap * gap for gap in gaps).alias("distance"), F.lit(segment).alias("segment")))
-    return F.array_min(F.array(*choices))
-
-
-def _tightest_centres(points: DataFrame, starts: np.ndarray) -> np.ndarray:
-    """Lloyd's algorithm from each of ``starts``, giving up the worst quarter of them after each pass.
-
-    Only the clusters' means and costs leave the executors.
-    """
-    weight, nearest = F.col("weight"), _nearest_centre(starts.shape[1])
-    mean = F.array(*(F.sum(weight * F.col(name)) / F.sum(weight) for name in PROFILE)).alias("mean")
-    best_centres, best_cost = None, np.inf
-    for _ in range(MAX_PASSES):
-        all_centres = F.from_json(F.lit(json.dumps(starts.tolist())), "array<array<array<double>>>")
-        clusters = (
-            points.select("*", F.posexplode(all_centres).alias("start", "centres"))
-            .withColumn("nearest", nearest)
-            .groupBy("start", "nearest.segment")
-            .agg(mean, F.sum(weight * F.col("nearest.distance")).alias("cost"))
-        )
-        # A start cannot be the best while it leaves a segment empty.
-        moved, costs = starts.copy(), np.full(starts.shape[:2], np.inf)
-        for start, segment, centre, cost in clusters.collect():
-            moved[start, segment], costs[start, segment] = centre, cost
-        totals = costs.sum(axis=1)
-        if totals.min() >= best_cost * (1 - TOLERANCE):
-            break
-        best_centres, best_cost = starts[totals.argmin()], totals.min()
-        starts = moved[totals.argsort()[: len(starts) - len(starts) // 4]]
-    return best_centres
+    points = stage(profiles.groupBy(F.array(*PROFILE).alias("point")).agg(F.count("*").alias("weight")))
+    some_points = [row.point for row in points.take(segments + 1)]
+    centres = some_points if len(some_points) <= segments else _tightest_centres(points, segments)
+    return profiles.withColumn("segment", _nearest(sorted(centres)) if centres else F.lit(0))
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The number of the centre nearest to a profile."""
+    distances = (sum((F.col(name) - value) ** 2 for name, value in zip(PROFILE, centre)) for centre in centres)
+    choices = (F.struct(gap.alias("distance"), F.lit(number).alias("segment")) for number, gap in enumerate(distances))
+    return F.array_min(F.array(*choices))["segment"]
+
+
+def _tightest_centres(points: DataFrame, segments: int) -> list[list[float]]:
+    weighted = points.select(array_to_vector("point").alias("features"), "weight")
+
+    def fit(seed: int) -> KMeansModel:
+        model = KMeans(k=segments, weightCol="weight", maxIter=MAX_PASSES, seed=seed).fit(weighted)
+        if model.summary.numIter >= MAX_PASSES:
+            raise RuntimeError(f"the applicant segments did not converge in {MAX_PASSES} passes")
+        return model
+
+    with ThreadPoolExecutor(STARTS) as pool:
+        fits = [pool.submit(inheritable_thread_target(points.sparkSession)(fit), seed) for seed in range(STARTS)]
+    # A start that leaves a segment empty is the last choice.
+    models = (started.result() for started in fits)
+    best = min(models, key=lambda model: (0 in model.summary.clusterSizes, model.summary.trainingCost))
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def applicant_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake.layout import CURRENT_RELEASE
+from feedlake.models import discontinuation, segments
 from feedlake.models.discontinuation import discontinuation_model, discontinuation_scores
-from feedlake.models.generic_entry import generic_entry_backtest, generic_entry_forecast
+from feedlake.models.generic_entry import backtest, generic_entry_backtest, generic_entry_forecast
 from feedlake.models.segments import PROFILE, applicant_segments, with_segments
 from feedlake.sources.current import current_listing
 from tests.support.compare import assert_same_rows, dicts, select, tuples
@@ -72,11 +73,11 @@ def test_segments_are_tighter_than_bands_of_size(spark, data_dir):
     assert_same_rows(segmented.drop("segment"), select(data_dir, PROFILES))
     rows = segmented.toPandas().sort_values(["log_size", "applicant"])
     if len(rows):
-        points, segments, everyone = rows[PROFILE].to_numpy(), rows.segment.to_numpy(), np.arange(len(rows))
-        assert set(segments) == set(range(5))
-        distances, bands = _distances_to_means(points, segments), everyone * 5 // len(rows)
-        assert (distances.argmin(1) == segments).mean() >= 0.95
-        assert distances[everyone, segments].sum() <= 1.1 * _distances_to_means(points, bands)[everyone, bands].sum()
+        points, chosen, everyone = rows[PROFILE].to_numpy(), rows.segment.to_numpy(), np.arange(len(rows))
+        assert set(chosen) == set(range(5))
+        distances, bands = _distances_to_means(points, chosen), everyone * 5 // len(rows)
+        assert (distances.argmin(1) == chosen).mean() >= 0.95
+        assert distances[everyone, chosen].sum() <= 1.1 * _distances_to_means(points, bands)[everyone, bands].sum()
 
 
 @pytest.mark.parametrize("sizes", [[1, 1], [2, 0, 2, 1], [4, 3, 2, 1, 0, 0]])
@@ -99,8 +100,11 @@ def test_forecast_covers_each_brand_on_sale_that_had_no_generic_before_the_relea
     forecasts = generic_entry_forecast(spark, data_dir)
     assert_same_rows(forecasts.select("ingredient", "df_route"), select(data_dir, waiting))
     for row in dicts(forecasts):
-        assert 0 < row["chance_in_1_year"] <= row["chance_in_5_years"] <= row["chance_in_horizon"] <= 1
-        assert CURRENT_RELEASE <= row["expected_entry"] <= date(2046, 1, 1)
+        assert 0 < row["chance_in_1_year"] <= row["chance_in_5_years"] <= row["chance_in_20_years"] <= 1
+        median = row["expected_entry"] or date.max
+        assert CURRENT_RELEASE <= median
+        assert (median <= date(2031, 1, 1)) == (row["chance_in_5_years"] >= 0.5)
+        assert (median <= date(2046, 1, 1)) == (row["chance_in_20_years"] >= 0.5)
 
 
 def _markets_with_known_hazard(hazard: float) -> dict[str, list[dict]]:
@@ -130,3 +134,33 @@ def test_forecast_recovers_a_known_hazard_and_holds_up_in_a_backtest(spark, tmp_
     base_rate = bands.actual_entries.sum() / bands.market_count.sum()
     assert bands.expected_entries.sum() == pytest.approx(bands.actual_entries.sum(), rel=0.15)
     assert np.average(bands.mean_squared_error, weights=bands.market_count) < 0.7 * base_rate * (1 - base_rate)
+
+
+def test_backtest_is_calibrated_on_the_sample_and_blind_to_later_patents_and_statuses(spark, sample_dir):
+    listing = current_listing(spark, sample_dir.replace("sf0.01", "sf0.1"), described=True)
+    bands = dicts(backtest(listing))
+    expected, actual = (sum(band[name] for band in bands) for name in ("expected_entries", "actual_entries"))
+    assert abs(expected - actual) <= 2 * actual**0.5
+
+    later = listing.products.select("line_id", "application_number", "product_number").withColumns(
+        {
+            "submission_date": F.lit(date(2021, 1, 1)),
+            "patent_expiry_date": F.lit(date(2050, 1, 1)),
+            "is_delisted": F.lit(False),
+        }
+    )
+    changed = listing._replace(
+        products=listing.products.withColumn("marketing_status", F.lit("DISCN")),
+        patents=listing.patents.unionByName(later, allowMissingColumns=True),
+    )
+    assert_same_rows(backtest(changed), bands)
+
+
+@pytest.mark.parametrize(
+    ("module", "limit", "query"),
+    [(discontinuation, "MAX_ITERATIONS", discontinuation_model), (segments, "MAX_PASSES", applicant_segments)],
+)
+def test_a_fit_that_does_not_converge_is_an_error(spark, sample_dir, monkeypatch, module, limit, query):
+    monkeypatch.setattr(module, limit, 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        query(spark, sample_dir)
