@@ -1,120 +1,64 @@
-"""The most similar documents of every document, exactly, without pairing up all the holders of a common term.
+"""Similar documents for every document, without pairing up all the holders of a common term.
 
-Take the documents that hold a given set of terms, each a given number of times. Their weights on that set differ only
-by their norms, so any other document gains most from those with the least norm. It is thus enough to compare a
-document with the few *leaders* of each set of its own terms, however many documents hold "sodium".
-
-Product names have a handful of terms. For the rare *long* document with too many sets, only its heaviest terms form
-sets, and a second step then checks every pair that could still beat what the leaders gave.
+Every term of a document is a *key*, and so is each pair of terms that are close in its order of rarity. The *leaders*
+of a key are the few documents that give it most weight. A document is compared, on all its terms, with the leaders of
+its own keys. The work thus grows with the number of terms in the index, however long a text or common a term is.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.layout import PRODUCTS
-from feedlake.operators.joins import look_up
 from feedlake.search.index import documents, term_weights
 from feedlake.sinks.scratch import stage
 from feedlake.sources.current import current_rows
 
 NEIGHBOURS = 5
-MAX_SET_TERMS = 10
-
-_PAIR = ["doc_text", "related_text"]
-
-
-def related_documents(index: DataFrame, neighbours: int = NEIGHBOURS, max_set_terms: int = MAX_SET_TERMS) -> DataFrame:
-    """For each document of a ``term_weights`` index, its ``neighbours`` best others by cosine similarity."""
-    entry = F.struct("weight", "term", "term_count", "doc_count")
-    vectors = stage(
-        index.where(F.col("doc_count") > 1)
-        .groupBy("doc_text", "norm")
-        .agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries"))
-        .withColumn("is_long", F.size("entries") > max_set_terms)
-    )
-    best = _best(_compared_with_leaders(vectors, neighbours, max_set_terms), neighbours)
-    if vectors.where("is_long").isEmpty():
-        return best
-    best = stage(best)
-    pairs = best.select(_PAIR).union(_challengers(vectors, best.where(F.col("position") == neighbours))).distinct()
-    return _best(_with_similarity(pairs, vectors), neighbours)
 
+# A term is paired with this many of the next commoner terms of its document.
+PAIR_REACH = 3
 
-def _best(scored: DataFrame, neighbours: int) -> DataFrame:
-    position = F.row_number().over(Window.partitionBy("doc_text").orderBy(F.desc("similarity"), "related_text"))
-    return scored.select(*_PAIR, position.alias("position"), "similarity").where(F.col("position") <= neighbours)
 
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + F.coalesce(value, F.lit(0.0)))
-
-
-def _compared_with_leaders(vectors: DataFrame, neighbours: int, max_set_terms: int) -> DataFrame:
-    """Similarities to the leaders of each set of terms: true ones, or lower bounds if a document is long.
-
-    A leader of a set also leads every larger set that it holds, so a pair's largest sum covers all its shared terms.
-    """
-    heaviest = F.transform(
-        F.slice("entries", 1, max_set_terms),
-        lambda entry: F.struct(*(entry[name].alias(name) for name in ("term", "term_count", "weight"))),
-    )
-    masks = F.sequence(F.lit(1), F.pow(2, F.size("entries")).cast("int") - 1)
-    sets = (
-        vectors.withColumn("entries", F.sort_array(heaviest))
-        .withColumn("mask", F.explode(masks))
-        .withColumn("held", F.filter("entries", lambda _, index: F.bit_get("mask", index) == 1))
-        .select("doc_text", "norm", F.array_join("held.term", " ").alias("terms"), "held.term_count", "held.weight")
-    )
-    # Spark applies the limit in each task before the shuffle. A document may lead itself, hence one leader more.
-    rank = F.row_number().over(Window.partitionBy("terms", "term_count").orderBy("norm", "doc_text"))
-    leaders = (
-        sets.withColumn("rank", rank)
-        .where(F.col("rank") <= neighbours + 1)
-        .select("terms", F.col("doc_text").alias("related_text"), F.col("weight").alias("related_weight"))
-    )
+def related_documents(index: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
+    """For each document of a ``term_weights`` index, the ``neighbours`` best others found, with their true cosine."""
+    vectors = document_vectors(index)
+    weights = vectors.select("doc", "doc_text", F.map_from_arrays("entries.term", "entries.weight"))
+    products = F.map_zip_with("own_weights", "related_weights", lambda _, own, other: F.zeroifnull(own * other))
+    position = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("similarity"), "related_text"))
     return (
-        sets.join(leaders, "terms")
-        .where(F.col("doc_text") != F.col("related_text"))
-        .groupBy(_PAIR)
-        .agg(F.max(_total(F.zip_with("weight", "related_weight", lambda own, other: own * other))).alias("similarity"))
+        candidate_pairs(vectors, neighbours)
+        .join(weights.toDF("related", "related_text", "related_weights"), "related")
+        .join(weights.toDF("doc", "doc_text", "own_weights"), "doc")
+        .withColumn("similarity", F.aggregate(F.map_values(products), F.lit(0.0), lambda total, part: total + part))
+        .select("doc_text", "related_text", position.alias("position"), "similarity")
+        .where(F.col("position") <= neighbours)
     )
 
 
-def _challengers(vectors: DataFrame, last_places: DataFrame) -> DataFrame:
-    """The pairs with a long document on either side that could beat the last place of the first side.
-
-    A document looks up only its rarer terms: it skips its commonest ones for as long as they could not beat its last
-    place even together and against the greatest weights in the index (the MaxScore rule of Turtle and Flood, 1995).
-    """
-    postings = vectors.select("doc_text", "is_long", F.inline("entries"))
-    # Long documents look among all others, and the rest only among long ones.
-    seekers = F.when(F.col("is_long"), F.lit([True, False])).otherwise(F.lit([True]))
-    offers = postings.select(
-        "term", F.explode(seekers).alias("is_long"), F.col("doc_text").alias("related_text"), "weight"
-    )
-    greatest = offers.groupBy("term", "is_long").agg(F.max("weight").alias("greatest_weight"))
-    commonest_first = Window.partitionBy("doc_text").orderBy(F.desc("doc_count"), "term")
-    return (
-        look_up(postings, greatest, ["term", "is_long"])
-        .join(last_places.select("doc_text", "similarity"), "doc_text", "left")
-        .withColumn("reach", F.sum(F.col("weight") * F.col("greatest_weight")).over(commonest_first))
-        .where(F.col("reach") > F.coalesce("similarity", F.lit(0.0)))
-        .join(offers, ["term", "is_long"])
-        .where(F.col("doc_text") != F.col("related_text"))
-        .select(_PAIR)
-    )
+def document_vectors(index: DataFrame) -> DataFrame:
+    """Each document that shares a term, with a number ``doc`` and the ``entries`` of those terms, rarest first."""
+    entries = F.sort_array(F.collect_list(F.struct("doc_count", "term", "weight"))).alias("entries")
+    vectors = index.where(F.col("doc_count") > 1).groupBy("doc_text").agg(entries)
+    return stage(vectors.withColumn("doc", F.monotonically_increasing_id()))
 
 
-def _with_similarity(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    weights = vectors.select("doc_text", F.map_from_arrays("entries.term", "entries.weight"))
-    products = F.map_zip_with("own_weights", "related_weights", lambda _, own, other: own * other)
-    return (
-        pairs.join(weights.toDF("related_text", "related_weights"), "related_text")
-        .join(weights.toDF("doc_text", "own_weights"), "doc_text")
-        .withColumn("similarity", _total(F.map_values(products)))
+def candidate_pairs(vectors: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
+    """Each ``doc`` with every ``related`` one that leads one of its keys."""
+    with_partners = F.transform("entries", lambda _, place: F.slice("entries", place + 1, PAIR_REACH + 1))
+    first, second = F.col("run")[0], F.col("second")
+    keys = (
+        vectors.select("doc", F.xxhash64("doc_text").alias("draw"), F.explode(with_partners).alias("run"))
+        .withColumn("second", F.explode("run"))
+        .withColumn("key", F.xxhash64(first["term"], second["term"]))
+        .select("doc", "draw", "key", (first["weight"] * second["weight"]).alias("weight"))
     )
+    # Spark applies the limit in each task before the shuffle. A document may lead itself, hence one leader more.
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("weight"), "draw"))
+    ranked = keys.select("key", F.col("doc").alias("related"), rank.alias("rank"))
+    pairs = keys.join(ranked.where(F.col("rank") <= neighbours + 1).hint("rebalance"), "key").select("doc", "related")
+    return pairs.where(F.col("doc") != F.col("related")).distinct()
 
 
 def related_products_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most similar entries for every entry of the current gold search text, to suggest related products."""
+    """Five similar entries for every entry of the current gold search text, to suggest related products."""
     return related_documents(term_weights(documents(current_rows(spark, data_dir, PRODUCTS))))

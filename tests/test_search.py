@@ -1,4 +1,4 @@
-"""Related entries equal those of comparing all pairs, and dense vectors find a drug under its other names."""
+"""Related entries come close to those of comparing all pairs, and dense vectors find a drug under its other names."""
 
 import random
 from collections import defaultdict
@@ -9,15 +9,16 @@ import pytest
 from feedlake.layout import PRODUCTS
 from feedlake.operators.cleaning import clean
 from feedlake.search.index import documents, search_term_weights, term_weights
-from feedlake.search.related import related_documents, related_products_search
+from feedlake.search.related import candidate_pairs, document_vectors, related_documents, related_products_search
 from feedlake.search.vectors import embed, learn_term_vectors, search_entries, search_text_vectors
 from feedlake.sources.current import current_rows
 from tests.support.compare import defined_rows, dicts, select
 from tests.support.inputs import frame, product
 
 
-def _assert_best_five(related: list[dict], index: list[dict]) -> None:
-    vectors, found = defaultdict(dict), defaultdict(list)
+def _share_of_best_five(related: list[dict], index: list[dict]) -> float:
+    """Check that every reported similarity is true, and compare their sum with that of the best possible."""
+    vectors, found, best_total = defaultdict(dict), defaultdict(list), 0
     for row in index:
         vectors[row["doc_text"]][row["term"]] = row["weight"]
     for row in sorted(related, key=lambda row: row["position"]):
@@ -29,21 +30,38 @@ def _assert_best_five(related: list[dict], index: list[dict]) -> None:
             if other != text and (shared := own.keys() & weights.keys())
         }
         best = sorted(similarities.values(), reverse=True)[:5]
+        best_total += sum(best)
+        true_values = [similarities.pop(row["related_text"]) for row in found[text]]
         assert [row["position"] for row in found[text]] == list(range(1, len(best) + 1))
-        assert [row["similarity"] for row in found[text]] == pytest.approx(best)
-        assert [similarities.pop(row["related_text"]) for row in found[text]] == pytest.approx(best)
+        assert [row["similarity"] for row in found[text]] == pytest.approx(true_values)
+        assert true_values == pytest.approx(sorted(true_values, reverse=True))
+    return sum(row["similarity"] for row in related) / best_total if best_total else 1
+
+
+def _index_of_names(spark, count: int, lengths: list[int]):
+    dice, words = random.Random(4), [f"w{number}" for number in range(60)]
+    names = (" ".join(dice.choices(words, k=dice.choice(lengths))) for _ in range(count))
+    return term_weights(
+        documents(clean(PRODUCTS, frame(spark, "raw_products", [product(trade_name=name) for name in names])))
+    )
 
 
 def test_related_products(spark, data_dir):
-    _assert_best_five(dicts(related_products_search(spark, data_dir)), defined_rows(search_term_weights, data_dir))
+    related, index = dicts(related_products_search(spark, data_dir)), defined_rows(search_term_weights, data_dir)
+    assert _share_of_best_five(related, index) >= 0.97
+
+
+@pytest.mark.parametrize("lengths", [[12], [1, 2, 3, 9, 25, 200]])
+def test_related_entries_of_long_documents(spark, lengths):
+    index = _index_of_names(spark, 400, lengths)
+    assert _share_of_best_five(dicts(related_documents(index)), dicts(index)) >= 0.95
 
 
-def test_related_entries_of_long_documents_are_exact_too(spark):
-    dice, words = random.Random(4), [f"w{number}" for number in range(40)]
-    names = (" ".join(dice.choices(words, range(1, 41), k=dice.choice([1, 2, 3, 9, 25]))) for _ in range(150))
-    products = frame(spark, "raw_products", [product(trade_name=name) for name in names])
-    index = term_weights(documents(clean(PRODUCTS, products)))
-    _assert_best_five(dicts(related_documents(index, max_set_terms=3)), dicts(index))
+def test_candidates_grow_in_step_with_the_documents(spark):
+    fewer, more = (
+        candidate_pairs(document_vectors(_index_of_names(spark, count, [12]))).count() for count in (1000, 2000)
+    )
+    assert more <= 2.3 * fewer
 
 
 def test_every_entry_gets_a_unit_vector(spark, data_dir):
