@@ -9,61 +9,77 @@ from pyspark.sql import DataFrame
 
 from feedlake.definitions import named_queries
 from feedlake.layout import KINDS
-from feedlake.plans.refresh import RefreshReport, refresh, resume
+from feedlake.plans.catch_up import catch_up
+from feedlake.plans.intake import take_in_folder
+from feedlake.plans.refresh import RefreshReport, refresh, refresh_deliveries, resume
 from feedlake.session import build_session
 from feedlake.sinks.database import export_layers
 from feedlake.sinks.warehouse import Warehouse
-from feedlake.sources.folders import read_archive_folder, read_release_folder, stream_archive_folder
-from feedlake.sources.tables import read_table, stream_table, table_path
-from feedlake.streaming.archives import start_refresh
+from feedlake.sources.folders import read_archive_folder, read_file_folder
+from feedlake.sources.release import read_release_folder
+from feedlake.sources.tables import past_listing, read_table, stream_table, table_path
+from feedlake.streaming.archives import start_folder_refresh, start_refresh
 
 # The exit status of a strict run that finished although some of its archives failed.
 ARCHIVES_FAILED = 3
 
 
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), options.warehouse, options.catalog_prefix)
+
+
 def _refresh(options: argparse.Namespace) -> int | None:
-    """Load archives through bronze, silver and gold."""
-    spark = build_session()
-    if options.from_table:
-        archives = read_table(spark, options.source, "landed_archives")
+    """Load archives, or deliveries of unpacked files, through bronze, silver and gold."""
+    if options.unpacked:
+        table, read_folder, load = "landed_files", read_file_folder, refresh_deliveries
     else:
-        archives = read_archive_folder(spark, options.source)
-    failures = _report(refresh(archives, Warehouse(spark, options.warehouse), options.run_id))
+        table, read_folder, load = "landed_archives", read_archive_folder, refresh
+    spark = build_session()
+    landed = read_table(spark, options.source, table) if options.from_table else read_folder(spark, options.source)
+    failures = _report(load(landed, _warehouse(options), options.run_id, guarded=options.guarded))
     return ARCHIVES_FAILED if failures and options.strict else None
 
 
+def _intake(options: argparse.Namespace) -> None:
+    """Take a folder of ZIP downloads and loose files into bronze, and log every file."""
+    take_in_folder(options.source, _warehouse(options), options.run_id).groupBy("kind", "state").count().show()
+
+
+def _catch_up(options: argparse.Namespace) -> None:
+    """Load the past releases that are new or have gained late lines."""
+    catch_up(past_listing(build_session(), options.data_dir), _warehouse(options)).orderBy("release_date").show()
+
+
 def _resume(options: argparse.Namespace) -> None:
     """Finish the runs that were stopped midway."""
-    for report in resume(Warehouse(build_session(), options.warehouse)):
+    for report in resume(_warehouse(options)):
         _report(report)
 
 
 def _report(report: RefreshReport) -> dict[str, int]:
     failures = report.failure_counts()
-    print(f"run {report.run_id} finished; failed archives: {failures or 'none'}; details are in control_run_log")
+    print(f"run {report.run_id} finished; failed archives: {failures or 'none'}; details are in control.run_log")
     return failures
 
 
 def _watch(options: argparse.Namespace) -> None:
     """Load only the archives that have landed since the last time."""
-    spark = build_session()
     if options.from_table:
-        archives = stream_table(spark, options.source, "landed_archives")
+        archives = stream_table(build_session(), options.source, "landed_archives")
+        start_refresh(archives, _warehouse(options), options.every).awaitTermination()
     else:
-        archives = stream_archive_folder(spark, options.source)
-    start_refresh(archives, Warehouse(spark, options.warehouse), options.every).awaitTermination()
+        start_folder_refresh(options.source, _warehouse(options), options.every).awaitTermination()
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Run Spark SQL over a warehouse, whose tables have names such as gold_enriched_products."""
-    spark = build_session()
-    Warehouse(spark, options.warehouse).create_views()
-    _deliver(spark.sql(options.statement), options.output)
+    """Run Spark SQL over a warehouse, whose tables have names such as gold.enriched_products."""
+    _warehouse(options).publish()
+    _deliver(build_session().sql(options.statement), options.output)
 
 
 def _export(options: argparse.Namespace) -> None:
     """Copy a warehouse's layers to a database."""
-    written = export_layers(Warehouse(build_session(), options.warehouse), options.jdbc_url, options.bronze_run_id)
+    written = export_layers(_warehouse(options), options.jdbc_url, options.bronze_run_id)
     print("exported", ", ".join(written) or "nothing")
 
 
@@ -73,6 +89,11 @@ def _split(options: argparse.Namespace) -> None:
         rows.write.parquet(table_path(options.data_dir, kind.raw_table))
 
 
+def _land(options: argparse.Namespace) -> None:
+    """Copy a folder of unpacked files into the table landed_files of a data folder, for the reports on files."""
+    read_file_folder(build_session(), options.source).write.parquet(table_path(options.data_dir, "landed_files"))
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a named query over the input tables of a data folder."""
     query = named_queries().get(options.name)
@@ -106,10 +127,15 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         for positional in positionals:
             subparser.add_argument(positional)
+        if "warehouse" in positionals:
+            subparser.add_argument("--catalog-prefix", default="", help="goes before the namespaces in Spark's catalog")
         return subparser
 
     batch = command("refresh", _refresh, "source", "warehouse")
-    batch.add_argument("--run-id", help="a name for the run; repeating it does only what is missing")
+    for run in (batch, command("intake", _intake, "source", "warehouse")):
+        run.add_argument("--run-id", help="a name for the run; repeating it does only what is missing")
+    batch.add_argument("--unpacked", action="store_true", help="the source holds text files, not ZIP files")
+    batch.add_argument("--guarded", action="store_true", help="hold back listings that would wipe out most of a table")
     batch.add_argument("--strict", action="store_true", help=f"exit with {ARCHIVES_FAILED} if an archive failed")
     command("resume", _resume, "warehouse")
     stream = command("watch", _watch, "source", "warehouse")
@@ -124,6 +150,8 @@ def _parser() -> argparse.ArgumentParser:
     export = command("export", _export, "warehouse", "jdbc_url")
     export.add_argument("--bronze-run-id", help="also append the bronze lines of this run")
     command("split", _split, "release_folder", "data_dir")
+    command("land", _land, "source", "data_dir")
+    command("catch-up", _catch_up, "data_dir", "warehouse")
     command("list", _list)
     return parser
 

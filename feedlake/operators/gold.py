@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from feedlake.layout import DISCONTINUED, PRODUCT_KEY, Listing
 from feedlake.operators.frames import last_per_key, stack
 from feedlake.operators.joins import fan_out_join
+from feedlake.operators.series import with_position
+from feedlake.sinks.scratch import stage
 
 GOLD_SCHEMA = """
     ingredient string, trade_name string, applicant_short string, strength string, application_number string,
@@ -24,6 +26,9 @@ REQUIRED_COLUMNS = ("ingredient", "trade_name", "applicant_short", "strength", "
 
 ROW_COUNTS = ("product_rows", "patent_rows", "exclusivity_rows")
 
+# The most entries of a list in one row of ``nested_pieces``.
+PIECE_ENTRIES = 100
+
 
 def is_active() -> Column:
     """Whether a cleaned product row is on sale. Only exactly 'DISCN' is not."""
@@ -68,21 +73,52 @@ def nested_view(listing: Listing) -> DataFrame:
     """Gold without its multiplication: one row for each active product, with sorted lists of what protects it.
 
     Rows are first reduced to one for each patent or code, across the cluster. What meets in a product's task is
-    thus only its two finished lists.
+    thus only its two finished lists. Where even those may be too long, use ``nested_pieces``.
     """
-    described = ["trade_name", "ingredient", "marketing_status", "search_vector_text"]
-    products = gold_products(listing.products).select(*PRODUCT_KEY, "line_id", *described)
-    nested = last_per_key(products, PRODUCT_KEY, ["line_id"]).drop("line_id")
-    for name, rows, label, end in (
-        ("patents", listing.patents, "patent_number", "patent_expiry_date"),
-        ("exclusivities", listing.exclusivity, "exclusivity_code", "exclusivity_end_date"),
-    ):
-        entries = rows.groupBy(*PRODUCT_KEY, label).agg(F.max(end).alias(end))
-        lists = entries.groupBy(PRODUCT_KEY).agg(F.sort_array(F.collect_list(F.struct(label, end))).alias(name))
+    nested = _described_products(listing)
+    for name, entries in _protection_entries(listing).items():
+        lists = entries.groupBy(PRODUCT_KEY).agg(F.sort_array(F.collect_list(name)).alias(name))
         nested = nested.join(lists, PRODUCT_KEY, "left").withColumn(name, F.coalesce(name, F.array()))
     return nested
 
 
+def nested_pieces(listing: Listing, max_entries: int = PIECE_ENTRIES) -> DataFrame:
+    """Like ``nested_view``, with as many rows for a product as keep each list within ``max_entries``.
+
+    Joined in order of ``piece_no``, which counts from 0, a product's lists are those of ``nested_view``.
+    """
+    sides = _protection_entries(listing)
+    entries = stack(rows.withColumn("list", F.lit(name)) for name, rows in sides.items())
+    piece_no = F.floor(F.col("position") / max_entries).alias("piece_no")
+    numbered = with_position(entries.dropna(subset=PRODUCT_KEY), [*PRODUCT_KEY, "list"], list(sides))
+    pieces = numbered.groupBy(*PRODUCT_KEY, piece_no).agg(
+        *(F.sort_array(F.collect_list(name)).alias(name) for name in sides)
+    )
+    defaults = {"piece_no": F.zeroifnull("piece_no")} | {name: F.coalesce(name, F.array()) for name in sides}
+    # Only an inner join lets adaptive execution share out a hot product's pieces, so first pieces are joined apart.
+    products = stage(_described_products(listing))
+    firsts = products.join(pieces.where(F.col("piece_no") == 0), PRODUCT_KEY, "left").withColumns(defaults)
+    return firsts.unionByName(products.join(pieces.where(F.col("piece_no") > 0), PRODUCT_KEY))
+
+
+def _described_products(listing: Listing) -> DataFrame:
+    described = ["trade_name", "ingredient", "marketing_status", "search_vector_text"]
+    products = gold_products(listing.products).select(*PRODUCT_KEY, "line_id", *described)
+    return last_per_key(products, PRODUCT_KEY, ["line_id"]).drop("line_id")
+
+
+def _protection_entries(listing: Listing) -> dict[str, DataFrame]:
+    """For each list, every product's distinct patents or codes with their last day, as a struct named after it."""
+    sides = {
+        "patents": (listing.patents, "patent_number", "patent_expiry_date"),
+        "exclusivities": (listing.exclusivity, "exclusivity_code", "exclusivity_end_date"),
+    }
+    return {
+        name: rows.groupBy(*PRODUCT_KEY, label).agg(F.struct(label, F.max(end).alias(end)).alias(name)).drop(label)
+        for name, (rows, label, end) in sides.items()
+    }
+
+
 def gold_rows_per_product_row() -> Column:
     """How many gold rows one product row becomes, from its ``patent_rows`` and ``exclusivity_rows``."""
     return F.greatest("patent_rows", F.lit(1)) * F.greatest("exclusivity_rows", F.lit(1))

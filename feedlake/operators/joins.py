@@ -4,27 +4,49 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import mul
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.frames import shuffle_partitions, spread, stack, without_copies
+from feedlake.sinks.scratch import stage
 
 # A key that yields more joined rows than this is split into lanes of about this size.
 ROWS_PER_LANE = 100_000
 
-# Bounds the broadcast table of split keys. A key that is not among them yields under 1/10,000 of all rows.
-MAX_SPLIT_KEYS = 10_000
-
-# The most narrow rows that are broadcast: some tens of megabytes.
+# The most that is broadcast.
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Count narrow ``rows`` and mark them for broadcast if they are few, so the table they join is not shuffled.
+    """Measure ``rows`` and mark them for broadcast if they are few and small, so the table they join is not shuffled.
 
     Otherwise they are left to a shuffle join whose hot partitions can be split, as in ``look_up``.
     """
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows.hint("rebalance").hint("merge")
+    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(_row_bytes(rows)))).first()
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES else _for_shuffle(rows)
+
+
+def pinned_if_few(rows: DataFrame) -> DataFrame:
+    """Like ``broadcast_if_few`` for rows that are costly to compute and usually few: those are computed only once."""
+    is_narrow = _row_bytes(rows) <= MAX_BROADCAST_BYTES // max(MAX_BROADCAST_ROWS, 1)
+    narrow = rows.select(
+        *(F.when(is_narrow, F.col(name)).alias(name) for name in rows.columns), is_narrow.alias("_fits")
+    )
+    fetched = narrow.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if len(fetched) > MAX_BROADCAST_ROWS or len(fetched.filter(fetched["_fits"])) < len(fetched):
+        return broadcast_if_few(stage(rows))
+    return F.broadcast(rows.sparkSession.createDataFrame(fetched.drop("_fits")))
+
+
+def _for_shuffle(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance").hint("merge")
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    varying = [name for name, kind in rows.dtypes if kind in ("string", "binary") or "<" in kind]
+    sizes = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
+    return sum(sizes, F.lit(8 * len(rows.columns)).cast("long"))
 
 
 def look_up(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -56,12 +78,11 @@ def fan_out_join(
     rows of one ``row_id`` count once; doing that here spares the first pass a shuffle.
     """
     sides = [left, *rights]
-    hot_keys = _hot_keys(sides, key, rows_per_lane, max_lanes=8 * shuffle_partitions(left)).toArrow()
-    plan = F.broadcast(left.sparkSession.createDataFrame(hot_keys))
+    plan = pinned_if_few(_hot_keys(sides, key, rows_per_lane, max_lanes=8 * shuffle_partitions(left)))
     if drop_copies:
         sides = [without_copies(side, [row_id]) for side in sides]
     joined, *laned_rights = (_in_lanes(side, number, plan, key, row_id) for number, side in enumerate(sides))
-    if hot_keys.num_rows:
+    if not plan.isEmpty():
         joined = spread(joined, [*key, "_lane"])
     for number, right in enumerate(laned_rights, start=1):
         # Never broadcast: listings compress so well that their size on disk says little about their size in memory.
@@ -82,14 +103,10 @@ def _hot_keys(sides: Sequence[DataFrame], key: Sequence[str], rows_per_lane: int
     return (
         tagged.groupBy(*key)
         .agg(
-            joined_rows.alias("_rows"),
             F.least(F.ceil(joined_rows / rows_per_lane), largest, F.lit(max_lanes)).cast("int").alias("_lanes"),
             (F.array_position(F.array(*counts), largest) - 1).alias("_dealt_side"),
         )
         .where(F.col("_lanes") > 1)
-        .orderBy(F.desc("_rows"))
-        .limit(MAX_SPLIT_KEYS)
-        .drop("_rows")
     )
 
 

@@ -5,39 +5,37 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.identifiers import application_number, product_number
 from feedlake.functions.text import strip
-from feedlake.layout import KINDS, PRODUCT_KEY, PRODUCTS
+from feedlake.layout import KINDS, PRODUCT_KEY
 from feedlake.operators.bronze import bronze_text
 from feedlake.operators.frames import stack
 from feedlake.operators.gold import ROW_COUNTS, gold_rows_per_product_row, is_active
 from feedlake.operators.validation import CHECKED_FIELDS, is_dropped, is_invalid
-from feedlake.sources.archives import BROKEN_ARCHIVE, listing_pieces
 from feedlake.sources.delimited import is_data_line, pick_fields, with_positions
-from feedlake.sources.lines import numbered_lines, to_blocks
+from feedlake.sources.lines import numbered_lines
 
 BROKEN, NO_PRODUCTS, INVALID, LOADED = "broken", "no_products", "invalid", "loaded"
 
 _READ_COUNTS = ("bronze_rows", "invalid_rows")
-_LOADED_COUNTS = (*ROW_COUNTS, "gold_rows")
 
 
-def archive_outcomes(members: DataFrame) -> DataFrame:
-    """One row for each archive among unpacked ``members``, with its ``outcome`` and row counts.
+def archive_outcomes(contents: DataFrame, count_gold: bool = False) -> DataFrame:
+    """One row for each archive among the ``contents`` of a run, with its ``outcome`` and row counts.
 
-    An archive with an invalid row still gives bronze its lines. Only a loaded one gives rows to silver and gold.
+    An archive with an invalid row still gives bronze its lines. Only a loaded one gives rows to silver and gold. Its
+    ``gold_rows`` take a shuffle of every product's key, so they are worked out only with ``count_gold``.
     """
-    contents = members.select(
-        "archive_id",
-        "feed_id",
-        "fetched_at",
-        (F.col("state") == BROKEN_ARCHIVE).alias("is_broken"),
-        F.isnotnull("role").alias("has_products"),
+    receipts = contents.select(
+        "archive_id", "feed_id", "fetched_at", "is_broken", F.isnotnull("role").alias("has_products")
     )
+    lines = _counted_lines(contents.where(F.isnotnull("role")))
+    loaded_counts = (*ROW_COUNTS, "gold_rows") if count_gold else ROW_COUNTS
+    counts = (_with_gold_rows(lines) if count_gold else lines).select("archive_id", *_READ_COUNTS, *loaded_counts)
     totals = (
-        stack([contents, _product_counts(to_blocks(listing_pieces(members)))])
+        stack([receipts, counts])
         .groupBy("archive_id")
         .agg(
-            *(F.max(name).alias(name) for name in contents.columns[1:]),
-            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _READ_COUNTS + _LOADED_COUNTS),
+            *(F.max(name).alias(name) for name in receipts.columns[1:]),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[1:]),
         )
     )
     return totals.withColumn("outcome", _outcome()).select(
@@ -46,7 +44,7 @@ def archive_outcomes(members: DataFrame) -> DataFrame:
         "fetched_at",
         "outcome",
         *_READ_COUNTS,
-        *(F.when(F.col("outcome") == LOADED, F.col(name)).otherwise(0).alias(name) for name in _LOADED_COUNTS),
+        *(F.when(F.col("outcome") == LOADED, F.col(name)).otherwise(0).alias(name) for name in loaded_counts),
     )
 
 
@@ -59,29 +57,35 @@ def _outcome() -> Column:
     )
 
 
-def _product_counts(blocks: DataFrame) -> DataFrame:
-    """Row counts for each product of each archive, in one pass. Gold rows are worked out from them, not built."""
+def _counted_lines(blocks: DataFrame) -> DataFrame:
+    """Each line with its archive and product, and a 1 under every count that it belongs to."""
     lines = numbered_lines(with_positions(blocks, CHECKED_FIELDS)).withColumns(
         {"in_bronze": bronze_text() != "", "role": F.when(is_data_line(), F.col("role"))}
     )
     has_role = {kind: F.col("role") == kind.role for kind in KINDS}
     is_kept = {kind: has_role[kind] & ~is_dropped(kind) for kind in KINDS}
+    counts = {
+        "bronze_rows": F.col("in_bronze"),
+        "invalid_rows": F.coalesce(*(F.when(has_role[kind], is_invalid(kind)) for kind in KINDS)),
+        **{count: is_kept[kind] for kind, count in zip(KINDS, ROW_COUNTS)},
+    }
+    ones = (belongs.cast("int").alias(name) for name, belongs in counts.items())
+    return pick_fields(lines, CHECKED_FIELDS).select("archive_id", "appl_no", "product_no", "mkt_type", *ones)
+
+
+def _with_gold_rows(lines: DataFrame) -> DataFrame:
+    """The counts of each product of each archive. Its gold rows are worked out from them, not built."""
+    cleaned = {
+        "application_number": application_number(F.col("appl_no")),
+        "product_number": product_number(F.col("product_no")),
+        "marketing_status": strip(F.col("mkt_type")),
+    }
     return (
-        pick_fields(lines, CHECKED_FIELDS)
-        .withColumns(
-            {
-                "application_number": application_number(F.col("appl_no")),
-                "product_number": product_number(F.col("product_no")),
-                "marketing_status": strip(F.col("mkt_type")),
-            }
-        )
+        lines.withColumns(cleaned)
         .groupBy("archive_id", *PRODUCT_KEY)
         .agg(
-            F.count_if("in_bronze").alias("bronze_rows"),
-            sum(F.count_if(has_role[kind] & is_invalid(kind)) for kind in KINDS).alias("invalid_rows"),
-            *(F.count_if(is_kept[kind]).alias(count) for kind, count in zip(KINDS, ROW_COUNTS)),
-            F.count_if(is_kept[PRODUCTS] & is_active()).alias("active_rows"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in (*_READ_COUNTS, *ROW_COUNTS)),
+            F.count_if((F.col("product_rows") == 1) & is_active()).alias("active_rows"),
         )
         .withColumn("gold_rows", F.col("active_rows") * gold_rows_per_product_row())
-        .select("archive_id", *_READ_COUNTS, *_LOADED_COUNTS)
     )

@@ -1,12 +1,49 @@
 """The calendar of releases. A release is a day, so their number does not grow with the number of lines."""
 
+import uuid
+from collections.abc import Iterable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.functions.bitsets import bits_of, count_bits, word_of
 from feedlake.layout import Listing
 from feedlake.operators.cleaning import clean_listing
+from feedlake.operators.frames import stack
+
+
+class Signature(NamedTuple):
+    """Which lines of a release have landed: how many distinct ones, and a hash of their ids."""
+
+    lines: int
+    digest: int
+
+    def load_id(self, release: date) -> str:
+        """A new load id that records this state of ``release``, so that it is committed together with the rows."""
+        return f"release_{release}_{self.lines}_{self.digest}_{uuid.uuid4().hex}"
+
+
+def release_signatures(*tables: DataFrame) -> dict[date, Signature]:
+    """The signature of each release in any of ``tables``, in order. A line that is sent again does not change it."""
+    lines = stack(
+        rows.select("release_date", "line_id", F.lit(number).alias("table")) for number, rows in enumerate(tables)
+    )
+    line_id = F.col("line_id")
+    words = lines.groupBy("release_date", "table", word_of(line_id).alias("word")).agg(bits_of(line_id).alias("bits"))
+    releases = words.groupBy("release_date").agg(count_bits("bits"), F.bit_xor(F.xxhash64("table", "word", "bits")))
+    return {release: Signature(*values) for release, *values in sorted(releases.collect())}
+
+
+def loaded_signatures(newest_first: Iterable[str]) -> dict[date, Signature]:
+    """The signature with which each release was last loaded, from the ids of a table's loads."""
+    loaded = {}
+    for load_id in newest_first:
+        if load_id.startswith("release_"):
+            _, release, lines, digest, _ = load_id.split("_")
+            loaded.setdefault(date.fromisoformat(release), Signature(int(lines), int(digest)))
+    return loaded
 
 
 def release_dates(lines: DataFrame) -> list[date]:

@@ -1,4 +1,4 @@
-"""Finding each row's predecessor in a series that may be too long for one task."""
+"""Finding each row's predecessor or position in a series that may be too long for one task."""
 
 from collections.abc import Sequence
 
@@ -28,3 +28,22 @@ def with_previous(rows: DataFrame, series: Sequence[str], order: Sequence[str])
     within_range = F.lag(row).over(Window.partitionBy("range_no", *series).orderBy(*order))
     previous = F.coalesce(within_range, F.when(handed_series == own_series, F.col("row_before_range")))
     return ranged.join(F.broadcast(handovers), "range_no").select(*rows.columns, previous.alias("previous"))
+
+
+def with_position(rows: DataFrame, series: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position``, from 0, by the unique ``order`` among rows of equal ``series``.
+
+    As in ``with_previous``, rows are numbered in ranges of even size. Only a range's last series can go on in another.
+    """
+    ranged = stage(rows.repartitionByRange(*series, *order).withColumn("range_no", F.spark_partition_id()))
+    own_series = F.struct(*series)
+    sizes = ranged.groupBy("range_no", *series).count()
+    ends = sizes.groupBy("range_no").agg(F.max(own_series).alias("last"), F.max_by("count", own_series).alias("count"))
+    so_far = F.struct("last", F.sum("count").over(Window.partitionBy("last").orderBy("range_no")).alias("count"))
+    handovers = ends.withColumn("so_far", so_far).select(
+        "range_no", F.lag("so_far").over(Window.orderBy("range_no")).alias("handed")
+    )
+    before = F.when(F.col("handed.last") == own_series, F.col("handed.count")).otherwise(0)
+    within_range = F.row_number().over(Window.partitionBy("range_no", *series).orderBy(*order)) - 1
+    position = (before + within_range).alias("position")
+    return ranged.join(F.broadcast(handovers), "range_no").select(*rows.columns, position)

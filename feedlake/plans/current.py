@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.layout import EXCLUSIVITY, KINDS, PATENTS, PRODUCTS, Listing
 from feedlake.operators.cleaning import clean, clean_listing
 from feedlake.operators.frames import stack
-from feedlake.operators.gold import gold_view, nested_view
+from feedlake.operators.gold import gold_view, nested_pieces, nested_view
 from feedlake.operators.validation import rejected_rows, require_text_numbers, row_accounts, valid_rows
 from feedlake.sinks.warehouse import Warehouse
 from feedlake.sources.current import current_listing, current_rows
@@ -90,3 +90,8 @@ def gold_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_nested_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each current product on sale with lists of its patents and exclusivities, for serving by product."""
     return nested_view(current_listing(spark, data_dir))
+
+
+def gold_nested_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested products in rows of bounded size, so that a product with any number of patents can be served."""
+    return nested_pieces(current_listing(spark, data_dir))

@@ -1,21 +1,35 @@
 """Loading one layer at a time from deliveries of already unpacked files. Deliveries never affect each other."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.layout import EXCLUSIVITY, KINDS, PATENTS, PRODUCTS, Kind, Listing
+from feedlake.layout import EXCLUSIVITY, PATENTS, PRODUCTS, Kind
 from feedlake.operators.bronze import bronze_rows, replayed_rows
 from feedlake.operators.cleaning import clean, clean_listing
 from feedlake.operators.gold import gold_view
+from feedlake.operators.joins import pinned_if_few
 from feedlake.operators.validation import is_invalid, missing_fields
 from feedlake.sinks.scratch import staged
-from feedlake.sinks.table import new_load_id
+from feedlake.sinks.table import Table, new_load_id
 from feedlake.sinks.warehouse import Warehouse
-from feedlake.sources.delimited import raw_rows
+from feedlake.sources.delimited import mixed_rows, raw_rows, unmixed
 from feedlake.sources.lines import listing_blocks
 from feedlake.sources.tables import read_table
 
 
+def unreadable_files(warehouse: Warehouse) -> Table:
+    """The landed files that each run had to skip."""
+    return warehouse.table("control", "unreadable_files")
+
+
+def log_unreadable(files: DataFrame, warehouse: Warehouse, run_id: str) -> None:
+    """Record which of a run's files have no bytes."""
+    unreadable = files.where(F.isnull("file_bytes")).select("delivery_id", "file_id", "file_path")
+    unreadable_files(warehouse).append(unreadable, run_id)
+
+
 def load_bronze(files: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
     """Append the lines of the listing files to bronze. Returns the unreadable files, which are skipped and logged.
 
@@ -23,10 +37,10 @@ def load_bronze(files: DataFrame, warehouse: Warehouse, run_id: str | None = Non
     """
     run_id = run_id or new_load_id()
     lines = bronze_rows(listing_blocks(files), ["delivery_id", "file_id"])
-    unreadable = files.where(F.isnull("file_bytes")).select("delivery_id", "file_id", "file_path")
-    log = warehouse.table("control", "unreadable_files")
-    warehouse.write_together([lambda: warehouse.bronze().append(lines, run_id), lambda: log.append(unreadable, run_id)])
-    return log.read_load(run_id)
+    warehouse.write_together(
+        [partial(warehouse.bronze().append, lines, run_id), partial(log_unreadable, files, warehouse, run_id)]
+    )
+    return unreadable_files(warehouse).read_load(run_id)
 
 
 def load_silver(kind: Kind, files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -36,21 +50,21 @@ def load_silver(kind: Kind, files: DataFrame, warehouse: Warehouse) -> DataFrame
     """
     log = warehouse.table("control", f"failed_{kind.name}_deliveries")
     first = F.min(F.struct("file_id", F.col("line_id").alias("line_number"), missing_fields(kind).alias("lacks")))
-    # Splitting the staged lines twice costs less than staging their fields.
-    with staged(warehouse.spark, listing_blocks(files, [kind]).drop("source_hash")) as blocks:
-        invalid = raw_rows(blocks, [kind]).where(is_invalid(kind)).groupBy("delivery_id")
+    parsed = raw_rows(listing_blocks(files, [kind]), [kind]).drop("source_file", "source_hash", "role")
+    with staged(warehouse.spark, parsed) as rows:
+        invalid = rows.where(is_invalid(kind)).groupBy("delivery_id")
         log.replace(invalid.agg(F.count("*").alias("invalid_rows"), first.alias("first_invalid")))
-        failed = log.read()
-        passing = raw_rows(blocks.join(failed, "delivery_id", "left_anti"), [kind])
+        passing = rows.join(pinned_if_few(log.read().select("delivery_id")), "delivery_id", "left_anti")
         warehouse.silver(kind).replace(clean(kind, passing, keep=["delivery_id"]))
-    return failed
+    return log.read()
 
 
 def load_gold(files: DataFrame, warehouse: Warehouse, include_discontinued: bool = False) -> None:
     """Replace gold straight from the files, without validating. A missing file leaves its side's columns null."""
-    with staged(warehouse.spark, listing_blocks(files).drop("source_hash"), partition_by=["role"]) as blocks:
-        raw = Listing(*(raw_rows(blocks, [kind]) for kind in KINDS))
-        listing = clean_listing(raw, keep=["delivery_id", "line_id"])
+    parsed = mixed_rows(listing_blocks(files)).drop("file_id", "source_file", "source_hash")
+    # Lines are split once. The search for hot keys then reads only the columns of the keys.
+    with staged(warehouse.spark, parsed, partition_by=["role"]) as rows:
+        listing = clean_listing(unmixed(rows), keep=["delivery_id", "line_id"])
         warehouse.gold().replace(gold_view(listing, ["delivery_id"], include_discontinued=include_discontinued))
 
 

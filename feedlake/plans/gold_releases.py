@@ -11,31 +11,46 @@ from feedlake.layout import KINDS, PRODUCT_KEY, Listing
 from feedlake.operators.frames import stack, without_copies
 from feedlake.operators.gold import GOLD_SCHEMA, gold_view, is_active
 from feedlake.operators.joins import broadcast_if_few
-from feedlake.operators.releases import latest_release, release_dates, release_listing
+from feedlake.operators.releases import (
+    Signature,
+    latest_release,
+    loaded_signatures,
+    release_listing,
+    release_signatures,
+)
+from feedlake.sinks.scratch import staged
 from feedlake.sinks.table import Table, new_load_id
 from feedlake.sinks.warehouse import Warehouse
 from feedlake.sources.current import current_listing
 from feedlake.sources.tables import past_listing
 
-_SLICES = "gold/by_release"
+_SLICES = ("gold", "by_release")
 
 
 def backfill_gold(past: Listing, warehouse: Warehouse, again: Collection[date] = ()) -> None:
-    """Build the gold slice of each release that has none yet, and rebuild those named in ``again``."""
+    """Build the gold slice of each release that has none or has gained lines, and of those named in ``again``."""
 
-    def build(release: date) -> None:
-        gold_slice = warehouse.table(_SLICES, release.isoformat())
-        if release in again or not gold_slice.exists():
-            gold = gold_view(release_listing(past, release), drop_copies=True)
-            gold_slice.replace(gold.select(F.lit(release).alias("release_date"), "*"))
+    def build(release: date, signature: Signature) -> None:
+        gold = gold_view(release_listing(past, release), drop_copies=True)
+        dated = gold.select(F.lit(release).alias("release_date"), "*")
+        warehouse.release_slice(*_SLICES, release).replace(dated, signature.load_id(release))
+
+    built = backfilled_releases(warehouse)
+    warehouse.write_together(
+        partial(build, release, signature)
+        for release, signature in release_signatures(*past).items()
+        if signature != built.get(release) or release in again
+    )
 
-    warehouse.write_together(partial(build, release) for release in sorted({*release_dates(past.products), *again}))
+
+def backfilled_releases(warehouse: Warehouse) -> dict[date, Signature]:
+    """The releases that have a gold slice, and the lines that each was built from."""
+    return loaded_signatures(load_id for part in warehouse.release_slices(*_SLICES) for load_id in part.load_ids())
 
 
 def gold_by_release(warehouse: Warehouse) -> DataFrame:
     """All finished gold slices as one table."""
-    no_rows = warehouse.spark.createDataFrame([], f"release_date date, {GOLD_SCHEMA}")
-    return stack([gold_slice.read() for gold_slice in warehouse.tables(_SLICES)] or [no_rows])
+    return warehouse.read_release_slices(*_SLICES, f"release_date date, {GOLD_SCHEMA}")
 
 
 def product_fingerprints(listing: Listing, drop_copies: bool = False) -> DataFrame:
@@ -85,8 +100,10 @@ def update_gold(listing: Listing, warehouse: Warehouse) -> DataFrame:
 
     affected = plans.read_load(run_id)
     keys = broadcast_if_few(affected.select(PRODUCT_KEY))
-    rebuilt = gold_view(Listing(*(_of_products(rows, keys) for rows in listing)))
-    warehouse.gold(PRODUCT_KEY).merge(rebuilt, run_id, delete=affected)
+    gold = warehouse.gold(PRODUCT_KEY)
+    with staged(warehouse.spark, gold_view(Listing(*(_of_products(rows, keys) for rows in listing)))) as rebuilt:
+        _planned_changes(warehouse).replace(_copy_changes(_of_products(gold.read(), keys), rebuilt), run_id)
+        gold.merge(rebuilt, run_id, replacing=affected)
     _finish_last_update(warehouse)
     return row_changes(warehouse).read_load(run_id)
 
@@ -95,15 +112,18 @@ def _affected_products(warehouse: Warehouse) -> Table:
     return warehouse.table("control", "affected_products")
 
 
+def _planned_changes(warehouse: Warehouse) -> Table:
+    return warehouse.table("control", "planned_row_changes")
+
+
 def _finish_last_update(warehouse: Warehouse) -> None:
     """Publish the row changes and fingerprints of the last update if it has reached gold, from stored tables alone."""
     gold, fingerprints, plans = warehouse.gold(), _stored_fingerprints(warehouse), _affected_products(warehouse)
     run_id = next(iter(plans.load_ids()), None)
     if run_id and gold.has_load(run_id) and not fingerprints.has_load(run_id):
-        affected = plans.read_load(run_id)
-        old_rows = _of_products(gold.read_before(run_id), broadcast_if_few(affected.select(PRODUCT_KEY)))
-        row_changes(warehouse).append(_copy_changes(old_rows, gold.read_load(run_id)), run_id)
-        fingerprints.merge(affected.dropna(subset="fingerprint"), run_id, delete=affected)
+        affected = plans.read()
+        row_changes(warehouse).append(_planned_changes(warehouse).read(), run_id)
+        fingerprints.merge(affected.dropna(subset="fingerprint"), run_id, replacing=affected)
 
 
 def _of_products(rows: DataFrame, keys: DataFrame) -> DataFrame:

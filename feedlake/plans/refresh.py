@@ -15,17 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.layout import KINDS, Kind, Listing
+from feedlake.operators.audit import audit_archives
 from feedlake.operators.bronze import bronze_rows
 from feedlake.operators.cleaning import clean
 from feedlake.operators.frames import last_per_key, stack
 from feedlake.operators.gold import ROW_COUNTS, gold_view
+from feedlake.operators.joins import pinned_if_few
 from feedlake.operators.outcomes import LOADED, archive_outcomes
+from feedlake.plans.deliveries import log_unreadable
 from feedlake.sinks.scratch import staged
+from feedlake.sinks.storage import Location
 from feedlake.sinks.table import Table, new_load_id
 from feedlake.sinks.warehouse import Warehouse
-from feedlake.sources.archives import MEMBER_LAYOUT, listing_pieces, unpack
+from feedlake.sources.archives import MEMBER_LAYOUT
 from feedlake.sources.delimited import raw_rows
-from feedlake.sources.lines import to_blocks
+from feedlake.sources.folders import read_file_folder
+from feedlake.sources.runs import archive_contents, delivery_contents
 from feedlake.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -35,6 +40,10 @@ FEED_KEY = ["feed_id"]
 ORIGIN = ["feed_id", "archive_id"]
 _ARCHIVE_ORDER = ["fetched_at", "archive_id"]
 
+# A run keeps its listing lines here until it has finished, in a folder whose name tells if it is guarded.
+_UNFINISHED_RUNS = "landing/unfinished_runs"
+_GUARDED, _PLAIN = "guarded", "plain"
+
 
 @dataclass(frozen=True)
 class RefreshReport:
@@ -58,96 +67,146 @@ def run_log(warehouse: Warehouse) -> Table:
     return warehouse.table("control", "run_log")
 
 
+def audit_log(warehouse: Warehouse) -> Table:
+    """Whether each valid archive of a guarded run was published or held, and why."""
+    return warehouse.table("control", "audit_log")
+
+
 def live_archives(warehouse: Warehouse) -> Table:
-    """For each feed, the archive that it serves and the run that chose it."""
+    """For each feed, the archive that gold serves. This is the last table that a run writes."""
     return warehouse.table("control", "live_archives", key=FEED_KEY)
 
 
 def refresh(
-    archives: DataFrame, warehouse: Warehouse, run_id: str | None = None, stop_after: str = "gold"
+    archives: DataFrame,
+    warehouse: Warehouse,
+    run_id: str | None = None,
+    stop_after: str = "gold",
+    guarded: bool = False,
 ) -> RefreshReport:
     """Load landed ``archives`` into ``warehouse``, layer by layer up to ``stop_after``.
 
-    Bad archives are reported and stop nothing; any other error is raised.
+    Bad archives are reported and stop nothing; any other error is raised. A ``guarded`` run also keeps from silver and
+    gold each valid archive that would take more than half of a table from its feed.
     """
-    if stop_after not in LAYERS:
-        raise ValueError(f"stop_after must be one of {LAYERS}, not {stop_after!r}")
+    return _run(archive_contents(archives), warehouse, run_id, stop_after, guarded)
+
+
+def refresh_deliveries(
+    files: DataFrame, warehouse: Warehouse, run_id: str | None = None, stop_after: str = "gold", guarded: bool = False
+) -> RefreshReport:
+    """Like ``refresh`` for landed files. Each delivery is stored and reported with its id as the ``archive_id``."""
     run_id = run_id or new_load_id()
-    _run_members(warehouse).replace(unpack(archives), run_id)
-    return _load_layers(warehouse, run_id, LAYERS[: LAYERS.index(stop_after) + 1])
+    log_unreadable(files, warehouse, run_id)
+    return _run(delivery_contents(files), warehouse, run_id, stop_after, guarded)
+
+
+def refresh_folder(
+    folder: str, warehouse: Warehouse, run_id: str | None = None, guarded: bool = False
+) -> RefreshReport:
+    """The whole job from a ``folder`` of unpacked text files. Those that cannot be read are logged and left out."""
+    return refresh_deliveries(read_file_folder(warehouse.spark, folder), warehouse, run_id, guarded=guarded)
 
 
 def resume(warehouse: Warehouse) -> list[RefreshReport]:
-    """Finish every stopped run from what it has stored, oldest first.
+    """Finish every stopped run from what it has stored.
 
     A run that stopped while unpacking has stored nothing, and needs ``refresh`` again.
     """
-    finished = set(warehouse.gold().load_ids())
-    stopped = [run_id for run_id in reversed(_run_members(warehouse).load_ids()) if run_id not in finished]
-    return [_load_layers(warehouse, run_id, LAYERS) for run_id in stopped]
+    stored = ((kept, run_id) for kept in _kept_contents(warehouse) for run_id in kept.load_ids())
+    stopped = [(kept, run_id) for kept, run_id in stored if not live_archives(warehouse).has_load(run_id)]
+    return [_load_layers(kept, warehouse, run_id, LAYERS) for kept, run_id in stopped]
 
 
 def check_archives(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """A dry run: log and return how each archive would fare, without changing any layer."""
-    run_id = new_load_id()
-    with staged(warehouse.spark, unpack(archives), **MEMBER_LAYOUT) as members:
-        _log_outcomes(members, warehouse, run_id)
-    return run_log(warehouse).read_load(run_id)
+    """A dry run: return how each archive would fare. This goes to a log of its own, and no layer changes."""
+    run_id, log = new_load_id(), warehouse.table("control", "dry_run_log")
+    with staged(warehouse.spark, archive_contents(archives), **MEMBER_LAYOUT) as contents:
+        log.append(archive_outcomes(contents, count_gold=True).withColumn("run_id", F.lit(run_id)), run_id)
+    return log.read_load(run_id)
 
 
-def _run_members(warehouse: Warehouse) -> Table:
-    return warehouse.table("landing", "run_members", **MEMBER_LAYOUT)
-
-
-def _load_layers(warehouse: Warehouse, run_id: str, layers: tuple[str, ...]) -> RefreshReport:
-    members = _run_members(warehouse).read_load(run_id)
-    warehouse.write_together(partial(step, members, warehouse, run_id) for step in (append_bronze, _log_outcomes))
-    outcomes = run_log(warehouse).read_load(run_id)
+def _run(
+    contents: DataFrame, warehouse: Warehouse, run_id: str | None, stop_after: str, guarded: bool
+) -> RefreshReport:
+    if stop_after not in LAYERS:
+        raise ValueError(f"stop_after must be one of {LAYERS}, not {stop_after!r}")
+    run_id, layers = run_id or new_load_id(), LAYERS[: LAYERS.index(stop_after) + 1]
+    if live_archives(warehouse).has_load(run_id):
+        return RefreshReport(run_id, run_log(warehouse).read_load(run_id))
+    if kept := next((kept for kept in _kept_contents(warehouse) if kept.has_load(run_id)), None):
+        return _load_layers(kept, warehouse, run_id, layers)
+
+    place = f"{warehouse.location}/{_UNFINISHED_RUNS}/{new_load_id()}-{_GUARDED if guarded else _PLAIN}"
+    folder = Location(warehouse.spark, place).create_temporary_folder(outlives_application=True)
+    kept = Table(warehouse.spark, place, **MEMBER_LAYOUT)
+    kept.replace(contents, run_id)
+    report = _load_layers(kept, warehouse, run_id, layers)
+    if layers == LAYERS:
+        folder.remove()
+    return report
+
+
+def _kept_contents(warehouse: Warehouse) -> list[Table]:
+    folders = Location(warehouse.spark, f"{warehouse.location}/{_UNFINISHED_RUNS}/*").matches()
+    return [Table(warehouse.spark, folder) for folder in folders]
+
+
+def _load_layers(kept: Table, warehouse: Warehouse, run_id: str, layers: tuple[str, ...]) -> RefreshReport:
+    contents, log = kept.read(), run_log(warehouse)
+    claims = warehouse.table("control", "claimed_archives", key=FEED_KEY)
+
+    def append_bronze() -> None:
+        warehouse.bronze().append(bronze_rows(contents.where(F.isnotnull("role")), ORIGIN), run_id)
+
+    def judge() -> None:
+        log.append(archive_outcomes(contents).withColumn("run_id", F.lit(run_id)), run_id)
+        if "silver" in layers:
+            accepted = log.read_load(run_id).where(F.col("outcome") == LOADED)
+            if kept.name.endswith(_GUARDED):
+                accepted = _audited(accepted, claims, warehouse, run_id)
+            _claim_feeds(accepted, claims, run_id)
+
+    warehouse.write_together([append_bronze, judge])
     if "silver" in layers:
-        chosen = _choose_archives(outcomes, warehouse, run_id)
-        warehouse.write_together(partial(_replace_silver, kind, members, chosen, warehouse, run_id) for kind in KINDS)
+        # Read back, so that a run that is resumed late leaves alone the feeds that another run has taken over since.
+        claimed = claims.read().where(F.col("run_id") == run_id)
+        chosen = pinned_if_few(claimed.select(ORIGIN))
+        warehouse.write_together(partial(_replace_silver, kind, contents, chosen, warehouse, run_id) for kind in KINDS)
         if "gold" in layers:
-            _replace_gold(chosen, warehouse, run_id)
-    return RefreshReport(run_id, outcomes)
-
-
-def append_bronze(members: DataFrame, warehouse: Warehouse, run_id: str) -> None:
-    """Append the lines of the listing files among unpacked ``members``."""
-    blocks = to_blocks(listing_pieces(members))
-    warehouse.bronze().append(bronze_rows(blocks, ORIGIN), run_id)
-
-
-def _log_outcomes(members: DataFrame, warehouse: Warehouse, run_id: str) -> None:
-    """Append the outcome of each archive among unpacked ``members`` to the run log."""
-    run_log(warehouse).append(archive_outcomes(members).withColumn("run_id", F.lit(run_id)), run_id)
+            listing = Listing(*(warehouse.silver(kind).read().join(chosen, ORIGIN, "left_semi") for kind in KINDS))
+            warehouse.gold(FEED_KEY).merge(gold_view(listing, scope=ORIGIN), run_id, replacing=chosen)
+            live_archives(warehouse).merge(claimed, run_id)
+    return RefreshReport(run_id, log.read_load(run_id))
+
+
+def _audited(accepted: DataFrame, claims: Table, warehouse: Warehouse, run_id: str) -> DataFrame:
+    """Log whether each accepted archive may be published, going on from what the feeds serve, and return those."""
+    log = audit_log(warehouse)
+    if not log.has_load(run_id):
+        served = claims.read() if claims.exists() else accepted.limit(0)
+        both = stack([accepted.withColumn("is_new", F.lit(True)), served.withColumn("is_new", F.lit(False))])
+        archives = both.groupBy(*ORIGIN, "fetched_at", *ROW_COUNTS).agg(
+            F.bool_or("is_new").alias("is_new"), F.bool_or(~F.col("is_new")).alias("is_served")
+        )
+        decisions = audit_archives(archives).where("is_new").drop("is_new", "is_served")
+        log.append(decisions.withColumn("run_id", F.lit(run_id)), run_id)
+    return log.read_load(run_id).where("is_published")
 
 
-def _choose_archives(outcomes: DataFrame, warehouse: Warehouse, run_id: str) -> DataFrame:
-    """Record each feed's newest accepted archive of this run as live, unless the feed already has a newer one."""
-    live = live_archives(warehouse)
-    accepted = outcomes.where(F.col("outcome") == LOADED).select(*FEED_KEY, *_ARCHIVE_ORDER, "run_id")
-    newest = last_per_key(accepted, FEED_KEY, _ARCHIVE_ORDER)
-    if live.exists():
-        served = live.read().select(*FEED_KEY, F.struct(*_ARCHIVE_ORDER).alias("served"))
+def _claim_feeds(accepted: DataFrame, claims: Table, run_id: str) -> None:
+    """Record that each feed is to serve its newest accepted archive of this run, unless it already has a newer one."""
+    newest = last_per_key(accepted.select(*FEED_KEY, *_ARCHIVE_ORDER, *ROW_COUNTS, "run_id"), FEED_KEY, _ARCHIVE_ORDER)
+    if claims.exists():
+        served = claims.read().select(*FEED_KEY, F.struct(*_ARCHIVE_ORDER).alias("served"))
         is_not_older = F.isnull("served") | (F.struct(*_ARCHIVE_ORDER) >= F.col("served"))
         newest = newest.join(served, FEED_KEY, "left").where(is_not_older).drop("served")
-    live.merge(newest, run_id)
-    # Read back, so that a run that is resumed late leaves alone the feeds that another run has taken over since.
-    return live.read().where(F.col("run_id") == run_id).select(ORIGIN)
+    claims.merge(newest, run_id)
 
 
-def _replace_silver(kind: Kind, members: DataFrame, chosen: DataFrame, warehouse: Warehouse, run_id: str) -> None:
-    pieces = listing_pieces(members).join(chosen, "archive_id", "left_semi")
-    rows = clean(kind, raw_rows(to_blocks(pieces), [kind]), keep=[*ORIGIN, "line_id"])
-    warehouse.silver(kind, FEED_KEY).merge(rows, run_id, delete=chosen)
-
-
-def _replace_gold(chosen: DataFrame, warehouse: Warehouse, run_id: str) -> None:
-    gold = warehouse.gold(FEED_KEY)
-    if not gold.has_load(run_id):
-        listing = Listing(*(warehouse.silver(kind).read_load(run_id) for kind in KINDS))
-        listing = listing._replace(products=listing.products.join(chosen, "archive_id", "left_semi"))
-        gold.merge(gold_view(listing, scope=ORIGIN), run_id, delete=chosen)
+def _replace_silver(kind: Kind, contents: DataFrame, chosen: DataFrame, warehouse: Warehouse, run_id: str) -> None:
+    rows = clean(kind, raw_rows(contents.join(chosen, ORIGIN, "left_semi"), [kind]), keep=[*ORIGIN, "line_id"])
+    warehouse.silver(kind, FEED_KEY).merge(rows, run_id, replacing=chosen)
 
 
 def stored_row_counts(warehouse: Warehouse) -> DataFrame:
@@ -177,7 +236,7 @@ def full_refresh(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def refresh_outcomes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write and return the run log alone: how each archive's run ends, and the rows it gives each layer."""
+    """Write and return the log of a dry run: how each archive's run ends, and the rows it gives each layer."""
     outcomes = check_archives(read_table(spark, data_dir, "landed_archives"), Warehouse.at(spark, target))
     return outcomes.drop("fetched_at", "run_id")
 
@@ -206,3 +265,18 @@ def refresh_after_stop(spark: SparkSession, data_dir: str, target: str | None =
     return stored_row_counts(warehouse).select(
         "archive_id", "feed_id", "is_live", "bronze_rows", silver_rows, "gold_rows"
     )
+
+
+def guarded_publish(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Run the whole job, holding back listings that would wipe out most of a table, and return each decision."""
+    warehouse = Warehouse.at(spark, target)
+    report = refresh(read_table(spark, data_dir, "landed_archives"), warehouse, guarded=True)
+    live = live_archives(warehouse).read().select("archive_id", F.lit(True).alias("is_live"))
+    gold_rows = warehouse.gold().read().groupBy("archive_id").agg(F.count("*").alias("gold_rows"))
+    return (
+        audit_log(warehouse)
+        .read_load(report.run_id)
+        .select("archive_id", "feed_id", "baseline_archive_id", "shrunk_tables", "is_published")
+        .join(live.join(gold_rows, "archive_id", "left"), "archive_id", "left")
+        .fillna({"is_live": False, "gold_rows": 0})
+    )

@@ -1,10 +1,10 @@
 """Keeping keyed silver tables up to date release by release, instead of replacing them with the newest listing.
 
-A release is a full listing and touches nearly every key, so products and patents are folded into a new copy of their
-table. An exclusivity sync changes few keys and writes only those.
+A release is a full listing and touches nearly every key, so it is folded into a new copy of the table. Each load
+records which lines its release had, and a release that has since gained late lines is applied again.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,9 @@ from feedlake.functions.text import non_empty
 from feedlake.layout import EXCLUSIVITY, EXCLUSIVITY_KEY, PATENT_KEY, PATENTS, PRODUCTS, Kind
 from feedlake.operators.cleaning import clean, silver_names
 from feedlake.operators.frames import last_per_key
-from feedlake.operators.releases import latest_release, of_release, release_dates
+from feedlake.operators.releases import latest_release, loaded_signatures, of_release, release_signatures
 from feedlake.operators.validation import is_invalid, rejected_rows, valid_rows
-from feedlake.sinks.table import new_load_id
+from feedlake.sinks.table import Table, new_load_id
 from feedlake.sinks.warehouse import Warehouse
 from feedlake.sources.tables import read_table
 
@@ -24,8 +24,8 @@ from feedlake.sources.tables import read_table
 Fold = Callable[[DataFrame, DataFrame | None, date | None], DataFrame]
 
 
-def upsert_products(lines: DataFrame, warehouse: Warehouse, again: Collection[date] = ()) -> None:
-    """Upsert each unfinished release of product ``lines``, and those named in ``again``, by record id.
+def upsert_products(lines: DataFrame, warehouse: Warehouse) -> None:
+    """Upsert by record id each release of product ``lines`` that is new or has changed. Give whole releases.
 
     An id keeps the row of its latest release and line, so the order in which releases are applied does not matter.
     """
@@ -33,11 +33,11 @@ def upsert_products(lines: DataFrame, warehouse: Warehouse, again: Collection[da
     def fold(rows: DataFrame, stored: DataFrame | None, _newest: date | None) -> DataFrame:
         return _upserted(stored, last_per_key(rows, ["record_id"], ["line_id"]).drop("line_id"), ["record_id"])
 
-    _apply_releases(PRODUCTS, lines, warehouse, fold, again)
+    _apply_releases(PRODUCTS, lines, warehouse, fold)
 
 
-def merge_patents(lines: DataFrame, warehouse: Warehouse, again: Collection[date] = ()) -> None:
-    """Merge each unfinished release of patent ``lines``, and those named in ``again``, by product and patent.
+def merge_patents(lines: DataFrame, warehouse: Warehouse) -> None:
+    """Merge by product and patent each release of patent ``lines`` that is new or has changed. Give whole releases.
 
     A key that the newest release lacks stays in the table, with ``is_listed`` false.
     """
@@ -47,7 +47,7 @@ def merge_patents(lines: DataFrame, warehouse: Warehouse, again: Collection[date
         listings = last_per_key(rows, PATENT_KEY, ["line_id"], use_codes=use_codes).drop("line_id", "patent_use_code")
         return _upserted(stored, listings, PATENT_KEY).withColumn("is_listed", F.col("last_release") == F.lit(newest))
 
-    _apply_releases(PATENTS, lines, warehouse, fold, again)
+    _apply_releases(PATENTS, lines, warehouse, fold)
 
 
 def _upserted(stored: DataFrame | None, listed: DataFrame, key: list[str]) -> DataFrame:
@@ -68,21 +68,21 @@ def _upserted(stored: DataFrame | None, listed: DataFrame, key: list[str]) -> Da
     return both.select(*key, *(value.alias(name) for name, value in values.items()))
 
 
-def _apply_releases(kind: Kind, lines: DataFrame, warehouse: Warehouse, fold: Fold, again: Collection[date]) -> None:
+def _apply_releases(kind: Kind, lines: DataFrame, warehouse: Warehouse, fold: Fold) -> None:
     """Quarantine the invalid rows of the pending releases, then fold in each release as one load named after it."""
-    silver = warehouse.silver(kind)
-    finished = {date.fromisoformat(name.split("_")[1]) for name in silver.load_ids() if name.startswith("release_")}
-    pending = [release for release in release_dates(lines) if release not in finished or release in again]
-    invalid = lines.where(F.col("release_date").isin(pending) & is_invalid(kind))
-    warehouse.quarantine(kind, key=["release_date"]).merge(rejected_rows(kind, invalid))
+    silver, quarantine = warehouse.silver(kind), warehouse.quarantine(kind, key=["release_date"])
+    loaded = loaded_signatures(silver.load_ids())
+    pending = {release: now for release, now in release_signatures(lines).items() if now != loaded.get(release)}
+    if pending or not quarantine.exists():
+        quarantine.merge(rejected_rows(kind, lines.where(F.col("release_date").isin(list(pending)) & is_invalid(kind))))
 
     rows = clean(kind, valid_rows(kind, lines), keep=["line_id", "release_date"])
     rows = rows.withColumns({"first_release": F.col("release_date"), "last_release": F.col("release_date")})
-    for release in pending:
-        finished.add(release)
+    for release, signature in pending.items():
+        loaded[release] = signature
         stored = silver.read() if silver.exists() else None
-        folded = fold(of_release(rows, release).drop("release_date"), stored, max(finished))
-        silver.replace(folded, f"release_{release}_{new_load_id()}")
+        folded = fold(of_release(rows, release).drop("release_date"), stored, max(loaded))
+        silver.replace(folded, signature.load_id(release))
     if not silver.exists():
         silver.replace(fold(rows.drop("release_date"), None, None))
 
@@ -93,10 +93,19 @@ def exclusivity_end_dates(raw: DataFrame) -> DataFrame:
     return rows.groupBy(EXCLUSIVITY_KEY).agg(F.max("exclusivity_end_date").alias("exclusivity_end_date"))
 
 
+def exclusivity_actions(warehouse: Warehouse) -> Table:
+    """What each sync did to each key."""
+    return warehouse.table("control", "exclusivity_actions")
+
+
 def sync_exclusivity(raw: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
-    """Bring the stored exclusivities to the listing ``raw`` in one change. Returns the logged action of each key."""
+    """Bring the stored exclusivities to the listing ``raw`` in one change. Returns the logged action of each key.
+
+    Actions are logged only once they have taken effect. Those of a sync that stopped in between are logged first.
+    """
+    _log_last_sync(warehouse)
     run_id = run_id or new_load_id()
-    silver, log = warehouse.silver(EXCLUSIVITY, EXCLUSIVITY_KEY), warehouse.table("control", "exclusivity_actions")
+    silver, plan = warehouse.silver(EXCLUSIVITY, EXCLUSIVITY_KEY), _planned_actions(warehouse)
     listed = exclusivity_end_dates(raw)
     old, new = (
         rows.withColumnRenamed("exclusivity_end_date", f"{side}_end_date").withColumn(f"in_{side}", F.lit(True))
@@ -109,16 +118,23 @@ def sync_exclusivity(raw: DataFrame, warehouse: Warehouse, run_id: str | None =
         .otherwise("update")
     )
     compared = old.join(new, EXCLUSIVITY_KEY, "full")
-    log.append(compared.select(*EXCLUSIVITY_KEY, action.alias("action"), "old_end_date", "new_end_date"), run_id)
-
-    actions = log.read_load(run_id)
-    written = actions.where(F.col("action").isin("insert", "update"))
-    silver.merge(
-        written.select(*EXCLUSIVITY_KEY, F.col("new_end_date").alias("exclusivity_end_date")),
-        run_id,
-        delete=actions.where(F.col("action") == "delete"),
-    )
-    return actions
+    plan.replace(compared.select(*EXCLUSIVITY_KEY, action.alias("action"), "old_end_date", "new_end_date"), run_id)
+
+    staying = plan.read_load(run_id).where(F.col("action") != "delete")
+    silver.replace(staying.select(*EXCLUSIVITY_KEY, F.col("new_end_date").alias("exclusivity_end_date")), run_id)
+    _log_last_sync(warehouse)
+    return exclusivity_actions(warehouse).read_load(run_id)
+
+
+def _planned_actions(warehouse: Warehouse) -> Table:
+    return warehouse.table("control", "planned_exclusivity_actions")
+
+
+def _log_last_sync(warehouse: Warehouse) -> None:
+    plan = _planned_actions(warehouse)
+    run_id = next(iter(plan.load_ids()), None)
+    if run_id and warehouse.silver(EXCLUSIVITY).has_load(run_id):
+        exclusivity_actions(warehouse).append(plan.read(), run_id)
 
 
 def silver_products_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

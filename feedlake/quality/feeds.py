@@ -1,40 +1,53 @@
-"""Checks on feeds. A feed whose archives fail goes on serving its last good listing, which hides that it is stale."""
+"""Checks on feeds. A feed whose archives fail or wait goes on serving its last good listing, which hides its age."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.dates import SECONDS_PER_DAY
-from feedlake.operators.joins import look_up
+from feedlake.operators.frames import stack
 from feedlake.operators.outcomes import LOADED
-from feedlake.plans.refresh import check_archives
+from feedlake.plans.refresh import live_archives, refresh, run_log
 from feedlake.sinks.warehouse import Warehouse
 from feedlake.sources.tables import read_table
 
+# The outcome of an archive that has landed, but that no run has looked at yet.
+WAITING = "waiting"
 
-def feed_freshness(outcomes: DataFrame) -> DataFrame:
-    """For each feed in a run log, the archive that it serves, and how many newer ones have failed and why.
 
-    ``days_behind`` is the time from the live archive to the newest; it is null for a feed that serves nothing.
+def feed_freshness(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """For each feed, the archive that the warehouse serves, and how many newer ones have failed or are still waiting.
+
+    ``days_behind`` is the time from the live archive to the newest; it is null for a feed that serves nothing. Only the
+    ids and times of the ``landed`` archives are read, and nothing is written.
     """
     position = F.struct("fetched_at", "archive_id")
-    archives = outcomes.select("feed_id", position.alias("position"), "outcome").distinct()
-    is_loaded = F.col("outcome") == LOADED
-    live = archives.where(is_loaded).groupBy("feed_id").agg(F.max("position").alias("live"))
-    seconds_behind = F.unix_seconds(F.max("position.fetched_at")) - F.unix_seconds(F.max("live.fetched_at"))
+    logged = run_log(warehouse).read()
+    served = live_archives(warehouse).read() if live_archives(warehouse).exists() else logged.limit(0)
+    archives = (
+        stack([landed.select("feed_id", "fetched_at", "archive_id"), logged])
+        .groupBy("feed_id", "fetched_at", "archive_id")
+        .agg(F.coalesce(F.max("outcome"), F.lit(WAITING)).alias("outcome"))
+    )
+    has_failed = ~F.col("outcome").isin(LOADED, WAITING)
+    seconds_behind = F.unix_seconds(F.max("fetched_at")) - F.unix_seconds(F.max("live.fetched_at"))
     return (
-        look_up(archives, live, ["feed_id"], "left")
+        archives.join(served.select("feed_id", position.alias("live")), "feed_id", "left")
         .groupBy("feed_id")
         .agg(
             F.count("*").alias("archive_count"),
-            F.count_if(~is_loaded).alias("failed_archives"),
+            F.count_if(has_failed).alias("failed_archives"),
+            F.count_if(F.col("outcome") == WAITING).alias("waiting_archives"),
             F.max("live.archive_id").alias("live_archive_id"),
-            F.count_if(F.isnull("live") | (F.col("position") > F.col("live"))).alias("failures_since_live"),
-            F.max_by("outcome", "position").alias("last_outcome"),
+            F.count_if(has_failed & (F.isnull("live") | (position > F.col("live")))).alias("failures_since_live"),
+            F.max_by("outcome", position).alias("last_outcome"),
             (seconds_behind / SECONDS_PER_DAY).alias("days_behind"),
         )
     )
 
 
 def feed_freshness_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Which feeds serve an old listing because their newer archives failed, so that someone can be alerted."""
-    return feed_freshness(check_archives(read_table(spark, data_dir, "landed_archives"), Warehouse.at(spark, target)))
+    """Which feeds serve an old listing, so that someone can be alerted. Only an empty warehouse is loaded first."""
+    warehouse, landed = Warehouse.at(spark, target), read_table(spark, data_dir, "landed_archives")
+    if not run_log(warehouse).exists():
+        refresh(landed, warehouse)
+    return feed_freshness(landed, warehouse)

@@ -1,7 +1,9 @@
 """The few file operations that DataFrame writers lack, on whichever file system Spark is set up to reach."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +18,27 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def absolute(self) -> str:
+        """This path with its scheme and without relative steps."""
+        return self._files.makeQualified(self._path).toString()
+
+    def size_and_time(self) -> tuple[int | None, int | None]:
+        """A file's bytes and the millisecond of its last change; both None if the file system does not tell."""
+        try:
+            status = self._files.getFileStatus(self._path)
+        except Py4JJavaError:
+            return None, None
+        return status.getLen(), status.getModificationTime()
+
+    def can_be_read(self) -> bool:
+        """Whether this file can be opened and its start read."""
+        try:
+            with closing(self._files.open(self._path)) as stream:
+                stream.read()
+        except Py4JJavaError:
+            return False
+        return True
+
     def matches(self) -> Iterator[str]:
         """The paths that match this one as a glob pattern, in falling order of name, each fetched when asked for."""
         found = self._files.globStatus(self._path) or []
@@ -29,27 +52,23 @@ class Location:
 
     def read_text(self) -> str:
         """The content of a small file."""
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = self._path.suffix(".draft")
-        stream = self._files.create(draft, False)
-        try:
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if not self._files.rename(draft, self._path):
             raise OSError(f"could not publish {self._path}")
 
-    def create_temporary_folder(self) -> "TemporaryFolder":
-        """Create this folder, which must be new. It lasts until it is removed or the application ends."""
+    def create_temporary_folder(self, outlives_application: bool = False) -> "TemporaryFolder":
+        """Create this folder, which must be new. It lasts until it is removed or, by default, the application ends."""
         if self.exists() or not self._files.mkdirs(self._path):
             raise OSError(f"could not create {self._path} as a new folder")
+        if not outlives_application:
+            self._files.deleteOnExit(self._path)
         return TemporaryFolder(self._files, self._path)
 
 
@@ -59,7 +78,6 @@ class TemporaryFolder:
     def __init__(self, files, path):
         self._files, self._path = files, path
         self.uri = path.toString()
-        files.deleteOnExit(path)
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

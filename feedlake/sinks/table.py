@@ -1,22 +1,23 @@
-"""Parquet tables whose writes are all-or-nothing and safe to repeat.
+"""Plain Parquet tables whose writes are all-or-nothing and safe to repeat.
 
 Overwriting a Parquet folder in place shows readers a half-written table and loses the old rows if the job dies.
-So every write, a *load*, goes to a new folder and counts only once a marker file has been published in it::
+So every write, a *load*, goes to a new folder and counts only once its marker file has been published::
 
-    silver/products/load=00000001.full.<load id>/    the whole table
-    silver/products/load=00000002.delta.<load id>/   rows appended or merged since
+    gold/enriched_products/v00000002/                  all live rows, as ordinary Parquet files
+    bronze/lines/v00000001/load=3/                     a table that is appended to has a partition for each load
+    bronze/lines/_commits/00000003.<load id>.json      the marker
 
 A load id that is already there is not written again, which is what lets stopped jobs and streams resume. Nothing is
-ever deleted. A table takes one writer at a time and any number of readers, who need know only its location.
+ever deleted. A table takes one writer at a time and any number of readers.
 """
 
 import json
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import dropwhile, islice
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,28 +25,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlake.operators.joins import broadcast_if_few
+from feedlake.sinks.catalog import CatalogEntry
 from feedlake.sinks.storage import Location
 
 logger = logging.getLogger(__name__)
 
-_MARKER = "_LOAD.json"
 _LOAD = "load"
-_DELETED = "load_deletes_key"
-_FULL, _DELTA = "full", "delta"
 
 
-class _Load(NamedTuple):
-    folder: str
-    extent: str
-    load_id: str
+class _Commit(NamedTuple):
+    """What a marker says. ``abandoned`` numbers the appended loads that were begun but never finished."""
 
-
-class _Marker(NamedTuple):
-    schema: StructType
+    number: int
+    version: int
+    is_appended: bool
+    abandoned: list[int]
+    columns: dict[str, str]
     key: list[str]
+    partition_by: list[str]
 
-    def column_types(self) -> dict[str, str]:
-        return {column.name: column.dataType.simpleString() for column in self.schema}
+    def schema(self) -> str:
+        columns = self.columns | ({_LOAD: "int"} if self.is_appended else {})
+        return ", ".join(f"`{name}` {type_name}" for name, type_name in columns.items())
 
 
 def new_load_id() -> str:
@@ -55,14 +56,14 @@ def new_load_id() -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``location``. One that is written with a ``key`` is changed by ``merge``, others by ``append``."""
+    """A table at ``location``. If it has a ``catalog_name``, every load also updates that table in Spark's catalog."""
 
     spark: SparkSession
     location: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
-    compact_after: int = 50
+    catalog_name: str | None = None
 
     @property
     def name(self) -> str:
@@ -70,127 +71,125 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any load has finished."""
-        return any(self._loads())
+        return any(self._markers())
 
     def load_ids(self) -> list[str]:
         """The ids of all finished loads, newest first."""
-        return [load.load_id for load in self._loads()]
+        return [marker.rsplit(".", 2)[1] for marker in self._markers()]
 
     def has_load(self, load_id: str) -> bool:
         """Whether this load has finished."""
-        return any(self._loads(load_id))
+        return any(self._markers(load_id))
+
+    def live_folder(self) -> str:
+        """The Parquet folder with the table's rows, for tools that do not use Spark's catalog."""
+        return self._version_folder(self._commit())
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later loads do not change the returned DataFrame."""
-        loads = _back_to_full(self._loads())
-        if not loads:
-            raise FileNotFoundError(f"no table has been written at {self.location}")
-        return self._rows(loads)
-
-    def read_before(self, load_id: str) -> DataFrame:
-        """The table's rows just before a finished load; none if that load created it."""
-        since = dropwhile(lambda load: load.load_id != load_id, self._loads())
-        loads = _back_to_full(islice(since, 1, None))
-        return self._rows(loads) if loads else self.read_load(load_id).limit(0)
+        commit = self._commit()
+        rows = self.spark.read.schema(commit.schema()).parquet(self._version_folder(commit))
+        if commit.is_appended:
+            rows = rows.where((F.col(_LOAD) <= commit.number) & ~F.col(_LOAD).isin(commit.abandoned))
+        return rows.select(*commit.columns)
 
     def read_load(self, load_id: str) -> DataFrame:
-        """The rows that one load wrote, whether or not they have been replaced since."""
-        loads = list(self._loads(load_id))
-        if not loads:
-            raise FileNotFoundError(f"{self.location} has no finished load {load_id}")
-        return self._rows(loads)
+        """The rows that one load wrote."""
+        commit = self._commit(load_id)
+        return self.spark.read.schema(commit.schema()).parquet(self._load_folder(commit)).select(*commit.columns)
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, _FULL, load_id)
+        self._write(rows, load_id, is_appended=False)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add ``rows``, creating the table if it is missing."""
-        if self.key:
-            raise ValueError(f"{self.location} has a key: merge into it")
-        self._write(rows, _DELTA if self.exists() else _FULL, load_id)
+        """Add ``rows`` to a table that has only been appended to, creating it if it is missing."""
+        self._write(rows, load_id, is_appended=True)
 
-    def merge(self, rows: DataFrame, load_id: str | None = None, delete: DataFrame | None = None) -> None:
-        """As one change, drop the stored rows whose key is in ``rows`` or ``delete``, and add ``rows``.
+    def merge(self, rows: DataFrame, load_id: str | None = None, replacing: DataFrame | None = None) -> None:
+        """Write the table anew with ``rows`` in place of the stored rows of their keys, or of the keys ``replacing``.
 
-        A key may have any number of rows. Only the change is written; every ``compact_after`` merges, the table is
-        written out whole so that reading it stays cheap.
+        A key may have any number of rows, and null is a value like any other.
         """
         if not self.key:
             raise ValueError(f"{self.location} has no key to merge on")
-        if not self.exists():
-            self.replace(rows, load_id)
+        if self.exists() and not (load_id and self.has_load(load_id)):
+            self._require_fit(self._commit(), rows.schema)
+            keys = (rows if replacing is None else replacing).select(*self.key)
+            same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"replaced.{name}")) for name in self.key]
+            kept = self.read().alias("stored").join(broadcast_if_few(keys).alias("replaced"), same_key, "left_anti")
+            rows = kept.unionByName(rows)
+        self.replace(rows, load_id)
+
+    def publish(self) -> None:
+        """Bring the table's entry in Spark's catalog, if it has a name there, up to its last finished load."""
+        if not self.catalog_name:
             return
-        if delete is not None:
-            rows = rows.unionByName(delete.select(*self.key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
-        self._write(rows, _DELTA, load_id)
-        if len(_back_to_full(self._loads())) > self.compact_after:
-            self.replace(self.read())
+        commit, entry = self._commit(), CatalogEntry(self.spark, self.catalog_name)
+        folder, partition_by = self._version_folder(commit), [_LOAD] * commit.is_appended + commit.partition_by
+        shown = entry.loads_shown(folder)
+        if shown is None:
+            entry.point_at(folder, commit.schema(), partition_by)
+        if partition_by:
+            pattern = "".join(f"/{name}=*" for name in commit.partition_by)
+            numbers = set(range(shown + 1 if shown else commit.version, commit.number + 1)) - set(commit.abandoned)
+            loads = (self._load_folder(commit._replace(number=number)) for number in numbers)
+            entry.add_partitions(partition_by, (Location(self.spark, load + pattern) for load in loads))
+        entry.mark_shown(folder, commit.number)
 
     def superseded_folders(self) -> list[str]:
-        """The folders of finished loads that ``read`` no longer needs.
+        """The folders of earlier versions. A retention policy may expire them once no reader is at work on them."""
+        live = self._commit().version
+        versions = Location(self.spark, f"{self.location}/v*").matches()
+        return [folder for folder in versions if int(folder.rsplit("/v", 1)[1]) < live]
+
+    def _markers(self, load_id: str = "*") -> Iterator[str]:
+        return Location(self.spark, f"{self.location}/_commits/*.{load_id}.json").matches()
+
+    def _commit(self, load_id: str = "*") -> _Commit:
+        """The newest finished load, or the one with ``load_id``."""
+        marker = next(self._markers(load_id), None)
+        if marker is None:
+            raise FileNotFoundError(f"{self.location} has no finished load {load_id}")
+        return _Commit(**json.loads(Location(self.spark, marker).read_text()))
 
-        A retention policy may expire them once no reader is at work on them and no stopped job is left to resume.
-        """
-        loads = list(self._loads())
-        return [load.folder for load in loads[len(_back_to_full(loads)) :]]
-
-    def _loads(self, load_id: str = "*") -> Iterator[_Load]:
-        """The finished loads, or the one with ``load_id``, newest first."""
-        for folder in Location(self.spark, f"{self.location}/{_LOAD}=*.{load_id}").matches():
-            if Location(self.spark, f"{folder}/{_MARKER}").exists():
-                yield _Load(folder, *folder.rsplit(".", 2)[1:])
-
-    def _marker(self, load: _Load) -> _Marker:
-        content = json.loads(Location(self.spark, f"{load.folder}/{_MARKER}").read_text())
-        return _Marker(StructType.fromJson(content["schema"]), content["key"])
-
-    def _rows(self, loads: list[_Load]) -> DataFrame:
-        """The rows of consecutive loads, newest first, less those whose key a later one of them has merged."""
-        schema, key = self._marker(loads[0])
-        rows = self._scan(loads, schema)
-        if key and len(loads) > 1:
-            merged = self._scan(loads[:-1], schema).groupBy(*key).agg(F.max(_LOAD).alias(_LOAD))
-            same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"merged.{name}")) for name in key]
-            is_older = F.col(f"stored.{_LOAD}") < F.col(f"merged.{_LOAD}")
-            last_merges = broadcast_if_few(merged).alias("merged")
-            rows = rows.alias("stored").join(last_merges, [*same_key, is_older], "left_anti")
-        return rows.where(F.isnull(_DELETED)).select(schema.names)
-
-    def _scan(self, loads: list[_Load], schema: StructType) -> DataFrame:
-        stored = StructType(list(schema)).add(_DELETED, "boolean").add(_LOAD, "string")
-        reader = self.spark.read.schema(stored).option("basePath", self.location)
-        return reader.parquet(*(load.folder for load in loads))
-
-    def _write(self, rows: DataFrame, extent: str, load_id: str | None) -> None:
+    def _version_folder(self, commit: _Commit) -> str:
+        return f"{self.location}/v{commit.version:08d}"
+
+    def _load_folder(self, commit: _Commit) -> str:
+        return self._version_folder(commit) + (f"/{_LOAD}={commit.number}" if commit.is_appended else "")
+
+    def _require_fit(self, last: _Commit, schema: StructType) -> None:
+        if last.columns != _column_types(schema):
+            raise ValueError(f"{self.location} is not a table of {_column_types(schema)}")
+
+    def _write(self, rows: DataFrame, load_id: str | None, is_appended: bool) -> None:
         load_id = load_id or new_load_id()
         if not re.fullmatch(r"[A-Za-z0-9_-]+", load_id):
             raise ValueError(f"a load id may hold only letters, digits, '_' and '-': {load_id!r}")
-        if self.has_load(load_id):
-            logger.info("%s already has the load %s", self.location, load_id)
-            return
-        marker = _Marker(StructType([column for column in rows.schema if column.name != _DELETED]), list(self.key))
-        if newest := next(self._loads(), None):
-            stored = self._marker(newest)
-            if marker.key != stored.key or (extent == _DELTA and marker.column_types() != stored.column_types()):
-                raise ValueError(f"{self.location} is not a table of {marker.column_types()} with key {marker.key}")
-        folder = f"{self.location}/{_LOAD}={self._next_number():08d}.{extent}.{load_id}"
-        rows.write.options(**self.write_options).partitionBy(*self.partition_by).parquet(folder)
-        content = {"schema": marker.schema.jsonValue(), "key": marker.key}
-        Location(self.spark, f"{folder}/{_MARKER}").publish_text(json.dumps(content))
-        logger.info("published %s", folder)
-
-    def _next_number(self) -> int:
-        """One more than the number of any folder, finished or not, so that a second try starts in an empty one."""
-        newest = next(Location(self.spark, f"{self.location}/{_LOAD}=*").matches(), None)
-        return int(newest.rsplit("=", 1)[1].split(".")[0]) + 1 if newest else 1
-
-
-def _back_to_full(newest_first: Iterable[_Load]) -> list[_Load]:
-    """The loads from the first back to the last full one, which together make up the table."""
-    loads = []
-    for load in newest_first:
-        loads.append(load)
-        if load.extent == _FULL:
-            break
-    return loads
+        if not self.has_load(load_id):
+            commit = self._next_commit(rows.schema, is_appended)
+            rows.write.options(**self.write_options).partitionBy(*self.partition_by).parquet(self._load_folder(commit))
+            marker = Location(self.spark, f"{self.location}/_commits/{commit.number:08d}.{load_id}.json")
+            marker.publish_text(json.dumps(commit._asdict()))
+            logger.info("published %s", self._load_folder(commit))
+        self.publish()
+
+    def _next_commit(self, schema: StructType, is_appended: bool) -> _Commit:
+        """The first load after the last finished one whose folder is free, so that a second try starts afresh."""
+        new = _Commit(0, 0, is_appended, [], _column_types(schema), list(self.key), list(self.partition_by))
+        last = self._commit() if self.exists() else new
+        if last.key != new.key or (is_appended and (not last.is_appended or last.partition_by != new.partition_by)):
+            raise ValueError(f"{self.location} is not a table of this kind, with key {new.key}")
+        if is_appended:
+            self._require_fit(last, schema)
+        for number in count(last.number + 1):
+            commit = new._replace(number=number, version=number)
+            if is_appended and last.number:
+                commit = last._replace(number=number, abandoned=[*last.abandoned, *range(last.number + 1, number)])
+            if not Location(self.spark, self._load_folder(commit)).exists():
+                return commit
+
+
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in schema}

@@ -1,13 +1,16 @@
 """The tables under one target location, in a namespace for each layer."""
 
+import re
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.layout import Kind
+from feedlake.operators.frames import stack
 from feedlake.sinks.scratch import scratch_folder
 from feedlake.sinks.storage import Location
 from feedlake.sinks.table import Table
@@ -20,31 +23,51 @@ CONCURRENT_WRITES = 4
 class Warehouse:
     """A target location, with a folder for each of the ``NAMESPACES``. Tables are created by their first write.
 
+    Each write also shows its table in Spark's catalog, as in ``gold.enriched_products``. A ``catalog_prefix`` goes
+    before the namespace, to tell warehouses apart; with None, the catalog is left alone.
+
     Jobs that key a layer differently (by feed, by delivery, by record id) each need a warehouse of their own.
     """
 
     spark: SparkSession
     location: str
+    catalog_prefix: str | None = ""
 
     @classmethod
     def at(cls, spark: SparkSession, target: str | None) -> "Warehouse":
-        """The warehouse at ``target``, or else an empty one in scratch space that lasts as long as the application."""
-        return cls(spark, target or scratch_folder(spark).uri)
+        """The warehouse at ``target``, or else an empty, unpublished one that lasts as long as the application."""
+        return cls(spark, target) if target else cls(spark, scratch_folder(spark).uri, catalog_prefix=None)
 
     def table(self, namespace: str, name: str, **layout) -> Table:
         """A table, whether or not it exists yet. Only writers need to give its ``layout``."""
-        return Table(self.spark, f"{self.location}/{namespace}/{name}", **layout)
+        catalog_name = f"{self.catalog_prefix}{namespace}.{re.sub('[^A-Za-z0-9]', '_', name)}"
+        is_published = self.catalog_prefix is not None
+        location = f"{self.location}/{namespace}/{name}"
+        return Table(self.spark, location, catalog_name=catalog_name if is_published else None, **layout)
 
-    def tables(self, namespace: str) -> list[Table]:
+    def tables(self, namespace: str, names: str = "*") -> list[Table]:
         """The tables that have been written in a namespace, in order of name."""
-        folders = sorted(Location(self.spark, f"{self.location}/{namespace}/*").matches())
-        return [table for folder in folders if (table := Table(self.spark, folder)).exists()]
+        folders = sorted(Location(self.spark, f"{self.location}/{namespace}/{names}").matches())
+        return [table for folder in folders if (table := self.table(namespace, folder.rsplit("/", 1)[1])).exists()]
+
+    def release_slice(self, namespace: str, name: str, release: date, **layout) -> Table:
+        """One release's part of a table. It is a table of its own, so rewriting it leaves the others as they are."""
+        return self.table(namespace, f"{name}_{release}", **layout)
+
+    def release_slices(self, namespace: str, name: str) -> list[Table]:
+        """The slices that have been written, in order of release."""
+        return self.tables(namespace, f"{name}_????-??-??")
+
+    def read_release_slices(self, namespace: str, name: str, schema: str) -> DataFrame:
+        """The rows of all slices; the ``schema`` serves where there are none."""
+        slices = [table.read() for table in self.release_slices(namespace, name)]
+        return stack(slices) if slices else self.spark.createDataFrame([], schema)
 
-    def create_views(self) -> None:
-        """Show every table, as it is now, to the session's SQL under a name such as ``silver_products``."""
+    def publish(self) -> None:
+        """Show every table in the catalog of this session, which knows none yet unless it has a lasting metastore."""
         for namespace in NAMESPACES:
             for table in self.tables(namespace):
-                table.read().createOrReplaceTempView(f"{namespace}_{table.name}")
+                table.publish()
 
     def bronze(self) -> Table:
         """Every line that was ever loaded, unparsed."""

@@ -1,8 +1,8 @@
 """Unpacking ZIP archives into rows. Spark has no ZIP codec, so this is the one step of a load that runs in Python.
 
-Members are streamed and leave as pieces of whole lines, so a task's memory does not grow with what an archive
-unpacks to, and later steps can share a large member among many tasks. Member paths are only ever data: no file is
-created under one.
+Members are streamed and leave in pieces, so a task's memory does not grow with what an archive unpacks to, and later
+steps can share a large member among many tasks. Only a line of a listing file is never cut. Member paths are only ever
+data: no file is created under one.
 """
 
 import hashlib
@@ -25,8 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedlake.functions.delimited import BYTE_ORDER_MARK
 from feedlake.functions.text import WHITE_SPACE, base_name
-from feedlake.layout import FILE_ROLES
-from feedlake.sources.roles import file_role
+from feedlake.layout import COMBINED_PRODUCT_FILE, FILE_ROLES, FILE_STATUSES
 
 # Send this module's functions along with their tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -68,29 +67,31 @@ _MEMBER_SCHEMA = pa.schema(
         "problem": pa.string(),
         "member_no": pa.int32(),
         "member_path": pa.string(),
-        "last_of_name": pa.map_(pa.string(), pa.int32()),
         "size_bytes": pa.int64(),
         "content_md5": pa.string(),
+        "piece_no": pa.int64(),
         "lines_before": pa.int64(),
         "earlier_header": pa.string(),
         "content": pa.binary(),
+        "role": pa.string(),
     }
 )
 _PIECES_PER_BATCH = 500
 
 
-def unpack(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def unpack(archives: DataFrame, piece_bytes: int = PIECE_BYTES, listings_only: bool = False) -> DataFrame:
     """The members of landed archives, with a ``state`` and, for listing files, a ``role``.
 
-    An unpacked file has one row for each piece of its ``content``; joined in order of ``lines_before``, the pieces are
-    its exact bytes. Pieces after the one with the header line carry that line as ``earlier_header``. Each skipped
-    entry, broken archive and archive without entries has one row that says so.
+    An unpacked file has one row for each piece of its ``content``; joined in order of ``piece_no``, the pieces are its
+    exact bytes. A listing file's pieces know the ``lines_before`` them, and after the header line carry that as
+    ``earlier_header``. With ``listings_only``, other files are checked for damage and have one row without content.
+    Each skipped entry, broken archive and archive without entries has one row that says so.
     """
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for archive in (archive for batch in batches for archive in batch.to_pylist()):
-            for member in _archive_rows(archive.pop("zip_bytes"), piece_bytes):
+            for member in _archive_rows(archive.pop("zip_bytes"), piece_bytes, listings_only):
                 rows.append(archive | member)
                 if len(rows) == _PIECES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, _MEMBER_SCHEMA)
@@ -101,14 +102,12 @@ def unpack(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
         archives.select("archive_id", "feed_id", F.unix_micros("fetched_at").alias("fetched_at"), "zip_bytes")
         .mapInArrow(unpack_batches, from_arrow_schema(_MEMBER_SCHEMA))
         .withColumn("fetched_at", F.timestamp_micros("fetched_at"))
-        .withColumn("role", file_role(F.col("member_path"), F.col("member_no"), F.col("last_of_name")))
-        .drop("last_of_name")
     )
 
 
 def unpacked_files(members: DataFrame) -> DataFrame:
     """One row for each file among unpacked ``members``."""
-    first_pieces = members.where((F.col("state") == UNPACKED) & (F.col("lines_before") == 0))
+    first_pieces = members.where((F.col("state") == UNPACKED) & (F.col("piece_no") == 0))
     return first_pieces.select("archive_id", "member_path", "member_no", "size_bytes", "content_md5")
 
 
@@ -137,7 +136,7 @@ def is_safe_path(path: str) -> bool:
     return not path.startswith("/") and posixpath.normpath(path).split("/")[0] != ".."
 
 
-def _archive_rows(zip_bytes: bytes | None, piece_bytes: int) -> Iterator[dict]:
+def _archive_rows(zip_bytes: bytes | None, piece_bytes: int, listings_only: bool) -> Iterator[dict]:
     """Read every safe file once for its checksum, since one bad file voids the archive, then again for its pieces."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(zip_bytes or b""))
@@ -153,8 +152,7 @@ def _archive_rows(zip_bytes: bytes | None, piece_bytes: int) -> Iterator[dict]:
     if not entries:
         yield {"state": EMPTY_ARCHIVE}
     last_of_path = {paths[number]: number for number in files}
-    last_of_name = {posixpath.basename(paths[number]).lower(): number for number in files}
-    listing_names = [(name, last_of_name[name]) for name in FILE_ROLES if name in last_of_name]
+    roles = _roles({posixpath.basename(paths[number]).lower(): number for number in files})
     for number, path in paths.items():
         member = {"member_no": number, "member_path": path}
         if number not in digests:
@@ -162,8 +160,19 @@ def _archive_rows(zip_bytes: bytes | None, piece_bytes: int) -> Iterator[dict]:
         elif last_of_path[path] != number:
             yield member | {"state": SUPERSEDED}
         else:
-            member |= digests[number] | {"state": UNPACKED, "last_of_name": listing_names}
-            yield from (member | piece for piece in _pieces(open_member(entries[number]), piece_bytes))
+            member |= digests[number] | {"state": UNPACKED, "role": roles.get(number)}
+            if number in roles:
+                pieces = _line_pieces(open_member(entries[number]), piece_bytes)
+            else:
+                pieces = [{}] if listings_only else _byte_pieces(open_member(entries[number]), piece_bytes)
+            yield from (member | piece | {"piece_no": piece_no} for piece_no, piece in enumerate(pieces))
+
+
+def _roles(last_of_name: dict[str, int]) -> dict[int, str]:
+    """The role of each member that has one, by the rules of ``sources.roles``."""
+    products = {COMBINED_PRODUCT_FILE} & last_of_name.keys() or FILE_STATUSES.keys() & last_of_name.keys()
+    others = (FILE_ROLES.keys() - FILE_STATUSES.keys()) & last_of_name.keys()
+    return {last_of_name[name]: FILE_ROLES[name] for name in products | others} if products else {}
 
 
 def _opener(archive: zipfile.ZipFile) -> Callable[[zipfile.ZipInfo], IO[bytes]]:
@@ -182,7 +191,14 @@ def _digest(stream: IO[bytes]) -> dict:
     return {"size_bytes": size, "content_md5": digest.hexdigest()}
 
 
-def _pieces(stream: IO[bytes], piece_bytes: int) -> Iterator[dict]:
+def _byte_pieces(stream: IO[bytes], piece_bytes: int) -> Iterator[dict]:
+    """Cut a file after every ``piece_bytes``. An empty file is one empty piece."""
+    yield {"content": stream.read(piece_bytes)}
+    while content := stream.read(piece_bytes):
+        yield {"content": content}
+
+
+def _line_pieces(stream: IO[bytes], piece_bytes: int) -> Iterator[dict]:
     """Cut a file at the first line end after every ``piece_bytes``. An empty file is one empty piece."""
     # Latin-1 maps bytes to characters one to one, so the reader finds LF, CRLF and CR and changes nothing.
     reader = io.TextIOWrapper(stream, encoding="latin-1", newline="")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.delimited import field_at, header_names, position_of, split_fields
 from feedlake.functions.text import is_blank
-from feedlake.layout import KINDS, Kind, header_name
+from feedlake.layout import KINDS, PRODUCTS, Kind, Listing, header_name
 from feedlake.sources.lines import numbered_lines
 from feedlake.sources.roles import status_hint
 
@@ -28,7 +28,10 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 def with_positions(headed: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace ``header`` by the ``positions`` at which it lists each of ``fields``."""
-    wanted = F.lit([header_name(field) for field in fields])
+    return _with_positions(headed, F.lit([header_name(field) for field in fields]))
+
+
+def _with_positions(headed: DataFrame, wanted: Column) -> DataFrame:
     positions = F.transform(wanted, lambda name: position_of(F.col("names"), name))
     named = headed.withColumn("names", header_names(F.col("header")))
     return named.withColumn("positions", positions).drop("header", "names")
@@ -67,6 +70,27 @@ def raw_rows(blocks: DataFrame, kinds: Sequence[Kind] = KINDS, fields: Sequence[
     return pick_fields(numbered_lines(with_positions(wanted, fields)).where(is_data_line()), fields)
 
 
+def mixed_rows(blocks: DataFrame) -> DataFrame:
+    """The data lines of all kinds in one pass and one table, for ``unmixed`` to take apart.
+
+    Products have the most fields, and the other kinds put theirs in the same columns, in order. A column for every
+    field of every kind would make the generated code too long for the JVM to compile.
+    """
+    wanted = (F.when(F.col("role") == kind.role, F.lit(list(map(header_name, kind.silver_fields)))) for kind in KINDS)
+    lines = numbered_lines(_with_positions(blocks, F.coalesce(*wanted)))
+    return pick_fields(lines.where(is_data_line()), PRODUCTS.silver_fields)
+
+
+def unmixed(rows: DataFrame) -> Listing:
+    """The raw rows of each kind among ``mixed_rows``."""
+
+    def of_kind(kind: Kind) -> DataFrame:
+        fields = (F.col(column).alias(field) for column, field in zip(PRODUCTS.silver_fields, kind.silver_fields))
+        return rows.where(F.col("role") == kind.role).select(*rows.drop(*PRODUCTS.silver_fields).columns, *fields)
+
+    return Listing(*map(of_kind, KINDS))
+
+
 def named_fields(blocks: DataFrame) -> DataFrame:
     """One row for each data line and distinct header name, with ``column_name`` and ``field_value``."""
     columns = F.transform(

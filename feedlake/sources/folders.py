@@ -1,86 +1,136 @@
-"""Input straight from folders of files, for those who do not keep their downloads in tables."""
+"""A landing folder as the tables ``landed_archives`` and ``landed_files``, with a row for every file in it.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+Folders named like ``feed_id=3`` anywhere in a file's path give it that column, and times are written as microseconds
+since 1970. A file without them belongs to feed 0, landed when it was last modified, and has an id made from that time
+and its path. As everywhere in Spark, names that start with ``.`` or ``_`` are hidden; use one for an unfinished copy.
+"""
+
+import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.text import is_blank
-from feedlake.layout import KINDS, Kind, Listing
 from feedlake.operators.joins import broadcast_if_few
 from feedlake.sinks.scratch import stage
 from feedlake.sinks.storage import Location
-from feedlake.sources.delimited import is_data_line, pick_fields, with_positions
-from feedlake.sources.roles import assign_roles
-from feedlake.sources.tables import SCHEMAS, file_stream
+from feedlake.sources.roles import file_name
+from feedlake.sources.tables import file_stream
+
+# Spark's own limit on a file that is read as one value: 2 GB unless it is set lower.
+MAX_BYTES_SETTING = "spark.sql.sources.binaryFile.maxLength"
+
+ARCHIVE_NAMES = "*.[zZ][iI][pP]"
 
-_ARCHIVE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[zZ][iI][pP]", "ignoreMissingFiles": "true"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SCAN_OPTIONS = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true", "ignoreCorruptFiles": "true"}
+_STATUS_SCHEMA = pa.schema({"path": pa.string(), "length": pa.int64(), "modified": pa.int64()})
+_CONCURRENT_STATUS_CALLS = 32
+_NAMING_FOLDER = "(?:feed_id|delivery_id|file_id|archive_id|landed_at|fetched_at)=-?[0-9]+/"
 
 
-def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty ``.zip`` files anywhere under ``folder`` as landed archives, each of at most 2 GB.
+def read_folder(spark: SparkSession, folder: str | Sequence[str], names: str = "*") -> DataFrame:
+    """The ``path``, ``modificationTime``, ``length`` and ``content`` of every file under ``folder``, each read once.
 
-    An archive was fetched when its file was last modified, and its id is a hash of that time and its path. It belongs
-    to the feed that a folder such as ``feed_id=3`` in its path names, or else to feed 0.
+    The content is null if reading failed, or if the file ``is_too_large`` for one value.
     """
-    return _as_archives(spark.read.load(folder, "binaryFile", **_ARCHIVE_OPTIONS))
+    scan, max_bytes = _scan(spark, folder, names), int(spark.conf.get(MAX_BYTES_SETTING))
+    read = stage(scan.where(F.col("length") <= max_bytes))
+    return read.unionByName(_passed_over(scan, read)).withColumn("is_too_large", F.col("length") > max_bytes)
 
 
-def stream_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_archive_folder``, as a stream. Each download needs a name of its own and must be moved in whole."""
-    return _as_archives(file_stream(spark, _BINARY_FILE_SCHEMA).load(folder, "binaryFile", **_ARCHIVE_OPTIONS))
+def empty_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """The rows of ``read_folder`` for files without a byte. No file is opened."""
+    scan = _scan(spark, folder, names)
+    return _passed_over(scan, scan).where(F.col("length") == 0)
 
 
-def _as_archives(files: DataFrame) -> DataFrame:
-    feed_id = F.regexp_extract("path", "/feed_id=([0-9]+)/", 1).try_cast("bigint")
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("archive_id"),
-        F.coalesce(feed_id, F.lit(0)).alias("feed_id"),
-        F.col("modificationTime").alias("fetched_at"),
-        F.col("content").alias("zip_bytes"),
-    )
+def stream_paths(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """A stream of the files that land under ``folder``, each as a ``path`` that ``read_folder`` takes literally.
+
+    An empty file starts a batch but has no row in it.
+    """
+    files = file_stream(spark, _BINARY_FILE_SCHEMA).load(folder, "binaryFile", pathGlobFilter=names, **_SCAN_OPTIONS)
+    return files.select(F.regexp_replace("path", r"[\[\]{}*?\\]", r"\\$0").alias("path"))
+
 
+def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.zip`` files under ``folder`` as landed archives. An empty, unreadable or too large one is a broken one."""
+    return as_archives(read_folder(spark, folder, ARCHIVE_NAMES))
+
+
+def read_file_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The unpacked files under ``folder`` as landed files, with null bytes if unreadable or ``is_too_large``."""
+    return as_landed_files(read_folder(spark, folder), folder)
+
+
+def is_archive() -> Column:
+    """Whether a row of ``read_folder`` is a download, not a file that was unpacked from one."""
+    return F.lower("path").endswith(".zip") & F.isnull(F.coalesce(_named("file_id"), _named("delivery_id")))
 
-def read_release_folder(spark: SparkSession, folder: str) -> Listing:
-    """The raw rows of one release whose text files lie unpacked anywhere under ``folder``.
 
-    The files are read in splits, so they may be of any size. Of two with the same name, the later path counts.
+def as_archives(files: DataFrame) -> DataFrame:
+    """Rows of ``read_folder`` as landed archives."""
+    return files.withColumns(
+        {
+            "archive_id": F.coalesce(_named("archive_id"), F.xxhash64("path", "modificationTime")),
+            "feed_id": F.zeroifnull(_named("feed_id")),
+            "fetched_at": F.coalesce(F.timestamp_micros(_named("fetched_at")), "modificationTime"),
+            "zip_bytes": F.col("content"),
+        }
+    ).drop("modificationTime", "content")
+
+
+def as_landed_files(files: DataFrame, folder: str) -> DataFrame:
+    """Rows of ``read_folder`` as landed files.
+
+    Unless its path names one, a file's delivery is the first plain folder below ``folder``, or else the folder that
+    holds it. Of a delivery's files with the same name, the one with the last path then gets the greatest id.
     """
-    paths = sorted(Location(spark, folder).files())
-    files = spark.createDataFrame(list(enumerate(paths)), "file_id bigint, file_path string")
-    # At most five files have a role.
-    chosen = assign_roles(files.withColumn("delivery_id", F.lit(0))).where(F.isnotnull("role")).collect()
-    if not chosen:
-        raise FileNotFoundError(f"{folder} holds no product file")
-    paths_of = {kind: [paths[file.file_id] for file in chosen if file.role == kind.role] for kind in KINDS}
-    return Listing(*(_read_text_files(spark, kind, paths_of[kind]) for kind in KINDS))
-
-
-def _read_text_files(spark: SparkSession, kind: Kind, paths: list[str]) -> DataFrame:
-    if not paths:
-        return spark.createDataFrame([], SCHEMAS[kind.raw_table])
-    lines = _lines_in_order(spark, paths)
-    headers = (
-        lines.where(~is_blank(F.col("line")))
-        .groupBy("source_file")
-        .agg(F.min("line_number").alias("header_line_number"), F.min_by("line", "line_number").alias("header"))
-    )
-    headed = lines.join(F.broadcast(with_positions(headers, kind.fields)), "source_file")
-    return pick_fields(headed.where(is_data_line()), kind.fields).select("line_id", *kind.fields)
-
-
-def _lines_in_order(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The lines of text files, numbered from 1 through one file after another. Only the sizes of splits are sorted."""
-    # Staged, because the ids depend on how the splits were packed into tasks, and both uses must see the same ones.
-    lines = stage(
-        spark.read.text(paths).select(
-            F.col("_metadata.file_name").alias("source_file"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("id"),
-            F.make_valid_utf8("value").alias("line"),
-        )
+    below = F.substr("path", F.lit(len(Location(files.sparkSession, folder).absolute()) + 2))
+    delivery_folder = F.regexp_extract(below, f"^(?:{_NAMING_FOLDER})*+(?:[^/]+/)?", 0)
+    files = files.withColumn("delivery_id", F.coalesce(_named("delivery_id"), F.xxhash64(delivery_folder)))
+
+    last_path = F.max("path").over(Window.partitionBy("delivery_id", file_name(F.col("path"))))
+    unnumbered = files.where(F.isnull(_named("file_id")))
+    shadowed = unnumbered.select("path", (F.col("path") < last_path).alias("is_shadowed")).where("is_shadowed")
+    drawn = F.shiftrightunsigned(F.xxhash64("path", "modificationTime"), 1)
+    details = {
+        "file_id": F.coalesce(_named("file_id"), F.when(F.col("is_shadowed"), -drawn), drawn),
+        "feed_id": F.zeroifnull(_named("feed_id")),
+        "landed_at": F.coalesce(F.timestamp_micros(_named("landed_at")), "modificationTime"),
+        "file_path": F.regexp_replace(below, f"(?<![^/]){_NAMING_FOLDER}", ""),
+        "file_bytes": F.col("content"),
+    }
+    marked = files.join(broadcast_if_few(stage(shadowed)), "path", "left")
+    return marked.withColumns(details).drop("modificationTime", "content", "is_shadowed")
+
+
+def _named(column: str) -> Column:
+    return F.regexp_extract("path", f"/{column}=(-?[0-9]+)/", 1).try_cast("bigint")
+
+
+def _scan(spark: SparkSession, folder: str | Sequence[str], names: str) -> DataFrame:
+    return spark.read.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter=names, **_SCAN_OPTIONS)
+
+
+def _passed_over(scan: DataFrame, read: DataFrame) -> DataFrame:
+    """Rows for the files that Spark listed for ``scan`` but that are not among those ``read``; it skips empty ones."""
+    spark = scan.sparkSession
+
+    def status(path: str) -> dict:
+        return dict(zip(_STATUS_SCHEMA.names, (path, *Location(spark, path).size_and_time())))
+
+    listed = pa.array([unquote(re.sub("^([^:/]+):///", r"\1:/", uri)) for uri in scan.inputFiles()], pa.string())
+    missing = spark.createDataFrame(pa.table({"path": listed})).join(read, "path", "left_anti").toArrow()
+    with ThreadPoolExecutor(_CONCURRENT_STATUS_CALLS) as pool:
+        statuses = pa.Table.from_pylist(list(pool.map(status, missing["path"].to_pylist())), _STATUS_SCHEMA)
+    return spark.createDataFrame(statuses).select(
+        "path",
+        F.timestamp_millis(F.zeroifnull("modified")).alias("modificationTime"),
+        "length",
+        F.when(F.col("length") == 0, F.lit(b"")).alias("content"),
     )
-    split = ["source_file", "split_start"]
-    lines_so_far = F.sum(F.count("*")).over(Window.orderBy(split))
-    shifts = lines.groupBy(split).agg((lines_so_far - F.max("id")).alias("shift"))
-    numbered = lines.join(broadcast_if_few(shifts), split)
-    return numbered.select("source_file", (F.col("id") + F.col("shift")).alias("line_number"), "line")

@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 from feedlake.functions.delimited import decode, opening_lines, split_lines, with_line_feeds, without_byte_order_mark
 from feedlake.functions.text import base_name, translated
 from feedlake.layout import FILE_ROLES, KINDS, Kind
+from feedlake.operators.joins import pinned_if_few
 from feedlake.sources.roles import assign_roles, file_name
 
 # A file of more bytes than this is cut into blocks of so many lines.
 MAX_UNCUT_BYTES = 128 << 10
 BLOCK_LINES = 1000
 
-# The blocks of a file are dealt out to this many lanes. A binary value holds at most 2 GB, or about 64 MB a lane.
-FILE_LANES = 32
-
 
 def to_blocks(pieces: DataFrame) -> DataFrame:
     """Decode pieces of files (``content``, ``lines_before``, ``earlier_header``) into one block each."""
@@ -29,9 +27,9 @@ def to_blocks(pieces: DataFrame) -> DataFrame:
 
 
 def file_blocks(files: DataFrame) -> DataFrame:
-    """Cut each row's ``file_bytes`` into blocks, spread over the cluster by ``file_id`` and ``lane``.
+    """Turn each row's ``file_bytes`` into blocks. A null or empty file has one block without lines.
 
-    A null or empty file has one block without lines.
+    A small file is one block, which stays in the task that read it. Only the blocks of large files are shuffled.
     """
     whole_files = files.withColumns(
         {
@@ -40,17 +38,16 @@ def file_blocks(files: DataFrame) -> DataFrame:
             "earlier_header": F.lit(None).cast("string"),
         }
     ).drop("file_bytes")
-    runs_of_lines = F.regexp_extract_all("text", F.lit(rf"(?:[^\n]*+\n|[^\n]++){{1,{BLOCK_LINES}}}+"), 0)
-    runs = F.when(F.octet_length("text") > MAX_UNCUT_BYTES, runs_of_lines).otherwise(F.array("text"))
-    block_no = F.col("block_no").cast("bigint")
-    return _with_lines(
-        _decoded(whole_files)
+    is_large = F.octet_length("content") > MAX_UNCUT_BYTES
+    runs = F.regexp_extract_all("text", F.lit(rf"(?:[^\n]*+\n|[^\n]++){{1,{BLOCK_LINES}}}+"), 0)
+    cut = (
+        _decoded(whole_files.where(is_large))
         .select("*", F.posexplode(runs).alias("block_no", "run"))
-        .withColumns({"text": F.col("run"), "lines_before": block_no * BLOCK_LINES})
-        .withColumn("lane", F.col("block_no") % FILE_LANES)
+        .withColumns({"text": F.col("run"), "lines_before": F.col("block_no").cast("bigint") * BLOCK_LINES})
         .drop("block_no", "run")
-        .repartition("file_id", "lane")
+        .repartition("file_id", "lines_before")
     )
+    return _with_lines(_decoded(whole_files.where(~is_large)).unionByName(cut))
 
 
 def _decoded(pieces: DataFrame) -> DataFrame:
@@ -68,29 +65,26 @@ def _with_lines(texts: DataFrame) -> DataFrame:
     return texts.withColumn("lines", split_lines(F.col("text"))).drop("text")
 
 
-def listing_blocks(files: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
-    """The blocks of the readable landed files that have the role of one of ``kinds``.
+def listing_blocks(files: DataFrame, kinds: Sequence[Kind] = KINDS, keep: Sequence[str] = ()) -> DataFrame:
+    """The blocks of the readable landed files that have the role of one of ``kinds``, with the columns in ``keep``.
 
-    Nearly every file with a listing file's name has that role. So the few that are passed over are taken out of the
-    blocks where they already lie, which spares the text a second shuffle.
+    Nearly every file with a listing file's name has that role, so only the ids of those passed over are looked up.
     """
     path = F.col("file_path")
     names = [name for name, role in FILE_ROLES.items() if any(role == kind.role for kind in kinds)]
-    candidates = files.where(file_name(path).isin(names) & F.isnotnull("file_bytes")).select(
-        "delivery_id",
-        "file_id",
-        base_name(path).alias("source_file"),
-        F.md5("file_bytes").alias("source_hash"),
-        translated(file_name(path), FILE_ROLES).alias("role"),
-        "file_bytes",
-    )
-    passed_over = (
-        assign_roles(files)
-        .where(F.lower("source_file").isin(names) & F.isnull("role"))
-        .select("file_id", F.explode(F.sequence(F.lit(0), F.lit(FILE_LANES - 1))).alias("lane"))
+    passed_over = assign_roles(files).where(F.lower("source_file").isin(names) & F.isnull("role")).select("file_id")
+    candidates = files.where(file_name(path).isin(names) & F.isnotnull("file_bytes"))
+    return file_blocks(
+        candidates.join(pinned_if_few(passed_over), "file_id", "left_anti").select(
+            *keep,
+            "delivery_id",
+            "file_id",
+            base_name(path).alias("source_file"),
+            F.md5("file_bytes").alias("source_hash"),
+            translated(file_name(path), FILE_ROLES).alias("role"),
+            "file_bytes",
+        )
     )
-    blocks = file_blocks(candidates)
-    return blocks.join(passed_over, ["file_id", "lane"], "left_anti").drop("lane")
 
 
 def numbered_lines(blocks: DataFrame) -> DataFrame:

@@ -24,18 +24,18 @@ def status_hint(path: Column) -> Column:
     return translated(file_name(path), FILE_STATUSES)
 
 
-def is_refused(last_of_name: Column) -> Column:
+def _is_refused(last_of_name: Column) -> Column:
     """Whether a delivery lacks a product file. ``last_of_name`` maps each known name to its last file's position."""
     return F.isnull(F.coalesce(*(F.try_element_at(last_of_name, F.lit(name)) for name in FILE_STATUSES)))
 
 
-def file_role(path: Column, position: Column, last_of_name: Column) -> Column:
+def _file_role(path: Column, position: Column, last_of_name: Column) -> Column:
     """The role of the file at ``position`` of its delivery, or null."""
     name = file_name(path)
     is_last = F.try_element_at(last_of_name, name) == position
     has_combined_file = F.isnotnull(F.try_element_at(last_of_name, F.lit(COMBINED_PRODUCT_FILE)))
     is_outranked = name.isin(_SPLIT_PRODUCT_FILES) & has_combined_file
-    return F.when(is_last & ~is_outranked & ~is_refused(last_of_name), translated(name, FILE_ROLES))
+    return F.when(is_last & ~is_outranked & ~_is_refused(last_of_name), translated(name, FILE_ROLES))
 
 
 def assign_roles(files: DataFrame) -> DataFrame:
@@ -48,13 +48,13 @@ def assign_roles(files: DataFrame) -> DataFrame:
     )
     return (
         look_up(named, deliveries, ["delivery_id"])
-        .withColumn("role", file_role(path, F.col("file_id"), last_of_name))
+        .withColumn("role", _file_role(path, F.col("file_id"), last_of_name))
         .select(
             "file_id",
             "delivery_id",
             base_name(path).alias("source_file"),
             "role",
             F.when(F.isnotnull("role"), status_hint(path)).alias("status_hint"),
-            is_refused(last_of_name).alias("is_refused"),
+            _is_refused(last_of_name).alias("is_refused"),
         )
     )

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlake.plans.refresh import append_bronze, refresh
+from feedlake.operators.bronze import bronze_rows
+from feedlake.operators.frames import stack
+from feedlake.plans.refresh import ORIGIN, refresh, run_log
 from feedlake.sinks.scratch import staged
 from feedlake.sinks.warehouse import Warehouse
-from feedlake.sources.archives import MEMBER_LAYOUT, unpack, unpacking_problems
+from feedlake.sources.archives import MEMBER_LAYOUT, listing_pieces, unpack, unpacking_problems
+from feedlake.sources.folders import ARCHIVE_NAMES, as_archives, empty_files, read_folder, stream_paths
+from feedlake.sources.lines import to_blocks
 from feedlake.sources.tables import stream_table
 from feedlake.streaming.runner import start_loads
 
@@ -16,12 +20,28 @@ def start_refresh(archives: DataFrame, warehouse: Warehouse, every: str | None =
     return start_loads(archives, warehouse, "refresh", lambda batch, run_id: refresh(batch, warehouse, run_id), every)
 
 
+def start_folder_refresh(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Like ``start_refresh`` for the ZIP files that land in a folder. Each needs a new name and must be moved in whole.
+
+    The stream only names the files, and each batch reads its own, so that one that cannot be read is logged as broken.
+    """
+    spark, log = warehouse.spark, run_log(warehouse)
+
+    def load_batch(paths: DataFrame, run_id: str) -> None:
+        landed = as_archives(read_folder(spark, paths.toArrow()["path"].to_pylist()))
+        empty = as_archives(empty_files(spark, folder, ARCHIVE_NAMES))
+        unlogged = empty.join(log.read(), "archive_id", "left_anti") if log.exists() else empty
+        refresh(stack([landed, unlogged]), warehouse, run_id)
+
+    return start_loads(stream_paths(spark, folder, ARCHIVE_NAMES), warehouse, "folder_refresh", load_batch, every)
+
+
 def start_bronze_append(archives: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append the lines of each archive to bronze, and record broken archives and skipped members."""
 
     def load_batch(batch: DataFrame, load_id: str) -> None:
-        with staged(warehouse.spark, unpack(batch), **MEMBER_LAYOUT) as members:
-            append_bronze(members, warehouse, load_id)
+        with staged(warehouse.spark, unpack(batch, listings_only=True), **MEMBER_LAYOUT) as members:
+            warehouse.bronze().append(bronze_rows(to_blocks(listing_pieces(members)), ORIGIN), load_id)
             warehouse.table("control", "unpacking_problems").append(unpacking_problems(members), load_id)
 
     return start_loads(archives, warehouse, "bronze", load_batch, every)

@@ -18,7 +18,7 @@ from feedlake.sinks.warehouse import Warehouse
 from feedlake.sources.current import current_rows
 from feedlake.sources.tables import stream_table
 from feedlake.streaming.resends import append_unseen
-from feedlake.streaming.runner import start_aggregate_loads, start_loads
+from feedlake.streaming.runner import start_aggregate_loads, start_cached_loads
 
 # Patents that this release already lists are not news.
 BASELINE_RELEASE = date(2025, 9, 1)
@@ -46,7 +46,7 @@ def start_silver_patents(lines: DataFrame, warehouse: Warehouse, every: str | No
             ]
         )
 
-    return start_loads(lines.where(~is_dropped(PATENTS)), warehouse, "silver_patents", load_batch, every)
+    return start_cached_loads(lines.where(~is_dropped(PATENTS)), warehouse, "silver_patents", load_batch, every)
 
 
 def start_new_patent_alerts(
@@ -65,9 +65,8 @@ def start_new_patent_alerts(
     alerts = new_patent_alerts(warehouse)
 
     def load_batch(listings: DataFrame, load_id: str) -> None:
-        is_new = F.col("first_release") > baseline
-        disproved = alerts.read().join(listings.where(~is_new), PATENT_KEY, "left_semi") if alerts.exists() else None
-        alerts.merge(listings.where(is_new).join(names, PRODUCT_KEY), load_id, delete=disproved)
+        news = listings.where(F.col("first_release") > baseline).join(names, PRODUCT_KEY)
+        alerts.merge(news, load_id, replacing=listings)
 
     first_seen = (
         clean(PATENTS, valid_rows(PATENTS, lines), keep=["release_date", "landed_at"])

@@ -1,6 +1,11 @@
 """Following products through a stream of release lines that may land late, out of order or twice."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,14 +13,16 @@ from feedlake.layout import PRODUCT_KEY, PRODUCTS
 from feedlake.operators.cleaning import clean, silver_names
 from feedlake.operators.frames import last_per_key
 from feedlake.operators.gold import is_active
-from feedlake.operators.joins import broadcast_if_few
 from feedlake.sinks.table import Table
 from feedlake.sinks.warehouse import Warehouse
 from feedlake.sources.tables import stream_table
-from feedlake.streaming.runner import start_aggregate_loads, start_loads
+from feedlake.streaming.runner import start_aggregate_loads
 
 _STANDING_KEY = [*PRODUCT_KEY, "release_date"]
 
+# A task thins out so many Arrow batches, of 10,000 rows by default, at a time.
+_BATCHES_HELD = 50
+
 
 def current_products(warehouse: Warehouse) -> Table:
     """The latest known state of every product so far."""
@@ -39,37 +46,57 @@ def start_current_products(lines: DataFrame, warehouse: Warehouse, every: str |
 def start_status_alerts(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep a table of discontinuations and returns.
 
-    A late line can change any part of a product's history, so the alerts of each product in a batch are worked out
-    again from its stored standing in every release, and replace its earlier ones.
+    A late line can change any part of a product's history. So a product's state is its standing in every release, and
+    the alerts of the products in a batch are worked out again from their states alone.
     """
-    standings = warehouse.table("silver", "product_standings")
 
-    def load_batch(batch: DataFrame, load_id: str) -> None:
-        standings.append(last_per_key(batch, _STANDING_KEY, ["line_id"]), load_id)
-        new = standings.read_load(load_id)
-        touched = new.select(PRODUCT_KEY)
-        earlier = standings.read_before(load_id).join(broadcast_if_few(touched), PRODUCT_KEY, "left_semi")
-        status_alerts(warehouse).merge(_alerts(new.unionByName(earlier)), load_id, delete=touched)
+    def load_batch(products: DataFrame, load_id: str) -> None:
+        status_alerts(warehouse).merge(_alerts(products), load_id, replacing=products)
 
     rows = clean(PRODUCTS, lines, keep=["release_date", "line_id"])
     rows = rows.select(*_STANDING_KEY, "line_id", is_active().alias("is_on_sale"), "trade_name", "applicant_short")
-    return start_loads(rows, warehouse, "status_alerts", load_batch, every)
-
-
-def _alerts(standings: DataFrame) -> DataFrame:
-    """A product's window holds at most one row for each of its releases from each batch."""
-    in_time = Window.partitionBy(PRODUCT_KEY).orderBy("release_date", "line_id")
-    is_last_of_release = ~F.lead("release_date").over(in_time).eqNullSafe(F.col("release_date"))
-    last_lines = standings.withColumn("is_last", is_last_of_release).where("is_last")
-    has_changed = F.lag("is_on_sale").over(in_time) != F.col("is_on_sale")
-    alerts = last_lines.select(
-        *_STANDING_KEY,
-        F.lag("release_date").over(in_time).alias("previous_release"),
-        F.when(has_changed, F.when(F.col("is_on_sale"), "returned").otherwise("discontinued")).alias("alert"),
-        "trade_name",
-        "applicant_short",
+    standings = F.collect_set(F.struct(*rows.drop(*PRODUCT_KEY).columns)).alias("standings")
+    products = _last_in_task(rows).groupBy(PRODUCT_KEY).agg(standings)
+    return start_aggregate_loads(products, warehouse, "status_alerts", load_batch, every)
+
+
+def _last_in_task(rows: DataFrame) -> DataFrame:
+    """Of the lines that one task has of a product and release, only the last, so a hot product's state stays small.
+
+    A stream that updates its results may have only one aggregation, so this cannot be a second one.
+    """
+
+    def keep_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, _BATCHES_HELD)):
+            lines = pa.Table.from_batches(held).sort_by("line_id")
+            places = lines.append_column("place", pa.array(np.arange(len(lines))))
+            lasts = places.group_by(_STANDING_KEY).aggregate([("place", "max")])
+            yield from lines.take(lasts["place_max"]).to_batches()
+
+    return rows.mapInArrow(keep_last, rows.schema)
+
+
+def _alerts(products: DataFrame) -> DataFrame:
+    def is_last_of_release(line: Column, place: Column) -> Column:
+        return ~line["release_date"].eqNullSafe(F.get("standings", place + 1)["release_date"])
+
+    def with_earlier(line: Column, place: Column) -> Column:
+        return F.struct(line.alias("now"), F.get("last_lines", place - 1).alias("before"))
+
+    return (
+        products.withColumn("standings", F.sort_array("standings"))
+        .withColumn("last_lines", F.filter("standings", is_last_of_release))
+        .select(*PRODUCT_KEY, F.inline(F.transform("last_lines", with_earlier)))
+        .where(F.col("now.is_on_sale") != F.col("before.is_on_sale"))
+        .select(
+            *PRODUCT_KEY,
+            "now.release_date",
+            F.col("before.release_date").alias("previous_release"),
+            F.when(F.col("now.is_on_sale"), "returned").otherwise("discontinued").alias("alert"),
+            "now.trade_name",
+            "now.applicant_short",
+        )
     )
-    return alerts.where(F.isnotnull("alert"))
 
 
 def stream_current_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

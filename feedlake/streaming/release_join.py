@@ -2,9 +2,12 @@
 
 Spark's own outer join of two streams needs watermarks: it drops lines that arrive behind them and holds back the
 newest unmatched products. Here both sides are stored by release, each batch joins its new lines to the other side,
-and a product's unmatched row is withdrawn when its first patent arrives.
+and a product's unmatched row is withdrawn when its first patent arrives. A batch touches only its own releases.
 """
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,13 +18,12 @@ from feedlake.operators.cleaning import clean
 from feedlake.operators.frames import stack
 from feedlake.operators.gold import is_active
 from feedlake.operators.joins import broadcast_if_few
-from feedlake.operators.releases import release_dates
+from feedlake.operators.releases import of_release, release_dates
 from feedlake.operators.validation import valid_rows
-from feedlake.sinks.table import Table
 from feedlake.sinks.warehouse import Warehouse
 from feedlake.sources.tables import stream_table
 from feedlake.streaming.resends import append_unseen
-from feedlake.streaming.runner import start_loads
+from feedlake.streaming.runner import start_cached_loads
 
 # A product line and a patent line match only if they landed at most this far apart.
 MAX_GAP_MICROSECONDS = 7 * SECONDS_PER_DAY * 1_000_000
@@ -31,11 +33,16 @@ _MATCH_KEY = ["release_date", *PRODUCT_KEY]
 _LABELS = {PRODUCTS: "product", PATENTS: "patent"}
 _PAYLOADS = {PRODUCTS: ["record_id"], PATENTS: ["patent_number", "patent_expiry_date"]}
 _ROW_KEY = ["product_line_id", "patent_line_id"]
+_SLICES = ("gold", "product_patent_lines")
+_SCHEMA = """
+    release_date date, product_line_id bigint, patent_line_id bigint, application_number string, product_number string,
+    record_id string, patent_number string, patent_expiry_date date
+"""
 
 
-def joined_lines(warehouse: Warehouse) -> Table:
+def joined_lines(warehouse: Warehouse) -> DataFrame:
     """The joined rows that stand so far."""
-    return warehouse.table("gold", "product_patent_lines", key=_ROW_KEY)
+    return warehouse.read_release_slices(*_SLICES, _SCHEMA)
 
 
 def start_release_join(
@@ -44,11 +51,14 @@ def start_release_join(
     """Keep a row for each match of an active product line, and one without a patent for a line that has none."""
     store = warehouse.table("silver", "lines_to_join", partition_by=["kind", "release_date"])
 
+    def update(release: date, load_id: str) -> None:
+        lines, is_new = of_release(store.read(), release), F.col("load_id") == load_id
+        added, withdrawn = _changes(lines.where(~is_new), lines.where(is_new))
+        warehouse.release_slice(*_SLICES, release, key=_ROW_KEY).merge(added, load_id, replacing=withdrawn)
+
     def load_batch(batch: DataFrame, load_id: str) -> None:
-        new = append_unseen(store, batch, load_id)
-        old = store.read_before(load_id).where(F.col("release_date").isin(release_dates(new)))
-        added, withdrawn = _changes(old, new)
-        joined_lines(warehouse).merge(added, load_id, delete=withdrawn)
+        new = append_unseen(store, batch.withColumn("load_id", F.lit(load_id)), load_id)
+        warehouse.write_together(partial(update, release, load_id) for release in release_dates(new))
 
     sides = {
         PRODUCTS: clean(PRODUCTS, product_lines, _LINE).where(is_active()),
@@ -58,7 +68,7 @@ def start_release_join(
         rows.select(F.lit(kind.name).alias("kind"), *_LINE, *PRODUCT_KEY, *_PAYLOADS[kind])
         for kind, rows in sides.items()
     )
-    return start_loads(both, warehouse, "release_join", load_batch, every)
+    return start_cached_loads(both, warehouse, "release_join", load_batch, every)
 
 
 def _side(lines: DataFrame, kind: Kind) -> DataFrame:
@@ -111,4 +121,4 @@ def stream_release_join(spark: SparkSession, data_dir: str, target: str | None =
     warehouse = Warehouse.at(spark, target)
     products, patents = (stream_table(spark, data_dir, kind.past_table) for kind in (PRODUCTS, PATENTS))
     start_release_join(products, patents, warehouse).awaitTermination()
-    return joined_lines(warehouse).read()
+    return joined_lines(warehouse)

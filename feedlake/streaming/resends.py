@@ -12,7 +12,10 @@ from feedlake.sinks.table import Table
 
 
 def append_unseen(table: Table, lines: DataFrame, load_id: str) -> DataFrame:
-    """Append one copy of each of a batch's ``lines`` that its partition of the table lacks, and return those."""
+    """Append one copy of each of a batch's ``lines`` that its partition of the table lacks, and return those.
+
+    The lines are used twice, so they should come from a cached batch.
+    """
     identity = [*table.partition_by, "line_id"]
     # Dropping copies, leaving out stored lines and writing by partition all share one shuffle and one sort order.
     unseen = without_copies(lines, identity)

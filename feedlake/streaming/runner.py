@@ -45,6 +45,20 @@ def start_loads(
     )
 
 
+def start_cached_loads(
+    stream: DataFrame, warehouse: Warehouse, name: str, load_batch: LoadBatch, every: str | None = None
+) -> StreamingQuery:
+    """Like ``start_loads`` for a ``load_batch`` that uses its batch several times. The input is still read once."""
+
+    def load_cached(batch: DataFrame, load_id: str) -> None:
+        try:
+            load_batch(batch.persist(), load_id)
+        finally:
+            batch.unpersist()
+
+    return start_loads(stream, warehouse, name, load_cached, every)
+
+
 def start_aggregate_loads(
     aggregate: DataFrame, warehouse: Warehouse, name: str, load_batch: LoadBatch, every: str | None = None
 ) -> StreamingQuery:

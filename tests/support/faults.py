@@ -11,12 +11,12 @@ MESSAGE = "stopped for the test"
 
 
 @contextmanager
-def stopped_at(table: str) -> Iterator[None]:
-    """The block must fail when it has written the files of a load to ``table``, and before it has published them."""
+def stopped_at(*tables: str) -> Iterator[None]:
+    """The block must fail when it has written the files of a load to one of ``tables``, but not published them."""
     publish = Location.publish_text
 
     def publish_or_stop(location: Location, text: str) -> None:
-        if f"/{table}/" in location.uri:
+        if any(f"/{table}/" in location.uri for table in tables):
             raise OSError(MESSAGE)
         publish(location, text)
 

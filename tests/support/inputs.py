@@ -1,6 +1,7 @@
 """Building small inputs. All names, numbers and damaged bytes in them are made up for the tests."""
 
 import io
+import os
 import warnings
 import zipfile
 from collections.abc import Iterable
@@ -51,6 +52,15 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def put_file(path: Path, content: bytes | None, day: int = 1) -> None:
+    """Write a file that was last changed on ``day``. For None, reading it fails on a wrong Hadoop checksum."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(b"?" if content is None else content)
+    if content is None:
+        path.with_name(f".{path.name}.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
+    os.utime(path, (day * 86_400, day * 86_400))
+
+
 def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 

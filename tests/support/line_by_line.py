@@ -212,3 +212,14 @@ def served_gold(archives: list[dict]) -> list[dict]:
 def archive_bronze(archives: list[dict]) -> list[dict]:
     lines = (run.origin | line for run in runs_in_order(archives)[0] for line in run.delivery.bronze())
     return [{name: value for name, value in line.items() if name != "file_id"} for line in lines]
+
+
+def gold_of_last_deliveries(files: list[dict]) -> list[dict]:
+    """The gold rows of each feed's last delivery that has a product file and no invalid row."""
+    last_files = {file["delivery_id"]: file for file in sorted(files, key=lambda file: file["file_id"])}
+    sent, served = deliveries(files), {}
+    for last in sorted(last_files.values(), key=lambda file: (file["landed_at"], file["delivery_id"])):
+        delivery, origin = sent[last["delivery_id"]], {name: last[name] for name in ("feed_id", "delivery_id")}
+        if delivery.files and not any(is_invalid(row) for role in ROLES for row in delivery.silver(role)):
+            served[last["feed_id"]] = [origin | row for row in delivery.gold()]
+    return [row for rows in served.values() for row in rows]

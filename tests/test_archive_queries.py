@@ -5,11 +5,13 @@ import zipfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlake.plans import refresh
 from feedlake.plans.landing import unpack_archives
 from feedlake.quality.feeds import feed_freshness_report
-from feedlake.sources.archives import UNPACKED, unpack
+from feedlake.sources.archives import PIECE_BYTES, UNPACKED, unpack
+from feedlake.sources.runs import archive_contents
 from feedlake.streaming.archives import stream_archive_refresh, stream_bronze_append
 from tests.support import line_by_line as model
 from tests.support.compare import assert_same_rows, tuples
@@ -50,6 +52,30 @@ def test_no_damage_stops_unpacking_or_changes_a_file(spark):
     assert {unpacked for _, state, unpacked in members if state == UNPACKED} == {content}
 
 
+def test_a_huge_unrelated_member_is_cut_to_size_and_no_part_of_a_run(spark):
+    landed = frame(
+        spark, "landed_archives", [archive(1, {"products.txt": product_file("ZINEX"), "scan.bin": bytes(200 << 20)})]
+    )
+    sizes = unpack(landed).where("member_path = 'scan.bin'").select(F.octet_length("content").alias("size"))
+    assert tuples(sizes, F.max("size"), F.sum("size")) == [(PIECE_BYTES, 200 << 20)]
+    assert tuples(archive_contents(landed), "source_file", F.size("lines")) == [("products.txt", 2), ("scan.bin", None)]
+
+
+def test_guarded_publishing(spark, data_dir, archives):
+    baselines, expected = {}, []
+    for run in (run for run in model.runs_in_order(archives)[0] if run.outcome == "loaded"):
+        baseline = baselines.get(run.origin["feed_id"])
+        sizes = zip(("products", "patents", "exclusivity"), SILVER_COUNTS)
+        shrunk = [name for name, count in sizes if baseline and 2 * run.counts[count] < baseline.counts[count]]
+        decision = {"baseline_archive_id": baseline and baseline.origin["archive_id"], "shrunk_tables": shrunk}
+        expected.append((run, {**run.origin, **decision, "is_published": not shrunk}))
+        baselines[run.origin["feed_id"]] = baseline if shrunk else run
+    for run, row in expected:
+        row["is_live"] = run in baselines.values()
+        row["gold_rows"] = run.counts["gold_rows"] if row["is_live"] else 0
+    assert_same_rows(refresh.guarded_publish(spark, data_dir), [row for _, row in expected])
+
+
 @pytest.mark.parametrize("query", [refresh.full_refresh, stream_archive_refresh])
 def test_each_feed_serves_its_last_accepted_archive(spark, data_dir, archives, query):
     assert_same_rows(query(spark, data_dir), model.served_gold(archives))
@@ -111,6 +137,7 @@ def test_feed_freshness(spark, data_dir, archives):
                 "feed_id": feed_id,
                 "archive_count": len(outcomes),
                 "failed_archives": sum(outcome != "loaded" for outcome in outcomes.values()),
+                "waiting_archives": 0,
                 "live_archive_id": live_id,
                 "failures_since_live": newest_first.index(live_id),
                 "last_outcome": outcomes[newest_first[0]],

@@ -1,53 +1,45 @@
 """The commands, from folders of files to results."""
 
-import os
-
 import pyarrow.parquet as pq
 import pytest
 
 from feedlake.cli import ARCHIVES_FAILED, main
 from feedlake.layout import KINDS
 from feedlake.operators.cleaning import clean
-from feedlake.sources.folders import read_release_folder
+from feedlake.sources.release import read_release_folder
 from tests.support import line_by_line as model
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.inputs import PATENT_HEADER, product_file, stored_rows, zipped
-
-
-def _put(path, content: bytes, day: int = 1) -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(content)
-    os.utime(path, (day * 86_400, day * 86_400))
+from tests.support.inputs import PATENT_HEADER, product_file, put_file, stored_rows, zipped
 
 
 def test_refresh_a_folder_of_archives_and_query_it(tmp_path, warehouse, capsys):
     landing = tmp_path / "landing"
-    _put(landing / "feed_id=7/a.zip", zipped({"products.txt": product_file("NEWER")}), day=2)
-    _put(landing / "feed_id=7/b.zip", zipped({"products.txt": product_file("OLDER")}), day=1)
+    put_file(landing / "feed_id=7/a.zip", zipped({"products.txt": product_file("NEWER")}), day=2)
+    put_file(landing / "feed_id=7/b.zip", zipped({"products.txt": product_file("OLDER")}), day=1)
     # A made-up error page in place of a download.
-    _put(landing / "c.ZIP", b"<html>busy</html>")
-    _put(landing / "notes.txt", b"not an archive")
+    put_file(landing / "c.ZIP", b"<html>busy</html>")
+    put_file(landing / "notes.txt", b"not an archive")
     command = ["refresh", str(landing), warehouse.location, "--run-id", "night"]
     assert main(command) == 0
     assert main([*command, "--strict"]) == ARCHIVES_FAILED
     assert "{'broken': 1}" in capsys.readouterr().out
 
-    statement = "SELECT feed_id, trade_name, (SELECT count(*) FROM bronze_lines) AS lines FROM gold_enriched_products"
+    statement = "SELECT feed_id, trade_name, (SELECT count(*) FROM bronze.lines) AS lines FROM gold.enriched_products"
     main(["sql", warehouse.location, statement, "--output", str(tmp_path / "result")])
     assert pq.read_table(tmp_path / "result").to_pylist() == [{"feed_id": 7, "trade_name": "NEWER", "lines": 4}]
 
 
 def test_watch_loads_each_archive_once_however_old(tmp_path, warehouse):
     for name, day in (("NEWER", 100), ("OLDER", 1)):
-        _put(tmp_path / f"landing/{name}.zip", zipped({"products.txt": product_file(name)}), day)
+        put_file(tmp_path / f"landing/{name}.zip", zipped({"products.txt": product_file(name)}), day)
         assert main(["watch", str(tmp_path / "landing"), warehouse.location]) == 0
     assert warehouse.bronze().read().count() == 4
     assert tuples(warehouse.gold().read(), "feed_id", "trade_name") == [(0, "NEWER")]
 
 
 def test_split_a_release_and_run_a_query_on_it(spark, tmp_path, capsys):
-    _put(tmp_path / "release/RX.txt", product_file("ZINEX").encode())
-    _put(tmp_path / "release/more/patent.txt", f"{PATENT_HEADER}\n1~1~900~Mar 3, 2031".encode())
+    put_file(tmp_path / "release/RX.txt", product_file("ZINEX").encode())
+    put_file(tmp_path / "release/more/patent.txt", f"{PATENT_HEADER}\n1~1~900~Mar 3, 2031".encode())
     main(["split", str(tmp_path / "release"), str(tmp_path / "data")])
     main(["query", "loss_of_protection_dates", str(tmp_path / "data")])
     assert "2031-03-03" in capsys.readouterr().out
@@ -73,8 +65,8 @@ def test_a_query_goes_on_from_the_tables_in_its_target(odd_dir, warehouse, tmp_p
 def test_text_files_keep_their_line_order_across_splits(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": 9000, "spark.sql.files.openCostInBytes": 1})
     names = [f"NAME {number}" for number in range(900)]
-    _put(tmp_path / "otc.txt", product_file(*names[:500]).encode())
-    _put(tmp_path / "rx.txt", product_file(*names[500:]).replace("\n", "\r\n").encode())
+    put_file(tmp_path / "otc.txt", product_file(*names[:500]).encode())
+    put_file(tmp_path / "rx.txt", product_file(*names[500:]).replace("\n", "\r\n").encode())
     rows = tuples(read_release_folder(spark, str(tmp_path)).products, "line_id", "trade_name")
     assert rows == list(zip([*range(2, 502), *range(503, 903)], names))
 
@@ -83,12 +75,19 @@ def test_release_folders_are_read_like_deliveries(spark, odd_dir, tmp_path):
     sent = model.deliveries([file for file in stored_rows(odd_dir, "landed_files") if file["file_bytes"] is not None])
     for number, delivery in enumerate(sorted(sent.values(), key=lambda delivery: len(delivery.files))[-3:]):
         for _, file in delivery.files:
-            _put(tmp_path / str(number) / file["file_path"], file["file_bytes"])
+            put_file(tmp_path / str(number) / file["file_path"], file["file_bytes"])
         for kind, rows in zip(KINDS, read_release_folder(spark, str(tmp_path / str(number)))):
             assert_same_rows(clean(kind, rows), delivery.silver(kind.role))
 
 
 def test_release_without_a_product_file_is_refused(spark, tmp_path):
-    _put(tmp_path / "patent.txt", PATENT_HEADER.encode())
+    put_file(tmp_path / "patent.txt", PATENT_HEADER.encode())
     with pytest.raises(FileNotFoundError, match="no product file"):
         read_release_folder(spark, str(tmp_path))
+
+
+def test_release_goes_on_past_a_file_that_cannot_be_read(spark, tmp_path, caplog):
+    put_file(tmp_path / "rx.txt", product_file("ZINEX").encode())
+    put_file(tmp_path / "otc.txt", None)
+    assert tuples(read_release_folder(spark, str(tmp_path)).products, "trade_name") == [("ZINEX",)]
+    assert "otc.txt cannot be read" in caplog.text

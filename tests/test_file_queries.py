@@ -7,10 +7,12 @@ import pytest
 
 from feedlake.plans import deliveries
 from feedlake.plans.landing import parse_delimited_files
+from feedlake.plans.refresh import refresh_deliveries
 from feedlake.quality.files import bronze_line_changes, delivery_reconciliation, file_health_report, header_drift_report
+from feedlake.sources.tables import read_table
 from tests.support import line_by_line as model
-from tests.support.compare import assert_same_rows
-from tests.support.inputs import stored_rows
+from tests.support.compare import assert_same_rows, tuples
+from tests.support.inputs import frame, landed_files, product_file, stored_rows
 
 EXPECTED_NAMES = {
     "products": "ingredient trade_name applicant strength appl_no product_no te_code approval_date rld type",
@@ -69,6 +71,19 @@ def test_gold(spark, data_dir, files):
     assert_same_rows(deliveries.gold_load(spark, data_dir), expected)
 
 
+def test_whole_job(spark, data_dir, files, warehouse):
+    refresh_deliveries(read_table(spark, data_dir, "landed_files"), warehouse)
+    gold = warehouse.gold().read().withColumnRenamed("archive_id", "delivery_id")
+    assert_same_rows(gold, model.gold_of_last_deliveries(files))
+
+
+def test_a_delivery_belongs_to_the_feed_of_its_last_file(spark, warehouse):
+    files = landed_files({"products.txt": product_file("ZINEX"), "readme.txt": "moved"})
+    files[-1]["feed_id"] = 2
+    refresh_deliveries(frame(spark, "landed_files", files), warehouse)
+    assert tuples(warehouse.gold().read(), "feed_id", "trade_name") == [(2, "ZINEX")]
+
+
 def test_replay_from_bronze(spark, data_dir, files):
     expected = [
         {"file_id": file_id, "line_number": number, **row}

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from feedlake.layout import PRODUCTS
 from feedlake.operators import joins
+from feedlake.operators.audit import audit_archives
 from feedlake.operators.bronze import trimmed_lines
+from feedlake.operators.gold import ROW_COUNTS, nested_pieces
 from feedlake.operators.series import with_previous
+from feedlake.plans.current import gold_nested_products
 from feedlake.sources import archives, lines
+from feedlake.sources.current import current_listing
 from feedlake.sources.delimited import raw_rows
 from tests.support import line_by_line as model
-from tests.support.compare import plan_of, tuples
+from tests.support.compare import assert_same_rows, dicts, plan_of, tuples
 from tests.support.inputs import archive, frame, landed_files, product_file
 
 # A made-up file with a byte-order mark, blank lines before its header, and all three line endings.
@@ -31,8 +35,9 @@ def _sides(spark, sizes: dict[int | None, tuple[int, int, int]]):
     ]
 
 
-@pytest.mark.parametrize("rows_per_lane", [1, 7, 10_000])
-def test_lanes_do_not_change_a_left_join(spark, rows_per_lane):
+@pytest.mark.parametrize(("rows_per_lane", "max_broadcast_rows"), [(1, 100), (7, 100), (7, 2), (10_000, 100)])
+def test_lanes_do_not_change_a_left_join(spark, monkeypatch, rows_per_lane, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     dice = random.Random(3)
     sizes = {key: tuple(dice.choices([0, 0, 1, 2, 3, 12], k=3)) for key in range(60)}
     left, *rights = _sides(spark, sizes | {None: (9, 9, 1)})
@@ -40,7 +45,9 @@ def test_lanes_do_not_change_a_left_join(spark, rows_per_lane):
     assert tuples(joins.fan_out_join(left, rights, ["key"], "row", rows_per_lane=rows_per_lane)) == tuples(plain)
 
 
-def test_one_key_with_nearly_all_rows_reaches_every_task(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
+def test_one_key_with_nearly_all_rows_reaches_every_task(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     left, *rights = _sides(spark, {1: (1, 20_000, 3), 2: (1, 5, 0)})
     joined = joins.fan_out_join(left, rights, ["key"], "row", rows_per_lane=500)
     task_rows = Counter(task for task, in joined.select(F.spark_partition_id()).collect())
@@ -55,6 +62,43 @@ def test_only_few_keys_are_broadcast(spark, monkeypatch):
     assert "Broadcast" not in many
 
 
+@pytest.mark.parametrize("if_few", [joins.broadcast_if_few, joins.pinned_if_few])
+def test_few_rows_of_long_text_are_not_broadcast(spark, monkeypatch, if_few):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    wide = spark.range(2).withColumn("text", F.repeat(F.col("id").cast("string"), 600))
+    assert "Broadcast" not in plan_of(spark.range(99).join(if_few(wide), "id"))
+
+
+def test_audits_cross_the_ranges_of_a_busy_feed(spark, settings):
+    dice = random.Random(2)
+    # The one very large listing holds back all that follow it, through several ranges.
+    sizes = [10**6 if number == 600 else dice.choice([3, 5, 8, 12, 20]) for number in range(1000)]
+    rows = [(number % 9 == 1, number, size, 0, 0, False) for number, size in enumerate(sizes)]
+    archives = spark.createDataFrame(rows, ["feed_id", "archive_id", *ROW_COUNTS, "is_served"])
+    archives = archives.withColumns(
+        {"feed_id": F.col("feed_id").cast("long"), "fetched_at": F.timestamp_seconds("archive_id")}
+    )
+    baselines, expected = {}, []
+    for feed, number, size, *_ in rows:
+        expected.append((number, baselines.get(feed)))
+        if feed not in baselines or 2 * size >= sizes[baselines[feed]]:
+            baselines[feed] = number
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    assert tuples(audit_archives(archives), "archive_id", "baseline_archive_id") == expected
+
+
+def test_bounded_pieces_join_up_to_the_nested_lists(spark, settings, data_dir):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    joined = {}
+    for piece in sorted(dicts(nested_pieces(current_listing(spark, data_dir), 3)), key=lambda row: row.pop("piece_no")):
+        assert len(piece["patents"]) <= 3 and len(piece["exclusivities"]) <= 3
+        product = joined.setdefault((piece["application_number"], piece["product_number"]), piece)
+        if product is not piece:
+            product["patents"] += piece["patents"]
+            product["exclusivities"] += piece["exclusivities"]
+    assert_same_rows(gold_nested_products(spark, data_dir), list(joined.values()))
+
+
 def test_predecessors_cross_the_ranges_of_a_long_series(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     series = ["hot" if step % 10 else f"cold {step % 7}" for step in range(1000)]

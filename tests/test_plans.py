@@ -15,8 +15,8 @@ from feedlake.plans.deliveries import load_bronze
 from feedlake.plans.landing import resolve_file_roles, store_unpacked, unpacked_members
 from feedlake.sources.archives import listing_pieces
 from feedlake.sources.current import current_listing, current_rows
-from feedlake.sources.delimited import raw_rows
-from feedlake.sources.lines import listing_blocks, to_blocks
+from feedlake.sources.delimited import mixed_rows, raw_rows, unmixed
+from feedlake.sources.lines import MAX_UNCUT_BYTES, listing_blocks, to_blocks
 from feedlake.sources.tables import past_listing, read_table
 from tests.support.compare import plan_of
 from tests.support.inputs import raw
@@ -36,15 +36,24 @@ def test_parsing_and_cleaning_compile_and_decode_once(spark, settings, empty_dir
     store_unpacked(read_table(spark, empty_dir, "landed_archives"), warehouse)
     load_bronze(files, warehouse)
     settings({"spark.sql.adaptive.enabled": False})
-    for parsed in (
-        raw_rows(listing_blocks(files, [kind]), [kind]),
-        raw_rows(to_blocks(listing_pieces(unpacked_members(warehouse).read())), [kind]),
-        replayed_rows(warehouse.bronze().read(), kind, ["file_id"]),
+    # Small and large landed files are decoded in a branch each.
+    for parsed, branches in (
+        (raw_rows(listing_blocks(files, [kind]), [kind]), 2),
+        (unmixed(mixed_rows(listing_blocks(files)))[KINDS.index(kind)], 2),
+        (raw_rows(to_blocks(listing_pieces(unpacked_members(warehouse).read())), [kind]), 1),
+        (replayed_rows(warehouse.bronze().read(), kind, ["file_id"]), 0),
     ):
         rows = clean(kind, parsed, keep=["line_id", "source_file"])
         method_sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))
         assert max(method_sizes) <= LARGEST_COMPILED_METHOD
-        assert plan_of(rows).count("makeValid") <= 1
+        assert plan_of(rows).count("makeValid") == branches
+
+
+def test_small_files_are_parsed_where_they_are_read(spark, sample_dir):
+    plan = plan_of(raw_rows(listing_blocks(read_table(spark, sample_dir, "landed_files"))))
+    up_to_small_files, up_to_large_files, _ = plan.split("FileScan")
+    assert f"<= {MAX_UNCUT_BYTES}" in up_to_small_files and "Exchange" not in up_to_small_files
+    assert f"> {MAX_UNCUT_BYTES}" in up_to_large_files and plan.count("Exchange hashpartitioning") == 1
 
 
 def test_gold_shuffles_each_side_once(spark, sample_dir):

@@ -1,18 +1,22 @@
 """Batch jobs that are run again, run on later input, or stopped and resumed."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from feedlake.layout import EXCLUSIVITY, KINDS, PATENTS, PRODUCTS
+from feedlake.layout import EXCLUSIVITY, KINDS, PATENTS, PRODUCTS, Listing
 from feedlake.operators.cleaning import clean_listing
 from feedlake.operators.releases import of_release, release_listing
 from feedlake.plans import current, deliveries, gold_releases, upserts
+from feedlake.plans.catch_up import catch_up
 from feedlake.plans.landing import store_unpacked
-from feedlake.plans.refresh import refresh, resume
+from feedlake.plans.refresh import audit_log, refresh, resume
+from feedlake.quality.feeds import feed_freshness_report
 from feedlake.sources.current import current_listing
 from feedlake.sources.tables import past_listing, read_table
 from tests.support import inputs
-from tests.support.compare import assert_same_rows, defined_rows, tuples
+from tests.support.compare import assert_same_rows, defined_rows, plan_of, tuples
 from tests.support.faults import stopped_at
 from tests.support.inputs import archive, frame, landed_files, patent, product, product_file, raw
 from tests.support.odd_rows import RELEASES
@@ -37,20 +41,24 @@ def test_a_later_run_replaces_only_feeds_with_a_newer_good_archive(spark, wareho
     report = refresh(frame(spark, "landed_archives", later), warehouse)
     assert tuples(report.failed, "archive_id", "outcome") == [(13, "invalid"), (16, "broken")]
     for table in (warehouse.silver(PRODUCTS), warehouse.silver(PATENTS), warehouse.gold()):
-        assert tuples(table.read(), "feed_id", "archive_id") == [(1, 11), (2, 2), (3, 3), (5, 5)]
+        for rows in (table.read(), spark.table(table.catalog_name), spark.read.parquet(table.live_folder())):
+            assert tuples(rows, "feed_id", "archive_id") == [(1, 11), (2, 2), (3, 3), (5, 5)]
+    assert not list(Path(warehouse.location, "landing").rglob("*.parquet"))
     assert tuples(warehouse.bronze().read().groupBy("ingestion_ts").count(), "count") == [(13,), (20,)]
     assert deliveries.replay_silver(PRODUCTS, warehouse).count() == 8
 
 
 def test_a_run_survives_a_stop_at_every_table(spark, warehouse):
     landed = frame(spark, "landed_archives", [_listing(1, "OLD", feed_id=1), _listing(2, "NEW", feed_id=1)])
-    for table in ("landing/run_members", "bronze/lines"):
-        with stopped_at(table):
+    for tables in (["landing/unfinished_runs"], ["bronze/lines", "control/run_log"]):
+        with stopped_at(*tables):
             refresh(landed, warehouse, "night")
-    for table in ("control/live_archives", "silver/patents", "gold/enriched_products"):
+    for table in ("control/claimed_archives", "silver/patents", "gold/enriched_products"):
         with stopped_at(table):
             resume(warehouse)
         assert not warehouse.gold().exists()
+    with stopped_at("control/live_archives"):
+        resume(warehouse)
     assert [(report.run_id, report.outcomes.count()) for report in resume(warehouse)] == [("night", 2)]
     assert resume(warehouse) == []
     assert warehouse.bronze().read().count() == 8
@@ -128,8 +136,8 @@ def test_releases_may_come_in_any_order_and_again_with_late_lines(spark, odd_dir
     apply(of_release(lines, RELEASES[2]).where(F.hour("landed_at") < 15), warehouse)
     with stopped_at(f"silver/{kind.name}"):
         apply(lines, warehouse)
-    apply(lines, warehouse, again=[RELEASES[2]])
     apply(lines, warehouse)
+    apply(lines.union(lines), warehouse)
     assert len(warehouse.silver(kind).load_ids()) == len(RELEASES) + 1
     assert_same_rows(warehouse.silver(kind).read(), defined_rows(query, odd_dir))
     invalid_rows = lines.dropna(subset=kind.key_fields).exceptAll(lines.dropna(subset=kind.required_fields))
@@ -145,10 +153,10 @@ def test_a_second_sync_only_keeps(spark, odd_dir, warehouse):
 
 def test_backfill_builds_only_missing_and_named_releases(spark, odd_dir, warehouse):
     past = past_listing(spark, odd_dir)
-    with stopped_at(f"by_release/{RELEASES[1]}"):
+    with stopped_at(f"by_release_{RELEASES[1]}"):
         gold_releases.backfill_gold(past, warehouse)
     gold_releases.backfill_gold(past, warehouse, again=[RELEASES[3]])
-    assert [len(gold_slice.load_ids()) for gold_slice in warehouse.tables("gold/by_release")] == [1, 1, 1, 2]
+    assert [len(gold_slice.load_ids()) for gold_slice in warehouse.tables("gold")] == [1, 1, 1, 2]
     expected = defined_rows(gold_releases.gold_backfill_by_release, odd_dir)
     assert_same_rows(gold_releases.gold_by_release(warehouse), expected)
 
@@ -164,10 +172,64 @@ def test_stopped_gold_update_still_publishes_all_changes(spark, odd_dir, warehou
     assert_same_rows(warehouse.gold().read(), defined_rows(current.gold_enriched_products, odd_dir))
 
 
-def test_gold_update_writes_only_affected_products(spark, warehouse):
+def test_gold_update_rebuilds_only_affected_products(spark, warehouse):
     products = [product("1"), product("2"), product("3")]
     gold_releases.store_gold(clean_listing(raw(spark, products, [patent("1")])), warehouse)
     gold_releases.update_gold(clean_listing(raw(spark, products[:2], [patent("2"), patent(" 01")])), warehouse)
-    gold = warehouse.gold()
-    assert tuples(gold.read_load(gold.load_ids()[0]), "application_number") == [("000002",)]
-    assert tuples(gold.read(), "application_number") == [("000001",), ("000002",)]
+    assert tuples(spark.table("control.affected_products"), "application_number") == [("000002",), ("000003",)]
+    assert tuples(warehouse.gold().read(), "application_number") == [("000001",), ("000002",)]
+
+
+def test_catching_up_with_late_lines_equals_a_fresh_run_and_skips_unchanged_releases(spark, odd_dir, warehouse):
+    past = past_listing(spark, odd_dir)
+    is_late = (F.col("release_date") == RELEASES[1]) & (F.col("line_id") % 3 == 0)
+    catch_up(Listing(*(lines.where(~is_late) for lines in past)), warehouse)
+    report = catch_up(past, warehouse)
+
+    late_lines = sum(lines.where(is_late).distinct().count() for lines in past)
+    assert tuples(report, "release_date", "new_lines") == list(zip(RELEASES, [0, late_lines, 0, 0]))
+    assert tuples(report.where("gold_before != gold_after"), "release_date") == [(RELEASES[1],)]
+    assert [len(gold_slice.load_ids()) for gold_slice in warehouse.tables("gold")] == [1, 2, 1, 1]
+    for stored, query in (
+        (warehouse.silver(PRODUCTS).read(), upserts.silver_products_upsert),
+        (warehouse.silver(PATENTS).read(), upserts.silver_patents_merge),
+        (gold_releases.gold_by_release(warehouse), gold_releases.gold_backfill_by_release),
+    ):
+        assert_same_rows(stored, defined_rows(query, odd_dir))
+
+
+def test_a_sync_logs_only_actions_that_happened_and_each_once(spark, warehouse):
+    listed = raw(spark, exclusivity=[inputs.exclusivity()]).exclusivity
+    for table in ("silver/exclusivity", "control/exclusivity_actions"):
+        with stopped_at(table):
+            upserts.sync_exclusivity(listed, warehouse)
+        assert not upserts.exclusivity_actions(warehouse).exists()
+    upserts.sync_exclusivity(listed, warehouse)
+    assert tuples(upserts.exclusivity_actions(warehouse).read(), "action") == [("insert",), ("keep",)]
+
+
+def test_a_guarded_run_goes_on_from_what_is_served_also_when_resumed(spark, warehouse):
+    def sized(archive_id: int, products: int) -> dict:
+        return archive(archive_id, {"products.txt": product_file(*["ZINEX"] * products)})
+
+    refresh(frame(spark, "landed_archives", [sized(1, 6)]), warehouse)
+    with stopped_at("control/audit_log"):
+        refresh(frame(spark, "landed_archives", [sized(2, 2), sized(3, 3), sized(4, 1)]), warehouse, guarded=True)
+    resume(warehouse)
+    decisions = tuples(audit_log(warehouse).read(), "archive_id", "baseline_archive_id", "shrunk_tables")
+    assert decisions == [(2, 1, ["products"]), (3, 1, []), (4, 3, ["products"])]
+    assert tuples(warehouse.gold().read(), "archive_id") == [(3,)] * 3
+    assert warehouse.bronze().read().count() == 16
+
+
+def test_freshness_tells_what_is_served_and_changes_nothing(spark, warehouse, tmp_path):
+    landed = [_listing(1, "OLD", feed_id=1), _listing(5, "STOPPED", feed_id=1), _listing(9, "NEW", feed_id=1)]
+    refresh(frame(spark, "landed_archives", landed[:1]), warehouse)
+    refresh(frame(spark, "landed_archives", landed[1:2]), warehouse, stop_after="silver")
+    stored = sorted(Path(warehouse.location).rglob("*"))
+    report = feed_freshness_report(spark, inputs.write_tables(tmp_path, landed_archives=landed), warehouse.location)
+    assert tuples(
+        report, "live_archive_id", "days_behind", "waiting_archives", "last_outcome"
+    ) == [(1, 8, 1, "waiting")]
+    assert "zip_bytes" not in plan_of(report, "formatted")
+    assert sorted(Path(warehouse.location).rglob("*")) == stored

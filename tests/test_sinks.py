@@ -9,7 +9,9 @@ from pyspark.sql import DataFrameWriter
 from feedlake.layout import PRODUCTS
 from feedlake.sinks.database import export_layers
 from feedlake.sinks.scratch import CHECKPOINT_SETTING, shared_folder, staged
+from feedlake.sinks.storage import Location
 from feedlake.sinks.table import Table
+from feedlake.sinks.warehouse import Warehouse
 from tests.support.compare import tuples
 from tests.support.faults import stopped_at
 
@@ -27,32 +29,61 @@ def test_append_keeps_and_replace_drops_earlier_rows(warehouse, rows):
     table.replace(rows((3, "c")))
     assert tuples(table.read()) == [(3, "c")]
     assert tuples(earlier) == [(1, "a"), (1, "a"), (2, "b")]
-    assert len(table.superseded_folders()) == 2
+    assert len(table.superseded_folders()) == 1
 
 
-def test_half_written_load_is_invisible_and_is_written_once_on_retry(warehouse, rows):
+def test_half_written_load_is_invisible_and_is_written_once_on_retry(spark, warehouse, rows):
     table = warehouse.table("silver", "notes", partition_by=["text"])
     table.append(rows((1, "a")), "first")
     with stopped_at("silver/notes"):
         table.append(rows((2, "b")), "second")
-    assert tuples(table.read()) == [(1, "a")]
+    assert tuples(table.read()) == tuples(spark.table("silver.notes"), "id", "text") == [(1, "a")]
     for _ in range(2):
         table.append(rows((2, "b")), "second")
-    assert tuples(table.read()) == [(1, "a"), (2, "b")]
+    assert tuples(table.read()) == tuples(spark.table("silver.notes"), "id", "text") == [(1, "a"), (2, "b")]
+    assert tuples(table.read_load("second")) == [(2, "b")]
+    spark.sql("DROP TABLE silver.notes")
+    warehouse.publish()
+    assert tuples(spark.table("silver.notes"), "id", "text") == [(1, "a"), (2, "b")]
 
 
 def test_merge_replaces_all_rows_of_a_key_for_any_reader(spark, warehouse, rows):
-    table = warehouse.table("silver", "notes", key=["id"], compact_after=2)
-    reader = Table(spark, table.location)
+    table = warehouse.table("silver", "notes", key=["id"])
+
+    def assert_all_read(expected: list[tuple]) -> None:
+        readers = (
+            Table(spark, table.location).read(), spark.table("silver.notes"), spark.read.parquet(table.live_folder())
+        )
+        assert list(map(tuples, readers)) == [expected] * 3
+
     table.merge(rows((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")), "first")
-    table.merge(rows((1, "f"), (None, "g")), "second", delete=rows((1, ""), (2, "")))
-    assert tuples(reader.read()) == [(None, "g"), (1, "f"), (3, "d")]
-    table.merge(rows((2, "h")), "third")
-    assert tuples(reader.read()) == [(None, "g"), (1, "f"), (2, "h"), (3, "d")]
-    assert len(reader.superseded_folders()) == 3
-    assert tuples(reader.read_before("third")) == [(None, "g"), (1, "f"), (3, "d")]
-    assert tuples(reader.read_before("first")) == []
-    assert tuples(reader.read_load("second")) == [(None, "g"), (1, "f")]
+    table.merge(rows((1, "f"), (None, "g")), "second", replacing=rows((1, ""), (2, ""), (None, "")))
+    assert_all_read([(None, "g"), (1, "f"), (3, "d")])
+    with stopped_at("silver/notes"):
+        table.merge(rows((3, "h")), "third")
+    assert_all_read([(None, "g"), (1, "f"), (3, "d")])
+    table.merge(rows((2, "h"), (3, "h")), "third")
+    assert_all_read([(None, "g"), (1, "f"), (2, "h"), (3, "h")])
+
+
+def test_reading_looks_at_no_more_locations_as_loads_pile_up(warehouse, rows):
+    table, looked_at = warehouse.table("bronze", "notes"), []
+    for _ in range(4):
+        table.append(rows((1, "a")))
+        with patch.object(Location, "__init__", autospec=True, side_effect=Location.__init__) as locate:
+            table.read()
+        looked_at.append(locate.call_count)
+    assert len(set(looked_at)) == 1
+
+
+def test_catalog_names_of_others_are_left_alone(spark, warehouse, rows):
+    spark.sql("CREATE DATABASE IF NOT EXISTS gold")
+    rows((1, "theirs")).write.saveAsTable("gold.taken")
+    with pytest.raises(ValueError, match="someone else's"):
+        warehouse.table("gold", "taken").replace(rows((2, "ours")))
+    Warehouse(spark, warehouse.location, catalog_prefix="our_").publish()
+    Warehouse.at(spark, None).table("gold", "taken").replace(rows((3, "scratch")))
+    assert [tuples(spark.table(name)) for name in ("gold.taken", "our_gold.taken")] == [[(1, "theirs")], [(2, "ours")]]
 
 
 def test_loads_that_do_not_fit_the_table_are_refused(warehouse, rows):

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.layout import PATENTS, PRODUCTS
 from feedlake.operators import joins
@@ -26,9 +27,11 @@ BATCHES = 3
 def feed(spark, odd_dir, warehouse, tmp_path):
     """A function that lands the odd tables in parts and runs a stream after each, crashing it on the second."""
 
-    def run(start, tables: list[str], crash_at: str) -> None:
-        def catch_up() -> None:
-            start(*(stream_table(spark, str(tmp_path), name) for name in tables), warehouse).awaitTermination()
+    def run(start, tables: list[str], crash_at: str) -> StreamingQuery:
+        def catch_up() -> StreamingQuery:
+            stream = start(*(stream_table(spark, str(tmp_path), name) for name in tables), warehouse)
+            stream.awaitTermination()
+            return stream
 
         for batch in range(BATCHES):
             for name in tables:
@@ -40,7 +43,8 @@ def feed(spark, odd_dir, warehouse, tmp_path):
             if batch == 1:
                 with stopped_at(crash_at):
                     catch_up()
-            catch_up()
+            last_stream = catch_up()
+        return last_stream
 
     return run
 
@@ -68,7 +72,8 @@ def test_bronze_append(feed, warehouse, odd_dir):
 
 
 def test_silver_patents(feed, warehouse, odd_dir):
-    feed(patents.start_silver_patents, ["past_patents"], crash_at="quarantine/patents")
+    stream = feed(patents.start_silver_patents, ["past_patents"], crash_at="quarantine/patents")
+    assert stream.lastProgress.numInputRows == len(stored_rows(odd_dir, "past_patents")) // BATCHES
     assert_same_rows(patents.silver_patents(warehouse).read(), defined_rows(patents.stream_silver_patents, odd_dir))
     invalid = select(odd_dir, "SELECT line_id FROM earlier_patents WHERE product_number IS NULL")
     assert_same_rows(warehouse.quarantine(PATENTS).read().select("line_id"), invalid)
@@ -83,6 +88,7 @@ def test_current_products(feed, warehouse, odd_dir):
 def test_status_alerts(feed, warehouse, odd_dir):
     feed(products.start_status_alerts, ["past_products"], crash_at="gold/status_alerts")
     assert_same_rows(products.status_alerts(warehouse).read(), defined_rows(products.stream_status_alerts, odd_dir))
+    assert not warehouse.tables("silver")
 
 
 def test_new_patent_alerts(spark, feed, warehouse, odd_dir):
@@ -104,6 +110,7 @@ def test_arrival_windows(feed, warehouse, odd_dir):
 @pytest.mark.parametrize("max_broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
 def test_release_join(feed, warehouse, odd_dir, monkeypatch, max_broadcast_rows):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
-    feed(release_join.start_release_join, ["past_products", "past_patents"], crash_at="gold/product_patent_lines")
+    one_slice = "gold/product_patent_lines_2025-10-01"
+    feed(release_join.start_release_join, ["past_products", "past_patents"], crash_at=one_slice)
     expected = defined_rows(release_join.stream_release_join, odd_dir)
-    assert_same_rows(release_join.joined_lines(warehouse).read(), expected)
+    assert_same_rows(release_join.joined_lines(warehouse), expected)
