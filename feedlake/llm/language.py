@@ -83,7 +83,8 @@ def train_language_model(documents: DataFrame, longest_ngram: int = 4, max_entri
 
     total = F.sum("count").alias("count")
     labelled = documents.where(F.col("lang") != UNDETERMINED).select("lang", text_or_empty())
-    words = map_batches(labelled, count_words, "lang string, text string, count long").groupBy("lang", "text").agg(total)
+    words = map_batches(labelled, count_words, "lang string, text string, count long")
+    words = words.groupBy("lang", "text").agg(total)
     features = map_batches(words, count_features, "lang string, order int, feature long, count long")
     with staged(documents.sparkSession, features.groupBy("lang", "order", "feature").agg(total)) as counts:
         totals = counts.groupBy("lang", "order").agg(F.sum("count").alias("total")).toArrow()
@@ -145,10 +146,11 @@ def _letter_runs(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _ngrams(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of each word between two spaces, and how many each word has."""
-    padded = "".join(f" {word} " for word in words.to_pylist())
+    """The hashed n-grams of each word between two spaces, and how many each word has. A space alone is none."""
+    space = " " if order > 1 else ""
+    padded = "".join(f"{space}{word}{space}" for word in words.to_pylist())
     characters = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
-    widths = pc.utf8_length(words).to_numpy() + 2
+    widths = pc.utf8_length(words).to_numpy() + 2 * len(space)
     lengths = np.maximum(widths - order + 1, 0)
     starts = ranges(offsets_of(widths)[:-1], lengths)
     hashes = np.zeros(len(starts), np.uint64)

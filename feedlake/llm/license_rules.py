@@ -44,12 +44,14 @@ def _version(major: int, minor: int = 0) -> str:
 def _gnu(title: str, initials: str, version: str) -> str:
     name = f"(?:gnu )?(?:{title}general public licen[sc]e(?: {initials})?|{initials})"
     later = "(?: only| or later| or (?:at your option )?any later version)?"
-    return f"{name}(?: as published by the free software foundation(?: either)?)?{version}(?: of the licen[sc]e)?{later}"
+    publisher = "(?: as published by the free software foundation(?: either)?)?"
+    return f"{name}{publisher}{version}(?: of the licen[sc]e)?{later}"
 
 
 def _creative_commons(code: str, title: str) -> str:
     name = f"(?:(?:creative commons )?cc {code}|creative commons {title})"
-    return f"{name}(?: [1-4] [05])?(?: international| unported| generic)?(?: public)?(?: licen[sc]e)?(?: cc {code} [1-4] [05])?"
+    edition = "(?: [1-4] [05])?(?: international| unported| generic)?(?: public)?"
+    return f"{name}{edition}(?:(?: licen[sc]e)? cc {code} [1-4] [05])?"
 
 
 _LEAD_IN = (
@@ -69,7 +71,11 @@ _NAMED = (
     ("GPL", "copyleft", _gnu("", "gpl", "")),
     ("MPL-2.0", "copyleft", f"(?:mozilla public licen[sc]e|mpl){_version(2)}"),
     ("EPL-2.0", "copyleft", f"(?:eclipse public licen[sc]e|epl){_version(2)}"),
-    ("CC-BY-NC-ND", "non_commercial", _creative_commons("by nc nd", "attribution non ?commercial no ?deriv(?:ative)?s")),
+    (
+        "CC-BY-NC-ND",
+        "non_commercial",
+        _creative_commons("by nc nd", "attribution non ?commercial no ?deriv(?:ative)?s"),
+    ),
     ("CC-BY-NC-SA", "non_commercial", _creative_commons("by nc sa", "attribution non ?commercial share ?alike")),
     ("CC-BY-NC", "non_commercial", _creative_commons("by nc", "attribution non ?commercial")),
     ("CC-BY-ND", "no_derivatives", _creative_commons("by nd", "attribution no ?deriv(?:ative)?s")),
@@ -88,7 +94,7 @@ _NAMED = (
 _SENTENCES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy.*",
     "mit_condition": "the above copyright notice and this permission notice shall be included in all copies.*",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee.*",
+    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose.*",
     "as_is": "the software is provided as is.*",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted.*",
     "bsd_source": "(?:1 )?redistributions of source code must retain the above copyright notice.*",
@@ -112,18 +118,24 @@ _TEXT_RULES = (
     LicenseRule("apache_text", "Apache-2.0", "permissive", ("apache_title", "apache_terms")),
     LicenseRule("mit_text", "MIT", "permissive", ("mit_grant", "mit_condition"), 10),
     LicenseRule("isc_text", "ISC", "permissive", ("isc_grant", "as_is"), 6),
-    LicenseRule("bsd3_text", "BSD-3-Clause", "permissive", ("bsd_grant", "bsd_source", "bsd_binary", "bsd_endorsement"), 6),
+    LicenseRule(
+        "bsd3_text", "BSD-3-Clause", "permissive", ("bsd_grant", "bsd_source", "bsd_binary", "bsd_endorsement"), 6
+    ),
     LicenseRule("bsd2_text", "BSD-2-Clause", "permissive", ("bsd_grant", "bsd_source", "bsd_binary"), 6),
     LicenseRule("unlicense_text", "Unlicense", "public_domain", ("unlicense_release", "unlicense_grant")),
 )
 
 PUBLIC_LICENSES = RuleBook(
     lead_in=_LEAD_IN,
-    notices={f"under_{license}": f"{names}(?: licen[sc]e)?" for license, _, names in _NAMED},
+    # Reluctant, so that a notice does not take the word with which the next line starts another.
+    notices={f"under_{license}": f"{names}(?: licen[sc]e)??" for license, _, names in _NAMED},
     sentences=_SENTENCES,
     rules=(
         *_TEXT_RULES,
-        *(LicenseRule(f"{license}_notice", license, category, (f"under_{license}",)) for license, category, _ in _NAMED),
+        *(
+            LicenseRule(f"{license}_notice", license, category, (f"under_{license}",))
+            for license, category, _ in _NAMED
+        ),
         LicenseRule("dedication", "Public-Domain", "public_domain", ("public_domain",)),
         LicenseRule("reservation", "All-Rights-Reserved", "proprietary", ("rights_reserved",)),
     ),
