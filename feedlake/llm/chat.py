@@ -40,7 +40,11 @@ def estimated_tokens(text: Column) -> Column:
 
 
 def chat_windows(
-    turns: DataFrame, budget: int = 1024, history: int = 256, tokens: Column | None = None, block_turns: int = BLOCK_TURNS
+    turns: DataFrame,
+    budget: int = 1024,
+    history: int = 256,
+    tokens: Column | None = None,
+    block_turns: int = BLOCK_TURNS,
 ) -> DataFrame:
     """Cut conversations, given as rows of ``conv_id``, ``turn``, ``role`` and ``text``, into windows of whole turns.
 
@@ -145,11 +149,14 @@ def _cells(placed: DataFrame, room: Column, history: Column) -> DataFrame:
         return F.greatest(F.floor((start - history) / (room - history)), F.lit(0))
 
     start = F.col("start")
-    opens_cell = ~F.equal_null(cell_at(start), F.when(F.isnotnull("previous_tokens"), cell_at(start - F.col("previous_tokens"))))
+    # One turn of each cell is enough to carry the system turn through the shuffle.
+    opens_cell = F.isnull("previous_tokens") | (cell_at(start) != cell_at(start - F.col("previous_tokens")))
     cells = placed.withColumn("cell", F.explode(F.sequence(cell_at(start), cell_at(start + history))))
     is_own = F.col("cell") == cell_at(start)
     turn = F.struct("start", "place", "tokens", "role", "text", is_own.alias("is_own"))
-    cells = cells.select("block.conv_id", "cell", turn.alias("turn"), F.when(opens_cell, F.col("system")).alias("system"))
+    cells = cells.select(
+        "block.conv_id", "cell", turn.alias("turn"), F.when(opens_cell, F.col("system")).alias("system")
+    )
     cells = cells.groupBy("conv_id", "cell").agg(
         F.sort_array(F.collect_list(F.when(F.col("turn.start") >= 0, F.col("turn")))).alias("turns"),
         F.max("system").alias("system"),
@@ -181,7 +188,8 @@ def _windows(cells: DataFrame, room: Column, history: Column) -> DataFrame:
     shown_from = F.least(new_from, F.greatest(new_from - history, new_to - room))
     chosen = F.filter("turns", lambda turn: (turn["start"] >= shown_from) & (turn["start"] < new_to))
     turns = F.transform(chosen, lambda turn: shown(turn, turn["place"], turn["start"] >= new_from))
-    system = F.when(F.isnotnull("system"), F.array(shown(F.col("system"), F.lit(0), new_from == 0))).otherwise(F.array())
+    opening = shown(F.col("system"), F.lit(0), new_from == 0)
+    system = F.when(F.isnotnull("system"), F.array(opening)).otherwise(F.array())
     return cells.select("*", F.inline(spans)).select("conv_id", F.concat(system, turns).alias("turns"))
 
 

@@ -57,7 +57,7 @@ class FMIndex:
         self._sampled, self._samples = BitVector(is_sampled), suffixes[is_sampled]
 
     def occurrences(self, phrases: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The number and start of each occurrence of a phrase: the first ``lengths`` symbols of a row of ``phrases``."""
+        """The phrase and start of each occurrence. A phrase is the first ``lengths`` symbols of its row."""
         low, high = self._backward_search(phrases, lengths)
         return owners(high - low), self._locate(ranges(low, high - low))
 

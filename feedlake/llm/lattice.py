@@ -1,4 +1,4 @@
-"""The lattice of all ways to spell words in subword pieces, summed in log space (Kudo, "Subword regularization", 2018)."""
+"""All ways to spell words in subword pieces, summed in log space (Kudo, "Subword regularization", 2018)."""
 
 from collections.abc import Sequence
 from itertools import pairwise

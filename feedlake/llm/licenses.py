@@ -79,7 +79,9 @@ def _matching_rules(sequence: Column, book: RuleBook, codes: Mapping[str, str])
         return f"{_UNKNOWN}{{0,{rule.max_gap}}}".join(codes[name] for name in rule.sentences)
 
     def first_rule(match: Column) -> Column:
-        return F.coalesce(*(F.when(match.rlike(f"^{pattern(rule)}$"), number) for number, rule in enumerate(book.rules)))
+        return F.coalesce(
+            *(F.when(match.rlike(f"^{pattern(rule)}$"), number) for number, rule in enumerate(book.rules))
+        )
 
     matches = F.regexp_extract_all(sequence, F.lit("|".join(map(pattern, book.rules))), 0)
     return F.sort_array(F.transform(F.array_distinct(matches), first_rule))

@@ -42,7 +42,7 @@ class SubwordModel:
 
     @classmethod
     def from_scores(cls, scores: dict[bytes, float]) -> "SubwordModel":
-        """Normalise log ``scores``. A piece that starts a word starts with a space. Missing bytes get the least score."""
+        """Normalise log ``scores``. A space marks the start of a word. Missing bytes get the least score."""
         least = min(scores.values(), default=0.0)
         scores = {bytes([byte]): least for byte in range(256)} | scores
         weights = np.array(list(scores.values()), float)
@@ -120,7 +120,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def fit_weights(model: SubwordModel, counts: DataFrame, rounds: int) -> SubwordModel:
-    """Re-estimate the weights from every ``word`` and ``count``. The first weights stay as a prior, so none becomes 0."""
+    """Re-estimate the weights from every ``word`` and ``count``. The first ones stay as a prior, so none is 0."""
     prior = np.exp(model.log_weights) * len(model.log_weights)
     for _ in range(rounds):
         totals = prior + _expected_counts(model, counts.where(F.col("count") > 0).select("word", "count"))

@@ -82,10 +82,10 @@ def _roots(dealt: DataFrame, nodes: DataFrame, similarity: Similarity, carried:
                 root[start:stop] = np.where(seeds < 0, hub[start], node[start:stop][seeds])
             yield {name: tiles[name] for name in ("node", *carried)} | {"root": root}
 
-    rows = dealt.drop("centrality").join(nodes, "node")
+    rows = spread(dealt.drop("centrality").join(nodes, "node"), ["group", "tile"])
     types = dict(dealt.dtypes)
     schema = ", ".join(["node long", "root long", *(f"`{name}` {types[name]}" for name in carried)])
-    return map_batches(spread(rows, ["group", "tile"]).sortWithinPartitions("group", "tile", "node"), link_tiles, schema)
+    return map_batches(rows.sortWithinPartitions("group", "tile", "node"), link_tiles, schema)
 
 
 def _tile_offsets(rows: pa.RecordBatch) -> np.ndarray:

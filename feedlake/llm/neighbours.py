@@ -38,7 +38,7 @@ def nearest_neighbours(
     shard_values: int = SHARD_VALUES,
     block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
-    """For each query the ``k`` nearest vectors found, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
+    """The ``k`` nearest found for each query, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs have an integer ``vec_id`` and an ``embedding``; other columns are not read. The score is the inner
     product in double precision, ties go to the smaller id, and a query never finds its own id. More ``deviations`` buy

@@ -64,7 +64,9 @@ class QualityFeatures:
         fixed_features = np.hstack([np.tile(np.arange(_N_DENSE), (n_texts, 1)), _N_DENSE + categories])
         fixed_values = np.hstack([np.ones((n_texts, 1)), ramps / 2, np.full(categories.shape, 0.5)])
 
-        buckets, counts, offsets = list_counts((hashes % self.word_buckets).astype(int), words.offsets, self.word_buckets)
+        buckets, counts, offsets = list_counts(
+            (hashes % self.word_buckets).astype(int), words.offsets, self.word_buckets
+        )
         weights = np.sqrt(counts / np.repeat(words.lengths, np.diff(offsets)))
         places = np.repeat(offsets[:-1], fixed_features.shape[1])
         return SparseRows(

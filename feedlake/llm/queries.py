@@ -112,4 +112,6 @@ def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> D
     encoding = Encoding.from_file(vocabulary_path("word_bpe_49k.json", tokenizer_dir), end_id=1, by_word=True)
     pieces = pack_documents(documents, encoding, sequence_length=2048)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key", "ids")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key", "ids"
+    )

@@ -82,5 +82,7 @@ def judge_urls(
             yield {name: column.take(winners) for name, column in zip(("pattern", "rule", "verdict"), outcomes)}
 
     host, path = (F.regexp_extract(text_or_empty("url"), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    parsed = pages.withColumns({"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})
+    parsed = pages.withColumns(
+        {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
+    )
     return annotate(parsed, match_rules, "rule string, pattern string, verdict string", text=F.concat("host", "path"))
