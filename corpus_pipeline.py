@@ -41,9 +41,9 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages from the texts that have any, and correct their ``n_chars``. Other rows stay as they are."""
-    size = spare_name(docs, "size")
-    cut = remove_contamination(docs.withColumn(size, F.octet_length("text")), read_corpus_table(spark, sf_dir, "benchmark"))
+    """Cut benchmark passages from texts and correct their ``n_chars``. Other rows, null texts too, stay the same."""
+    size, benchmark = spare_name(docs, "size"), read_corpus_table(spark, sf_dir, "benchmark")
+    cut = remove_contamination(docs.withColumn(size, F.octet_length("text")), benchmark)
     n_chars = F.when(F.octet_length("text") != F.col(size), F.length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", n_chars).drop(size)
 
