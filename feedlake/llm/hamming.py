@@ -9,14 +9,14 @@ from feedlake.llm.arrays import offsets_of, ranges
 CODE_BITS = 64
 
 
-def fit_rotation(sample: np.ndarray, rounds: int = 30) -> np.ndarray:
+def fit_rotation(sample: np.ndarray, passes: int = 30) -> np.ndarray:
     """The projection whose signs lose least of the sample's directions, by iterative quantisation (Gong and Lazebnik).
 
     Vectors are not centred, so that the share of differing bits still follows the angle between them.
     """
     directions = sample / np.linalg.norm(sample, axis=1, keepdims=True)
     target = start = np.random.default_rng(0).normal(size=(sample.shape[1], CODE_BITS))
-    for _ in range(rounds + 1):
+    for _ in range(passes + 1):
         left, _, right = np.linalg.svd(target, full_matrices=False)
         rotation = left @ right
         # A little of the random start keeps the bits apart in directions that the sample does not show.

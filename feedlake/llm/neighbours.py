@@ -13,20 +13,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.llm.arrays import is_run_start
 from feedlake.llm.columns import heaviest
 from feedlake.llm.hamming import CODE_BITS, MultiIndex, binary_codes, fit_rotation, likely_radius
 from feedlake.operators.frames import spread
 from feedlake.sinks.scratch import stage
 
-# What a task holds: vectors with so many components in all, and so many queries.
-SHARD_VALUES = 1 << 21
-BLOCK_QUERIES = 1024
+# A shard, like a block of queries, holds vectors with about this many components in all: 32 MB as doubles.
+SHARD_VALUES = 1 << 22
+
+# Every block costs a copy of all shards, so blocks are made smaller only to give idle cores work, and down to this.
+_MIN_BLOCK_QUERIES = 256
 
 _RADIUS_STEP = 6
-_NOT_FOUND = CODE_BITS + 1
 
-# Given a shard's vectors, returns a function from a query and its own row, if any, to candidate rows and their scores.
-Searcher = Callable[[np.ndarray], Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]]
+# Given a query's id and vector, returns the ids and scores of candidates that include the nearest.
+Search = Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+# Given a shard's ids and vectors, returns the search over them.
+Searcher = Callable[[np.ndarray, np.ndarray], Search]
 
 
 def nearest_neighbours(
@@ -36,7 +41,6 @@ def nearest_neighbours(
     deviations: float = 1.0,
     max_training_rows: int = 4096,
     shard_values: int = SHARD_VALUES,
-    block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
     """The ``k`` nearest found for each query, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -48,18 +52,17 @@ def nearest_neighbours(
     length than most of ``vectors``. Of rows with the same id, the one with the least vector counts.
     """
 
-    def searcher(indexed: DataFrame) -> Searcher:
+    def searcher(indexed: DataFrame, width: int) -> Searcher:
         draw = 1 / (F.pmod(F.xxhash64("vec_id"), F.lit(1 << 53)) + 1)
         sample = heaviest(indexed, draw, max_training_rows).toArrow().sort_by("vec_id")
-        width = len(indexed.first()["embedding"])
         return partial(_probing, rotation=fit_rotation(_matrix(sample, width)), k=k, deviations=deviations)
 
-    return _search(vectors, queries, k, searcher, shard_values, block_queries)
+    return _search(vectors, queries, k, searcher, shard_values)
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """Like ``nearest_neighbours``, but by brute force. Run it on some of the queries to measure recall."""
-    return _search(vectors, queries, k, lambda _: _scanning, SHARD_VALUES, BLOCK_QUERIES)
+    return _search(vectors, queries, k, lambda *_: _scanning, SHARD_VALUES)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -77,12 +80,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _search(
-    vectors: DataFrame,
-    queries: DataFrame,
-    k: int,
-    prepare: Callable[[DataFrame], Searcher],
-    shard_values: int,
-    block_queries: int,
+    vectors: DataFrame, queries: DataFrame, k: int, prepare: Callable[[DataFrame, int], Searcher], shard_values: int
 ) -> DataFrame:
     vectors, queries = _usable(vectors), _usable(queries)
     commonest = vectors.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
@@ -90,17 +88,17 @@ def _search(
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     width, n_vectors = commonest
     vectors, queries = (rows.where(F.size("embedding") == width) for rows in (vectors, queries))
-    searcher = prepare(vectors)
+    searcher = prepare(vectors, width)
 
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
         ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
         found = [(query_ids[:0], ids[:0], np.empty(0))]
         if len(ids) and len(query_ids):
-            candidates = searcher(_matrix(shard, width))
+            search = searcher(ids, _matrix(shard, width))
             for query_id, query in zip(query_ids, _matrix(block, width)):
-                rows, scores = candidates(query, np.flatnonzero(ids == query_id))
-                best = np.lexsort((ids[rows], -scores))[:k]
-                found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
+                candidates, scores = search(query_id, query)
+                best = np.lexsort((candidates, -scores))[:k]
+                found.append((np.full(len(best), query_id), candidates[best], scores[best]))
         return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -108,7 +106,11 @@ def _search(
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))))
         return spread(copied, list(parts)).groupBy(*parts)
 
-    parts = {"shard": 1 + n_vectors * width // shard_values, "block": 1 + queries.count() // block_queries}
+    n_shards, n_queries = 1 + n_vectors * width // shard_values, queries.count()
+    spare_blocks = min(
+        vectors.sparkSession.sparkContext.defaultParallelism // n_shards, n_queries // _MIN_BLOCK_QUERIES
+    )
+    parts = {"shard": n_shards, "block": max(1 + n_queries * width // shard_values, spare_blocks)}
     tiles = tiled(vectors, "shard", "block").cogroup(tiled(queries, "block", "shard"))
     found = tiles.applyInArrow(answer, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -124,34 +126,31 @@ def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.einsum("ij,j->i", vectors, query)
 
 
-def _scanning(vectors: np.ndarray) -> Callable:
-    def candidates(query: np.ndarray, own_row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.delete(np.arange(len(vectors)), own_row), np.delete(_inner_products(vectors, query), own_row)
-
-    return candidates
+def _scanning(ids: np.ndarray, vectors: np.ndarray) -> Search:
+    return lambda query_id, query: (ids[ids != query_id], _inner_products(vectors, query)[ids != query_id])
 
 
-def _probing(vectors: np.ndarray, rotation: np.ndarray, k: int, deviations: float) -> Callable:
+def _probing(ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, k: int, deviations: float) -> Search:
     index = MultiIndex(binary_codes(vectors, rotation))
     longest = np.linalg.norm(vectors, axis=1).max()
 
-    def candidates(query: np.ndarray, own_row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         code, best_possible = binary_codes(query[None], rotation)[0], longest * np.linalg.norm(query)
-        distances = np.full(len(vectors), _NOT_FOUND, np.uint8)
-        rows, scores = np.empty(0, np.int64), np.empty(0)
+        best, scores, beyond = np.empty(0, np.int64), np.empty(0), (np.empty(0, np.int64), np.empty(0, np.uint8))
         radius, needed = -1, CODE_BITS
         while radius < needed:
             searched, radius = radius, min(radius + _RADIUS_STEP, needed)
-            found, found_distances = index.probe(code, searched + 1, radius)
-            distances[found] = found_distances
-            distances[own_row] = _NOT_FOUND
-            new = np.flatnonzero((distances > searched) & (distances <= radius))
-            rows, scores = np.append(rows, new), np.append(scores, _inner_products(vectors.take(new, axis=0), query))
-            if len(rows) >= k:
+            rows, distances = map(np.concatenate, zip(beyond, index.probe(code, searched + 1, radius)))
+            within = np.sort(rows.compress((distances > searched) & (distances <= radius)))
+            new = within[is_run_start(within) & (ids[within] != query_id)]
+            best, scores = np.append(best, new), np.append(scores, _inner_products(vectors.take(new, axis=0), query))
+            if len(best) >= k:
                 to_beat = np.partition(scores, -k)[-k]
-                rows, scores = rows[scores >= to_beat], scores[scores >= to_beat]
+                best, scores = best[scores >= to_beat], scores[scores >= to_beat]
                 # A short vector can beat a negative score from any direction.
                 needed = likely_radius(to_beat / best_possible, deviations) if to_beat > 0 else CODE_BITS
-        return rows, scores
+            may_be_needed = np.flatnonzero((distances > radius) & (distances <= needed))
+            beyond = rows[may_be_needed], distances[may_be_needed]
+        return ids[best], scores
 
-    return candidates
+    return search
