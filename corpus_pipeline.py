@@ -2,18 +2,27 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 the columns that they were given, further ones included. An empty input gives an empty output.
+
+The two classifiers learn from the folder's own documents and labels, so a document's fate does not depend on which
+others reach it. A classifier that finds no labelled document there rejects nothing.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.decontamination import remove_contamination
 from feedlake.llm.language import UNDETERMINED, identify_language
 from feedlake.llm.near_duplicates import drop_near_duplicates
+from feedlake.llm.packing import assemble_sequences
 from feedlake.llm.quality import score_quality
 from feedlake.llm.queries import QUALITY_THRESHOLD, language_model, quality_model, training_pieces
 from feedlake.llm.tables import read_corpus_table
 from feedlake.operators.frames import spare_name
+from feedlake.session import build_session
 from feedlake.sinks.scratch import stage
 
 # Below this, most of a text is in no language that was learned. An even mix of two learned ones stays above it.
@@ -23,15 +32,19 @@ MIN_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter or fit no learned language. A missing ``lang`` is filled in."""
     language, score = spare_name(docs, "lang_pred"), spare_name(docs, "score")
-    identified = identify_language(docs, language_model(docs), (language, score))
+    model = language_model(spark, sf_dir)
+    if not model.languages:
+        return docs
+    identified = identify_language(docs, model, (language, score))
     kept = identified.where((F.col(language) != UNDETERMINED) & (F.col(score) >= MIN_LANGUAGE_SCORE))
     return kept.withColumn("lang", F.coalesce("lang", language)).drop(language, score)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score under the quality threshold, as all do if none is labelled. Null is an empty text."""
-    score = spare_name(docs, "score")
-    model = quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
+    """Drop documents that score under the quality threshold. Null is scored as an empty text."""
+    score, model = spare_name(docs, "score"), quality_model(spark, sf_dir)
+    if not model.training_rows:
+        return docs
     return score_quality(docs, model, score).where(F.col(score) >= QUALITY_THRESHOLD).drop(score)
 
 
@@ -69,3 +82,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, keep in filters:
         docs = stage(keep(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a data folder's documents into packed training sequences.")
+    parser.add_argument("data_dir")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.data_dir)).write.parquet(options.output)

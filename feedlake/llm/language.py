@@ -21,6 +21,9 @@ from feedlake.sinks.scratch import staged
 
 UNDETERMINED = "und"
 
+# A label column with more values than this is refused, since it can hardly name languages.
+MAX_LANGUAGES = 5000
+
 # The order of a feature is the length of its n-gram, or this for a whole word.
 _WORD = 0
 
@@ -81,13 +84,15 @@ def train_language_model(documents: DataFrame, longest_ngram: int = 4, max_entri
                     labels = {"lang": pa.repeat(language, len(counts)), "order": np.full(len(counts), order)}
                     yield labels | {"feature": features.view(np.int64), "count": counts}
 
-    total = F.sum("count").alias("count")
+    total, max_totals = F.sum("count").alias("count"), MAX_LANGUAGES * (longest_ngram + 1)
     labelled = documents.where(F.col("lang") != UNDETERMINED).select("lang", text_or_empty())
     words = map_batches(labelled, count_words, "lang string, text string, count long")
     words = words.groupBy("lang", "text").agg(total)
     features = map_batches(words, count_features, "lang string, order int, feature long, count long")
     with staged(documents.sparkSession, features.groupBy("lang", "order", "feature").agg(total)) as counts:
-        totals = counts.groupBy("lang", "order").agg(F.sum("count").alias("total")).toArrow()
+        totals = counts.groupBy("lang", "order").agg(F.sum("count").alias("total")).limit(max_totals + 1).toArrow()
+        if len(totals) > max_totals:
+            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         frequency = F.col("count") / F.col("total")
         counts = counts.join(F.broadcast(documents.sparkSession.createDataFrame(totals)), ["lang", "order"])
         kept = heaviest(counts, frequency, max_entries)

@@ -1,6 +1,6 @@
 """Scoring documents by a unigram subword model, summed over all the ways to segment them.
 
-The pieces and their first weights are those of an existing SentencePiece vocabulary, and a few rounds of expectation
+The pieces and their first weights are those of an existing SentencePiece vocabulary, and a few passes of expectation
 maximisation fit the weights to the corpus. No piece spans a space, so a document's probability is the product of its
 words' and the end's. Each distinct word's lattice is therefore built once for the corpus, not once for each use.
 """
@@ -72,25 +72,25 @@ class SubwordModel:
 
 
 def score_likelihood(
-    documents: DataFrame, model: SubwordModel, training: Column, rounds: int = 2, frequent_words: int = FREQUENT_WORDS
+    documents: DataFrame, model: SubwordModel, training: Column, passes: int = 2, frequent_words: int = FREQUENT_WORDS
 ) -> DataFrame:
-    """Fit ``model`` in ``rounds`` to all documents for which ``training`` is true, and score every document.
+    """Fit ``model`` in ``passes`` to all documents for which ``training`` is true, and score every document.
 
     Tokens are the runs without ASCII white space of the whole ``text``, with A-Z lower-cased, and one end. A null or
     empty text is the end alone. There is a row for each input row, repeated or without id, with these columns only:
 
     - ``doc_id``, ``in_training`` and ``n_tokens``;
-    - ``score``: the log10 probability of the text under the subword model, and ``perplexity`` for each token;
+    - ``score``: the log10 probability of the text under the subword model, also as ``bits_per_token``;
     - ``base_score``: the same under add-one word frequencies, as a yardstick, with ``n_known`` (the tokens seen in
       training) and ``train_tokens``.
 
-    Without training rows or rounds, the model scores as it came.
+    Without training rows or passes, the model scores as it came.
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", F.coalesce(training, F.lit(False)).alias("in_training"), text_or_empty())
     with staged(spark, count_words(texts)) as counts:
         train_tokens, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count_if(F.col("count") > 0)).first()
-        with staged(spark, _word_scores(counts, fit_weights(model, counts, rounds))) as words:
+        with staged(spark, _word_scores(counts, fit_weights(model, counts, passes))) as words:
             sums = stage(_document_sums(texts, words, frequent_words))
     base_score = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(train_tokens + distinct + 1))
     return sums.select(
@@ -101,7 +101,7 @@ def score_likelihood(
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         base_score.alias("base_score"),
         "score",
-        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+        (-F.col("score") / F.col("n_tokens") / F.log10(F.lit(2))).alias("bits_per_token"),
     )
 
 
@@ -119,10 +119,10 @@ def count_words(texts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
 
 
-def fit_weights(model: SubwordModel, counts: DataFrame, rounds: int) -> SubwordModel:
+def fit_weights(model: SubwordModel, counts: DataFrame, passes: int) -> SubwordModel:
     """Re-estimate the weights from every ``word`` and ``count``. The first ones stay as a prior, so none is 0."""
     prior = np.exp(model.log_weights) * len(model.log_weights)
-    for _ in range(rounds):
+    for _ in range(passes):
         totals = prior + _expected_counts(model, counts.where(F.col("count") > 0).select("word", "count"))
         model = SubwordModel(model.trie, np.log(totals / totals.sum()))
     return model

@@ -78,8 +78,11 @@ class QualityFeatures:
 
 @dataclass(frozen=True)
 class QualityModel:
+    """A fitted machine. One without ``training_rows`` gives every document one half."""
+
     features: QualityFeatures
     machine: FactorizationMachine
+    training_rows: int
 
 
 def train_quality_model(
@@ -112,7 +115,7 @@ def train_quality_model(
 
     (numbers, offsets), (values, _) = (bytes_of(table[name].combine_chunks()) for name in ("features", "values"))
     rows = SparseRows(numbers.view(np.int32), values.view(np.float32), offsets // 4)
-    return QualityModel(features, fit_machine(rows, table["label"].to_numpy(), features.size, rank))
+    return QualityModel(features, fit_machine(rows, table["label"].to_numpy(), features.size, rank), len(table))
 
 
 def score_quality(documents: DataFrame, model: QualityModel, output: str = "score") -> DataFrame:

@@ -42,14 +42,13 @@ def document_likelihoods(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Score how probable each document is under a subword model of the corpus."""
     model = SubwordModel.from_sentencepiece(vocabulary_path("piece_bpe_32k.model", tokenizer_dir))
     scores = score_likelihood(read_corpus_table(spark, data_dir, "documents"), model, ~held_out(LIKELIHOOD_FOLDS))
-    measures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
+    measures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_token"]
     return scores.select("doc_id", (~F.col("in_training")).alias("held_out"), *measures)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality as the labels mark it."""
-    documents = read_corpus_table(spark, data_dir, "documents")
-    scored = score_quality(documents, quality_model(documents, read_corpus_table(spark, data_dir, "labels")))
+    scored = score_quality(read_corpus_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(CLASSIFIER_FOLDS).alias("held_out"), "score", predicted)
 
@@ -86,8 +85,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language from its text."""
-    documents = read_corpus_table(spark, data_dir, "documents")
-    identified = identify_language(documents, language_model(documents))
+    identified = identify_language(read_corpus_table(spark, data_dir, "documents"), language_model(spark, data_dir))
     return identified.select("doc_id", held_out(CLASSIFIER_FOLDS).alias("held_out"), "lang_pred", "score")
 
 
@@ -97,13 +95,14 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
 
 
-def language_model(documents: DataFrame) -> LanguageModel:
-    """The language model of the documents that are not held out."""
-    return train_language_model(documents.where(~held_out(CLASSIFIER_FOLDS)))
+def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
+    """The language model of the folder's documents that are not held out."""
+    return train_language_model(read_corpus_table(spark, data_dir, "documents").where(~held_out(CLASSIFIER_FOLDS)))
 
 
-def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
-    """The quality model of the labels that are not held out."""
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality model of the folder's labelled documents that are not held out."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     return train_quality_model(documents, labels.where(~held_out(CLASSIFIER_FOLDS)), features=QUALITY_FEATURES)
 
 
