@@ -4,6 +4,7 @@ Each document's hashed bag of tokens is projected to a few dimensions, and the d
 position on a Hilbert curve through that space. Laid end to end in this order, they are cut into full sequences.
 """
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,12 +34,16 @@ def pack_documents(
     doc_id = f"doc_id {documents.select('doc_id').dtypes[0][1]}"
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encode = None
-        for batch in batches:
-            encode = encode or encoding.encoder()
-            ids, offsets = encode(batch["text"])
+        doc_ids = deque()
+
+        def texts() -> Iterator[pa.Array]:
+            for batch in batches:
+                doc_ids.append(batch["doc_id"])
+                yield batch["text"]
+
+        for ids, offsets in encoding.encode(texts()):
             sizes = {"doc_tokens": np.diff(offsets), "curve_key": curve_keys(ids, offsets, dimensions)}
-            yield sizes | {"doc_id": batch["doc_id"], "ids": binaries(ids, offsets)}
+            yield sizes | {"doc_id": doc_ids.popleft(), "ids": binaries(ids, offsets)}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         return (_pieces(batch, encoding.id_type, sequence_length) for batch in batches)

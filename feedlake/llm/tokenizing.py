@@ -1,29 +1,34 @@
 """Turning batches of texts into token ids with a ``tokenizers`` file."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from feedlake.llm.arrays import offsets_of, ranges, slices_of
 from feedlake.llm.words import split_words
 
-# A task forgets the words that it has encoded once it knows this many, which take about 100 MB.
-MAX_CACHED_WORDS = 700_000
+# The words of so many batches are encoded together, each distinct one once.
+POOLED_BATCHES = 24
 
 _CHARACTERS_PER_CALL = 2048
 
+# Punctuation that is taken off the end of a word, and a text that shows whether a tokenizer allows that.
+_SIGNS = b'.,;:!?#$%&*)"/-'
+_TRIAL_TEXT = "  It's 42\tCAF\xc9S\n\n" + " ".join(f"Word{chr(sign) * 2}s endings{chr(sign)}" for sign in _SIGNS)
+
 
 @dataclass(frozen=True)
 class Encoding:
     """A tokenizer's ``definition`` and the id that ends each document.
 
-    Set ``by_word`` for a tokenizer that drops white space and lets no token span it. Each distinct word is then
-    encoded once, which gives the same ids several times faster.
+    Set ``by_word`` for a tokenizer that ignores case, drops white space and hands each run of letters to its model as
+    it is. Each distinct word is then encoded once, which gives the same ids several times faster.
     """
 
     definition: str
@@ -35,44 +40,70 @@ class Encoding:
     def from_file(cls, path: str, end_id: int, by_word: bool = False) -> "Encoding":
         """Read the file here and now. It travels with the tasks, so executors need not have it."""
         definition = Path(path).read_text(encoding="utf-8")
-        largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        return cls(definition, end_id, by_word, "<u2" if largest < 1 << 16 else "<u4")
-
-    def encoder(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-        """A function for one task that gives the ids of texts, each followed by ``end_id``, and their offsets."""
+        tokenizer = Tokenizer.from_str(definition)
+        largest = max(end_id, *tokenizer.get_vocab().values())
+        encoding = cls(definition, end_id, by_word, "<u2" if largest < 1 << 16 else "<u4")
+        if by_word:
+            added = (f"in{token.content}side" for token in tokenizer.get_added_tokens_decoder().values())
+            trial = [pa.array([_TRIAL_TEXT, *added])]
+            (ids, _), (plain_ids, _) = (next(way.encode(trial)) for way in (encoding, replace(encoding, by_word=False)))
+            if not np.array_equal(ids, plain_ids):
+                raise ValueError(f"{path} gives other ids word by word")
+        return encoding
+
+    def encode(self, batches: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each batch of texts, their ids, each followed by ``end_id``, and the offsets of the texts."""
+        batches, tokenizer = iter(batches), None
+        while pool := list(islice(batches, POOLED_BATCHES)):
+            tokenizer = tokenizer or self._tokenizer()
+            for ids, offsets in _by_word(tokenizer, pool) if self.by_word else _whole(tokenizer, pool):
+                yield np.insert(ids.astype(self.id_type), offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+
+    def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        cache: dict[str, bytes] = {}
-
-        def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            ids, offsets = self._by_word(tokenizer, texts, cache) if self.by_word else self._whole(tokenizer, texts)
-            return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
-
-        return encode
-
-    def _whole(self, tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, self.id_type) for text in texts.to_pylist()]
-        return np.concatenate(ids), offsets_of([len(part) for part in ids])
-
-    def _by_word(self, tokenizer: Tokenizer, texts: pa.Array, cache: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        if len(cache) > MAX_CACHED_WORDS:
-            cache.clear()
-        self._learn(tokenizer, [word for word in vocabulary if word not in cache], cache)
-        encoded = [cache[word] for word in vocabulary]
-        ids = np.frombuffer(b"".join(encoded), self.id_type)
-        bounds = offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded))) // ids.itemsize
-        lengths = np.diff(bounds)[words.codes]
-        return ids[ranges(bounds[words.codes], lengths)], offsets_of(lengths)[words.offsets]
-
-    def _learn(self, tokenizer: Tokenizer, words: list[str], cache: dict[str, bytes]) -> None:
-        """Encode many words in each call, and tell by the tokens' offsets which word they belong to."""
-        widths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        for part in slices_of(widths, _CHARACTERS_PER_CALL):
-            tokens = tokenizer.encode(" ".join(words[part]), add_special_tokens=False)
-            ids = np.array(tokens.ids, self.id_type)
-            cuts = np.searchsorted([start for start, _ in tokens.offsets], offsets_of(widths[part])) * ids.itemsize
-            packed = ids.tobytes()
-            cache.update(zip(words[part], (packed[start:stop] for start, stop in pairwise(cuts.tolist()))))
+        return tokenizer
+
+
+def _whole(tokenizer: Tokenizer, batches: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for texts in batches:
+        ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32) for text in texts.to_pylist()]
+        yield np.concatenate(ids), offsets_of([len(part) for part in ids])
+
+
+def _by_word(tokenizer: Tokenizer, batches: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    vocabularies, codes, offsets = zip(*(split_words(pc.ascii_lower(texts), signs=_SIGNS)[:3] for texts in batches))
+    pooled = pa.concat_arrays(vocabularies).dictionary_encode()
+    ids, starts, lengths = _word_ids(tokenizer, pooled.dictionary)
+    places = np.split(pooled.indices.to_numpy(), np.cumsum([len(vocabulary) for vocabulary in vocabularies]))
+    for place_of_code, batch_codes, batch_offsets in zip(places, codes, offsets):
+        own_starts, own_lengths = starts[place_of_code][batch_codes], lengths[place_of_code][batch_codes]
+        yield ids[ranges(own_starts, own_lengths)], offsets_of(own_lengths)[batch_offsets]
+
+
+def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of all words, and where each word's start and how many they are.
+
+    Words of ASCII letters need no normalising or splitting, which is most of a tokenizer's work.
+    """
+    is_plain = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+    parts, (starts, lengths), done = [np.empty(0, np.uint32)], np.zeros((2, len(words)), np.int64), 0
+    for chosen, encode in ((np.flatnonzero(is_plain), _through_model), (np.flatnonzero(~is_plain), _through_tokenizer)):
+        for part in slices_of(pc.binary_length(words.take(chosen)).to_numpy(), _CHARACTERS_PER_CALL):
+            ids, offsets = encode(tokenizer, words.take(chosen[part]).to_numpy(zero_copy_only=False).tolist())
+            parts.append(np.array(ids, np.uint32))
+            starts[chosen[part]], lengths[chosen[part]], done = done + offsets[:-1], np.diff(offsets), done + len(ids)
+    return np.concatenate(parts), starts, lengths
+
+
+def _through_model(tokenizer: Tokenizer, words: list[str]) -> tuple[list[int], np.ndarray]:
+    tokens = list(map(tokenizer.model.tokenize, words))
+    return [token.id for of_word in tokens for token in of_word], offsets_of(list(map(len, tokens)))
+
+
+def _through_tokenizer(tokenizer: Tokenizer, words: list[str]) -> tuple[list[int], np.ndarray]:
+    """Encode the words in one call, and tell by the tokens' offsets which word they belong to."""
+    tokens = tokenizer.encode(" ".join(words), add_special_tokens=False)
+    word_starts = offsets_of([len(word) + 1 for word in words])
+    return tokens.ids, np.searchsorted([start for start, _ in tokens.offsets], word_starts)

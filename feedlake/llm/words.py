@@ -1,5 +1,6 @@
 """The words of a batch of texts as integer codes, so that work on a word is done once however often it occurs."""
 
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -30,13 +31,17 @@ class Words(NamedTuple):
         return np.diff(self.offsets)
 
 
-def split_words(texts: pa.Array, separators: bytes = ASCII_WHITE_SPACE) -> Words:
-    """The longest runs in each text that hold none of the ASCII characters ``separators``."""
+def split_words(texts: pa.Array, separators: bytes = ASCII_WHITE_SPACE, signs: bytes = b"") -> Words:
+    """The longest runs in each text that hold none of the ASCII characters ``separators``.
+
+    One of the ASCII ``signs`` also starts a new word if it follows an ASCII letter.
+    """
     data, bounds = bytes_of(texts)
-    table = bytes(byte not in separators for byte in range(256))
-    in_word = np.frombuffer(data.tobytes().translate(table), bool)
+    in_word = ~is_among(data, separators)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = in_word[1:] & in_word[:-1]
+    if signs:
+        joined[1:-1] &= ~(is_among(data[:-1], string.ascii_letters.encode()) & is_among(data[1:], signs))
     joined[bounds] = False
     starts = np.flatnonzero(in_word & ~joined[:-1])
     ends = np.flatnonzero(in_word & ~joined[1:]) + 1
@@ -45,6 +50,11 @@ def split_words(texts: pa.Array, separators: bytes = ASCII_WHITE_SPACE) -> Words
     return Words(vocabulary, encoded.indices.to_numpy(), np.searchsorted(starts, bounds), starts, ends)
 
 
+def is_among(data: np.ndarray, members: bytes) -> np.ndarray:
+    """Whether each byte is one of the ``members``."""
+    return np.frombuffer(data.tobytes().translate(bytes(byte in members for byte in range(256))), bool)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every process."""
     encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
