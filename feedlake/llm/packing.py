@@ -52,7 +52,9 @@ def pack_documents(
     tokens = map_batches(documents.select("doc_id", text_or_empty()), tokenize, f"{document_columns}, ids binary")
     tokens = stage(tokens.withColumns({"digest": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}))
     placed = tokens.drop("digest").join(_positions(tokens.drop("ids")), "row")
-    return map_batches(placed, cut, f"{document_columns}, start long, length long, sequence_id long, offset long, ids binary")
+    return map_batches(
+        placed, cut, f"{document_columns}, start long, length long, sequence_id long, offset long, ids binary"
+    )
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -78,7 +80,7 @@ def curve_keys(ids: np.ndarray, offsets: np.ndarray, dimensions: int) -> np.ndar
 
 
 def _positions(sizes: DataFrame) -> DataFrame:
-    """The ``position`` of each ``row``'s first token among all tokens: a running sum within and across sorted ranges."""
+    """The ``position`` of each ``row``'s first token: a running sum within and across sorted ranges."""
     order = ["curve_key", "doc_id", "digest", "row"]
     # The ranges come from a sample, so they are written down before both sums use them.
     ranged = stage(sizes.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
