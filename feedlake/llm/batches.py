@@ -1,11 +1,14 @@
-"""Running NumPy code over a DataFrame in Arrow batches of bounded size."""
+"""Running NumPy code over a DataFrame in Arrow batches of bounded size.
+
+A session that leaves the size of Arrow transfers open gets a small one. No result depends on it.
+"""
 
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,7 +17,10 @@ from feedlake.llm.arrays import offsets_of, slices_of
 from feedlake.operators.frames import spare_name
 
 # The most bytes of the column ``text`` in one batch, unless a single text is longer. Texts are never cut.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 3 << 20
+
+# By default Spark fills batches of 64 MB, and both the JVM and the Python worker then keep several such buffers.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 # Takes the batches of one task, and yields the columns of its results by name.
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[Mapping[str, object]]]
@@ -25,9 +31,10 @@ def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFr
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_record_batch(columns, arrow_schema) for columns in function(_bounded(batches)))
+        return _results(function, batches, arrow_schema)
 
     run.__name__ = function.__name__
+    _default_to_small_transfers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -40,10 +47,11 @@ def annotate(rows: DataFrame, function: BatchFunction, schema: str, **inputs: Co
     arrow_schema = to_arrow_schema(fields)
 
     def run(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for columns in function(_bounded(map(pa.RecordBatch.from_struct_array, structs))):
-            yield _record_batch(columns, arrow_schema).to_struct_array()
+        batches = map(pa.RecordBatch.from_struct_array, structs)
+        return (batch.to_struct_array() for batch in _results(function, batches, arrow_schema))
 
     run.__name__ = function.__name__
+    _default_to_small_transfers(rows.sparkSession)
     # Spark would otherwise run the function a second time for a filter on one of its results.
     udf = F.arrow_udf(run, fields).asNondeterministic()
     result = spare_name(rows, "result")
@@ -78,5 +86,13 @@ def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch
 
 
-def _record_batch(columns: Mapping[str, object], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch({name: columns[name] for name in schema.names}).cast(schema)
+def _results(function: BatchFunction, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for columns in function(_bounded(batches)):
+        yield pa.record_batch({name: columns[name] for name in schema.names}).cast(schema)
+    # The worker outlives its task, and would keep the memory that Arrow has pooled.
+    pa.default_memory_pool().release_unused()
+
+
+def _default_to_small_transfers(spark: SparkSession) -> None:
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)

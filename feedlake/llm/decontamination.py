@@ -32,7 +32,7 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _TEXT_END = 1
 
 _FINDINGS = (
-    "struct<n_words long, n_hit long, item_ids array<string>, clean_text string,"
+    "struct<n_words long, n_hit long, item_ids array<string>, clean_text string, closes_up boolean,"
     " spans array<struct<first_word long, n_words long, first_byte long, n_bytes long>>>"
 )
 
@@ -80,7 +80,7 @@ def find_contamination(
     - ``clean_text``: the text without its spans.
     """
     found = spare_name(documents, "found")
-    rows = _search(documents, text_or_empty(), found, benchmark, window_words, block_bytes)
+    rows = _search(documents, text_or_empty(), found, _blocks(benchmark, block_bytes), window_words)
     contaminated = F.col(found)["n_hit"] > 0
     clean_text = F.when(contaminated, F.col(found)["clean_text"]).otherwise(F.col("text"))
     columns = {name: F.col(found)[name] for name in ("n_words", "n_hit", "item_ids", "spans")}
@@ -95,24 +95,31 @@ def remove_contamination(
     A document that was cut goes altogether if no word is left, or if what is left closes up to another window.
     """
     found, left = spare_name(documents, "found"), spare_name(documents, "left")
-    rows = _search(documents, text_or_empty(), found, benchmark, window_words, block_bytes)
-    rows = _search(rows, F.col(found)["clean_text"], left, benchmark, window_words, block_bytes)
+    blocks = _blocks(benchmark, block_bytes)
+    rows, closes_up = _search(documents, text_or_empty(), found, blocks, window_words), F.col(found)["closes_up"]
+    if len(blocks) > 1:
+        rows = _search(stage(rows), F.col(found)["clean_text"], left, blocks[:-1], window_words)
+        closes_up |= F.col(left)["n_hit"] > 0
     is_untouched = F.col(found)["n_hit"] == 0
-    is_mended = (F.col(left)["n_words"] > 0) & (F.col(left)["n_hit"] == 0)
+    is_mended = (F.col(found)["n_hit"] < F.col(found)["n_words"]) & ~closes_up
     text = F.when(is_untouched, F.col("text")).otherwise(F.col(found)["clean_text"])
     return rows.where(is_untouched | is_mended).withColumn("text", text).drop(found, left)
 
 
-def _search(
-    rows: DataFrame, text: Column, output: str, benchmark: DataFrame, window_words: int, block_bytes: int
-) -> DataFrame:
-    """Add the findings in ``text`` as the struct ``output``. Its ``clean_text`` is empty where nothing is hit."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty()).distinct()
     n_blocks = 1 + (items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // block_bytes
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block) for block in range(n_blocks)]
+
+
+def _search(rows: DataFrame, text: Column, output: str, blocks: list[DataFrame], window_words: int) -> DataFrame:
+    """Add the findings in ``text`` as the struct ``output``.
+
+    Its ``clean_text`` is empty where nothing is hit, and ``closes_up`` tells if that holds a window of the last block.
+    """
     rows = rows.withColumn(output, F.lit(None).cast(_FINDINGS))
-    for number in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
-        rows = _search_block(stage(rows) if number else rows, text, output, _Windows.of(block, window_words))
+    for number, block in enumerate(blocks):
+        rows = _search_block(stage(rows) if number else rows, text, output, _Windows.of(block.toArrow(), window_words))
     return rows
 
 
@@ -142,9 +149,16 @@ def _findings(texts: pa.Array, earlier_spans: pa.ListArray, windows: _Windows) -
         len(words.codes),
     )
     spans, clean_text = _cut_spans(texts, words, is_hit)
-    item_ids = _item_ids(window, np.searchsorted(first_word, words.offsets), windows)
-    columns = [words.lengths, list_totals(is_hit, words.offsets), item_ids, clean_text, spans]
-    return pa.StructArray.from_arrays(columns, ["n_words", "n_hit", "item_ids", "clean_text", "spans"])
+    left = _words(clean_text)
+    columns = {
+        "n_words": words.lengths,
+        "n_hit": list_totals(is_hit, words.offsets),
+        "item_ids": _item_ids(window, np.searchsorted(first_word, words.offsets), windows),
+        "clean_text": clean_text,
+        "closes_up": np.diff(np.searchsorted(_occurrences(left, windows)[1], left.offsets)) > 0,
+        "spans": spans,
+    }
+    return pa.record_batch(columns).to_struct_array()
 
 
 def _occurrences(words: Words, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
