@@ -3,7 +3,7 @@
 For each year of a brand's age, the *hazard* is the share of markets still without a generic that got one in that
 year. It is estimated for ever more similar markets: of the same age, then also under patent or not, then also under
 exclusivity or not, then also given by the same route. Each estimate is drawn towards the broader one, as far as its
-own evidence is thin.
+own evidence is thin. Generics come faster in some periods than in others, so all hazards follow the *pace* of late.
 
 The listing drops patents some time after they expire, so old markets look less protected than they were.
 """
@@ -28,6 +28,10 @@ OLDEST_AGE = 25
 # The broader estimate counts as this many market-years of evidence.
 PRIOR_MARKET_YEARS = 50
 
+# The pace is that of the last so many years, and is drawn towards 1 as if by so many entries.
+RECENT_YEARS = 5
+PRIOR_ENTRIES = 20
+
 # What makes market-years alike, in the order in which the estimates are refined.
 LIKENESS = ["age", "is_under_patent", "is_under_exclusivity", "route"]
 
@@ -56,13 +60,14 @@ def life_table(markets: DataFrame, as_of: date) -> DataFrame:
     has_entry = F.col("first_generic_approval") < as_of
     waited = _years_since_approval(F.least("first_generic_approval", F.lit(as_of)))
     year = F.col("year")
+    first_day = F.add_months("brand_approval", year * 12)
     is_entry = has_entry & (year == F.floor("waited"))
     return (
         markets.withColumn("waited", waited)
         .where((F.col("waited") >= 0) & (~F.col("has_generic") | F.isnotnull("first_generic_approval")))
         .withColumn("year", F.explode(F.sequence(F.lit(0), F.floor("waited").cast("int"))))
-        .withColumns(_market_year(year, F.add_months("brand_approval", year * 12)))
-        .groupBy(LIKENESS)
+        .withColumns(_market_year(year, first_day))
+        .groupBy(*LIKENESS, (F.add_months(first_day, 12 * RECENT_YEARS) >= as_of).alias("is_recent"))
         .agg(
             F.sum(F.when(is_entry, 1.0).otherwise(F.least(F.col("waited") - year, F.lit(1.0)))).alias("market_years"),
             F.count_if(is_entry).alias("entries"),
@@ -81,6 +86,13 @@ def _with_hazard(market_years: DataFrame, table: DataFrame) -> DataFrame:
     return estimated
 
 
+def _recent_pace(table: DataFrame) -> float:
+    """The entries of recent years as a multiple of those that the hazards of all years lead one to expect."""
+    recent = table.where("is_recent").withColumnsRenamed({"entries": "seen", "market_years": "waited"})
+    seen, expected = _with_hazard(recent, table).agg(F.sum("seen"), F.sum(F.col("waited") * F.col("hazard"))).first()
+    return ((seen or 0) + PRIOR_ENTRIES) / ((expected or 0) + PRIOR_ENTRIES)
+
+
 def entry_forecasts(markets: DataFrame, as_of: date = CURRENT_RELEASE) -> DataFrame:
     """A forecast for each of the ``brand_markets`` whose brand is on sale and that had no generic before ``as_of``.
 
@@ -98,15 +110,16 @@ def entry_forecasts(markets: DataFrame, as_of: date = CURRENT_RELEASE) -> DataFr
             _market_year(F.round(_years_since_approval(F.lit(as_of))) + year, F.add_months(F.lit(as_of), year * 12))
         )
     )
+    table = stage(life_table(markets, as_of))
     # The chance of no entry is e to the minus the summed rates, so the median is where they reach log 2.
-    rate, by_end = -F.log1p(-F.col("hazard")), F.col("by_end")
+    rate, by_end = -F.log1p(-F.col("hazard")) * _recent_pace(table), F.col("by_end")
     short_of_half = math.log(2) - (by_end - rate)
     holds_median = (by_end >= math.log(2)) | (year == steady_year)
     median_day = F.min_by(year + short_of_half / rate, F.when(holds_median, year)) * DAYS_PER_YEAR
     entry = F.date_add(F.lit(as_of), F.when(median_day <= (date.max - as_of).days, median_day.cast("int")))
     chances = ((-F.expm1(-F.sum(F.when(year < years, rate)))).alias(name) for name, years in REPORTED_YEARS.items())
     return (
-        _with_hazard(years_ahead, stage(life_table(markets, as_of)))
+        _with_hazard(years_ahead, table)
         .withColumn("by_end", F.sum(rate).over(Window.partitionBy(MARKET).orderBy(year)))
         .groupBy(*MARKET, "brand_approval", "protected_until")
         .agg(*chances, entry.alias("expected_entry"))

@@ -140,7 +140,9 @@ def test_backtest_is_calibrated_on_the_sample_and_blind_to_later_patents_and_sta
     listing = current_listing(spark, sample_dir.replace("sf0.01", "sf0.1"), described=True)
     bands = dicts(backtest(listing))
     expected, actual = (sum(band[name] for band in bands) for name in ("expected_entries", "actual_entries"))
-    assert abs(expected - actual) <= 2 * actual**0.5
+    assert expected == pytest.approx(actual, rel=0.1)
+    for band in bands:
+        assert abs(band["expected_entries"] - band["actual_entries"]) <= 2 * band["expected_entries"] ** 0.5
 
     later = listing.products.select("line_id", "application_number", "product_number").withColumns(
         {
