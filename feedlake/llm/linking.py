@@ -37,9 +37,10 @@ def spanning_links(memberships: DataFrame, nodes: DataFrame, similarity: Similar
     is_hub = F.col("node") == F.col("hub")
     blocks = F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_dealt("blocks")))
     dealt = memberships.join(stage(groups), "group").withColumns({"tile": F.explode(blocks), "settled": is_hub})
-    first = stage(_roots(dealt, nodes, similarity, carried=("group", "hub", "weight", "blocks")))
+    first = stage(_roots(dealt, nodes, similarity, carried=("group", "tile", "hub", "weight", "blocks")))
 
-    crowds = first.where(F.col("blocks") > 1).withColumn("settled", F.col("root") == F.col("hub"))
+    is_copy = is_hub & (F.col("tile") > 0)
+    crowds = first.where((F.col("blocks") > 1) & ~is_copy).withColumn("settled", F.col("root") == F.col("hub"))
     roots = first.select("node", "root")
     if not crowds.where(~F.col("settled")).isEmpty():
         second = _roots(_stray_tiles(crowds, block_weight), nodes, similarity, carried=("settled",))
@@ -48,7 +49,7 @@ def spanning_links(memberships: DataFrame, nodes: DataFrame, similarity: Similar
 
 
 def _blocks(weight: Column, block_weight: int) -> Column:
-    return F.ceil(F.sum(weight) / block_weight)
+    return F.least(F.ceil(F.sum(weight) / block_weight), F.count(weight))
 
 
 def _dealt(blocks: str) -> Column:
