@@ -38,6 +38,12 @@ def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *key)
 
 
+def over_all_cores(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle a scan by ``key`` only if it is so small that it would leave most cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *key) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """The row of each key that comes last by ``order``, nulls included, and further ``aggregates`` of its rows.
 

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit this library. Results do not depend on any of them."""
+"""A Spark session with the settings that suit this library. It also works without any of them."""
 
 from collections.abc import Mapping
 
@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A job is a series of statements that share their cleaning code, more than the default of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Use Java's case mapping. ICU's takes each new JVM seconds to set up, and differs only in the newest letters.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # A stream batch is cached for seconds only, which is too short for compressing it to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Recording the Python call site of every column expression takes longer than planning the statement.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

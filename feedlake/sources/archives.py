@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from feedlake.functions.delimited import BYTE_ORDER_MARK
 from feedlake.functions.text import WHITE_SPACE, base_name
 from feedlake.layout import COMBINED_PRODUCT_FILE, FILE_ROLES, FILE_STATUSES
+from feedlake.operators.frames import over_all_cores
 
 # Send this module's functions along with their tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -99,7 +100,8 @@ def unpack(archives: DataFrame, piece_bytes: int = PIECE_BYTES, listings_only: b
         yield pa.RecordBatch.from_pylist(rows, _MEMBER_SCHEMA)
 
     return (
-        archives.select("archive_id", "feed_id", F.unix_micros("fetched_at").alias("fetched_at"), "zip_bytes")
+        over_all_cores(archives, ["archive_id"])
+        .select("archive_id", "feed_id", F.unix_micros("fetched_at").alias("fetched_at"), "zip_bytes")
         .mapInArrow(unpack_batches, from_arrow_schema(_MEMBER_SCHEMA))
         .withColumn("fetched_at", F.timestamp_micros("fetched_at"))
     )
