@@ -2,69 +2,71 @@
 
 A word that the model knows scores its log frequency in each language. Any other word scores the mean over its longest
 character n-grams of which the model knows one. A text gets the language with the best mean over all its words.
+
+The model is a table of every word and n-gram seen in training. Frequent words travel with the tasks that read the
+texts, and the others are joined. Scores are whole numbers, so no result depends on which way a word took.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.arrays import list_totals, mix, offsets_of, owners, ranges, run_offsets
-from feedlake.llm.batches import annotate, map_batches
+from feedlake.llm.arrays import list_totals, mix, offsets_of, ranges, run_offsets
+from feedlake.llm.batches import annotate, lists, map_batches
 from feedlake.llm.columns import heaviest, text_or_empty
 from feedlake.llm.words import hash_strings, split_words
-from feedlake.sinks.scratch import staged
+from feedlake.operators.frames import spare_name, stack
+from feedlake.operators.joins import broadcast_if_few
+from feedlake.sinks.scratch import stage, staged
 
 UNDETERMINED = "und"
 
 # A label column with more values than this is refused, since it can hardly name languages.
 MAX_LANGUAGES = 5000
 
+# How much of the model travels with the tasks. This changes no result.
+FREQUENT_BYTES = 8 << 20
+
 # The order of a feature is the length of its n-gram, or this for a whole word.
 _WORD = 0
 
+# A feature that is ten times as frequent scores this much more.
+TENFOLD = 1 << 24
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One entry for each hashed feature and language that has it, sorted by feature.
-
-    ``penalties`` gives by order the log frequency that stands in where a language lacks a known feature.
-    """
+    """Each hashed ``feature`` of each ``order``, with its ``counts`` in the ``languages``, and their sums by order."""
 
     languages: list[str]
-    features: np.ndarray
-    language_numbers: np.ndarray
-    log_frequencies: np.ndarray
-    penalties: list[float]
-
-    def word_scores(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, its score in each language and whether the model knows anything of it."""
-        scores, known = self._look_up(hash_strings(words), _WORD)
-        for order in range(len(self.penalties) - 1, 0, -1):
-            unseen = np.flatnonzero(~known)
-            grams, lengths = _ngrams(words.take(unseen), order)
-            totals, found = (list_totals(part, offsets_of(lengths)) for part in self._look_up(grams, order))
-            scores[unseen], known[unseen] = totals / np.maximum(found, 1)[:, None], found > 0
-        return scores, known
-
-    def _look_up(self, features: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-        first = np.searchsorted(self.features, features)
-        matches = np.searchsorted(self.features, features, "right") - first
-        entries = ranges(first, matches)
-        scores = np.outer(matches > 0, np.full(len(self.languages), self.penalties[order]))
-        scores[owners(matches), self.language_numbers[entries]] = self.log_frequencies[entries]
-        return scores, matches > 0
-
-
-def train_language_model(documents: DataFrame, longest_ngram: int = 4, max_entries: int = 300_000) -> LanguageModel:
-    """Count the words and n-grams of every ``text`` by its ``lang``. Rows without one, or with 'und', teach nothing.
-
-    The model holds the ``max_entries`` features with the highest frequency in a language, which bounds it at about 18
-    bytes for each. Rarer words are scored like unseen ones. Repeated rows count each time.
+    counts: DataFrame
+    totals: dict[int, list[int]]
+
+    def features(self, order: int) -> DataFrame:
+        """Each ``feature`` of an order with its ``uses`` and its ``scores`` in the languages.
+
+        A score is a log frequency, counted from a tenth of the least possible one. That floor stands in where a
+        language lacks the feature.
+        """
+        counts, floor = _each("counts", self), -math.log10(10 * max(self.totals[order]))
+        scores = (
+            F.when(count > 0, (F.log10(count / total) - floor) * TENFOLD).otherwise(0).cast("int")
+            for count, total in zip(counts, self.totals[order])
+        )
+        of_order = self.counts.where(F.col("order") == order)
+        return of_order.select("feature", F.array_max("counts").alias("uses"), F.array(*scores).alias("scores"))
+
+
+def train_language_model(documents: DataFrame, longest_ngram: int = 4) -> LanguageModel:
+    """Count the words and n-grams of every ``text`` by its ``lang``, and keep them all.
+
+    Rows without a ``lang``, with 'und' or without a letter teach nothing. Repeated rows count each time.
     """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -82,65 +84,162 @@ def train_language_model(documents: DataFrame, longest_ngram: int = 4, max_entri
                 for order in range(longest_ngram + 1):
                     features, counts = _feature_counts(words["text"], words["count"].to_numpy(), order)
                     labels = {"lang": pa.repeat(language, len(counts)), "order": np.full(len(counts), order)}
-                    yield labels | {"feature": features.view(np.int64), "count": counts}
+                    yield labels | {"feature": features, "count": counts}
 
-    total, max_totals = F.sum("count").alias("count"), MAX_LANGUAGES * (longest_ngram + 1)
+    total = F.sum("count").alias("count")
     labelled = documents.where(F.col("lang") != UNDETERMINED).select("lang", text_or_empty())
     words = map_batches(labelled, count_words, "lang string, text string, count long")
     words = words.groupBy("lang", "text").agg(total)
     features = map_batches(words, count_features, "lang string, order int, feature long, count long")
-    with staged(documents.sparkSession, features.groupBy("lang", "order", "feature").agg(total)) as counts:
-        totals = counts.groupBy("lang", "order").agg(F.sum("count").alias("total")).limit(max_totals + 1).toArrow()
-        if len(totals) > max_totals:
+    with staged(documents.sparkSession, features) as features:
+        languages = sorted(row.lang for row in features.select("lang").distinct().take(MAX_LANGUAGES + 1))
+        if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-        frequency = F.col("count") / F.col("total")
-        counts = counts.join(F.broadcast(documents.sparkSession.createDataFrame(totals)), ["lang", "order"])
-        kept = heaviest(counts, frequency, max_entries)
-        entries = kept.select("lang", "order", "feature", F.log10(frequency).alias("log_frequency")).toArrow()
-
-    languages = sorted(set(totals["lang"].to_pylist()))
-    entries = entries.take(np.argsort(entries["feature"].to_numpy().view(np.uint64)))
-    log_frequencies, orders = entries["log_frequency"].to_numpy(), entries["order"].to_numpy()
-    return LanguageModel(
-        languages,
-        entries["feature"].to_numpy().view(np.uint64),
-        pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy().astype(np.uint16),
-        log_frequencies,
-        [log_frequencies[orders == order].min(initial=0.0) - 1 for order in range(longest_ngram + 1)],
-    )
+        by_language = (F.sum(F.when(F.col("lang") == name, F.col("count")).otherwise(0)) for name in languages)
+        by_language = F.array(*by_language).cast("array<long>").alias("counts")
+        counts = stage(features.groupBy("order", "feature").agg(by_language))
+    sums = F.array(*(F.sum(F.get("counts", number)) for number in range(len(languages))))
+    return LanguageModel(languages, counts, dict(counts.groupBy("order").agg(sums).collect()))
 
 
-def identify_language(
-    documents: DataFrame, model: LanguageModel, outputs: tuple[str, str] = ("lang_pred", "score")
+def language_verdicts(
+    documents: DataFrame, model: LanguageModel, key: Column, frequent_bytes: int = FREQUENT_BYTES
 ) -> DataFrame:
-    """Add to every row its language and a score from 0 to 1, judged by the whole ``text`` alone.
+    """For every row its ``key``, its ``lang_pred`` and a ``score`` from 0 to 1, judged by the whole ``text`` alone.
 
     The score is the chance of that language given one average word, times the share of words with any evidence. A
     text that is null or has no letter is 'und' with score 0, and so is every text if the model learned no language.
-    Ties go to the first language in alphabetical order. The ``outputs`` replace any columns of those names.
+    Ties go to the first language in alphabetical order. Keys may repeat or be null. No text is shuffled.
+    """
+    texts = documents.select(key.alias("key"), text_or_empty())
+    if not model.languages:
+        return texts.select("key", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+
+    n_words, n_known, best = F.col("n_words"), F.col("n_known"), F.array_max("scores")
+    language = F.get(F.lit(model.languages), (F.array_position("scores", best) - 1).cast("int"))
+    odds = F.transform("scores", lambda score: F.pow(10, (score - best) / TENFOLD / F.greatest(n_known, F.lit(1))))
+    score = n_known / n_words / F.aggregate(odds, F.lit(0.0), lambda total, value: total + value)
+    verdict = [
+        F.when(n_words > 0, language).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(n_words > 0, score).otherwise(0.0).alias("score"),
+    ]
+    partial = _frequent_word_sums(texts, model, frequent_bytes).withColumn("row", F.monotonically_increasing_id())
+    with staged(documents.sparkSession, partial) as partial:
+        return stage(_with_rare_words(partial, model).select("key", *verdict))
+
+
+def identify_language(
+    documents: DataFrame, model: LanguageModel, outputs: tuple[str, str] = ("lang_pred", "score")
+) -> DataFrame:
+    """Add the ``language_verdicts`` to every row. The ``outputs`` replace any columns of those names."""
+    key = spare_name(documents, "text_digest")
+    verdicts = stage(language_verdicts(documents, model, _text_digest()).distinct().toDF(key, *outputs))
+    return documents.withColumn(key, _text_digest()).drop(*outputs).join(broadcast_if_few(verdicts), key).drop(key)
+
+
+def drop_unknown_languages(documents: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
+    """The rows whose ``language_verdicts`` name a language with at least ``min_score``. A null ``lang`` is filled in.
+
+    Only the verdicts that change a row are joined back to the documents.
+    """
+    key, language = spare_name(documents, "text_digest"), spare_name(documents, "lang_pred")
+    details = F.struct(_text_digest().alias("digest"), F.isnull("lang").alias("lacks_lang"))
+    accepted = F.when(F.col("score") >= min_score, F.col("lang_pred")).otherwise(UNDETERMINED)
+    changes = language_verdicts(documents, model, details).where((accepted == UNDETERMINED) | F.col("key.lacks_lang"))
+    changes = stage(changes.select("key.digest", accepted).distinct().toDF(key, language))
+    judged = documents.withColumn(key, _text_digest()).join(broadcast_if_few(changes), key, "left")
+    kept = judged.where(~F.col(language).eqNullSafe(UNDETERMINED))
+    return kept.withColumn("lang", F.coalesce("lang", language)).drop(key, language)
+
+
+def word_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``scores`` of each distinct ``word`` that the model knows anything of, under its hash ``word_id``.
+
+    Each round looks up one order of features, for the words that the rounds before it left without a score.
     """
+    pending, scored = stage(words.select("word").distinct()), []
+    for order in sorted(model.totals, key=lambda order: (order != _WORD, -order)):
+        scored.append(stage(_mean_scores(pending, model, order)))
+        pending = stage(pending.join(scored[-1], _word_id() == F.col("word_id"), "left_anti"))
+        if pending.isEmpty():
+            break
+    return stack(scored)
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.md5(text_or_empty()))
+
+
+def _word_id() -> Column:
+    return F.xxhash64("word").alias("word_id")
+
 
-    def predict_language(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        names = pa.array([*model.languages, UNDETERMINED])
+def _each(array: str, model: LanguageModel) -> list[Column]:
+    return [F.get(array, number) for number in range(len(model.languages))]
+
+
+def _mean_scores(words: DataFrame, model: LanguageModel, order: int) -> DataFrame:
+    def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            numbers, scores = _best_languages(batch["text"], model)
-            yield dict(zip(outputs, (names.take(numbers), scores)))
+            features, lengths = _features(batch["text"], order)
+            yield {"word_id": np.repeat(batch["word_id"].to_numpy(), lengths), "feature": features}
 
-    return annotate(documents, predict_language, "`{}` string, `{}` double".format(*outputs), text=text_or_empty())
+    wanted = words.select(_word_id(), F.col("word").alias("text"))
+    wanted = map_batches(wanted, list_features, "word_id long, feature long")
+    found = wanted.join(model.features(order).hint("merge"), "feature")
+    if order == _WORD:
+        return found.select("word_id", "scores")
+    means = F.array(*(F.avg(score).cast("int") for score in _each("scores", model)))
+    return found.groupBy("word_id").agg(means.alias("scores"))
 
 
-def _best_languages(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each text's language, one past the last if it has none, and its score."""
-    if not model.languages:
-        return np.zeros(len(texts), int), np.zeros(len(texts))
+def _frequent_word_sums(texts: DataFrame, model: LanguageModel, frequent_bytes: int) -> DataFrame:
+    """For each text its ``n_words``, the ``n_known`` and ``scores`` of its frequent words, and the ``rare`` others."""
+    n_languages = len(model.languages)
+    frequent = heaviest(model.features(_WORD), F.col("uses"), frequent_bytes // (8 + 4 * n_languages))
+    frequent = frequent.drop("uses").toArrow().sort_by("feature")
+    hashes = frequent["feature"].to_numpy()
+    scores = frequent["scores"].combine_chunks().flatten().to_numpy().reshape(-1, n_languages)
+
+    def sum_frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return (_sums(batch["text"], hashes, scores) for batch in batches)
+
+    schema = "n_words long, n_known long, scores array<long>, rare array<string>"
+    return annotate(texts, sum_frequent_words, schema, text=F.col("text")).drop("text")
+
+
+def _sums(texts: pa.Array, known_hashes: np.ndarray, known_scores: np.ndarray) -> dict:
     tokens = split_words(texts)
     words, lengths = _letter_runs(tokens.vocabulary)
-    scores, known = model.word_scores(words)
-    by_token = list_totals(np.column_stack([np.ones(len(words)), known, scores]), offsets_of(lengths))
-    n_words, n_known, *totals = (list_totals(column[tokens.codes], tokens.offsets) for column in by_token.T)
-    means = np.array(totals) / np.maximum(n_known, 1)
-    chance = 1 / (10 ** (means - means.max(axis=0))).sum(axis=0)
-    return np.where(n_words > 0, means.argmax(axis=0), len(model.languages)), chance * n_known / np.maximum(n_words, 1)
+    hashes, _ = _features(words, _WORD)
+    places = np.searchsorted(known_hashes, hashes)
+    is_known = places < len(known_hashes)
+    is_known[is_known] = known_hashes[places[is_known]] == hashes[is_known]
+    scores = np.zeros((len(words), known_scores.shape[1]), np.int64)
+    scores[is_known] = known_scores[places[is_known]]
+
+    by_token = list_totals(np.column_stack([is_known, ~is_known, scores]), offsets_of(lengths)).T
+    n_known, n_rare, *totals = (list_totals(column[tokens.codes], tokens.offsets) for column in by_token)
+    rare_in_token = by_token[1]
+    holders = tokens.codes[rare_in_token[tokens.codes] > 0]
+    rare = words.filter(~is_known).take(ranges(offsets_of(rare_in_token)[holders], rare_in_token[holders]))
+    return {
+        "n_words": n_known + n_rare,
+        "n_known": n_known,
+        "scores": lists(np.column_stack(totals).ravel(), np.full(len(texts), len(totals))),
+        "rare": lists(rare, n_rare),
+    }
+
+
+def _with_rare_words(partial: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add what each ``row``'s ``rare`` words score to its ``n_known`` and ``scores``."""
+    uses = partial.select("row", F.explode("rare").alias("word"))
+    found = uses.select("row", _word_id()).join(word_scores(uses, model).hint("merge"), "word_id")
+    sums = F.array(*map(F.sum, _each("scores", model)))
+    rest = found.groupBy("row").agg(F.count("*").alias("n_rare"), sums.alias("rare_scores"))
+    scores = (score + F.zeroifnull(rare) for score, rare in zip(_each("scores", model), _each("rare_scores", model)))
+    totals = {"n_known": F.col("n_known") + F.zeroifnull("n_rare"), "scores": F.array(*scores)}
+    return partial.drop("rare").join(rest, "row", "left").withColumns(totals)
 
 
 def _letter_runs(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -150,8 +249,10 @@ def _letter_runs(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return runs.vocabulary.take(runs.codes), runs.lengths
 
 
-def _ngrams(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of each word between two spaces, and how many each word has. A space alone is none."""
+def _features(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed features of each word, and how many it has. N-grams see a space at both ends, but none alone."""
+    if order == _WORD:
+        return hash_strings(words).view(np.int64), np.ones(len(words), int)
     space = " " if order > 1 else ""
     padded = "".join(f"{space}{word}{space}" for word in words.to_pylist())
     characters = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
@@ -161,13 +262,11 @@ def _ngrams(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.zeros(len(starts), np.uint64)
     for step in range(order):
         hashes = mix(hashes ^ characters[starts + step])
-    return hashes, lengths
+    return hashes.view(np.int64), lengths
 
 
 def _feature_counts(words: pa.Array, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    if order == _WORD:
-        return hash_strings(words), counts
-    grams, lengths = _ngrams(words, order)
-    by_gram = np.argsort(grams)
-    runs = run_offsets(grams[by_gram])
-    return grams[by_gram[runs[:-1]]], list_totals(np.repeat(counts, lengths)[by_gram], runs)
+    features, lengths = _features(words, order)
+    in_order = np.argsort(features)
+    runs = run_offsets(features[in_order])
+    return features[in_order[runs[:-1]]], list_totals(np.repeat(counts, lengths)[in_order], runs)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.decontamination import find_contamination
-from feedlake.llm.language import LanguageModel, identify_language, train_language_model
+from feedlake.llm.language import LanguageModel, language_verdicts, train_language_model
 from feedlake.llm.licenses import scan_licenses
 from feedlake.llm.likelihood import SubwordModel, score_likelihood
 from feedlake.llm.near_duplicates import near_duplicate_groups
@@ -85,7 +85,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language from its text."""
-    identified = identify_language(read_corpus_table(spark, data_dir, "documents"), language_model(spark, data_dir))
+    documents, model = read_corpus_table(spark, data_dir, "documents"), language_model(spark, data_dir)
+    identified = language_verdicts(documents, model, F.col("doc_id")).withColumnRenamed("key", "doc_id")
     return identified.select("doc_id", held_out(CLASSIFIER_FOLDS).alias("held_out"), "lang_pred", "score")
 
 

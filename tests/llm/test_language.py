@@ -1,11 +1,22 @@
 """Languages are told by known words first and by ever shorter n-grams after."""
 
-import pyarrow as pa
+import math
+import re
+from collections import Counter, defaultdict
+
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from feedlake.llm.language import identify_language, train_language_model
+from feedlake.llm.language import (
+    TENFOLD,
+    drop_unknown_languages,
+    identify_language,
+    language_verdicts,
+    train_language_model,
+    word_scores,
+)
 from feedlake.llm.queries import document_languages
-from feedlake.llm.tables import read_corpus_table
 from tests.llm.corpus import documents, frame, is_held_out, odd_corpus, write_corpus
 from tests.support.compare import assert_same_rows, dicts, tuples
 from tests.support.inputs import stored_rows
@@ -31,8 +42,10 @@ def test_held_out_languages_and_row_order_change_nothing(spark, odd_corpus_dir,
 def test_words_come_before_long_ngrams_and_those_before_short_ones(spark):
     training = [{"lang": "aa", "text": "xyzz, xyzz. XYZZ xyzzy"}, {"lang": "bb", "text": "xyz q"}, {"text": "k"}]
     model = train_language_model(frame(spark, "documents", training))
-    scores, known = model.word_scores(pa.array(["xyzz", "xyz", "k"]))
-    assert 10 ** scores[:2].max(axis=1) == pytest.approx([3 / 4, 1 / 2]) and known.tolist() == [True, True, False]
+    words = spark.createDataFrame([("xyzz",), ("xyz",), ("k",)], "word string")
+    known = words.join(word_scores(words, model), F.xxhash64("word") == F.col("word_id"))
+    frequencies = {row["word"]: 10 ** (max(row["scores"]) / TENFOLD) / 40 for row in dicts(known)}
+    assert frequencies == pytest.approx({"xyzz": 3 / 4, "xyz": 1 / 2})
 
     texts = {"xyz": "bb", "kxyzzk": "aa", "kqk": "bb", "k": "aa", "1 + 2": "und", None: "und"}
     identified = tuples(identify_language(documents(spark, texts), model), "doc_id", "lang_pred", "score")
@@ -40,10 +53,54 @@ def test_words_come_before_long_ngrams_and_those_before_short_ones(spark):
     assert all(score > 0.5 for *_, score in identified[:3]) and not any(score for *_, score in identified[3:])
 
 
-def test_a_small_model_backs_off_and_an_empty_one_determines_nothing(spark, sample_dir):
-    corpus = read_corpus_table(spark, sample_dir, "documents")
-    model = train_language_model(corpus, max_entries=1000)
-    assert 500 < len(model.features) <= 1000
-    assert identify_language(corpus, model).where("lang = lang_pred").count() >= 0.97 * corpus.count()
+def _counted_verdicts(training: list[dict], texts: list[str]) -> list[tuple[str, float]]:
+    """The language and score of each text of ASCII words, worked out word by word."""
+
+    def features(word: str, order: int) -> list[str]:
+        padded = f" {word} " if order > 1 else word
+        return [padded[start : start + order] for start in range(len(padded) - order + 1)] if order else [word]
+
+    languages, counts = sorted({row["lang"] for row in training}), defaultdict(Counter)
+    for row, order in ((row, order) for row in training for order in range(5)):
+        counts[order, row["lang"]].update(feature for word in row["text"].split() for feature in features(word, order))
+    totals = {order: np.array([counts[order, name].total() for name in languages]) for order in range(5)}
+
+    def scores(word: str) -> list[np.ndarray]:
+        for order in (0, 4, 3, 2, 1):
+            seen = [[counts[order, name][feature] for name in languages] for feature in features(word, order)]
+            if known := [row for row in seen if any(row)]:
+                return [np.log10(np.maximum(known / totals[order], 0.1 / totals[order].max())).mean(axis=0)]
+        return []
+
+    verdicts = []
+    for words in map(str.split, texts):
+        known = [score for word in words for score in scores(word)]
+        odds = 10 ** np.mean(known, axis=0)
+        verdicts.append((languages[odds.argmax()], odds.max() / odds.sum() * len(known) / len(words)))
+    return verdicts
+
+
+def test_every_word_counts_however_few_travel_with_the_tasks(spark, sample_dir):
+    rows = [row for row in stored_rows(sample_dir, "documents") if row["lang"] and re.search("[a-z]", row["text"])]
+    rows = [{"lang": row["lang"], "text": " ".join(re.findall("[a-z]+", row["text"])[:60])} for row in rows[:240]]
+    training, texts = rows[:120], [row["text"] for row in rows] + ["qxzjq zq"]
+    model, corpus = train_language_model(frame(spark, "documents", training)), documents(spark, texts)
+    none, some, every = (tuples(language_verdicts(corpus, model, F.col("doc_id"), size)) for size in (0, 5000, 1 << 20))
+    assert none == some == every
+    for (_, language, score), expected in zip(every, _counted_verdicts(training, texts), strict=True):
+        assert language == expected[0] and math.isclose(score, expected[1], abs_tol=1e-5)
+
+
+def test_filtering_keeps_repeated_rows_and_clashing_columns(spark):
+    model = train_language_model(frame(spark, "documents", [{"lang": "aa", "text": "xyz"}, {"lang": "bb", "text": "q"}]))
+    rows = [(None, "xyz"), (None, "xyz"), ("bb", "xyz"), ("aa", "k"), ("aa", None), ("aa", "xyz" * 300_000)]
+    corpus = spark.createDataFrame(rows, "lang string, text string")
+    corpus = corpus.withColumns({name: F.lit(7) for name in ("key", "score", "lang_pred", "text_digest")})
+    kept = drop_unknown_languages(corpus, model, 0.3)
+    assert kept.columns == corpus.columns
+    assert sorted(tuples(kept)) == sorted((lang or "aa", text, 7, 7, 7, 7) for lang, text in [*rows[:3], rows[-1]])
+
+
+def test_an_empty_model_determines_nothing(spark):
     unlabelled = documents(spark, ["some words"])
     assert tuples(identify_language(unlabelled, train_language_model(unlabelled)), "lang_pred", "score") == [("und", 0)]
