@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.decontamination import remove_contamination
-from feedlake.llm.language import UNDETERMINED, identify_language
+from feedlake.llm.language import drop_unknown_languages
 from feedlake.llm.near_duplicates import drop_near_duplicates
 from feedlake.llm.packing import assemble_sequences
 from feedlake.llm.quality import score_quality
@@ -31,13 +31,10 @@ MIN_LANGUAGE_SCORE = 0.3
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter or fit no learned language. A missing ``lang`` is filled in."""
-    language, score = spare_name(docs, "lang_pred"), spare_name(docs, "score")
     model = language_model(spark, sf_dir)
     if not model.languages:
         return docs
-    identified = identify_language(docs, model, (language, score))
-    kept = identified.where((F.col(language) != UNDETERMINED) & (F.col(score) >= MIN_LANGUAGE_SCORE))
-    return kept.withColumn("lang", F.coalesce("lang", language)).drop(language, score)
+    return drop_unknown_languages(docs, model, MIN_LANGUAGE_SCORE)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
