@@ -8,7 +8,7 @@ texts, and the others are joined. Scores are whole numbers, so no result depends
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.arrays import list_totals, mix, offsets_of, ranges, run_offsets
-from feedlake.llm.batches import annotate, lists, map_batches
+from feedlake.llm.arrays import list_totals, mix, offsets_of, ranges
+from feedlake.llm.batches import annotate, lists, map_batches, merged
 from feedlake.llm.columns import heaviest, text_or_empty
-from feedlake.llm.words import hash_strings, split_words
+from feedlake.llm.words import Words, hash_strings, split_words
 from feedlake.operators.frames import spare_name, stack
-from feedlake.operators.joins import broadcast_if_few
+from feedlake.operators.joins import broadcast_if_few, look_up
 from feedlake.sinks.scratch import stage, staged
 
 UNDETERMINED = "und"
@@ -30,8 +30,11 @@ UNDETERMINED = "und"
 # A label column with more values than this is refused, since it can hardly name languages.
 MAX_LANGUAGES = 5000
 
-# How much of the model travels with the tasks. This changes no result.
+# How much of the model travels with the tasks, and how long a word may be to do so. These change no result.
 FREQUENT_BYTES = 8 << 20
+_FREQUENT_WORD_BYTES = 40
+
+_NO_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 
 # The order of a feature is the length of its n-gram, or this for a whole word.
 _WORD = 0
@@ -42,25 +45,33 @@ TENFOLD = 1 << 24
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Each hashed ``feature`` of each ``order``, with its ``counts`` in the ``languages``, and their sums by order."""
+    """Each ``word``, and each hashed ``ngram`` of each ``order``, with its ``counts`` in the ``languages``.
+
+    ``totals`` holds the sums of those counts by order.
+    """
 
     languages: list[str]
-    counts: DataFrame
+    words: DataFrame
+    ngrams: DataFrame
     totals: dict[int, list[int]]
 
-    def features(self, order: int) -> DataFrame:
-        """Each ``feature`` of an order with its ``uses`` and its ``scores`` in the languages.
+    def word_scores(self) -> DataFrame:
+        """Each ``word`` with its ``scores`` in the languages, and its ``uses`` in the one that has most."""
+        return self.words.select("word", F.array_max("counts").alias("uses"), self._scores(_WORD).alias("scores"))
+
+    def ngram_scores(self) -> DataFrame:
+        """Each ``ngram`` with its ``order`` and its ``scores`` in the languages."""
+        scores = F.coalesce(*(F.when(F.col("order") == order, self._scores(order)) for order in self.totals))
+        return self.ngrams.select("ngram", "order", scores.alias("scores"))
 
-        A score is a log frequency, counted from a tenth of the least possible one. That floor stands in where a
-        language lacks the feature.
-        """
-        counts, floor = _each("counts", self), -math.log10(10 * max(self.totals[order]))
+    def _scores(self, order: int) -> Column:
+        """Log frequencies, counted from a tenth of the least possible one, which stands in for a count of 0."""
+        floor = -math.log10(10 * max(self.totals[order]))
         scores = (
             F.when(count > 0, (F.log10(count / total) - floor) * TENFOLD).otherwise(0).cast("int")
-            for count, total in zip(counts, self.totals[order])
+            for count, total in zip(_each("counts", self.languages), self.totals[order])
         )
-        of_order = self.counts.where(F.col("order") == order)
-        return of_order.select("feature", F.array_max("counts").alias("uses"), F.array(*scores).alias("scores"))
+        return F.array(*scores)
 
 
 def train_language_model(documents: DataFrame, longest_ngram: int = 4) -> LanguageModel:
@@ -72,34 +83,38 @@ def train_language_model(documents: DataFrame, longest_ngram: int = 4) -> Langua
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for language in pc.unique(batch["lang"]):
-                tokens = split_words(batch["text"].filter(pc.equal(batch["lang"], language)))
+                tokens = _tokens(batch["text"].filter(pc.equal(batch["lang"], language)))
                 words, lengths = _letter_runs(tokens.vocabulary)
                 counts = np.repeat(np.bincount(tokens.codes), lengths)
-                yield {"lang": pa.repeat(language, len(words)), "text": words, "count": counts}
+                yield {"lang": pa.repeat(language, len(words)), "word": words, "count": counts}
 
-    def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for language in pc.unique(batch["lang"]):
-                words = batch.filter(pc.equal(batch["lang"], language))
-                for order in range(longest_ngram + 1):
-                    features, counts = _feature_counts(words["text"], words["count"].to_numpy(), order)
-                    labels = {"lang": pa.repeat(language, len(counts)), "order": np.full(len(counts), order)}
-                    yield labels | {"feature": features, "count": counts}
+    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return (_ngram_counts(batch, order + 1) for batch in merged(batches) for order in range(longest_ngram))
+
+    def sums(counts: Iterable[Column]) -> Column:
+        return F.array(*map(F.sum, counts)).cast("array<long>").alias("counts")
 
-    total = F.sum("count").alias("count")
     labelled = documents.where(F.col("lang") != UNDETERMINED).select("lang", text_or_empty())
-    words = map_batches(labelled, count_words, "lang string, text string, count long")
-    words = words.groupBy("lang", "text").agg(total)
-    features = map_batches(words, count_features, "lang string, order int, feature long, count long")
-    with staged(documents.sparkSession, features) as features:
-        languages = sorted(row.lang for row in features.select("lang").distinct().take(MAX_LANGUAGES + 1))
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-        by_language = (F.sum(F.when(F.col("lang") == name, F.col("count")).otherwise(0)) for name in languages)
-        by_language = F.array(*by_language).cast("array<long>").alias("counts")
-        counts = stage(features.groupBy("order", "feature").agg(by_language))
-    sums = F.array(*(F.sum(F.get("counts", number)) for number in range(len(languages))))
-    return LanguageModel(languages, counts, dict(counts.groupBy("order").agg(sums).collect()))
+    labels = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    if len(labels) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    by_label = sums(F.when(F.col("lang") == label, F.col("count")).otherwise(0) for label in labels)
+    summed = sums(_each("counts", labels))
+
+    words = map_batches(labelled, count_words, "lang string, word string, count long")
+    words = stage(words.groupBy("word").agg(by_label))
+    ngrams = map_batches(words, count_ngrams, "order int, ngram long, counts array<long>")
+    ngrams = stage(ngrams.groupBy("order", "ngram").agg(summed))
+    totals = dict(stack([words.withColumn("order", F.lit(_WORD)), ngrams]).groupBy("order").agg(summed).collect())
+
+    learned = [number for number, total in enumerate(totals.get(_WORD, [])) if total]
+    counts = F.array(*(F.get("counts", number) for number in learned))
+    return LanguageModel(
+        [labels[number] for number in learned],
+        words.withColumn("counts", counts),
+        ngrams.withColumn("counts", counts),
+        {order: [total[number] for number in learned] for order, total in totals.items()},
+    )
 
 
 def language_verdicts(
@@ -152,18 +167,21 @@ def drop_unknown_languages(documents: DataFrame, model: LanguageModel, min_score
     return kept.withColumn("lang", F.coalesce("lang", language)).drop(key, language)
 
 
-def word_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
-    """The ``scores`` of each distinct ``word`` that the model knows anything of, under its hash ``word_id``.
+def backoff_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The mean ``scores`` of the longest known n-grams of each distinct ``word`` that has any, by ``word_id``."""
+    orders = [order for order in model.totals if order != _WORD]
 
-    Each round looks up one order of features, for the words that the rounds before it left without a score.
-    """
-    pending, scored = stage(words.select("word").distinct()), []
-    for order in sorted(model.totals, key=lambda order: (order != _WORD, -order)):
-        scored.append(stage(_mean_scores(pending, model, order)))
-        pending = stage(pending.join(scored[-1], _word_id() == F.col("word_id"), "left_anti"))
-        if pending.isEmpty():
-            break
-    return stack(scored)
+    def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for ngrams, lengths in (_ngrams(batch["word"], order) for order in orders):
+                yield {"word_id": np.repeat(batch["word_id"].to_numpy(), lengths), "ngram": ngrams}
+
+    distinct = words.select("word").distinct().select(_word_id(), "word")
+    wanted = map_batches(distinct, list_ngrams, "word_id long, ngram long")
+    found = wanted.join(broadcast_if_few(model.ngram_scores()), "ngram")
+    means = F.array(*(F.avg(score).cast("int") for score in _each("scores", model.languages)))
+    by_order = found.groupBy("word_id", "order").agg(means.alias("scores"))
+    return by_order.groupBy("word_id").agg(F.max_by("scores", "order").alias("scores"))
 
 
 def _text_digest() -> Column:
@@ -174,32 +192,17 @@ def _word_id() -> Column:
     return F.xxhash64("word").alias("word_id")
 
 
-def _each(array: str, model: LanguageModel) -> list[Column]:
-    return [F.get(array, number) for number in range(len(model.languages))]
-
-
-def _mean_scores(words: DataFrame, model: LanguageModel, order: int) -> DataFrame:
-    def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            features, lengths = _features(batch["text"], order)
-            yield {"word_id": np.repeat(batch["word_id"].to_numpy(), lengths), "feature": features}
-
-    wanted = words.select(_word_id(), F.col("word").alias("text"))
-    wanted = map_batches(wanted, list_features, "word_id long, feature long")
-    found = wanted.join(model.features(order).hint("merge"), "feature")
-    if order == _WORD:
-        return found.select("word_id", "scores")
-    means = F.array(*(F.avg(score).cast("int") for score in _each("scores", model)))
-    return found.groupBy("word_id").agg(means.alias("scores"))
+def _each(array: str, languages: list[str]) -> list[Column]:
+    return [F.get(array, number) for number in range(len(languages))]
 
 
 def _frequent_word_sums(texts: DataFrame, model: LanguageModel, frequent_bytes: int) -> DataFrame:
     """For each text its ``n_words``, the ``n_known`` and ``scores`` of its frequent words, and the ``rare`` others."""
     n_languages = len(model.languages)
-    frequent = heaviest(model.features(_WORD), F.col("uses"), frequent_bytes // (8 + 4 * n_languages))
-    frequent = frequent.drop("uses").toArrow().sort_by("feature")
-    hashes = frequent["feature"].to_numpy()
-    scores = frequent["scores"].combine_chunks().flatten().to_numpy().reshape(-1, n_languages)
+    short = model.word_scores().where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
+    frequent = heaviest(short, F.col("uses"), frequent_bytes // (8 + 4 * n_languages)).drop("uses").toArrow()
+    hashes, places = np.unique(hash_strings(frequent["word"].combine_chunks()), return_index=True)
+    scores = frequent["scores"].combine_chunks().flatten().to_numpy().reshape(-1, n_languages)[places]
 
     def sum_frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         return (_sums(batch["text"], hashes, scores) for batch in batches)
@@ -209,9 +212,9 @@ def _frequent_word_sums(texts: DataFrame, model: LanguageModel, frequent_bytes:
 
 
 def _sums(texts: pa.Array, known_hashes: np.ndarray, known_scores: np.ndarray) -> dict:
-    tokens = split_words(texts)
+    tokens = _tokens(texts)
     words, lengths = _letter_runs(tokens.vocabulary)
-    hashes, _ = _features(words, _WORD)
+    hashes = hash_strings(words)
     places = np.searchsorted(known_hashes, hashes)
     is_known = places < len(known_hashes)
     is_known[is_known] = known_hashes[places[is_known]] == hashes[is_known]
@@ -234,27 +237,37 @@ def _sums(texts: pa.Array, known_hashes: np.ndarray, known_scores: np.ndarray) -
 def _with_rare_words(partial: DataFrame, model: LanguageModel) -> DataFrame:
     """Add what each ``row``'s ``rare`` words score to its ``n_known`` and ``scores``."""
     uses = partial.select("row", F.explode("rare").alias("word"))
-    found = uses.select("row", _word_id()).join(word_scores(uses, model).hint("merge"), "word_id")
-    sums = F.array(*map(F.sum, _each("scores", model)))
-    rest = found.groupBy("row").agg(F.count("*").alias("n_rare"), sums.alias("rare_scores"))
-    scores = (score + F.zeroifnull(rare) for score, rare in zip(_each("scores", model), _each("rare_scores", model)))
-    totals = {"n_known": F.col("n_known") + F.zeroifnull("n_rare"), "scores": F.array(*scores)}
+    # Never broadcast: a vocabulary grows with the corpus, and its size on disk says little about its size in memory.
+    uses = uses.join(model.word_scores().hint("merge"), "word", "left")
+    uses = stage(uses.select("row", "scores", F.when(F.isnull("scores"), F.col("word")).alias("word")))
+    unseen = uses.where(F.isnotnull("word"))
+    backed_off = look_up(unseen.select("row", _word_id()), backoff_scores(unseen, model), ["word_id"])
+    found = stack([uses.where(F.isnotnull("scores")), backed_off])
+
+    own, others = (_each(name, model.languages) for name in ("scores", "rare_scores"))
+    rest = found.groupBy("row").agg(F.count("*").alias("n_rare"), F.array(*map(F.sum, own)).alias("rare_scores"))
+    scores = F.array(*(score + F.zeroifnull(other) for score, other in zip(own, others)))
+    totals = {"n_known": F.col("n_known") + F.zeroifnull("n_rare"), "scores": scores}
     return partial.drop("rare").join(rest, "row", "left").withColumns(totals)
 
 
+def _tokens(texts: pa.Array) -> Words:
+    """The texts cut at ASCII characters that are no letters, so that a token of ASCII alone is already a word."""
+    return split_words(pc.ascii_lower(texts), _NO_LETTERS)
+
+
 def _letter_runs(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lower-cased runs of letters, with their combining marks, in all tokens, and how many each token has."""
-    letters = pc.replace_substring_regex(pc.utf8_lower(tokens), r"^\PL+|[^\pL\pM]\PL*", " ")
-    runs = split_words(letters)
+    is_mixed = pc.invert(pc.string_is_ascii(tokens))
+    letters = pc.replace_substring_regex(pc.utf8_lower(tokens.filter(is_mixed)), r"^\PL+|[^\pL\pM]\PL*", " ")
+    runs = split_words(pc.replace_with_mask(tokens, is_mixed, letters))
     return runs.vocabulary.take(runs.codes), runs.lengths
 
 
-def _features(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed features of each word, and how many it has. N-grams see a space at both ends, but none alone."""
-    if order == _WORD:
-        return hash_strings(words).view(np.int64), np.ones(len(words), int)
+def _ngrams(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed n-grams of each word between two spaces, and how many each word has. A space alone is none."""
     space = " " if order > 1 else ""
-    padded = "".join(f"{space}{word}{space}" for word in words.to_pylist())
+    padded = space + (2 * space).join(words.to_numpy(zero_copy_only=False)) + space
     characters = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
     widths = pc.utf8_length(words).to_numpy() + 2 * len(space)
     lengths = np.maximum(widths - order + 1, 0)
@@ -265,8 +278,11 @@ def _features(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), lengths
 
 
-def _feature_counts(words: pa.Array, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    features, lengths = _features(words, order)
-    in_order = np.argsort(features)
-    runs = run_offsets(features[in_order])
-    return features[in_order[runs[:-1]]], list_totals(np.repeat(counts, lengths)[in_order], runs)
+def _ngram_counts(words: pa.RecordBatch, order: int) -> dict:
+    ngrams, lengths = _ngrams(words["word"], order)
+    encoded = pa.array(ngrams).dictionary_encode()
+    codes, distinct = encoded.indices.to_numpy(), len(encoded.dictionary)
+    by_language = words["counts"].flatten().to_numpy().reshape(words.num_rows, -1).T
+    counts = np.column_stack([np.bincount(codes, np.repeat(column, lengths)) for column in by_language])
+    counts = lists(counts.astype(np.int64).ravel(), np.full(distinct, len(by_language)))
+    return {"order": np.full(distinct, order), "ngram": encoded.dictionary, "counts": counts}

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.language import (
     TENFOLD,
+    backoff_scores,
     drop_unknown_languages,
     identify_language,
     language_verdicts,
     train_language_model,
-    word_scores,
 )
 from feedlake.llm.queries import document_languages
 from tests.llm.corpus import documents, frame, is_held_out, odd_corpus, write_corpus
@@ -42,10 +42,9 @@ def test_held_out_languages_and_row_order_change_nothing(spark, odd_corpus_dir,
 def test_words_come_before_long_ngrams_and_those_before_short_ones(spark):
     training = [{"lang": "aa", "text": "xyzz, xyzz. XYZZ xyzzy"}, {"lang": "bb", "text": "xyz q"}, {"text": "k"}]
     model = train_language_model(frame(spark, "documents", training))
-    words = spark.createDataFrame([("xyzz",), ("xyz",), ("k",)], "word string")
-    known = words.join(word_scores(words, model), F.xxhash64("word") == F.col("word_id"))
-    frequencies = {row["word"]: 10 ** (max(row["scores"]) / TENFOLD) / 40 for row in dicts(known)}
-    assert frequencies == pytest.approx({"xyzz": 3 / 4, "xyz": 1 / 2})
+    frequencies = {row["word"]: 10 ** (max(row["scores"]) / TENFOLD) / 40 for row in dicts(model.word_scores())}
+    assert frequencies == pytest.approx({"xyzz": 3 / 4, "xyzzy": 1 / 4, "xyz": 1 / 2, "q": 1 / 2})
+    assert backoff_scores(spark.sql("SELECT 'k' AS word"), model).isEmpty()
 
     texts = {"xyz": "bb", "kxyzzk": "aa", "kqk": "bb", "k": "aa", "1 + 2": "und", None: "und"}
     identified = tuples(identify_language(documents(spark, texts), model), "doc_id", "lang_pred", "score")
@@ -92,7 +91,9 @@ def test_every_word_counts_however_few_travel_with_the_tasks(spark, sample_dir):
 
 
 def test_filtering_keeps_repeated_rows_and_clashing_columns(spark):
-    model = train_language_model(frame(spark, "documents", [{"lang": "aa", "text": "xyz"}, {"lang": "bb", "text": "q"}]))
+    training = [{"lang": "aa", "text": "xyz"}, {"lang": "ab", "text": "12"}, {"lang": "bb", "text": "q"}]
+    model = train_language_model(frame(spark, "documents", training))
+    assert model.languages == ["aa", "bb"]
     rows = [(None, "xyz"), (None, "xyz"), ("bb", "xyz"), ("aa", "k"), ("aa", None), ("aa", "xyz" * 300_000)]
     corpus = spark.createDataFrame(rows, "lang string, text string")
     corpus = corpus.withColumns({name: F.lit(7) for name in ("key", "score", "lang_pred", "text_digest")})
