@@ -1,38 +1,53 @@
-"""Similar documents for every document, without pairing up all the holders of a common term.
+"""The most similar documents for every document: exact, but without scoring pairs that a bound rules out.
 
 Every term of a document is a *key*, and so is each pair of terms that are close in its order of rarity. The *leaders*
-of a key are the few documents that give it most weight. A document is compared, on all its terms, with the leaders of
-its own keys. The work thus grows with the number of terms in the index, however long a text or common a term is.
+of a key are the few documents that give it most weight. A first pass compares a document with the leaders of its own
+keys. The similarity of the last neighbour found there is its *floor*, which any other document has to beat.
+
+A second pass finds those that do. The *tail* of a document at a term is that term and all its commoner ones, so the
+cosine of two documents is the product of their tails at the rarest term they share. Each tail that could still score
+above its floor is compared with every tail at that term that is heavy enough for it. Few are left where rare terms
+decide. Among long texts of frequent words many are, and the work grows with their square, in tiles of even size.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.layout import PRODUCTS
+from feedlake.operators.frames import spread, stack
+from feedlake.operators.joins import look_up
 from feedlake.search.index import documents, term_weights
 from feedlake.sinks.scratch import stage
 from feedlake.sources.current import current_rows
 
 NEIGHBOURS = 5
 
-# A term is paired with this many of the next commoner terms of its document.
+# The first pass pairs a term with this many of the next commoner terms. What it misses is left to the second pass.
 PAIR_REACH = 3
 
+# Each side of a tile holds about this many terms. More tails make more tiles.
+BLOCK_ENTRIES = 100_000
+
+# Within a tile: the scores held at a time, and the share of tails from which a term is multiplied as a dense column.
+_SCORES_AT_ONCE = 1 << 19
+_DENSE_SHARE = 1 / 32
+
+# Similarities that are closer than this differ only by rounding, and are tied.
+_ROUNDING = 1e-12
 
-def related_documents(index: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """For each document of a ``term_weights`` index, the ``neighbours`` best others found, with their true cosine."""
+
+def related_documents(index: DataFrame, neighbours: int = NEIGHBOURS, block_entries: int = BLOCK_ENTRIES) -> DataFrame:
+    """For each document of a ``term_weights`` index, the ``neighbours`` others of highest cosine, if they share a term.
+
+    Where more are tied than places are left, the choice among them is arbitrary, but the same in every run.
+    """
     vectors = document_vectors(index)
-    weights = vectors.select("doc", "doc_text", F.map_from_arrays("entries.term", "entries.weight"))
-    products = F.map_zip_with("own_weights", "related_weights", lambda _, own, other: F.zeroifnull(own * other))
-    position = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("similarity"), "related_text"))
-    return (
-        candidate_pairs(vectors, neighbours)
-        .join(weights.toDF("related", "related_text", "related_weights"), "related")
-        .join(weights.toDF("doc", "doc_text", "own_weights"), "doc")
-        .withColumn("similarity", F.aggregate(F.map_values(products), F.lit(0.0), lambda total, part: total + part))
-        .select("doc_text", "related_text", position.alias("position"), "similarity")
-        .where(F.col("position") <= neighbours)
-    )
+    found = stage(_best_of(candidate_pairs(vectors, neighbours), vectors, neighbours).drop("doc_text", "related_text"))
+    tiles = _in_tiles(_open_tails(vectors, found, neighbours), vectors, block_entries)
+    pairs = stack([found.select("doc", "related"), _pairs_above_floor(tiles, neighbours)]).distinct()
+    return _best_of(pairs, vectors, neighbours).drop("doc", "related")
 
 
 def document_vectors(index: DataFrame) -> DataFrame:
@@ -59,6 +74,131 @@ def candidate_pairs(vectors: DataFrame, neighbours: int = NEIGHBOURS) -> DataFra
     return pairs.where(F.col("doc") != F.col("related")).distinct()
 
 
+def _best_of(pairs: DataFrame, vectors: DataFrame, neighbours: int) -> DataFrame:
+    """The best ``neighbours`` of the ``pairs`` of each ``doc``, with their ``position`` and true ``similarity``."""
+    weights = vectors.select("doc", "doc_text", F.map_from_arrays("entries.term", "entries.weight"))
+    products = F.map_zip_with("own_weights", "related_weights", lambda _, own, other: F.zeroifnull(own * other))
+    position = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("similarity"), "related_text"))
+    return (
+        pairs.join(weights.toDF("related", "related_text", "related_weights"), "related")
+        .join(weights.toDF("doc", "doc_text", "own_weights"), "doc")
+        .withColumn("similarity", F.aggregate(F.map_values(products), F.lit(0.0), lambda total, part: total + part))
+        .select("doc", "related", "doc_text", "related_text", position.alias("position"), "similarity")
+        .where(F.col("position") <= neighbours)
+    )
+
+
+def _open_tails(vectors: DataFrame, found: DataFrame, neighbours: int) -> DataFrame:
+    """The tails still to compare: *seekers*, whose ``floor`` may yet be beaten, and *offers*, where it is null."""
+    # A term with fewer holders has them all as its leaders, so the first pass has compared them.
+    postings = (
+        vectors.select("doc", F.size("entries").alias("size"), F.posexplode("entries").alias("place", "entry"))
+        .where(F.col("entry.doc_count") > neighbours + 1)
+        .select("doc", "entry.term", "entry.weight", (F.col("size") - F.col("place")).alias("length"))
+    )
+    # No document that the first pass left out gives a term more weight than the first one after its leaders does.
+    rank = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("weight")))
+    ranked = postings.select("term", F.col("weight").alias("ceiling"), rank.alias("rank"))
+    tail = Window.partitionBy("doc").orderBy("length")
+    tails = stage(
+        look_up(postings, ranked.where(F.col("rank") == neighbours + 2), ["term"])
+        .withColumn("norm", F.sqrt(F.sum(F.col("weight") ** 2).over(tail)))
+        .withColumn("bound", F.least("norm", F.sum(F.col("weight") * F.col("ceiling")).over(tail)))
+        .select("doc", "term", "length", "norm", "bound")
+    )
+    # Every document with a tail has a floor, since the leaders of that term alone fill all its places.
+    floors = found.where(F.col("position") == neighbours).select("doc", F.col("similarity") + _ROUNDING)
+    # The product of two tails is at most that of their norms, which tells the norm that an offer must exceed.
+    seekers = (
+        tails.join(floors.toDF("doc", "floor"), "doc")
+        .where(F.col("bound") > F.col("floor"))
+        .select("doc", "term", "length", "floor", (F.col("floor") / F.col("norm")).alias("needed"))
+    )
+    least_needed = seekers.groupBy("term").agg(F.min("needed").alias("needed"))
+    offers = look_up(tails, least_needed, ["term"]).where(F.col("norm") > F.col("needed"))
+    return stage(stack([seekers, offers.select("doc", "term", "length", "norm")]))
+
+
+def _in_tiles(tails: DataFrame, vectors: DataFrame, block_entries: int) -> DataFrame:
+    """The tails with their ``terms`` and ``weights``, copied so that a term's seekers meet each of its offers once."""
+    seeks = F.col("floor").isNotNull()
+    rows, columns = (F.ceil(F.sum(F.when(side, F.col("length"))) / block_entries) for side in (seeks, ~seeks))
+    grids = tails.groupBy("term").agg(rows.alias("rows"), columns.alias("columns")).dropna()
+    row_start, own_column = F.pmod("draw", "rows") * F.col("columns"), F.pmod("draw", "columns")
+    whole_row = F.sequence(row_start, row_start + F.col("columns") - 1)
+    whole_column = F.sequence(own_column, F.col("rows") * F.col("columns") - 1, F.col("columns"))
+    tail = F.slice("entries", -F.col("length"), F.col("length"))
+    return (
+        look_up(tails, grids, ["term"])
+        .join(vectors, "doc")
+        .withColumns({"draw": F.xxhash64("doc_text"), "terms": tail["term"], "weights": tail["weight"]})
+        .withColumn("tile", F.explode(F.when(seeks, whole_row).otherwise(whole_column)))
+        .select("term", "tile", "doc", "draw", "floor", "needed", "norm", "terms", "weights")
+    )
+
+
+def _pairs_above_floor(tiles: DataFrame, neighbours: int) -> DataFrame:
+    """Each seeking ``doc`` with the best ``neighbours`` of the ``related`` ones whose tails beat its floor.
+
+    A pair scores in full only at its rarest shared term. Elsewhere it scores less, and so displaces no better pair.
+    """
+
+    def best_in_tile(tile: pa.Table) -> pa.Table:
+        # Offers come first, heaviest first. Seekers follow, and none needs more of the offers than the one before.
+        tile = tile.sort_by([("norm", "descending"), ("needed", "ascending"), ("draw", "ascending")])
+        docs, draws, floors, needed, norms = (
+            tile[name].to_numpy() for name in ("doc", "draw", "floor", "needed", "norm")
+        )
+        offers, lists = tile["floor"].null_count, tile["terms"].combine_chunks()
+        owners = lists.value_parent_indices().to_numpy()
+        terms = lists.flatten().dictionary_encode().indices.to_numpy()
+        weights = tile["weights"].combine_chunks().flatten().to_numpy()
+
+        offered = np.argsort(terms[owners < offers], kind="stable")
+        counts = np.bincount(terms[offered], minlength=terms.max() + 1)
+        ends, is_dense = np.cumsum(counts), counts > offers * _DENSE_SHARE
+        columns = np.cumsum(is_dense) - 1
+
+        def dense_part(start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+            """The frequent terms of a range of tails as a matrix, and where their other offered terms are."""
+            entries = np.arange(*np.searchsorted(owners, [start, stop]))
+            dense, sparse = entries[is_dense[terms[entries]]], entries[~is_dense[terms[entries]]]
+            matrix = np.zeros((stop - start, columns[-1] + 1))
+            matrix[owners[dense] - start, columns[terms[dense]]] = weights[dense]
+            return matrix, sparse[counts[terms[sparse]] > 0]
+
+        offer_matrix, _ = dense_part(0, offers)
+        step, parts = max(1, _SCORES_AT_ONCE // max(offer_matrix.shape)), []
+        for start in range(offers, len(tile), step):
+            stop, heavy = min(start + step, len(tile)), np.count_nonzero(norms[:offers] > needed[start])
+            seeker_matrix, sparse = dense_part(start, stop)
+            scores = seeker_matrix @ offer_matrix[:heavy].T
+            for seeker, term, weight in zip(owners[sparse] - start, terms[sparse], weights[sparse]):
+                matches = offered[ends[term] - counts[term] : ends[term]]
+                matches = matches[owners[matches] < heavy]
+                scores[seeker, owners[matches]] += weight * weights[matches]
+            own, other = np.unravel_index(np.flatnonzero(scores > floors[start:stop, None]), scores.shape)
+            order = np.lexsort((-scores[own, other], own))
+            # A document may meet itself, hence one more.
+            best = order[np.arange(len(own)) - np.searchsorted(own, own) <= neighbours]
+            parts.append((own[best] + start, other[best], scores[own[best], other[best]]))
+        own, other, score = map(np.concatenate, zip(*parts))
+        return pa.table({"doc": docs[own], "related": docs[other], "draw": draws[other], "score": score})
+
+    rank = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("score"), "draw"))
+    return (
+        spread(tiles, ["term", "tile"])
+        .groupBy("term", "tile")
+        .applyInArrow(best_in_tile, "doc long, related long, draw long, score double")
+        .where(F.col("doc") != F.col("related"))
+        .groupBy("doc", "related", "draw")
+        .agg(F.max("score").alias("score"))
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= neighbours)
+        .select("doc", "related")
+    )
+
+
 def related_products_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five similar entries for every entry of the current gold search text, to suggest related products."""
+    """The five most similar entries for every entry of the current gold search text, to suggest related products."""
     return related_documents(term_weights(documents(current_rows(spark, data_dir, PRODUCTS))))

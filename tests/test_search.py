@@ -1,4 +1,4 @@
-"""Related entries come close to those of comparing all pairs, and dense vectors find a drug under its other names."""
+"""Related entries are those of comparing all pairs, and dense vectors find a drug under its other names."""
 
 import random
 from collections import defaultdict
@@ -46,6 +46,12 @@ def _index_of_names(spark, count: int, lengths: list[int]):
     )
 
 
+def _index_of_words(spark, count: int, frequencies: list[float]):
+    dice, words = random.Random(4), [f"w{number}" for number in range(len(frequencies))]
+    texts = {" ".join(dice.choices(words, frequencies, k=dice.randint(1, 20))) for _ in range(count)}
+    return term_weights(spark.createDataFrame([(text, text.split()) for text in sorted(texts)], ["doc_text", "terms"]))
+
+
 def test_related_products(spark, data_dir):
     related, index = dicts(related_products_search(spark, data_dir)), defined_rows(search_term_weights, data_dir)
     assert _share_of_best_five(related, index) >= 0.97
@@ -57,6 +63,24 @@ def test_related_entries_of_long_documents(spark, lengths):
     assert _share_of_best_five(dicts(related_documents(index)), dicts(index)) >= 0.95
 
 
+def test_related_products_are_the_best_five(spark, data_dir):
+    related, index = dicts(related_products_search(spark, data_dir)), defined_rows(search_term_weights, data_dir)
+    assert _share_of_best_five(related, index) == pytest.approx(1, abs=1e-11)
+
+
+@pytest.mark.parametrize("lengths", [[12], [1, 2, 3, 9, 25, 200]])
+def test_best_five_are_found_where_they_lead_no_key(spark, lengths):
+    index = _index_of_names(spark, 800, lengths)
+    assert _share_of_best_five(dicts(related_documents(index)), dicts(index)) == pytest.approx(1, abs=1e-11)
+
+
+@pytest.mark.parametrize("block_entries", [300, 100_000])
+def test_best_five_are_found_at_any_tile_size(spark, block_entries):
+    index = _index_of_words(spark, 800, [1 / rank for rank in range(1, 301)])
+    related = dicts(related_documents(index, block_entries=block_entries))
+    assert _share_of_best_five(related, dicts(index)) == pytest.approx(1, abs=1e-11)
+
+
 def test_candidates_grow_in_step_with_the_documents(spark):
     fewer, more = (
         candidate_pairs(document_vectors(_index_of_names(spark, count, [12]))).count() for count in (1000, 2000)
