@@ -45,9 +45,11 @@ def take_in_folder(folder: str, warehouse: Warehouse, run_id: str | None = None)
                 ~F.col("is_refused"), has_role
             ).alias("has_products")
         )
-        stored = warehouse.bronze().read_load(run_id).select(*ITEM, F.lit(1).alias("line"))
+        # Counted apart, since the greatest of a text is found by sorting, which would take in every line.
+        stored = warehouse.bronze().read_load(run_id).groupBy(ITEM).count()
+        lines = F.zeroifnull(F.sum("count")).alias("bronze_rows")
         facts = [F.max(name).alias(name) for name in (*sent.columns, *judged.columns) if name not in ITEM]
-        items = stack([sent, judged, stored]).groupBy(ITEM).agg(*facts, F.count("line").alias("bronze_rows"))
+        items = stack([sent, judged, stored]).groupBy(ITEM).agg(*facts, lines)
         size = F.when(F.isnotnull("source_hash") | F.col("is_too_large"), F.col("length")).alias("size_bytes")
         log = items.select(*ITEM, _state().alias("state"), size, "source_hash", "bronze_rows", "path")
         intake_log(warehouse).append(log.withColumn("run_id", F.lit(run_id)), run_id)

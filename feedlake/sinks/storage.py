@@ -7,6 +7,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def glob_as_regex(spark: SparkSession, glob: str) -> str:
+    """A regular expression for the whole names that Spark's file sources match with ``glob``."""
+    pattern = getattr(spark._jvm, "org.apache.hadoop.fs.GlobPattern").compile(glob).pattern()
+    return rf"(?s)\A(?:{pattern})\z"
+
+
 class Location:
     """A path on a Hadoop-compatible file system: HDFS, an object store or a shared mount."""
 

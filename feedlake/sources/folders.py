@@ -5,6 +5,7 @@ since 1970. A file without them belongs to feed 0, landed when it was last modif
 and its path. As everywhere in Spark, names that start with ``.`` or ``_`` are hidden; use one for an unfinished copy.
 """
 
+import os
 import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,9 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlake.functions.text import base_name
+from feedlake.operators.frames import shuffle_partitions
 from feedlake.operators.joins import broadcast_if_few
 from feedlake.sinks.scratch import stage
-from feedlake.sinks.storage import Location
+from feedlake.sinks.storage import Location, glob_as_regex
+from feedlake.sources import mounted
 from feedlake.sources.roles import file_name
 from feedlake.sources.tables import file_stream
 
@@ -29,17 +33,26 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 _SCAN_OPTIONS = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true", "ignoreCorruptFiles": "true"}
 _STATUS_SCHEMA = pa.schema({"path": pa.string(), "length": pa.int64(), "modified": pa.int64()})
 _CONCURRENT_STATUS_CALLS = 32
+_GLOB_SIGN = r"[\[\]{}*?\\]"
 _NAMING_FOLDER = "(?:feed_id|delivery_id|file_id|archive_id|landed_at|fetched_at)=-?[0-9]+/"
 
 
 def read_folder(spark: SparkSession, folder: str | Sequence[str], names: str = "*") -> DataFrame:
     """The ``path``, ``modificationTime``, ``length`` and ``content`` of every file under ``folder``, each read once.
 
-    The content is null if reading failed, or if the file ``is_too_large`` for one value.
+    The content is null if reading failed, or if the file ``is_too_large`` for one value. A folder on a shared mount is
+    listed and read by tasks. Patterns, lists of paths and other file systems are left to Spark's file source.
     """
-    scan, max_bytes = _scan(spark, folder, names), int(spark.conf.get(MAX_BYTES_SETTING))
-    read = stage(scan.where(F.col("length") <= max_bytes))
-    return read.unionByName(_passed_over(scan, read)).withColumn("is_too_large", F.col("length") > max_bytes)
+    max_bytes = int(spark.conf.get(MAX_BYTES_SETTING))
+    if place := _mounted_place(spark, folder):
+        listed = mounted.list_files(spark, place).where(base_name(F.col("path")).rlike(glob_as_regex(spark, names)))
+        files = stage(mounted.with_content(listed, max_bytes).select("path", _modified(), "length", "content"))
+    else:
+        scan = _scan(spark, folder, names)
+        tasks = max(shuffle_partitions(scan), spark.sparkContext.defaultParallelism)
+        read = stage(scan.where(F.col("length") <= max_bytes).coalesce(tasks))
+        files = read.unionByName(_passed_over(scan, read))
+    return files.withColumn("is_too_large", F.col("length") > max_bytes)
 
 
 def empty_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
@@ -54,7 +67,7 @@ def stream_paths(spark: SparkSession, folder: str, names: str = "*") -> DataFram
     An empty file starts a batch but has no row in it.
     """
     files = file_stream(spark, _BINARY_FILE_SCHEMA).load(folder, "binaryFile", pathGlobFilter=names, **_SCAN_OPTIONS)
-    return files.select(F.regexp_replace("path", r"[\[\]{}*?\\]", r"\\$0").alias("path"))
+    return files.select(F.regexp_replace("path", _GLOB_SIGN, r"\\$0").alias("path"))
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,6 +126,19 @@ def _named(column: str) -> Column:
     return F.regexp_extract("path", f"/{column}=(-?[0-9]+)/", 1).try_cast("bigint")
 
 
+def _mounted_place(spark: SparkSession, folder: str | Sequence[str]) -> str | None:
+    """Where tasks can open ``folder`` themselves; None unless it is one plain folder on a mounted file system."""
+    if not isinstance(folder, str) or re.search(_GLOB_SIGN, folder):
+        return None
+    uri = Location(spark, folder).absolute()
+    place = uri.removeprefix(mounted.SCHEME)
+    return place if uri.startswith(mounted.SCHEME) and os.path.isdir(place) else None
+
+
+def _modified() -> Column:
+    return F.timestamp_millis(F.zeroifnull("modified")).alias("modificationTime")
+
+
 def _scan(spark: SparkSession, folder: str | Sequence[str], names: str) -> DataFrame:
     return spark.read.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter=names, **_SCAN_OPTIONS)
 
@@ -130,7 +156,7 @@ def _passed_over(scan: DataFrame, read: DataFrame) -> DataFrame:
         statuses = pa.Table.from_pylist(list(pool.map(status, missing["path"].to_pylist())), _STATUS_SCHEMA)
     return spark.createDataFrame(statuses).select(
         "path",
-        F.timestamp_millis(F.zeroifnull("modified")).alias("modificationTime"),
+        _modified(),
         "length",
         F.when(F.col("length") == 0, F.lit(b"")).alias("content"),
     )

@@ -2,12 +2,14 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from feedlake.cli import main
 from feedlake.plans.deliveries import unreadable_files
 from feedlake.plans.intake import take_in_folder
 from feedlake.plans.refresh import refresh_folder, run_log
-from feedlake.sources.folders import MAX_BYTES_SETTING
+from feedlake.sources import mounted
+from feedlake.sources.folders import MAX_BYTES_SETTING, read_folder
 from tests.support.compare import tuples
 from tests.support.inputs import PATENT_HEADER, product_file, put_file, zipped
 
@@ -90,3 +92,39 @@ def test_file_reports_run_on_a_folder(landing, tmp_path):
     main(["land", str(landing), str(tmp_path / "data")])
     main(["query", "file_health_report", str(tmp_path / "data"), "--output", str(tmp_path / "report")])
     assert sorted(pq.read_table(tmp_path / "report")["file_state"].to_pylist()) == ["data", "empty", "unreadable"]
+
+
+def test_small_files_share_few_tasks_and_their_listing_is_not_gathered(spark, landing, monkeypatch):
+    for number in range(400):
+        put_file(landing / f"feed_id={number % 3}/{number}/rx.txt", b"%03d" % number)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "inputFiles", lambda _: pytest.fail("the listing was gathered"))
+        files = read_folder(spark, str(landing))
+    assert tuples(files, "content") == [(b"%03d" % number,) for number in range(400)]
+    assert len(files.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
+def test_one_crowded_subfolder_is_listed_by_several_tasks(spark, landing, monkeypatch):
+    monkeypatch.setattr(mounted, "WALK_ENTRIES", 5)
+    paths = [landing / f"feed_id=1/{number:02d}/rx.txt" for number in range(60)]
+    for path in paths:
+        put_file(path, b"")
+    listed = mounted.list_files(spark, str(landing))
+    assert tuples(listed, "path") == [(f"file:{path}",) for path in paths]
+    assert max(tuples(listed.withColumn("part", F.input_file_name()).groupBy("part").count(), "count")) < (55,)
+
+
+@pytest.mark.parametrize(("names", "count"), [("*", 8), ("*.{zip,ZIP}", 2)])
+def test_a_mounted_folder_is_read_as_by_the_file_source(spark, landing, names, count):
+    visible = {"a/50%25 +.zip": b"a", "b.ZIP": b"", "_c=1/d": b"d", "e": None, "f": bytes(MAX_BYTES + 1)}
+    hidden = dict.fromkeys([".g", "_h/i.zip", "j.zip._COPYING_"], b"hidden")
+    for path, content in (visible | hidden).items():
+        put_file(landing / path, content)
+    (landing / "link").symlink_to(landing / "_c=1")
+    for name in ("sound", "damaged"):
+        spark.range(0, 1, 1, 1).select(F.lit("x" * 899)).write.text(str(landing / name))
+    # Made-up damage in the second chunk of a file that has checksums.
+    next((landing / "damaged").glob("part-*")).write_bytes(b"x" * 900)
+    files = read_folder(spark, str(landing), names)
+    assert tuples(files) == tuples(read_folder(spark, [str(landing)], names))
+    assert files.count() == count
