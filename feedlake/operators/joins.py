@@ -23,8 +23,19 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
 
     Otherwise they are left to a shuffle join whose hot partitions can be split, as in ``look_up``.
     """
-    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(_row_bytes(rows)))).first()
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES else _for_shuffle(rows)
+    return F.broadcast(rows) if _fit(*_measured(rows)) else _for_shuffle(rows)
+
+
+def key_set(keys: DataFrame) -> DataFrame:
+    """Like ``broadcast_if_few`` for the right side of a semi or anti join, whose left side then needs no sorting.
+
+    If the keys are many, each task holds its share of them and streams the other rows past, however wide or hot those
+    are. Only where even a share is too much to hold are both sides sorted.
+    """
+    count, size = _measured(keys)
+    if _fit(count, size):
+        return F.broadcast(keys)
+    return _for_shuffle(keys, "shuffle_hash" if _fit(count, size, shuffle_partitions(keys)) else "merge")
 
 
 def pinned_if_few(rows: DataFrame) -> DataFrame:
@@ -39,8 +50,16 @@ def pinned_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(fetched.drop("_fits")))
 
 
-def _for_shuffle(rows: DataFrame) -> DataFrame:
-    return rows.hint("rebalance").hint("merge")
+def _measured(rows: DataFrame) -> tuple[int, int]:
+    return rows.agg(F.count("*"), F.zeroifnull(F.sum(_row_bytes(rows)))).first()
+
+
+def _fit(count: int, size: int, tasks: int = 1) -> bool:
+    return count <= tasks * MAX_BROADCAST_ROWS and size <= tasks * MAX_BROADCAST_BYTES
+
+
+def _for_shuffle(rows: DataFrame, strategy: str = "merge") -> DataFrame:
+    return rows.hint("rebalance").hint(strategy)
 
 
 def _row_bytes(rows: DataFrame) -> Column:

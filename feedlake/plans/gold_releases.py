@@ -1,5 +1,6 @@
 """Gold across releases: a stored slice for each past one, and an update that touches only the changed products."""
 
+import math
 from collections.abc import Collection
 from datetime import date
 from functools import partial
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from feedlake.layout import KINDS, PRODUCT_KEY, Listing
 from feedlake.operators.frames import stack, without_copies
 from feedlake.operators.gold import GOLD_SCHEMA, gold_view, is_active
-from feedlake.operators.joins import broadcast_if_few
+from feedlake.operators.joins import key_set, pinned_if_few
 from feedlake.operators.releases import (
     Signature,
     latest_release,
@@ -26,6 +27,12 @@ from feedlake.sources.tables import past_listing
 
 _SLICES = ("gold", "by_release")
 
+# About how many gold rows one task compares. A product with more than a twentieth of that is shared among all tasks.
+COMPARED_ROWS = 150_000
+
+# Gold compresses so well that a task would otherwise read millions of rows as one split.
+_REBUILT_LAYOUT = {"write_options": {"maxRecordsPerFile": "50000"}}
+
 
 def backfill_gold(past: Listing, warehouse: Warehouse, again: Collection[date] = ()) -> None:
     """Build the gold slice of each release that has none or has gained lines, and of those named in ``again``."""
@@ -99,10 +106,11 @@ def update_gold(listing: Listing, warehouse: Warehouse) -> DataFrame:
     plans.replace(compared.where(~F.equal_null("fingerprint", "stored_fingerprint")).drop("stored_fingerprint"), run_id)
 
     affected = plans.read_load(run_id)
-    keys = broadcast_if_few(affected.select(PRODUCT_KEY))
+    keys = key_set(affected.select(PRODUCT_KEY))
     gold = warehouse.gold(PRODUCT_KEY)
-    with staged(warehouse.spark, gold_view(Listing(*(_of_products(rows, keys) for rows in listing)))) as rebuilt:
-        _planned_changes(warehouse).replace(_copy_changes(_of_products(gold.read(), keys), rebuilt), run_id)
+    changed = Listing(*(_of_products(rows, keys) for rows in listing))
+    with staged(warehouse.spark, gold_view(changed), **_REBUILT_LAYOUT) as rebuilt:
+        _planned_changes(warehouse).replace(_copy_changes(gold.read(), keys, rebuilt), run_id)
         gold.merge(rebuilt, run_id, replacing=affected)
     _finish_last_update(warehouse)
     return row_changes(warehouse).read_load(run_id)
@@ -130,10 +138,21 @@ def _of_products(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, PRODUCT_KEY, "left_semi").select(rows.columns)
 
 
-def _copy_changes(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-    signed = stack([old_rows.withColumn("sign", F.lit(-1)), new_rows.withColumn("sign", F.lit(1))])
-    totals = signed.groupBy(new_rows.columns).agg(F.sum("sign").alias("copies_change"))
-    return totals.where(F.col("copies_change") != 0)
+def _copy_changes(stored: DataFrame, keys: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """How the ``rebuilt`` rows of the products ``keys`` differ from their ``stored`` ones.
+
+    Nearly all rows of one side are distinct, so summing them before the shuffle would only hold whole splits in memory.
+    They are shuffled first, to as many tasks as their number needs. A product's rows compress well, and so stay
+    together unless they are many.
+    """
+    products = stack([stored, rebuilt]).select(PRODUCT_KEY)
+    tasks = max(math.ceil(products.count() / COMPARED_ROWS), stored.sparkSession.sparkContext.defaultParallelism)
+    hot = pinned_if_few(products.groupBy(PRODUCT_KEY).count().where(F.col("count") > COMPARED_ROWS // 20))
+    lane = F.when(F.isnotnull("count"), F.xxhash64(*rebuilt.columns))
+    signed = stack([_of_products(stored, keys).withColumn("sign", F.lit(-1)), rebuilt.withColumn("sign", F.lit(1))])
+    dealt = signed.join(hot, PRODUCT_KEY, "left").withColumn("lane", lane).repartition(tasks, *PRODUCT_KEY, "lane")
+    totals = dealt.groupBy(*rebuilt.columns, "lane").agg(F.sum("sign").alias("copies_change"))
+    return totals.where(F.col("copies_change") != 0).drop("lane")
 
 
 def gold_backfill_by_release(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlake.operators.joins import broadcast_if_few
+from feedlake.operators.joins import key_set
 from feedlake.sinks.catalog import CatalogEntry
 from feedlake.sinks.storage import Location
 
@@ -117,7 +117,7 @@ class Table:
             self._require_fit(self._commit(), rows.schema)
             keys = (rows if replacing is None else replacing).select(*self.key)
             same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"replaced.{name}")) for name in self.key]
-            kept = self.read().alias("stored").join(broadcast_if_few(keys).alias("replaced"), same_key, "left_anti")
+            kept = self.read().alias("stored").join(key_set(keys).alias("replaced"), same_key, "left_anti")
             rows = kept.unionByName(rows)
         self.replace(rows, load_id)
 

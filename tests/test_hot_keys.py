@@ -11,15 +11,18 @@ from feedlake.layout import PRODUCTS
 from feedlake.operators import joins
 from feedlake.operators.audit import audit_archives
 from feedlake.operators.bronze import trimmed_lines
+from feedlake.operators.cleaning import clean_listing
 from feedlake.operators.gold import ROW_COUNTS, nested_pieces
 from feedlake.operators.series import with_previous
+from feedlake.plans import gold_releases
 from feedlake.plans.current import gold_nested_products
+from feedlake.sinks.table import Table
 from feedlake.sources import archives, lines
 from feedlake.sources.current import current_listing
 from feedlake.sources.delimited import raw_rows
 from tests.support import line_by_line as model
 from tests.support.compare import assert_same_rows, dicts, plan_of, tuples
-from tests.support.inputs import archive, frame, landed_files, product_file
+from tests.support.inputs import archive, frame, landed_files, patent, product, product_file, raw
 
 # A made-up file with a byte-order mark, blank lines before its header, and all three line endings.
 LARGE_FILE = ("\ufeff" + " \r\n" * 300 + product_file(*(f"N\xc9{number}" for number in range(3500)))).encode()
@@ -69,6 +72,39 @@ def test_few_rows_of_long_text_are_not_broadcast(spark, monkeypatch, if_few):
     assert "Broadcast" not in plan_of(spark.range(99).join(if_few(wide), "id"))
 
 
+def test_a_gold_update_compares_bounded_shares_and_sorts_no_stored_rows(spark, warehouse, monkeypatch):
+    def listing(year: int):
+        expiry = {"patent_expire_date_text": f"Jan 5, {year}"}
+        patents = [patent(str(number if number < 20 else 0), patent_no=str(number), **expiry) for number in range(1000)]
+        return clean_listing(raw(spark, [product(str(number)) for number in range(30)], patents))
+
+    def noting_plan(table: Table, rows, load_id=None):
+        plans[table.name] = plan_of(rows)
+        replace(table, rows, load_id)
+
+    plans, replace = {}, Table.replace
+    gold_releases.store_gold(listing(2030), warehouse)
+    monkeypatch.setattr(Table, "replace", noting_plan)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(gold_releases, "COMPARED_ROWS", 200)
+    changes = gold_releases.update_gold(listing(2031), warehouse)
+
+    by_year = changes.groupBy(F.year("patent_expiry_date"), "copies_change").count()
+    assert tuples(by_year) == [(2030, -1, 1000), (2031, 1, 1000)]
+    assert warehouse.gold().read().count() == 1010
+    shares = spark.table("control.planned_row_changes").withColumn("task", F.input_file_name()).groupBy("task").count()
+    assert max(tuples(shares, "count")) < (300,)
+    assert not any("Sort" in plans[name] for name in ("planned_row_changes", "enriched_products"))
+
+
+def test_keys_are_held_in_memory_only_while_a_share_of_them_fits(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    for size, join in ((10, "BroadcastHashJoin"), (80, "ShuffledHashJoin"), (81, "SortMergeJoin")):
+        kept = spark.range(99).join(joins.key_set(spark.range(size)), "id", "left_anti")
+        assert join in plan_of(kept)
+        assert kept.count() == 99 - size
+
+
 def test_audits_cross_the_ranges_of_a_busy_feed(spark, settings):
     dice = random.Random(2)
     # The one very large listing holds back all that follow it, through several ranges.
