@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.dates import listing_date
 from feedlake.functions.identifiers import application_number, product_number, uuid5
 from feedlake.functions.text import flag, strip
-from feedlake.layout import EXCLUSIVITY, KINDS, PATENTS, PRODUCTS, Kind, Listing
+from feedlake.layout import EXCLUSIVITY, KINDS, PATENTS, PRODUCT_KEY, PRODUCTS, Kind, Listing
 from feedlake.operators.validation import is_dropped, require_text_numbers
 
 
@@ -29,6 +29,11 @@ def clean_listing(raw: Listing, keep: Sequence[str] = ("line_id",)) -> Listing:
     return Listing(*(clean(kind, rows, keep) for kind, rows in zip(KINDS, raw)))
 
 
+def with_product_ids(rows: DataFrame) -> DataFrame:
+    """Work out ``source_id`` and ``record_id`` from cleaned columns. Record ids do not compress, so add them last."""
+    return rows.withColumns(_product_ids(*map(F.col, (*PRODUCT_KEY, "marketing_status"))))
+
+
 def silver_names(kind: Kind) -> list[str]:
     """The names of a kind's silver columns, in order."""
     return list(_silver_columns(kind))
@@ -49,7 +54,6 @@ def _product_columns() -> dict[str, Column]:
     application = _key(application_number(F.col("appl_no")))
     product = _key(product_number(F.col("product_no")))
     status = _key(strip(F.col("mkt_type")))
-    source_id = F.concat(application, product, status)
     return {
         "ingredient": strip(F.col("ingredient")),
         "trade_name": strip(F.col("trade_name")),
@@ -61,11 +65,15 @@ def _product_columns() -> dict[str, Column]:
         "approval_date": listing_date(F.col("approval_date")),
         "is_rld": flag(F.col("rld"), "Yes"),
         "marketing_status": status,
-        "source_id": source_id,
-        "record_id": uuid5(source_id),
+        **_product_ids(application, product, status),
     }
 
 
+def _product_ids(application: Column, product: Column, status: Column) -> dict[str, Column]:
+    source_id = F.concat(application, product, status)
+    return {"source_id": source_id, "record_id": uuid5(source_id)}
+
+
 def _patent_columns() -> dict[str, Column]:
     return {
         "application_number": _key(application_number(F.col("appl_no"))),

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A partition is swollen if it has twice the mean and this many rows more.
+SWOLLEN_ROWS = 100_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null where a frame lacks a column.
@@ -44,6 +47,17 @@ def over_all_cores(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(cores, *key) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
+def shuffled_if_even(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle by ``key`` ahead of an aggregation, unless a hot key would swell its partition.
+
+    Where keys have few rows each, reducing them first only sorts every split and widens the rows that are shuffled.
+    """
+    partitions = shuffle_partitions(rows)
+    sizes = rows.groupBy(F.pmod(F.hash(*key), F.lit(partitions))).count()
+    largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+    return rows if largest > 2 * total / partitions + SWOLLEN_ROWS else rows.repartition(*key)
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """The row of each key that comes last by ``order``, nulls included, and further ``aggregates`` of its rows.
 

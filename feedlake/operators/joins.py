@@ -94,21 +94,26 @@ def fan_out_join(
 
     Rows are dealt by a hash, so a task that is run again deals them the same way. A side that has the column
     ``row_id`` is hashed by it, which spreads equal rows too. That column is not in the result. With ``drop_copies``,
-    rows of one ``row_id`` count once; doing that here spares the first pass a shuffle.
+    rows of one ``row_id``, which must be equal, count once. They meet in one lane, so that takes no further shuffle.
     """
     sides = [left, *rights]
     plan = pinned_if_few(_hot_keys(sides, key, rows_per_lane, max_lanes=8 * shuffle_partitions(left)))
+    lane = [*key, "_lane"]
+    sides = [_in_lanes(side, number, plan, key, row_id) for number, side in enumerate(sides)]
+    sides[1:] = (side.drop("_dealt_side") for side in sides[1:])
     if drop_copies:
-        sides = [without_copies(side, [row_id]) for side in sides]
-    joined, *laned_rights = (_in_lanes(side, number, plan, key, row_id) for number, side in enumerate(sides))
+        sides = [side.repartition(*lane) for side in sides]
     if not plan.isEmpty():
-        joined = spread(joined, [*key, "_lane"])
+        sides[0] = spread(sides[0], lane)
+    if drop_copies:
+        sides = [without_copies(side, [*lane, row_id]) for side in sides]
+    joined, *laned_rights = (side.drop(row_id) for side in sides)
     for number, right in enumerate(laned_rights, start=1):
         # Never broadcast: listings compress so well that their size on disk says little about their size in memory.
-        matches = right.drop("_dealt_side").withColumn("_matched", F.lit(True)).hint("merge")
+        matches = right.withColumn("_matched", F.lit(True)).hint("merge")
         # A lane that was dealt none of a key's matches must not report the key as unmatched.
         is_empty_lane = F.col("_dealt_side").eqNullSafe(number) & F.isnull("_matched")
-        joined = joined.join(matches, [*key, "_lane"], "left").where(~is_empty_lane).drop("_matched")
+        joined = joined.join(matches, lane, "left").where(~is_empty_lane).drop("_matched")
     return joined.drop("_dealt_side", "_lane")
 
 
@@ -134,4 +139,4 @@ def _in_lanes(side: DataFrame, number: int, plan: DataFrame, key: Sequence[str],
     own_lane = F.array(F.pmod(F.hash(*identity), F.col("_lanes")))
     every_lane = F.sequence(F.lit(0), F.coalesce(F.col("_lanes") - 1, F.lit(0)))
     lanes = F.when(F.col("_dealt_side") == number, own_lane).otherwise(every_lane)
-    return side.join(plan, list(key), "left").withColumn("_lane", F.explode(lanes)).drop("_lanes", row_id)
+    return side.join(plan, list(key), "left").withColumn("_lane", F.explode(lanes)).drop("_lanes")

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.layout import KINDS, PRODUCT_KEY, Listing
+from feedlake.operators.cleaning import with_product_ids
 from feedlake.operators.frames import stack, without_copies
-from feedlake.operators.gold import GOLD_SCHEMA, gold_view, is_active
+from feedlake.operators.gold import GOLD_SCHEMA, gold_view, is_active, search_text
 from feedlake.operators.joins import key_set, pinned_if_few
 from feedlake.operators.releases import (
     Signature,
@@ -20,7 +21,7 @@ from feedlake.operators.releases import (
     release_signatures,
 )
 from feedlake.sinks.scratch import staged
-from feedlake.sinks.table import Table, new_load_id
+from feedlake.sinks.table import COMPACT, Table, new_load_id
 from feedlake.sinks.warehouse import Warehouse
 from feedlake.sources.current import current_listing
 from feedlake.sources.tables import past_listing
@@ -38,9 +39,8 @@ def backfill_gold(past: Listing, warehouse: Warehouse, again: Collection[date] =
     """Build the gold slice of each release that has none or has gained lines, and of those named in ``again``."""
 
     def build(release: date, signature: Signature) -> None:
-        gold = gold_view(release_listing(past, release), drop_copies=True)
-        dated = gold.select(F.lit(release).alias("release_date"), "*")
-        warehouse.release_slice(*_SLICES, release).replace(dated, signature.load_id(release))
+        dated = _release_gold(past, release).select(F.lit(release).alias("release_date"), "*")
+        warehouse.release_slice(*_SLICES, release, write_options=COMPACT).replace(dated, signature.load_id(release))
 
     built = backfilled_releases(warehouse)
     warehouse.write_together(
@@ -50,6 +50,12 @@ def backfill_gold(past: Listing, warehouse: Warehouse, again: Collection[date] =
     )
 
 
+def _release_gold(past: Listing, release: date) -> DataFrame:
+    """Columns that follow from others are worked out after the join, which keeps them out of its shuffle."""
+    gold = gold_view(release_listing(past, release), drop_copies=True)
+    return with_product_ids(gold).withColumn("search_vector_text", search_text())
+
+
 def backfilled_releases(warehouse: Warehouse) -> dict[date, Signature]:
     """The releases that have a gold slice, and the lines that each was built from."""
     return loaded_signatures(load_id for part in warehouse.release_slices(*_SLICES) for load_id in part.load_ids())

@@ -1,26 +1,26 @@
 """Keeping keyed silver tables up to date release by release, instead of replacing them with the newest listing.
 
-A release is a full listing and touches nearly every key, so it is folded into a new copy of the table. Each load
-records which lines its release had, and a release that has since gained late lines is applied again.
+A release is a full listing and touches nearly every key, so all that are due are folded into one new copy of the table.
+The table records which lines each release had, and a release that has since gained late lines is applied again.
 """
 
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import non_empty
 from feedlake.layout import EXCLUSIVITY, EXCLUSIVITY_KEY, PATENT_KEY, PATENTS, PRODUCTS, Kind
-from feedlake.operators.cleaning import clean, silver_names
-from feedlake.operators.frames import last_per_key
+from feedlake.operators.cleaning import clean, silver_names, with_product_ids
+from feedlake.operators.frames import last_per_key, shuffled_if_even
 from feedlake.operators.releases import latest_release, loaded_signatures, of_release, release_signatures
 from feedlake.operators.validation import is_invalid, rejected_rows, valid_rows
-from feedlake.sinks.table import Table, new_load_id
+from feedlake.sinks.table import COMPACT, Table, new_load_id
 from feedlake.sinks.warehouse import Warehouse
 from feedlake.sources.tables import read_table
 
-# Takes a release's cleaned rows, the stored rows if there are any yet, and the newest release applied so far.
+# Takes the cleaned rows of some releases, the stored rows if there are any yet, and the newest release of both.
 Fold = Callable[[DataFrame, DataFrame | None, date | None], DataFrame]
 
 
@@ -31,7 +31,10 @@ def upsert_products(lines: DataFrame, warehouse: Warehouse) -> None:
     """
 
     def fold(rows: DataFrame, stored: DataFrame | None, _newest: date | None) -> DataFrame:
-        return _upserted(stored, last_per_key(rows, ["record_id"], ["line_id"]).drop("line_id"), ["record_id"])
+        # A record id is the digest of the much shorter source id, which stands in for it in the shuffles.
+        folded = _upserted(stored, _last_listed(rows.drop("record_id"), ["source_id"]), ["source_id"])
+        others = [name for name in silver_names(PRODUCTS) if name != "record_id"]
+        return with_product_ids(folded).select("record_id", *others, "first_release", "last_release")
 
     _apply_releases(PRODUCTS, lines, warehouse, fold)
 
@@ -43,13 +46,24 @@ def merge_patents(lines: DataFrame, warehouse: Warehouse) -> None:
     """
 
     def fold(rows: DataFrame, stored: DataFrame | None, newest: date | None) -> DataFrame:
-        use_codes = F.sort_array(F.collect_set(non_empty(F.col("patent_use_code"))))
-        listings = last_per_key(rows, PATENT_KEY, ["line_id"], use_codes=use_codes).drop("line_id", "patent_use_code")
+        code = non_empty(F.col("patent_use_code"))
+        uses = F.collect_set(F.when(F.isnotnull(code), F.struct("release_date", code.alias("code"))))
+        last_uses = F.filter("uses", lambda use: use["release_date"] == F.col("last_release"))
+        listings = _last_listed(rows, PATENT_KEY, uses=uses).withColumn("use_codes", F.sort_array(last_uses["code"]))
+        listings = listings.drop("uses", "patent_use_code")
         return _upserted(stored, listings, PATENT_KEY).withColumn("is_listed", F.col("last_release") == F.lit(newest))
 
     _apply_releases(PATENTS, lines, warehouse, fold)
 
 
+def _last_listed(rows: DataFrame, key: list[str], **aggregates: Column) -> DataFrame:
+    """Each key's last line of its ``last_release``, with its ``first_release`` and further ``aggregates``."""
+    order = ["release_date", "line_id"]
+    last = last_per_key(shuffled_if_even(rows, key), key, order, earliest=F.min("release_date"), **aggregates)
+    span = {"first_release": F.col("earliest"), "last_release": F.col("release_date")}
+    return last.withColumns(span).drop("earliest", *order)
+
+
 def _upserted(stored: DataFrame | None, listed: DataFrame, key: list[str]) -> DataFrame:
     """For each key of either side, its row of the later ``last_release`` with the earlier ``first_release``.
 
@@ -69,22 +83,26 @@ def _upserted(stored: DataFrame | None, listed: DataFrame, key: list[str]) -> Da
 
 
 def _apply_releases(kind: Kind, lines: DataFrame, warehouse: Warehouse, fold: Fold) -> None:
-    """Quarantine the invalid rows of the pending releases, then fold in each release as one load named after it."""
-    silver, quarantine = warehouse.silver(kind), warehouse.quarantine(kind, key=["release_date"])
+    """Quarantine the invalid rows of the pending releases, then fold those in as one load, named after each of them.
+
+    A release whose name a stop kept from being recorded is applied again, which changes no row.
+    """
+    silver, quarantine = warehouse.silver(kind, write_options=COMPACT), warehouse.quarantine(kind, key=["release_date"])
     loaded = loaded_signatures(silver.load_ids())
     pending = {release: now for release, now in release_signatures(lines).items() if now != loaded.get(release)}
+    lines = lines.where(F.col("release_date").isin(list(pending)))
     if pending or not quarantine.exists():
-        quarantine.merge(rejected_rows(kind, lines.where(F.col("release_date").isin(list(pending)) & is_invalid(kind))))
+        quarantine.merge(rejected_rows(kind, lines.where(is_invalid(kind))))
 
     rows = clean(kind, valid_rows(kind, lines), keep=["line_id", "release_date"])
-    rows = rows.withColumns({"first_release": F.col("release_date"), "last_release": F.col("release_date")})
-    for release, signature in pending.items():
-        loaded[release] = signature
-        stored = silver.read() if silver.exists() else None
-        folded = fold(of_release(rows, release).drop("release_date"), stored, max(loaded))
-        silver.replace(folded, signature.load_id(release))
-    if not silver.exists():
-        silver.replace(fold(rows.drop("release_date"), None, None))
+    if pending:
+        # The newest is recorded together with the rows, since later loads judge by it which keys are still listed.
+        *earlier_ids, newest_id = (signature.load_id(release) for release, signature in pending.items())
+        silver.replace(fold(rows, silver.read() if silver.exists() else None, max(loaded | pending)), newest_id)
+        for load_id in earlier_ids:
+            silver.also_name(load_id)
+    elif not silver.exists():
+        silver.replace(fold(rows, None, None))
 
 
 def exclusivity_end_dates(raw: DataFrame) -> DataFrame:

@@ -32,6 +32,9 @@ logger = logging.getLogger(__name__)
 
 _LOAD = "load"
 
+# Write options for large tables that are written anew time and again. Snappy leaves hex ids at their full size.
+COMPACT = {"compression": "zstd"}
+
 
 class _Commit(NamedTuple):
     """What a marker says. ``abandoned`` numbers the appended loads that were begun but never finished."""
@@ -121,6 +124,12 @@ class Table:
             rows = kept.unionByName(rows)
         self.replace(rows, load_id)
 
+    def also_name(self, load_id: str) -> None:
+        """Record that the newest load also did the work of ``load_id``. No rows are written."""
+        _require_plain(load_id)
+        if not self.has_load(load_id):
+            self._mark(self._commit(), load_id)
+
     def publish(self) -> None:
         """Bring the table's entry in Spark's catalog, if it has a name there, up to its last finished load."""
         if not self.catalog_name:
@@ -165,16 +174,18 @@ class Table:
 
     def _write(self, rows: DataFrame, load_id: str | None, is_appended: bool) -> None:
         load_id = load_id or new_load_id()
-        if not re.fullmatch(r"[A-Za-z0-9_-]+", load_id):
-            raise ValueError(f"a load id may hold only letters, digits, '_' and '-': {load_id!r}")
+        _require_plain(load_id)
         if not self.has_load(load_id):
             commit = self._next_commit(rows.schema, is_appended)
             rows.write.options(**self.write_options).partitionBy(*self.partition_by).parquet(self._load_folder(commit))
-            marker = Location(self.spark, f"{self.location}/_commits/{commit.number:08d}.{load_id}.json")
-            marker.publish_text(json.dumps(commit._asdict()))
+            self._mark(commit, load_id)
             logger.info("published %s", self._load_folder(commit))
         self.publish()
 
+    def _mark(self, commit: _Commit, load_id: str) -> None:
+        marker = Location(self.spark, f"{self.location}/_commits/{commit.number:08d}.{load_id}.json")
+        marker.publish_text(json.dumps(commit._asdict()))
+
     def _next_commit(self, schema: StructType, is_appended: bool) -> _Commit:
         """The first load after the last finished one whose folder is free, so that a second try starts afresh."""
         new = _Commit(0, 0, is_appended, [], _column_types(schema), list(self.key), list(self.partition_by))
@@ -191,5 +202,10 @@ class Table:
                 return commit
 
 
+def _require_plain(load_id: str) -> None:
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", load_id):
+        raise ValueError(f"a load id may hold only letters, digits, '_' and '-': {load_id!r}")
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}

@@ -73,9 +73,9 @@ class Warehouse:
         """Every line that was ever loaded, unparsed."""
         return self.table("bronze", "lines", partition_by=["role"])
 
-    def silver(self, kind: Kind, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
+    def silver(self, kind: Kind, key: Sequence[str] = (), partition_by: Sequence[str] = (), **layout) -> Table:
         """The cleaned, valid rows of one kind."""
-        return self.table("silver", kind.name, key=key, partition_by=partition_by)
+        return self.table("silver", kind.name, key=key, partition_by=partition_by, **layout)
 
     def gold(self, key: Sequence[str] = ()) -> Table:
         """The products on sale, each paired with its patents and exclusivities."""

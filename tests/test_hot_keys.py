@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake.layout import PRODUCTS
-from feedlake.operators import joins
+from feedlake.operators import frames, joins
 from feedlake.operators.audit import audit_archives
 from feedlake.operators.bronze import trimmed_lines
 from feedlake.operators.cleaning import clean_listing
@@ -58,6 +58,20 @@ def test_one_key_with_nearly_all_rows_reaches_every_task(spark, monkeypatch, max
     assert max(task_rows.values()) < 60_005 / 3
 
 
+def test_copies_count_once_in_every_lane(spark):
+    sides = _sides(spark, {1: (2, 40, 3), 2: (30, 1, 0), 3: (1, 0, 2), None: (9, 9, 1)})
+    left, *rights = (side.union(side.where("row % 3 = 0")) for side in sides)
+    joined = joins.fan_out_join(left, rights, ["key"], "row", drop_copies=True, rows_per_lane=7)
+    plain = reduce(lambda rows, right: rows.join(right, "key", "left"), (side.drop("row") for side in sides))
+    assert tuples(joined) == tuples(plain)
+
+
+def test_a_hot_key_is_still_reduced_before_it_is_shuffled(spark):
+    rows = spark.range(4 * frames.SWOLLEN_ROWS).withColumn("hot", F.least("id", F.lit(10)))
+    assert "Exchange" in plan_of(frames.shuffled_if_even(rows, ["id"]))
+    assert "Exchange" not in plan_of(frames.shuffled_if_even(rows, ["hot"]))
+
+
 def test_only_few_keys_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     few, many = (plan_of(spark.range(99).join(joins.broadcast_if_few(spark.range(size)), "id")) for size in (10, 11))

@@ -62,6 +62,11 @@ def test_gold_shuffles_each_side_once(spark, sample_dir):
     assert "Broadcast" not in plan
 
 
+def test_dropping_copies_costs_gold_no_further_shuffle(spark, empty_dir):
+    listing = release_listing(past_listing(spark, empty_dir), date(2025, 10, 1))
+    assert plan_of(gold_view(listing, drop_copies=True)).count("Exchange hashpartitioning") == 3
+
+
 def test_gold_refuses_inputs_that_share_a_column(spark):
     listing = clean_listing(raw(spark), keep=["appl_type"])
     with pytest.raises(ValueError, match="appl_type"):

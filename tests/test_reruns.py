@@ -16,7 +16,7 @@ from feedlake.quality.feeds import feed_freshness_report
 from feedlake.sources.current import current_listing
 from feedlake.sources.tables import past_listing, read_table
 from tests.support import inputs
-from tests.support.compare import assert_same_rows, defined_rows, plan_of, tuples
+from tests.support.compare import assert_same_rows, defined_rows, dicts, plan_of, tuples
 from tests.support.faults import stopped_at
 from tests.support.inputs import archive, frame, landed_files, patent, product, product_file, raw
 from tests.support.odd_rows import RELEASES
@@ -144,6 +144,23 @@ def test_releases_may_come_in_any_order_and_again_with_late_lines(spark, odd_dir
     assert tuples(warehouse.quarantine(kind).read(), "line_id") == tuples(invalid_rows, "line_id")
 
 
+@pytest.mark.parametrize(("kind", "apply"), [(PRODUCTS, upserts.upsert_products), (PATENTS, upserts.merge_patents)])
+def test_all_due_releases_take_one_write_and_a_stop_while_naming_them_loses_none(
+    spark, odd_dir, warehouse, monkeypatch, kind, apply
+):
+    lines, silver = read_table(spark, odd_dir, kind.past_table), warehouse.silver(kind)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(silver), "also_name", lambda *_: None, raising=False)
+        apply(lines, warehouse)
+    assert silver.superseded_folders() == []
+    first = silver.read()
+    for _ in range(2):
+        apply(lines, warehouse)
+    assert len(silver.superseded_folders()) == 1
+    assert len(silver.load_ids()) == len(RELEASES)
+    assert_same_rows(silver.read(), dicts(first))
+
+
 def test_a_second_sync_only_keeps(spark, odd_dir, warehouse):
     old, new = (read_table(spark, odd_dir, name) for name in (EXCLUSIVITY.past_table, EXCLUSIVITY.raw_table))
     actions = [set(tuples(upserts.sync_exclusivity(lines, warehouse), "action")) for lines in (old, new, new)]
