@@ -3,6 +3,9 @@
 Folders named like ``feed_id=3`` anywhere in a file's path give it that column, and times are written as microseconds
 since 1970. A file without them belongs to feed 0, landed when it was last modified, and has an id made from that time
 and its path. As everywhere in Spark, names that start with ``.`` or ``_`` are hidden; use one for an unfinished copy.
+
+A folder costs as much to create and list as a small file does to write and read. So such details may also lead a name,
+each followed by a comma, as in ``feed_id=3/delivery_id=7,file_id=9,products.txt``.
 """
 
 import os
@@ -34,7 +37,7 @@ _SCAN_OPTIONS = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true", "i
 _STATUS_SCHEMA = pa.schema({"path": pa.string(), "length": pa.int64(), "modified": pa.int64()})
 _CONCURRENT_STATUS_CALLS = 32
 _GLOB_SIGN = r"[\[\]{}*?\\]"
-_NAMING_FOLDER = "(?:feed_id|delivery_id|file_id|archive_id|landed_at|fetched_at)=-?[0-9]+/"
+_DETAIL = "(?:feed_id|delivery_id|file_id|archive_id|landed_at|fetched_at)=-?[0-9]+[/,]"
 
 
 def read_folder(spark: SparkSession, folder: str | Sequence[str], names: str = "*") -> DataFrame:
@@ -104,10 +107,11 @@ def as_landed_files(files: DataFrame, folder: str) -> DataFrame:
     holds it. Of a delivery's files with the same name, the one with the last path then gets the greatest id.
     """
     below = F.substr("path", F.lit(len(Location(files.sparkSession, folder).absolute()) + 2))
-    delivery_folder = F.regexp_extract(below, f"^(?:{_NAMING_FOLDER})*+(?:[^/]+/)?", 0)
+    delivery_folder = F.regexp_extract(below, f"^(?:{_DETAIL})*+(?:[^/]+/)?", 0)
     files = files.withColumn("delivery_id", F.coalesce(_named("delivery_id"), F.xxhash64(delivery_folder)))
+    file_path = F.regexp_replace(below, f"(?<![^/])(?:{_DETAIL})++", "")
 
-    last_path = F.max("path").over(Window.partitionBy("delivery_id", file_name(F.col("path"))))
+    last_path = F.max("path").over(Window.partitionBy("delivery_id", file_name(file_path)))
     unnumbered = files.where(F.isnull(_named("file_id")))
     shadowed = unnumbered.select("path", (F.col("path") < last_path).alias("is_shadowed")).where("is_shadowed")
     drawn = F.shiftrightunsigned(F.xxhash64("path", "modificationTime"), 1)
@@ -115,15 +119,16 @@ def as_landed_files(files: DataFrame, folder: str) -> DataFrame:
         "file_id": F.coalesce(_named("file_id"), F.when(F.col("is_shadowed"), -drawn), drawn),
         "feed_id": F.zeroifnull(_named("feed_id")),
         "landed_at": F.coalesce(F.timestamp_micros(_named("landed_at")), "modificationTime"),
-        "file_path": F.regexp_replace(below, f"(?<![^/]){_NAMING_FOLDER}", ""),
+        "file_path": file_path,
         "file_bytes": F.col("content"),
     }
     marked = files.join(broadcast_if_few(stage(shadowed)), "path", "left")
-    return marked.withColumns(details).drop("modificationTime", "content", "is_shadowed")
+    # Staged, since a load scans these rows many times and would match every path against the patterns in each scan.
+    return stage(marked.withColumns(details).drop("modificationTime", "content", "is_shadowed"))
 
 
 def _named(column: str) -> Column:
-    return F.regexp_extract("path", f"/{column}=(-?[0-9]+)/", 1).try_cast("bigint")
+    return F.regexp_extract("path", f"/(?:{_DETAIL})*?{column}=(-?[0-9]+)[/,]", 1).try_cast("bigint")
 
 
 def _mounted_place(spark: SparkSession, folder: str | Sequence[str]) -> str | None:

@@ -9,8 +9,8 @@ from feedlake.plans.deliveries import unreadable_files
 from feedlake.plans.intake import take_in_folder
 from feedlake.plans.refresh import refresh_folder, run_log
 from feedlake.sources import mounted
-from feedlake.sources.folders import MAX_BYTES_SETTING, read_folder
-from tests.support.compare import tuples
+from feedlake.sources.folders import MAX_BYTES_SETTING, read_file_folder, read_folder
+from tests.support.compare import plan_of, tuples
 from tests.support.inputs import PATENT_HEADER, product_file, put_file, zipped
 
 MAX_BYTES = 1000
@@ -128,3 +128,21 @@ def test_a_mounted_folder_is_read_as_by_the_file_source(spark, landing, names, c
     files = read_folder(spark, str(landing), names)
     assert tuples(files) == tuples(read_folder(spark, [str(landing)], names))
     assert files.count() == count
+
+
+def test_details_may_lead_a_name_and_are_read_from_it_once(spark, landing):
+    for path in (
+        "feed_id=3/delivery_id=7/landed_at=5/file_id=1/a/rx.txt",
+        "feed_id=3/delivery_id=7,landed_at=5,file_id=2,a/rx.txt",
+        "feed_id=3,delivery_id=7/landed_at=-5,file_id=3,otc.txt",
+        "delivery_id=8,landed_at=5,file_id=4,copy,feed_id=9,otc.txt",
+    ):
+        put_file(landing / path, b"")
+    files = read_file_folder(spark, str(landing))
+    assert tuples(files, "file_id", "feed_id", "delivery_id", F.unix_micros("landed_at").alias("at"), "file_path") == [
+        (1, 3, 7, 5, "a/rx.txt"),
+        (2, 3, 7, 5, "a/rx.txt"),
+        (3, 3, 7, -5, "otc.txt"),
+        (4, 0, 8, 5, "copy,feed_id=9,otc.txt"),
+    ]
+    assert "regexp" not in plan_of(files)
